@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
+# Below this many rows, starting a task of an iterative fit costs more than the work in it.
+ROWS_PER_ITERATION_TASK = 10_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -58,6 +60,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def for_iteration(rows: DataFrame, count: int) -> DataFrame:
+    """Merge tiny partitions of ``count`` rows before a fit that will start hundreds of jobs over them."""
+    return rows.coalesce(2 + count // ROWS_PER_ITERATION_TASK)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows, such as fitted figures, that lives in the plan and costs no task."""
     fields = StructType.fromDDL(schema)
