@@ -55,23 +55,29 @@ def describe_site_products(repeats: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum("trx").alias("prod_trx"),
         F.sum("reorder_trx").alias("prod_reorder_trx"),
     )
-    worth_offering = _total_site_products(repeats, pairs).where(F.col("price") > TOKEN_PRICE)
+    site_products = _with_site_totals(total_site_products(repeats, pairs))
+    worth_offering = site_products.where(F.col("price") > TOKEN_PRICE)
     return skew_join(worth_offering, products, ["yearmonth", *PRODUCT], "left").selectExpr(
         *SITE_MONTH, *PRODUCT, *COUNTS, "if(site_prod_reorder_trx > 0, 1, 0) AS reordered"
     )
 
 
-def _total_site_products(repeats: DataFrame, pairs: DataFrame) -> DataFrame:
+def total_site_products(repeats: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Total purchases and repeat purchases per month, site and package."""
     by_cell = repeats.groupBy(*CELL_MONTH, *PRODUCT).agg(
         F.sum("trx").alias("trx"), F.sum("reorder_trx").alias("reorder_trx")
     )
-    by_site = credit_sites(by_cell, pairs).groupBy(*SITE_MONTH, *PRODUCT).agg(
+    return credit_sites(by_cell, pairs).groupBy(*SITE_MONTH, *PRODUCT).agg(
         F.sum("trx").alias("site_prod_trx"), F.sum("reorder_trx").alias("site_prod_reorder_trx")
     )
-    # However busy a site is, it now has at most one row per entry of the price list.
+
+
+def _with_site_totals(site_products: DataFrame) -> DataFrame:
+    # However busy a site is, its window has at most one row per entry of the price list.
     site = Window.partitionBy(*SITE_MONTH)
     package_no = F.dense_rank().over(site.orderBy(*ascending("content_id")))
-    return by_site.withColumn("package_no", F.when(F.col("content_id").isNotNull(), package_no)).withColumns(
+    numbered = site_products.withColumn("package_no", F.when(F.col("content_id").isNotNull(), package_no))
+    return numbered.withColumns(
         {
             "num_package_purchased": F.zeroifnull(F.max("package_no").over(site)).cast("bigint"),
             "site_trx": F.sum("site_prod_trx").over(site),
