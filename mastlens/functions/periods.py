@@ -42,3 +42,9 @@ def yearmonth(day: str) -> Column:
 def in_months(day: str, months: Iterable[str]) -> Column:
     """Whether a date column lies in any of the months, as ranges that prune partitions and row groups."""
     return any_of(F.col(day).between(month_start(month), month_end(month)) for month in months)
+
+
+def on_days(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of ``days``."""
+    listed = ", ".join(f"DATE '{wanted.isoformat()}'" for wanted in days)
+    return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)

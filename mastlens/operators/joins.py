@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastlens.runtime import checkpoint
 
-# The most rows of fixed-width statistics that are sent to every executor.
+# The most rows of a lookup that are sent to every executor.
 BROADCAST_ROWS = 50_000
 
 
@@ -32,12 +32,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put on every row the statistics of its group, given one ``summary`` row per group.
+def settle(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup of narrow rows once and count it: a short one is broadcast, a long one shuffled."""
+    stored = checkpoint(lookup)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
-    The summary is computed once and counted: a short one is broadcast, a long one joined by shuffle.
-    """
-    summary = checkpoint(summary)
-    if not by:
-        return rows.withColumns({name: summary.select(name).scalar() for name in summary.columns})
-    return null_safe_join(rows, F.broadcast(summary) if summary.count() <= BROADCAST_ROWS else summary, by)
+
+def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put on every row the statistics of its group, given one ``summary`` row per group."""
+    if by:
+        return null_safe_join(rows, settle(summary), by)
+    return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")

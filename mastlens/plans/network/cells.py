@@ -1,9 +1,12 @@
 """The cell-to-site dimension, reduced from its snapshots to one view per month."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.functions.periods import yearmonth
+from mastlens.functions.periods import month_of, yearmonth
 from mastlens.functions.text import cell_key, is_known
 from mastlens.operators.joins import skew_join
 from mastlens.operators.ranking import most_frequent
@@ -68,6 +71,11 @@ def find_shared_cells(cell_sites: DataFrame, presence: DataFrame) -> DataFrame:
     )
 
 
+def read_pairs_for_days(spark: SparkSession, data_dir: str, days: Iterable[date]) -> DataFrame:
+    """Read the cell and site pairs of the months that hold ``days``."""
+    return cell_site_pairs(spark, data_dir, months=sorted({month_of(day) for day in days}))
+
+
 def cell_site_pairs(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """Derive each month's cell-to-site lookup from the dimension snapshots."""
     return pair_cells(read_table(spark, data_dir, "cell_sites", months))
