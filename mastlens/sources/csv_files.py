@@ -5,7 +5,7 @@ a folder of part files, each with the header, so that it is written and read in
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 _DIALECT = {
     "header": True,
@@ -16,7 +16,7 @@ _DIALECT = {
 }
 # Empty fields are always read as null. Naming a Unicode noncharacter as the null marker stops Spark
 # from reading quoted empty text as null too.
-NULL_MARKER = "￿"
+_NULL_MARKER = "\uffff"
 
 
 def csv_writer(rows: DataFrame, gzip: bool = False) -> DataFrameWriter:
@@ -26,7 +26,7 @@ def csv_writer(rows: DataFrame, gzip: bool = False) -> DataFrameWriter:
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """Return a reader set to the dialect; gzip is recognised by the file extension."""
-    return spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue=NULL_MARKER)
+    return spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
 
 
 def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
@@ -39,6 +39,16 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return csv_reader(spark).schema(schema).options(mode="FAILFAST", enforceSchema=False).load(path)
 
 
+def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV whose first column has no name in the header, as data-frame tools write their row index."""
+    declared = StructType.fromDDL(schema)
+    # Depending on whether it is quoted, the blank name is read as empty text or as the null marker.
+    header = csv_reader(spark).schema("first string").option("header", False).load(path).first()
+    blank = "" if header and header.first == "" else _NULL_MARKER
+    as_headed = StructType([StructField(blank, declared[0].dataType), *declared.fields[1:]])
+    return read_csv(spark, path, as_headed).toDF(*declared.names)
+
+
 def publish_csv(rows: DataFrame, path: str, gzip: bool = False) -> DataFrame:
     """Export ``rows`` and return what was published, so that later steps don't compute it again."""
     write_csv(rows, path, gzip)
