@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.runtime import checkpoint, for_iteration
+from mastlens.runtime import for_iteration
 
 # Stands in for a null feature. It is below any real value, so a tree can split the nulls off.
 _MISSING = -1e18
@@ -23,13 +23,14 @@ class Boosting:
     """How to grow the trees.
 
     Training stops before ``max_trees`` at the first tree that lowers the held-out loss by less than the
-    share ``min_improvement``. Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of
-    the features.
+    share ``min_improvement``. On few held-out rows that can happen at once by chance, so it never stops
+    below ``min_trees``. Each tree sees ``row_share`` of the rows, each split ``feature_share`` of the features.
     """
 
     learning_rate: float
     max_depth: int
     max_trees: int = 100
+    min_trees: int = 1
     min_leaf_rows: int = 1
     min_improvement: float = 1e-3
     row_share: float = 1.0
@@ -87,16 +88,14 @@ class Examples:
         cls, rows: DataFrame, features: Sequence[str], label: str, held_out: Column, weight: str | None = None
     ) -> Self:
         """Store the examples. Those that are ``held_out`` only decide when training stops."""
-        stored = checkpoint(
-            rows.select(
-                _feature_vector(features).alias("_features"),
-                F.col(label).cast("double").alias("_label"),
-                (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
-                held_out.alias("_held_out"),
-            ).where("_weight > 0")
-        )
-        counts = stored.selectExpr("count_if(NOT _held_out)", "count_if(_held_out)").first()
-        return cls(tuple(features), for_iteration(stored, sum(counts)), *counts)
+        examples = rows.select(
+            _feature_vector(features).alias("_features"),
+            F.col(label).cast("double").alias("_label"),
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
+            held_out.alias("_held_out"),
+        ).where("_weight > 0")
+        counts = examples.selectExpr("count_if(NOT _held_out)", "count_if(_held_out)").first()
+        return cls(tuple(features), for_iteration(examples, sum(counts)), *counts)
 
     def fit(self, settings: Boosting) -> Classifier:
         """Train a classifier."""
@@ -116,10 +115,11 @@ class Examples:
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
         )
-        if self.held_out_rows:
-            trainer.setValidationIndicatorCol("_held_out")
-        model = trainer.fit(self.rows).setRawPredictionCol("_margin").setProbabilityCol("_probability")
-        return Classifier(self.features, model)
+        stopping = {trainer.validationIndicatorCol: "_held_out"} if self.held_out_rows else {}
+        model = trainer.fit(self.rows, stopping)
+        if model.getNumTrees < settings.min_trees:
+            model = trainer.fit(self.rows.where("NOT _held_out"), {trainer.maxIter: settings.min_trees})
+        return Classifier(self.features, model.setRawPredictionCol("_margin").setProbabilityCol("_probability"))
 
 
 def _feature_vector(features: Sequence[str]) -> Column:

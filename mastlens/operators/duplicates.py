@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastlens.operators.joins import skew_join
+from mastlens.runtime import checkpoint
+
 # A group's rows are spread over this many subgroups, each of which can go to a different task.
 _SALTS = 4096
 
@@ -19,15 +22,26 @@ def keep_first(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame
     return firsts.select(*rows.columns)
 
 
-def mark_copies(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
-    """Add to every row its group's lowest position, as ``first_<position>``, and its ``group_size``."""
-    salted = rows.withColumns({"_group": F.struct(*same), "_salt": F.pmod(F.xxhash64(position), _SALTS)})
-    group = Window.partitionBy("_group")
-    subgroups = salted.groupBy("_group", "_salt").agg(
+def copied_rows(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
+    """Keep the rows that have a copy, adding their group's ``first_<position>`` and ``group_size``.
+
+    Hashes are counted first, so that only rows whose hash repeats are compared in full.
+    """
+    # Adding zero turns -0.0 into 0.0, which is equal to it.
+    types = dict(rows.dtypes)
+    content = ", ".join(f"{name} + 0" if types[name] == "double" else name for name in same)
+    hashed = rows.selectExpr("*", f"xxhash64({content}) AS _hash")
+    suspects = skew_join(hashed, hashed.groupBy("_hash").count().where("count > 1"), ["_hash"], "left_semi")
+    salted = checkpoint(suspects).selectExpr(
+        "*", f"struct({', '.join(same)}) AS _group", f"pmod(xxhash64({position}), {_SALTS}) AS _salt"
+    )
+
+    group, subgroup = Window.partitionBy("_hash", "_group"), ["_salt", "_hash", "_group"]
+    subgroups = salted.groupBy(*subgroup).agg(
         F.min(F.min(position)).over(group).alias(f"first_{position}"),
         F.sum(F.count("*")).over(group).alias("group_size"),
     )
-    return salted.join(subgroups, ["_group", "_salt"]).drop("_group", "_salt")
+    return salted.join(subgroups.where("group_size > 1"), subgroup).drop(*subgroup)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

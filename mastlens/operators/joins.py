@@ -16,11 +16,12 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 
     Spark broadcasts ``lookup`` if it measures small. Otherwise it splits oversized partitions, but only
     where both sides are shuffled for the join itself; a lookup that was just aggregated by the join key
-    isn't, and the whole hot key would land in one task. The extra key column asks for that shuffle.
+    isn't, and the whole hot key would land in one task. A hash as an extra key asks for that shuffle. As
+    the first key it also speeds up the join's sort, which is slow on phone numbers that all start alike.
     """
     digest = F.xxhash64(*on)
     joined = facts.withColumn("_digest", digest).join(
-        lookup.withColumn("_digest", digest), [*on, "_digest"], how
+        lookup.withColumn("_digest", digest), ["_digest", *on], how
     )
     return joined.drop("_digest")
 
@@ -28,14 +29,16 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def settle(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup of narrow rows once and count it: a short one is broadcast, a long one shuffled."""
-    stored = checkpoint(lookup)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Compute a lookup of narrow rows now. A short one is marked for broadcast, a long one checkpointed."""
+    head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS:
+        return checkpoint(lookup)
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -79,11 +79,11 @@ def _candidates(points: DataFrame, k: int, recall: float, tile_rows: int) -> Dat
         return points.selectExpr("id", "id AS neighbour", "0D AS squared")
     centres, shares = _choose_centres(points, count)
     placed = checkpoint(_bound_in_own_cell(points, centres, shares * count, k, tile_rows))
-    residents = top_per_group(placed, ["vector"], ["id"], k + 1).select("id", "vector", "cell")
+    hashed = placed.withColumn("digest", F.xxhash64("vector"))
+    residents = top_per_group(hashed, ["digest", "vector"], ["id"], k + 1).select("id", "vector", "cell")
 
     depth = 1.0
     if recall < 1 and count > 4 * _AUDITED_POINTS:
-        residents = checkpoint(residents)
         audited = placed.where(fraction(0, "audit", "id") < _AUDITED_POINTS / count)
         exact = _best(_search(_visits(audited, centres, depth), residents, k, count, tile_rows), k)
         depths = exact.select("depth").toArrow()["depth"].to_numpy()

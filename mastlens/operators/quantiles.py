@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import first_match, names_that_hold
-from mastlens.operators.joins import BROADCAST_ROWS, attach_summary, null_safe_join
+from mastlens.operators.joins import attach_summary, null_safe_join, settle
 from mastlens.operators.reshape import to_long, with_every_measure
 from mastlens.operators.running import running_totals
-from mastlens.runtime import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # Tukey's rule: a fence stands this many interquantile ranges beyond the quantile.
@@ -39,9 +38,9 @@ def describe(
     per entry of ``quantiles`` and ``max_value``. Quantiles are exact, interpolated at position p * (n - 1).
     """
     keys = [*by, "measure"]
-    values = to_long(rows, measures, by)
+    values = to_long(rows, measures, by) if by else with_every_measure(to_long(rows, measures), measures)
     edges = [min(max(p + side * _MARGIN, 0.0), 1.0) for p in quantiles.values() for side in (-1, 1)]
-    summary = (values if by else with_every_measure(values, measures)).groupBy(*keys).agg(
+    summary = values.groupBy(*keys).agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -49,19 +48,18 @@ def describe(
         F.max("value").alias("max_value"),
         F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("_edges"),
     )
-    summary = checkpoint(summary.withColumn("_series", F.monotonically_increasing_id()))
-    series, most_values = summary.agg(F.count("*"), F.zeroifnull(F.max("value_count"))).first()
-    lookup = F.broadcast(summary) if series <= BROADCAST_ROWS else summary
+    summary = settle(summary.withColumn("_series", F.monotonically_increasing_id()))
+    most_values = sum(row[0] for row in summary.select("value_count").orderBy(F.desc("value_count")).take(1))
 
     counts = (
-        null_safe_join(values.where("value IS NOT NULL"), lookup, keys)
-        .groupBy("_series", _clamped_to_ranges(len(quantiles)).alias("value"))
-        .agg(F.count("*").alias("copies"))
+        null_safe_join(values, summary, keys)
+        .groupBy("_series", _clamped_to_ranges(len(quantiles)).alias("clamped"))
+        .agg(F.count("value").alias("copies"))
     )
     most_kept = _FEW_VALUES + int(3 * _MARGIN * len(quantiles) * most_values)
-    ranked = running_totals(counts, ["value"], ["copies"], ["_series"], longest_series=most_kept)
+    ranked = running_totals(counts, ["clamped"], ["copies"], ["_series"], longest_series=most_kept)
     found = ranked.groupBy("_series").agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
-    return summary.join(found, "_series", "left").select(
+    return found.join(summary, "_series").select(
         *keys, "value_count", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
@@ -69,14 +67,15 @@ def describe(
 def _clamped_to_ranges(ranges: int) -> Column:
     """Lower each value to the nearest range below it. That keeps the order, and the values in ranges."""
     clamped = [f"if(value >= _edges[{2 * i}], least(value, _edges[{2 * i + 1}]), NULL)" for i in range(ranges)]
-    return F.expr(f"if(value_count < {_FEW_VALUES}, value, greatest(min_value, {', '.join(clamped)}))")
+    untouched = f"value IS NULL OR value_count < {_FEW_VALUES}"
+    return F.expr(f"if({untouched}, value, greatest(min_value, {', '.join(clamped)}))")
 
 
 def _interpolated(probability: float) -> Column:
     """The quantile of ranked value counts. The position is a decimal, so 0.9 * 10 is exactly 9."""
     position = f"{probability:.9f}BD * (total_copies - 1)"
-    below = f"min(if(running_copies > floor({position}), value, NULL))"
-    above = f"min(if(running_copies > ceil({position}), value, NULL))"
+    below = f"min(if(running_copies > floor({position}), clamped, NULL))"
+    above = f"min(if(running_copies > ceil({position}), clamped, NULL))"
     return F.expr(f"{below} + ({above} - {below}) * double(max({position} % 1))")
 
 
@@ -102,11 +101,11 @@ def approximate_quantiles(
     return spread.selectExpr("measure", "probability", "value_count", "estimates[position] AS approx_value")
 
 
-def is_outside_fence(value: Column, low: Column, high: Column) -> Column:
+def _is_outside_fence(value: str, low: str, high: str) -> Column:
     """Whether a value lies strictly beyond the fences of the quantiles ``low`` and ``high``."""
     # The hair of extra reach keeps a value that is on the fence inside despite floating-point error.
-    reach = (high - low) * (FENCE_FACTOR + 1e-12)
-    return (value < low - reach) | (value > high + reach)
+    reach = f"({high} - {low}) * ({FENCE_FACTOR} + 1e-12)"
+    return F.expr(f"{value} < {low} - {reach} OR {value} > {high} + {reach}")
 
 
 def flag_outliers(
@@ -119,7 +118,7 @@ def flag_outliers(
     )
     fenced = attach_summary(rows, per_group, by)
     outside = {
-        name: is_outside_fence(F.col(name), F.col(f"_quantiles.{name}.low"), F.col(f"_quantiles.{name}.high"))
+        name: _is_outside_fence(name, f"_quantiles.{name}.low", f"_quantiles.{name}.high")
         for name in measures
     }
     return fenced.select(*rows.columns, names_that_hold(outside).alias("outside_columns"))
@@ -139,7 +138,7 @@ def box_statistics(rows: DataFrame, measures: Sequence[str], by: Sequence[str] =
     keys = [*by, "measure"]
     boxes = describe(rows, measures, by).select(*keys, F.col("value_count").alias("row_count"), *QUARTILES)
     values = attach_summary(to_long(rows, measures, by), boxes, keys)
-    values = values.withColumn("outlier", is_outside_fence(F.col("value"), F.col("q25"), F.col("q75")))
+    values = values.withColumn("outlier", _is_outside_fence("value", "q25", "q75"))
     return values.groupBy(*boxes.columns).agg(
         F.expr("min(value) FILTER (WHERE NOT outlier)").alias("whisker_low"),
         F.expr("max(value) FILTER (WHERE NOT outlier)").alias("whisker_high"),

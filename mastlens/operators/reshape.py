@@ -23,17 +23,17 @@ def with_every_measure(values: DataFrame, measures: Sequence[str]) -> DataFrame:
     return values.unionByName(names, allowMissingColumns=True)
 
 
-def to_vectors(amounts: DataFrame, key: str, name: str, amount: str) -> tuple[DataFrame, list[str]]:
-    """Gather long rows, unique by ``key`` and ``name``, into one ``vector`` per key, with 0 where absent.
+def to_wide(amounts: DataFrame, key: str, name: str, amount: str) -> DataFrame:
+    """Give each ``key`` one row, with a column per ``name`` that sums its amounts and is 0 where absent.
 
-    Also returns the sorted names, which say what each position of the vectors means.
+    Columns are in the order of their names and numbered, as in ``3_name``, because names that come from
+    data may differ in case alone and Spark's column names may not.
     """
     names = sorted(row[0] for row in amounts.select(name).distinct().limit(MAX_WIDE_COLUMNS + 1).collect())
     if len(names) > MAX_WIDE_COLUMNS:
         raise ValueError(f"{name} has more than {MAX_WIDE_COLUMNS} values, too many for a wide table.")
-    entries = amounts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(name, amount))).alias("entries")
-    )
-    positions = F.lit(names).cast("array<string>")
-    vector = F.transform(positions, lambda wanted: F.zeroifnull(F.try_element_at("entries", wanted)))
-    return entries.select(key, vector.alias("vector")), names
+    if not names:
+        return amounts.select(key)
+    numbered = amounts.withColumn("position", F.array_position(F.lit(names), F.col(name)))
+    wide = numbered.groupBy(key).pivot("position", list(range(1, len(names) + 1))).sum(amount).fillna(0)
+    return wide.toDF(key, *[f"{position}_{heading}" for position, heading in enumerate(names, 1)])

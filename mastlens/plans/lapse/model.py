@@ -17,7 +17,7 @@ from mastlens.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
 
-SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, min_leaf_rows=5)
+SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, min_trees=5, min_leaf_rows=5)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.operators.profiling import null_report
 from mastlens.plans.sites.mart import MASTERS
-from mastlens.runtime import checkpoint, concurrently, output_folder
+from mastlens.runtime import checkpoint, concurrently, output_folder, spread
 from mastlens.sources.csv_files import read_csv, read_indexed_csv
 from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import nan_as_null, read_table, write_table
@@ -32,7 +32,7 @@ def require_key(rows: DataFrame, key: str) -> None:
 
 def _parsed(extract: DataFrame) -> DataFrame:
     # One task reads each file, since neither gzip nor quoted line breaks can be split; later steps spread out.
-    return checkpoint(nan_as_null(extract).hint("rebalance"))
+    return checkpoint(spread(nan_as_null(extract)))
 
 
 def load_masters(spark: SparkSession, extract_dir: str, *, output_dir: str | None = None) -> DataFrame:

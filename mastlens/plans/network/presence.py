@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mastlens.functions.periods import yearmonth
 from mastlens.functions.text import cell_key
+from mastlens.operators.joins import skew_join
 from mastlens.plans.network.cells import CELL_MONTH
 
 SUBSCRIBER_DAY = ["msisdn", "event_date"]
@@ -28,7 +29,7 @@ def total_by_cell(
     """
     daily_keys = dict.fromkeys([*SUBSCRIBER_DAY, *by])
     daily = facts.groupBy(*daily_keys).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    placed = daily.join(count_sightings(presence), SUBSCRIBER_DAY, "left")
+    placed = skew_join(daily, count_sightings(presence), SUBSCRIBER_DAY, "left")
     return (
         placed.withColumn("yearmonth", yearmonth("event_date"))
         .groupBy(*CELL_MONTH, *by)

@@ -9,7 +9,7 @@ from mastlens.functions.logic import first_match
 from mastlens.functions.periods import shift_month, yearmonth
 from mastlens.operators.joins import skew_join
 from mastlens.plans.network.cells import PLACE, profile_sites
-from mastlens.plans.outlets.resellers import read_classified_tokens
+from mastlens.plans.outlets.resellers import read_reseller_tokens
 from mastlens.runtime import output_folder
 from mastlens.sources.monthly import MonthlyExport
 from mastlens.sources.tables import Months, months_in_table, read_table
@@ -39,7 +39,7 @@ def weigh_sales(sales: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     kind = F.col("sale_kind")
     sales = sales.where(F.col("outlet_id").isNotNull() & kind.isin(*AMOUNT_OF_KIND))
-    resellers = tokens.where("reseller_numbers > 0").selectExpr("no_rs", "reseller_numbers AS trx")
+    resellers = tokens.withColumnRenamed("reseller_numbers", "trx")
     vouchers = skew_join(sales.where(kind == "voucher"), resellers, ["no_rs"])
     counted = sales.where(kind != "voucher").withColumn("trx", F.lit(1)).unionByName(vouchers)
     amount = first_match((kind == name, F.col(column)) for name, column in AMOUNT_OF_KIND.items())
@@ -65,7 +65,7 @@ def total_site_outlets(
 
     The place is voted on by the site's cells in the month and the month before.
     """
-    booked = outlets.select("site_id", "outlet_id").distinct()
+    booked = outlets.select("site_id", "outlet_id").where("outlet_id IS NOT NULL").distinct()
     outlet_counts = booked.groupBy("site_id").agg(F.count("*").alias("outlet_num"))
     active = skew_join(booked, activity.where("active"), ["outlet_id"]).groupBy("periode", "site_id").agg(
         F.count("*").alias("active_outlet_num"),
@@ -100,7 +100,7 @@ def build_outlet_dataset(spark: SparkSession, data_dir: str, months: Months = No
 def outlet_monthly_activity(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """Combine the four sales feeds per outlet and month, leaving out dealers' vouchers."""
     sales = read_table(spark, data_dir, "outlet_sales", months)
-    return total_outlet_sales(sales, read_classified_tokens(spark, data_dir))
+    return total_outlet_sales(sales, read_reseller_tokens(spark, data_dir))
 
 
 def site_outlet_dataset(

@@ -17,22 +17,22 @@ def current_tokens(token_map: DataFrame) -> DataFrame:
     return tokens.withColumn("new_msisdn", international_number("msisdn"))
 
 
-def classify_tokens(token_map: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Give one row per current token (``no_rs``), given the ``msisdn`` of the dealers.
+def count_reseller_numbers(tokens: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Count, per token (``no_rs``) that has any, the numbers that are not on the dealer list as written."""
+    resellers = tokens.join(dealers, "msisdn", "left_anti").withColumnRenamed("tokenized_msisdn", "no_rs")
+    return resellers.groupBy("no_rs").agg(F.count("*").alias("reseller_numbers"))
 
-    ``reseller_numbers`` counts the token's numbers that are not on the dealer list as written. ``status``
-    also tells whether one is on the list in another spelling.
-    """
+
+def classify_tokens(tokens: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Give each token (``no_rs``) a ``status``: whether a number of it is a dealer's, in any spelling."""
     as_written = dealers.select("msisdn", F.lit(True).alias("listed")).distinct()
     respelled = dealers.select(international_number("msisdn").alias("new_msisdn"), F.lit(True).alias("alike"))
-    numbers = skew_join(current_tokens(token_map), as_written, ["msisdn"], "left")
+    numbers = skew_join(tokens, as_written, ["msisdn"], "left")
     numbers = skew_join(numbers, respelled.distinct(), ["new_msisdn"], "left")
     status = first_match(
         [(F.bool_or("listed"), "dealer"), (F.bool_or("alike"), "dealer_other_spelling")], "reseller"
     )
-    return numbers.groupBy(F.col("tokenized_msisdn").alias("no_rs")).agg(
-        F.expr("count_if(listed IS NULL)").alias("reseller_numbers"), status.alias("status")
-    )
+    return numbers.groupBy(F.col("tokenized_msisdn").alias("no_rs")).agg(status.alias("status"))
 
 
 def audit_vouchers(sales: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -50,10 +50,14 @@ def audit_vouchers(sales: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def read_classified_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the token snapshots and the dealer list, and classify the current tokens."""
-    dealers = read_control_list(spark, data_dir, "dealer_msisdn", "msisdn")
-    return classify_tokens(read_table(spark, data_dir, "token_map"), dealers)
+def read_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the ``msisdn`` of the resellers that are dealers."""
+    return read_control_list(spark, data_dir, "dealer_msisdn", "msisdn")
+
+
+def read_reseller_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the current tokens whose vouchers count for an outlet, with their ``reseller_numbers``."""
+    return count_reseller_numbers(normalised_token_numbers(spark, data_dir), read_dealers(spark, data_dir))
 
 
 def normalised_token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +67,5 @@ def normalised_token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voucher_dealer_audit(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """Show how many voucher sales are resellers' or dealers', and how many dealers a spelling hides."""
-    sales = read_table(spark, data_dir, "outlet_sales", months)
-    return audit_vouchers(sales, read_classified_tokens(spark, data_dir))
+    tokens = classify_tokens(normalised_token_numbers(spark, data_dir), read_dealers(spark, data_dir))
+    return audit_vouchers(read_table(spark, data_dir, "outlet_sales", months), tokens)

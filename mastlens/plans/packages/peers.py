@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastlens.functions.bands import price_bucket
 from mastlens.operators.neighbours import most_similar
-from mastlens.operators.reshape import to_vectors
+from mastlens.operators.reshape import to_wide
 from mastlens.plans.network.cells import pair_cells
 from mastlens.plans.packages.features import TOKEN_PRICE, subscriber_package_months, total_site_products
 from mastlens.runtime import checkpoint, output_folder
@@ -22,35 +22,27 @@ def total_purchase_features(site_products: DataFrame) -> DataFrame:
     Kind ``total`` has the number of different packages and of purchases. ``category`` and ``price`` split the
     purchases of categorised packages, and have no row where the amount is 0.
     """
-    products = site_products.withColumns(
-        {"trx": F.zeroifnull("site_prod_trx"), "bucket": price_bucket("price")}
+    bucketed = site_products.withColumn("bucket", F.when(F.col("category").isNotNull(), price_bucket("price")))
+    contributions = bucketed.selectExpr(
+        "site_id",
+        """stack(4,
+            'total', 'package_purchased', 0L, content_id,
+            'total', 'tot_trx', site_prod_trx, NULL,
+            'category', replace(category, ' '), site_prod_trx, NULL,
+            'price', bucket, site_prod_trx, NULL
+        ) AS (kind, feature, trx, package)""",
     )
-    totals = (
-        products.groupBy("site_id")
-        .agg(F.count_distinct("content_id").alias("package_purchased"), F.sum("trx").alias("tot_trx"))
-        .unpivot(["site_id", F.lit("total").alias("kind")], ["package_purchased", "tot_trx"], "feature", "amount")
-    )
-    splits = (
-        products.where("category IS NOT NULL")
-        .selectExpr(
-            "site_id", "stack(2, 'category', replace(category, ' '), 'price', bucket) AS (kind, feature)", "trx"
-        )
+    return (
+        contributions.where("feature IS NOT NULL")
         .groupBy("site_id", "kind", "feature")
-        .agg(F.sum("trx").alias("amount"))
+        .agg(F.expr("zeroifnull(sum(trx)) + count(DISTINCT package) AS amount"))
+        .where("kind = 'total' OR amount != 0")
     )
-    return totals.unionByName(splits.where("amount != 0"))
 
 
 def widen(amounts: DataFrame) -> DataFrame:
-    """Give each site one row, with a column per feature that is 0 where the site lacks it.
-
-    Columns are numbered, as in ``3_category_Core_Daily``, because categories may differ in case alone and
-    Spark's column names may not.
-    """
-    named = amounts.withColumn("name", F.concat_ws("_", "kind", "feature"))
-    vectors, names = to_vectors(named, "site_id", "name", "amount")
-    wide = vectors.selectExpr("site_id", *[f"vector[{i}]" for i in range(len(names))])
-    return wide.toDF("site_id", *[f"{i}_{name}" for i, name in enumerate(names, 1)])
+    """Give each site one row, with a column per kind and feature."""
+    return to_wide(amounts.withColumn("name", F.concat_ws("_", "kind", "feature")), "site_id", "name", "amount")
 
 
 def find_peers(wide: DataFrame, peers: int, recall: float = 1.0) -> DataFrame:
@@ -67,7 +59,7 @@ def find_peers(wide: DataFrame, peers: int, recall: float = 1.0) -> DataFrame:
 def _build_amounts(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     repeats = subscriber_package_months(spark, data_dir, months=[month])
     site_products = total_site_products(repeats, pair_cells(read_table(spark, data_dir, "cell_sites", [month])))
-    return checkpoint(total_purchase_features(checkpoint(site_products.where(F.col("price") > TOKEN_PRICE))))
+    return checkpoint(total_purchase_features(site_products.where(F.col("price") > TOKEN_PRICE)))
 
 
 def _export_vectors(amounts: DataFrame, month: str, output_dir: str | None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import first_match, names_that_hold
-from mastlens.operators.duplicates import keep_first, mark_copies
+from mastlens.operators.duplicates import copied_rows, keep_first
 from mastlens.operators.ranking import ascending
 from mastlens.operators.running import number_rows
 from mastlens.runtime import checkpoint
@@ -96,8 +96,7 @@ def find_revenue_mismatches(panel: DataFrame) -> DataFrame:
 def list_duplicates(panel: DataFrame) -> DataFrame:
     """List all members of duplicate groups, numbered in an order that keeps alike rows together."""
     reported = [KEY, "subscriber_id", f"first_{KEY}", "group_size"]
-    members = mark_copies(panel, CONTENT, KEY).where("group_size > 1")
-    members = members.select(*dict.fromkeys([*reported, *LISTING_ORDER]))
+    members = copied_rows(panel, CONTENT, KEY).select(*dict.fromkeys([*reported, *LISTING_ORDER]))
     return number_rows(members, ascending(*LISTING_ORDER), "sort_position").select(*reported, "sort_position")
 
 

@@ -14,6 +14,7 @@ from mastlens.functions.geometry import EMPTY_POLYGON_WKT, parse_wkt, to_metres
 from mastlens.functions.logic import first_match
 from mastlens.operators import spatial
 from mastlens.operators.joins import skew_join
+from mastlens.runtime import spread
 from mastlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ CHAINS = {"count_idm": "Indomaret", "count_alfa": "ALFAMART"}
 
 def site_zones(sites: DataFrame) -> DataFrame:
     """Turn the sites that have a centre and a readable polygon into coverage zones."""
-    return spatial.as_zones(sites, "site_id", *FOOTPRINT)
+    return spatial.as_zones(spread(sites), "site_id", *FOOTPRINT)
 
 
 def report_unplaced_outlets(outlets: DataFrame) -> None:
@@ -70,7 +71,7 @@ def total_covered(sites: DataFrame, points: DataFrame, core_only: Mapping[str, b
 
 def match_outlets(sites: DataFrame, outlets: DataFrame) -> DataFrame:
     """Pair outlet rows with the sites that cover them, whatever site they are booked under."""
-    placed = outlets.where(HAS_POSITION).select("outlet_id", *POSITION)
+    placed = spread(outlets.where(HAS_POSITION).select("outlet_id", *POSITION))
     return spatial.match_points(site_zones(sites), "site_id", placed, *POSITION, REACH)
 
 
@@ -140,6 +141,4 @@ def site_coverage_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_coverage_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each site's core and wide coverage as WKT, for maps and other spatial tools."""
-    # Drawing costs far more per byte than reading, so the work is not left to follow the file sizes.
-    sites = read_table(spark, data_dir, "sites").repartition("site_id")
-    return spatial.outlines(site_zones(sites), "site_id", REACH)
+    return spatial.outlines(site_zones(read_table(spark, data_dir, "sites")), "site_id", REACH)

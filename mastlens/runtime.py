@@ -25,8 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
-# Below this many rows, starting a task of an iterative fit costs more than the work in it.
-ROWS_PER_ITERATION_TASK = 10_000
+# The rows per task of an iterative fit: fewer don't repay starting the task, more may not stay in memory.
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -60,9 +60,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, ahead of work that costs far more per byte than the scan that set the tasks."""
+    return rows.hint("rebalance")
+
+
 def for_iteration(rows: DataFrame, count: int) -> DataFrame:
-    """Merge tiny partitions of ``count`` rows before a fit that will start hundreds of jobs over them."""
-    return rows.coalesce(2 + count // ROWS_PER_ITERATION_TASK)
+    """Checkpoint ``count`` rows in even partitions, at best one per core, for a fit of hundreds of jobs."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(2 + count // _LEAST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK)
+    return checkpoint(rows.repartition(tasks))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastlens.operators.joins import settle
 from mastlens.plans.outlets.activity import ACTIVE_SALES, weigh_sales
-from mastlens.plans.outlets.resellers import read_classified_tokens
+from mastlens.plans.outlets.resellers import read_reseller_tokens
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, read_feed
 
 SCHEMA = "periode string, outlet_id string, total_trx bigint, total_rev double, active_since date"
@@ -36,6 +36,6 @@ def follow_outlet_activity(
     """Keep each outlet's monthly sales up to date, with the day since which it counts as active."""
     folder = StreamFolder(spark, f"{output_dir}/outlet_activity")
     table = folder.table(SCHEMA, KEYS)
-    tokens = settle(read_classified_tokens(spark, data_dir).drop("status"))
+    tokens = settle(read_reseller_tokens(spark, data_dir))
     folder.mirror(track_activity(read_feed(spark, inbox_dir, "outlet_sales", files_per_batch), tokens), table)
     return table.read()

@@ -13,23 +13,22 @@ KEYS = ("event_date", "site_id")
 FEEDS = ("prepaid", "postpaid")
 
 
-def list_visitors(presence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Give one row per day, site and subscriber, with a flag for each feed that saw the subscriber there."""
+def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Put each sighting of a known subscriber at the sites of its cell, or at a null site."""
     placed = credit_sites(with_cell_month(presence.where("msisdn IS NOT NULL")), pairs, "left")
-    return _once_per_subscriber(placed.withColumns({feed: F.col("feed") == feed for feed in FEEDS}))
+    return placed.select(*KEYS, "msisdn", "feed")
 
 
-def count_visitors(visitors: DataFrame) -> DataFrame:
-    """Count distinct subscribers per day and site, from visitor rows that may repeat across batches."""
-    return _once_per_subscriber(visitors).groupBy(*KEYS).agg(
+def count_subscribers(sightings: DataFrame) -> DataFrame:
+    """Count the distinct subscribers per day and site, overall and within each feed."""
+    visitors = sightings.groupBy(*KEYS, "msisdn").agg(
+        *[F.bool_or(F.col("feed") == feed).alias(feed) for feed in FEEDS]
+    )
+    return visitors.groupBy(*KEYS).agg(
         F.count("*").alias("subscribers"), *[F.count_if(feed).alias(f"{feed}_subscribers") for feed in FEEDS]
     )
 
 
-def _once_per_subscriber(visitors: DataFrame) -> DataFrame:
-    return visitors.groupBy(*KEYS, "msisdn").agg(*[F.bool_or(feed).alias(feed) for feed in FEEDS])
-
-
 def follow_site_subscribers(
     spark: SparkSession, data_dir: str, *, inbox_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -42,8 +41,8 @@ def follow_site_subscribers(
 
     def recount(presence: DataFrame, label: str) -> None:
         days = days_in(presence)
-        visitors = list_visitors(presence, read_pairs_for_days(spark, data_dir, days))
-        table.upsert(count_visitors(folder.record(visitors, label, days)), label)
+        sightings = place_sightings(presence, read_pairs_for_days(spark, data_dir, days))
+        table.upsert(count_subscribers(folder.record(sightings, label, days)), label)
 
     folder.catch_up(read_feed(spark, inbox_dir, "presence", files_per_batch), recount)
     return table.read()
