@@ -51,15 +51,15 @@ def _overlay(region: list[Ring], radius: float, keep_inside: bool) -> list[Ring]
         starts_kept = (abs(ring[0]) < radius) == keep_inside
         (rings if len(stretches) == 1 else chains).extend(stretches[0 if starts_kept else 1 :: 2])
     if not chains:
-        probes_inside = sum(_contains(region, cmath.rect(radius, angle)) for angle in (1, 3, 5))
-        circle = _arc(radius, 0, math.tau)
-        return [*rings, [*circle, circle[0]]] if (probes_inside >= 2) == keep_inside else rings
+        if _arc_is_inside(region, radius, 0, math.tau) == keep_inside:
+            rings.append([*_arc(radius, 0, math.tau), complex(radius)])
+        return rings
 
     # Around the circle, the arcs between crossings lie in and out of the region by turns.
     ends = sorted((cmath.phase(chain[end]), i, end) for i, chain in enumerate(chains) for end in (0, -1))
     angles = [angle for angle, _, _ in ends] + [ends[0][0] + math.tau]
     widest = max(range(len(ends)), key=lambda i: angles[i + 1] - angles[i])
-    widest_inside = _contains(region, cmath.rect(radius, (angles[widest] + angles[widest + 1]) / 2))
+    widest_inside = _arc_is_inside(region, radius, angles[widest], angles[widest + 1])
     links = {}
     for i in range((widest + (widest_inside != keep_inside)) % 2, len(ends), 2):
         here, there = ends[i][1:], ends[(i + 1) % len(ends)][1:]
@@ -110,6 +110,12 @@ def _arc(radius: float, start: float, stop: float) -> list[complex]:
     return [cmath.rect(radius, start + (stop - start) * i / steps) for i in range(steps)]
 
 
+def _arc_is_inside(region: list[Ring], radius: float, start: float, stop: float) -> bool:
+    """Whether an arc that no ring crosses is in the region. Rings may touch it, so three points vote."""
+    probes = [cmath.rect(radius, start + share * (stop - start)) for share in (0.19, 0.47, 0.83)]
+    return sum(_contains(region, probe) for probe in probes) >= 2
+
+
 def _contains(region: list[Ring], point: complex) -> bool:
     inside = False
     for ring in region:

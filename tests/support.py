@@ -3,9 +3,11 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def cell(code: str, site: str, day: date = date(2021, 11, 1), city: str | None = None) -> dict:
+    """A snapshot row that puts a cell at a site."""
+    return {"lac": "7", "ci": code, "lacci": "known", "site_id": site, "kabupaten": city, "event_date": day}
+
+
+def sighting(number: str | None, day: date, code: str, feed: str = "prepaid") -> dict:
+    """A presence row in one of the cells made by ``cell``."""
+    return {"msisdn": number, "event_date": day, "lac": "7", "ci": code, "feed": feed}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -80,11 +92,27 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that a statement gives."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    assert len(expected), "the tables give the statement nothing to work on"
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Return the physical plan; after an action it is the one that adaptive execution settled on."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def frame_of(rows: DataFrame) -> pd.DataFrame:
+    """Return all rows as a pandas frame."""
+    return rows.toArrow().to_pandas()
+
+
+def read_frame(data_dir: str, table: str) -> pd.DataFrame:
+    """Read an input table as a pandas frame, without Spark."""
+    return pd.read_parquet(f"{data_dir}/{table}.parquet")
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
