@@ -59,9 +59,8 @@ class Classifier:
         return scored.withColumn(name, probability).drop("_features", "_margin", "_probability", "_class")
 
     def save(self, path: str) -> None:
-        """Save the trees, if there are any, in Spark ML's format."""
-        if self.model:
-            self.model.write().overwrite().save(path)
+        """Save the trees to a new folder, in Spark ML's format."""
+        self.model.save(path)
 
     @classmethod
     def load(cls, path: str, features: Sequence[str]) -> Self:

@@ -63,5 +63,6 @@ def silhouettes(
             "array_min(transform(sums, (total, i) -> if(i = own, NULL, try_divide(total, sizes[i])))) AS nearest_other",
         )
     )
-    score = "if(nearest_other IS NULL, NULL, zeroifnull(try_divide(nearest_other - inside, greatest(inside, nearest_other))))"
-    return means.groupBy("k").agg(F.expr(f"sum(copies * {score}) / sum(copies) AS silhouette"))
+    score = "zeroifnull(try_divide(nearest_other - inside, greatest(inside, nearest_other)))"
+    mean = f"sum(copies * {score}) FILTER (WHERE nearest_other IS NOT NULL) / sum(copies)"
+    return means.groupBy("k").agg(F.expr(mean).alias("silhouette"))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.operators.profiling import null_report
 from mastlens.plans.sites.mart import MASTERS
-from mastlens.runtime import checkpoint, concurrently, output_folder, spread
+from mastlens.runtime import concurrently, output_folder, spread
 from mastlens.sources.csv_files import read_csv, read_indexed_csv
+from mastlens.sources.publishing import Release
 from mastlens.sources.schemas import SCHEMAS
-from mastlens.sources.tables import nan_as_null, read_table, write_table
+from mastlens.sources.tables import nan_as_null, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,28 +31,29 @@ def require_key(rows: DataFrame, key: str) -> None:
         raise BadKeyError(f"{key} must be filled and unique; rows per offending value: {dict(offenders)}")
 
 
-def _parsed(extract: DataFrame) -> DataFrame:
-    # One task reads each file, since neither gzip nor quoted line breaks can be split; later steps spread out.
-    return checkpoint(spread(nan_as_null(extract)))
+def _stage(extract: DataFrame, release: Release, name: str) -> DataFrame:
+    # One task reads each file, since neither gzip nor quoted line breaks can be split; the writing spreads out.
+    spread(nan_as_null(extract)).write.parquet(f"{release.staging}/{name}.parquet")
+    return read_table(extract.sparkSession, release.staging, name)
 
 
 def load_masters(spark: SparkSession, extract_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the site, outlet and minimart masters from their CSV extracts, and return the stored sites."""
-    output_dir = output_folder(spark, output_dir)
+    release = Release(spark, output_folder(spark, output_dir))
 
-    def parse(name: str) -> DataFrame:
-        return _parsed(read_csv(spark, f"{extract_dir}/{name}.csv", SCHEMAS[name]))
+    def stage(name: str) -> DataFrame:
+        return _stage(read_csv(spark, f"{extract_dir}/{name}.csv", SCHEMAS[name]), release, name)
 
-    masters = dict(zip(MASTERS, concurrently(spark, parse, MASTERS)))
-    concurrently(spark, lambda name: write_table(masters[name], output_dir, name), MASTERS)
-    log.info("Loaded %s", null_report(masters))
-    return read_table(spark, output_dir, "sites")
+    log.info("Loading %s", null_report(dict(zip(MASTERS, concurrently(spark, stage, MASTERS)))))
+    for name in MASTERS:
+        release.swap_in(f"{name}.parquet")
+    return read_table(spark, release.parent, "sites")
 
 
 def load_panel(spark: SparkSession, extract_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the subscriber panel from its gzip CSV extract, whose unnamed first column becomes ``row_no``."""
-    output_dir, name = output_folder(spark, output_dir), "subscriber_panel"
-    panel = _parsed(read_indexed_csv(spark, f"{extract_dir}/{name}.csv.gz", SCHEMAS[name]))
-    require_key(panel, "row_no")
-    write_table(panel, output_dir, name)
-    return read_table(spark, output_dir, name)
+    release, name = Release(spark, output_folder(spark, output_dir)), "subscriber_panel"
+    extract = read_indexed_csv(spark, f"{extract_dir}/{name}.csv.gz", SCHEMAS[name])
+    require_key(_stage(extract, release, name), "row_no")
+    release.swap_in(f"{name}.parquet")
+    return read_table(spark, release.parent, name)

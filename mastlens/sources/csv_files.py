@@ -7,6 +7,8 @@ a folder of part files, each with the header, so that it is written and read in
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from mastlens.sources.publishing import publish
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -31,7 +33,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Export ``rows`` to the folder ``path``, in place of an earlier export there."""
-    csv_writer(rows, gzip).mode("overwrite").save(path)
+    publish(rows.sparkSession, path, csv_writer(rows, gzip).save)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:

@@ -11,6 +11,7 @@ from mastlens.operators.joins import null_safe_join
 from mastlens.operators.ranking import first_per_group
 from mastlens.runtime import small_table
 from mastlens.sources import files
+from mastlens.sources.publishing import publish
 
 
 class _Load(NamedTuple):
@@ -23,11 +24,10 @@ class _Load(NamedTuple):
 class KeyedTable:
     """One row per key, where null is a key value like any other.
 
-    Each load writes only the rows it changes, to a new folder named by its label, and readers take the
-    newest row of each key. The folder counts once Spark has marked it successful, so the rows and the
-    record of the load appear together, and a stop at any moment leaves the table whole. Every
-    ``full_copy_every``-th load writes all rows, which bounds the number of folders a reader opens.
-    Only one job may write to a table at a time.
+    Each load publishes only the rows it changes, as a new folder named by its label, and readers take the
+    newest row of each key. The rows and the record of the load thus appear together, in one rename, and a
+    stop at any moment leaves the table whole. Every ``full_copy_every``-th load writes all rows, which
+    bounds the number of folders a reader opens. Only one job may write to a table at a time.
     """
 
     spark: SparkSession
@@ -54,8 +54,7 @@ class KeyedTable:
         rows = rows.withColumn("_load", F.lit(number))
         if load.kind == "full":
             rows = self._newest(self._versions(loads).unionByName(rows))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(load))
+        publish(self.spark, self._folder(load), rows.write.parquet)
         return True
 
     def merge(
@@ -72,8 +71,7 @@ class KeyedTable:
 
     def _loads(self) -> list[_Load]:
         names = (name.split("-", 2) for name in files.list_folder(self.spark, self.path) if name[0].isdigit())
-        started = sorted(_Load(int(number), kind, label) for number, kind, label in names)
-        return [load for load in started if files.exists(self.spark, f"{self._folder(load)}/_SUCCESS")]
+        return sorted(_Load(int(number), kind, label) for number, kind, label in names)
 
     def _versions(self, loads: list[_Load]) -> DataFrame:
         schema = f"{self.schema}, _load int"

@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.runtime import small_table
@@ -23,7 +23,7 @@ class MonthlyTable:
     """A Parquet table with one folder per month: ``<output_dir>/<name>/month=<yyyyMM>``.
 
     ``month_column`` also stays inside the files, so a month's folder can be handed on by itself. Each folder
-    gets a manifest of its files once they are committed, and is read only while it matches the manifest.
+    has a manifest of its files, and is read only while it matches the manifest.
     """
 
     name: str
@@ -40,19 +40,17 @@ class MonthlyTable:
         Any of ``months`` that has no rows is published empty, so that nothing stale stays behind.
         """
         spark = rows.sparkSession
-        seen = Observation()
-        rows = rows.withColumn("month", F.col(self.month_column))
-        writer = self._writer(rows.observe(seen, F.collect_set("month").alias("months")))
-        writer = writer.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(f"{output_dir}/{self.name}")
-
-        filled = set(seen.get["months"])
-        replaced = sorted(filled.union(months or ()))
+        release = Release(spark, f"{output_dir}/{self.name}")
+        self._writer(rows.withColumn("month", F.col(self.month_column))).partitionBy("month").save(release.staging)
+
+        filled = _months_in(spark, release.staging)
+        replaced = sorted({*filled, *(months or ())})
         for month in replaced:
-            folder = self.folder(output_dir, month)
+            staged = f"{release.staging}/month={month}"
             if month not in filled:
-                self._writer(small_table(spark, [], self.schema)).mode("overwrite").save(folder)
-            files.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(_data_files(spark, folder)))
+                self._writer(small_table(spark, [], self.schema)).save(staged)
+            files.write_text(spark, f"{staged}/{_MANIFEST}", json.dumps(_data_files(spark, staged)))
+            release.swap_in(f"month={month}")
         return replaced
 
     def is_complete(self, spark: SparkSession, output_dir: str, month: str) -> bool:
@@ -61,23 +59,14 @@ class MonthlyTable:
         manifest = f"{folder}/{_MANIFEST}"
         if not files.exists(spark, manifest):
             return False
-        try:
-            return json.loads(files.read_text(spark, manifest)) == _data_files(spark, folder)
-        except json.JSONDecodeError:
-            return False
-
-    def stored_months(self, spark: SparkSession, output_dir: str) -> list[str]:
-        """List the months that have a folder; fail if there is none."""
-        entries = files.list_folder(spark, f"{output_dir}/{self.name}")
-        months = sorted(name.removeprefix("month=") for name in entries if name.startswith("month="))
-        if not months:
-            raise IncompleteMonthError(f"{self.name} has no published month in {output_dir}.")
-        return months
+        return json.loads(files.read_text(spark, manifest)) == _data_files(spark, folder)
 
     def read(self, spark: SparkSession, output_dir: str, months: Months = None) -> DataFrame:
         """Read months, by default all, with the declared schema; fail if one is missing or incomplete."""
         if months is None:
-            months = self.stored_months(spark, output_dir)
+            months = _months_in(spark, f"{output_dir}/{self.name}")
+            if not months:
+                raise IncompleteMonthError(f"{self.name} has no published month in {output_dir}.")
         unusable = [month for month in months if not self.is_complete(spark, output_dir, month)]
         if unusable:
             raise IncompleteMonthError(f"{self.name} is missing or incomplete for {', '.join(unusable)}.")
@@ -105,6 +94,10 @@ class MonthlyExport(MonthlyTable):
         return read_csv(spark, folders, self.schema)
 
 
+def _months_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix("month=") for name in files.list_folder(spark, folder) if name.startswith("month=")]
+
+
 def _data_files(spark: SparkSession, folder: str) -> dict[str, int]:
     entries = files.list_folder(spark, folder)
     return {name: size for name, size in entries.items() if not name.startswith(("_", "."))}

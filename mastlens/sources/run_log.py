@@ -1,12 +1,12 @@
 """A job's messages, kept beside its output."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from mastlens.sources import files
+from mastlens.sources.publishing import time_stamp
 
 
 @dataclass(frozen=True)
@@ -18,9 +18,8 @@ class RunLog:
 
     def append(self, level: str, message: str) -> None:
         """Add an entry, stamped with the time in UTC."""
-        now = datetime.now(UTC)
-        name = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.log"
-        files.write_text(self.spark, f"{self.folder}/{name}", f"{now.isoformat()} {level} {message}\n")
+        entry = f"{datetime.now(UTC).isoformat()} {level} {message}\n"
+        files.write_text(self.spark, f"{self.folder}/{time_stamp()}.log", entry)
 
     def entries(self) -> list[str]:
         """Return all entries, oldest first."""

@@ -48,8 +48,3 @@ def read_control_list(spark: SparkSession, data_dir: str, list_name: str, column
     """Read the entries of one hand-kept list as ``column``. Entries can repeat, so use it in semi joins."""
     entries = read_table(spark, data_dir, "control_lists").where(F.col("list_name") == list_name)
     return entries.select(F.col("list_value").alias(column))
-
-
-def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Store an input table where ``read_table`` finds it, in place of an earlier load."""
-    rows.write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")

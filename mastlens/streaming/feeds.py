@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.functions.periods import on_days
 from mastlens.sources.keyed import KeyedTable
+from mastlens.sources.publishing import publish
 from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import nan_as_null
 
@@ -60,5 +61,5 @@ class StreamFolder:
         never expire. It is plain Parquet, sorted by ``event_date`` so that other days are skipped.
         """
         ledger = f"{self.path}/ledger"
-        summary.sortWithinPartitions("event_date").write.mode("overwrite").parquet(f"{ledger}/label={label}")
+        publish(self.spark, f"{ledger}/label={label}", summary.sortWithinPartitions("event_date").write.parquet)
         return self.spark.read.schema(summary.schema).parquet(ledger).where(on_days("event_date", days))

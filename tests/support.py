@@ -65,6 +65,11 @@ def sighting(number: str | None, day: date, code: str, feed: str = "prepaid") ->
     return {"msisdn": number, "event_date": day, "lac": "7", "ci": code, "feed": feed}
 
 
+def list_entries(**lists: str) -> list[dict]:
+    """One entry for each of the named control lists."""
+    return [{"list_name": name, "list_value": value} for name, value in lists.items()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -18,7 +18,7 @@ from mastlens.plans.sites import decision
 from mastlens.plans.sites.mart import site_coverage_mart
 from mastlens.plans.sql_text import sql_for
 from mastlens.runtime import small_table
-from tests.support import assert_rows, cell, frame_of, rows_of, run_sql, sighting, write_tables
+from tests.support import assert_rows, cell, frame_of, list_entries, rows_of, run_sql, sighting, write_tables
 
 OCTOBER, NOVEMBER = date(2021, 10, 12), date(2021, 11, 12)
 
@@ -95,7 +95,7 @@ def test_a_pilot_window_still_uses_the_whole_months_cells(spark, tmp_path):
         package_purchases=[{"msisdn": "s", "trx_date": day, "trx": 1} for day in days],
         presence=[sighting("s", day, "1") for day in days],
         cell_sites=[cell("1", "A")],
-        control_lists=[{"list_name": "pilot_msisdn", "list_value": "s"}, {"list_name": "pilot_site", "list_value": "A"}],
+        control_lists=list_entries(pilot_msisdn="s", pilot_site="A"),
     )
     bought = pilot_takeup_transactions(spark, data_dir, first_day=days[1], last_day=days[2])
     assert_rows(bought.select("event_date", "site_id"), [(days[1], "A"), (days[2], "A")])
@@ -118,7 +118,8 @@ def test_tied_optima_repeat_a_site_but_count_once_in_the_gap(spark):
     def site(name, active, revenue, archetype="urban"):
         return ("202111", name, archetype, 3, active, 9, revenue, "Town", "North", None)
 
-    sites = [site("a", 1, 10.0), site("b", 3, 30.0), site("c", 0, 0.0), site("d", 2, 99.0, "0"), site("e", 0, 0.0, "rural")]
+    sites = [site("a", 1, 10.0), site("b", 3, 30.0), site("c", 0, 0.0)]
+    sites += [site("d", 2, 99.0, "0"), site("e", 0, 0.0, "rural")]
     labels = optimum.label_sites(small_table(spark, sites, DATASET.schema))
     assert_rows(
         labels.select("site_id", "optimum_outlet", "outlet_sub_category"),
@@ -174,7 +175,8 @@ def test_the_mart_reports_its_inputs_and_counts_a_shared_mast_for_both_sites(spa
         revenues = {"rech_reguler": 1.0, "rech_package": 1.0, "rech_vf": 1.0, "rech_nsb": last_revenue}
         return {"outlet_id": "o", "longitude": x, "lattitude": 1.0, "pjp": route} | revenues
 
-    outlets = [outlet(1.0, "PJP"), outlet(1.0, "NON PJP", None), outlet(1.0, None), outlet(2.0, None), outlet(0.0, "PJP")]
+    outlets = [outlet(1.0, "PJP"), outlet(1.0, "NON PJP", None), outlet(1.0, None)]
+    outlets += [outlet(2.0, None), outlet(0.0, "PJP")]
     data_dir = write_tables(tmp_path, sites=[site("a", 1.0), site("twin", 1.0), site("b", 2.0)], outlets=outlets)
     mart = site_coverage_mart(spark, data_dir).select("site_id", "total_outlet", "out_active", "total_rev_out")
     assert_rows(mart, [("a", 2, 2, 4.0), ("twin", 2, 2, 4.0), ("b", 0, 0, 0.0)])

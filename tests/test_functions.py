@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from mastlens.functions import bands, draws, periods, text
 from mastlens.runtime import small_table

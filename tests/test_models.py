@@ -59,7 +59,12 @@ def test_held_out_rows_stop_training_but_teach_nothing(toy_rows, min_trees):
 
 def test_cross_validation_fits_again_only_where_the_tree_limit_was_reached(toy_rows, monkeypatch):
     fitted, fit = [], Examples.fit
-    monkeypatch.setattr(Examples, "fit", lambda self, settings: fitted.append(settings.max_trees) or fit(self, settings))
+
+    def recording_fit(examples, settings):
+        fitted.append(settings.max_trees)
+        return fit(examples, settings)
+
+    monkeypatch.setattr(Examples, "fit", recording_fit)
     stumps = Boosting(learning_rate=0.3, max_depth=1, min_improvement=0.15)
     grid = [replace(stumps, max_trees=limit) for limit in (1, 50, 100)]
     one, fifty, hundred = cross_validate(toy_rows, ["x"], "label", "copies", grid)
@@ -130,7 +135,8 @@ def test_component_segments(spark, messy_dir, tmp_path):
 
 
 def test_segment_profiles_match_pandas(spark, messy_dir):
-    segmented = zero_filled(read_panel(spark, messy_dir)).selectExpr(*USAGE, "app_lapse AS preds", "int(los > 50) AS segment")
+    panel = zero_filled(read_panel(spark, messy_dir))
+    segmented = panel.selectExpr(*USAGE, "app_lapse AS preds", "int(los > 50) AS segment")
     lapsers = frame_of(segmented).query("preds == 1")
     expected = [
         (

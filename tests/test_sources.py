@@ -15,6 +15,7 @@ from mastlens.sources.catalog import Namespace
 from mastlens.sources.csv_files import publish_csv, read_csv, write_csv
 from mastlens.sources.keyed import KeyedTable
 from mastlens.sources.monthly import IncompleteMonthError, MonthlyExport, MonthlyTable
+from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import read_table
 from tests.conftest import ODD_TEXTS
 from tests.support import arrow_schema, assert_rows, final_plan, rows_of, write_tables
@@ -27,7 +28,7 @@ def test_nan_is_read_as_null(spark, tmp_path):
 
 def test_months_prune_a_table_partitioned_by_day(spark, tmp_path):
     days = [date(2021, 10, 31), date(2021, 11, 1), date(2021, 11, 30), date(2021, 12, 1)]
-    rows = small_table(spark, [("t", "1", day) for day in days], "tokenized_msisdn string, msisdn string, event_date date")
+    rows = small_table(spark, [("t", "1", day) for day in days], SCHEMAS["token_map"])
     rows.write.partitionBy("event_date").parquet(str(tmp_path / "token_map.parquet"))
     november = read_table(spark, str(tmp_path), "token_map", ["202111"]).select("event_date")
     assert_rows(november, [(days[1],), (days[2],)])
@@ -61,6 +62,24 @@ def test_a_rerun_replaces_only_its_own_months(spark, tmp_path, kind):
     assert sorted(Path(table.folder(folder, "202110")).iterdir()) == october
 
 
+def test_a_failed_rerun_leaves_the_export_and_a_good_one_keeps_what_it_replaces(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_csv(spark.range(2), path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_csv(spark.range(2).selectExpr("1 DIV id AS id"), path)
+    assert_rows(read_csv(spark, path, "id bigint"), [(0,), (1,)])
+
+    assert_rows(publish_csv(spark.range(7, 8), path), [(7,)])
+    assert_rows(read_csv(spark, str(next(tmp_path.glob("_runs/*/replaced/export"))), "id bigint"), [(0,), (1,)])
+
+
+def test_a_monthly_table_reads_as_plain_parquet_after_a_rerun(spark, tmp_path):
+    table = MonthlyTable("totals", "yearmonth string, total bigint")
+    for total in (1, 2):
+        table.write(small_table(spark, [("202110", total)], table.schema), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "totals")), [("202110", 2, 202110)])
+
+
 def test_a_missing_or_cut_off_month_is_refused(spark, tmp_path):
     table, folder = MonthlyExport("totals", "yearmonth string, total bigint"), str(tmp_path)
     table.write(small_table(spark, [("202110", 1)], table.schema), folder)

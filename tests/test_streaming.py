@@ -13,7 +13,7 @@ from mastlens.streaming.outlets import follow_outlet_activity
 from mastlens.streaming.pilot import follow_pilot_takeup
 from mastlens.streaming.recharges import follow_site_recharges
 from mastlens.streaming.subscribers import follow_site_subscribers
-from tests.support import assert_rows, cell, sighting, write_rows, write_tables
+from tests.support import assert_rows, cell, list_entries, sighting, write_rows, write_tables
 
 DAY, LATER = date(2021, 11, 3), date(2021, 11, 20)
 CELLS = [cell("1", "A"), cell("2", "A"), cell("2", "B")]
@@ -54,7 +54,8 @@ def test_an_older_channel_version_never_wins(spark, tmp_path):
     stream.crash(after_storing=True)
     stream.run()
     stream.deliver("channel_ref", version(None, DAY, "c"))
-    assert_rows(stream.run().select("channel_id", "event_date", "channel_group"), [("c", LATER, None), (None, DAY, "b")])
+    current = stream.run().select("channel_id", "event_date", "channel_group")
+    assert_rows(current, [("c", LATER, None), (None, DAY, "b")])
 
 
 def test_a_late_sale_moves_the_day_an_outlet_became_active(spark, tmp_path):
@@ -65,10 +66,11 @@ def test_a_late_sale_moves_the_day_an_outlet_became_active(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
         token_map=[{"tokenized_msisdn": token, "msisdn": number, "event_date": DAY} for token, number in numbers],
-        control_lists=[{"list_name": "dealer_msisdn", "list_value": "2"}],
+        control_lists=list_entries(dealer_msisdn="2"),
     )
     stream = Stream(tmp_path, partial(follow_outlet_activity, spark, data_dir))
-    stream.deliver("outlet_sales", sale("a", LATER), sale("b", LATER, "voucher", "twice"), sale("c", DAY, "voucher", "dealer"))
+    vouchers = [sale("b", LATER, "voucher", "twice"), sale("c", DAY, "voucher", "dealer")]
+    stream.deliver("outlet_sales", sale("a", LATER), *vouchers)
     assert_rows(stream.run(), [("202111", "a", 1, 10.0, None), ("202111", "b", 2, 20.0, LATER)])
 
     stream.deliver("outlet_sales", sale("a", DAY, "starter"), sale("b", DAY), sale("b", DAY), sale(None, DAY))
@@ -103,7 +105,7 @@ def test_either_half_of_a_pilot_match_may_come_first(spark, tmp_path):
     def purchase(number, day, revenue):
         return {"msisdn": number, "trx_date": day, "trx": 1, "revenue": revenue}
 
-    lists = [{"list_name": "pilot_msisdn", "list_value": "s"}, {"list_name": "pilot_site", "list_value": "A"}] * 2
+    lists = list_entries(pilot_msisdn="s", pilot_site="A") * 2
     data_dir = write_tables(tmp_path / "data", cell_sites=CELLS, control_lists=lists)
     stream = Stream(tmp_path, partial(follow_pilot_takeup, spark, data_dir))
     stream.deliver("package_purchases", purchase("s", DAY, 7.0), purchase("other", LATER, 1.0))
