@@ -1,4 +1,4 @@
-"""Building blocks for rules and ratios."""
+"""Building blocks for rules, ratios and totals."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -33,6 +33,11 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """An aggregate per column that sums it under its own name."""
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
 def sum_skipping_nulls(left: Column, right: Column) -> Column:
     """Add two partial sums the way ``sum`` would: null only if both are."""
     return F.coalesce(left + right, left, right)

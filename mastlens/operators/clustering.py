@@ -2,35 +2,34 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.runtime import checkpoint, concurrently, for_iteration
+from mastlens.runtime import concurrently, for_iteration
 
 _ATTEMPTS = 4
+# K-means has converged once no centre moves by more than this share of the points' typical length.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Cluster centres, and the sum of squared distances from the points to them."""
+    """A fitted clustering. A single cluster needs no model, and Spark's k-means doesn't offer one."""
 
-    centres: np.ndarray
+    model: KMeansModel | None
+    count: int
     inertia: float
 
-    def cluster_of(self, vector: str) -> Column:
-        """The position, from 0, of the centre nearest to an array column; null for a null array."""
-        distances = [
-            " + ".join(f"({vector}[{i}] - {x}D) * ({vector}[{i}] - {x}D)" for i, x in enumerate(centre))
-            for centre in self.centres.tolist()
-        ]
-        ranked = f"CAST(array({', '.join(distances)}) AS array<double>)"
-        return F.expr(f"int(array_position({ranked}, array_min({ranked})) - 1)")
+    def assign(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
+        """Add the number, from 0, of each point's cluster as the column ``name``."""
+        return _assign(self.model, rows, vector, name)
 
 
 def fit_clusters(
@@ -41,42 +40,61 @@ def fit_clusters(
     Copies become one weighted point. A start can be unlucky, so a fit that leaves a cluster empty or does
     worse than the fit for a smaller k is tried again from other starts.
     """
-    weighted = checkpoint(points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("copies")))
-    distinct, dimensions = weighted.selectExpr("count(*)", "max(size(vector))").first()
+    weighted = points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("copies"))
+    distinct, dimensions, length = weighted.selectExpr(
+        "count(*)", "max(size(vector))", "sqrt(avg(aggregate(vector, 0D, (total, x) -> total + x * x)))"
+    ).first()
     if not distinct:
-        return {k: Clusters(np.empty((0, 0)), 0.0) for k in ks}
-    weighted = for_iteration(weighted, distinct).withColumn("features", array_to_vector(F.col("vector")))
+        return {k: Clusters(None, 0, 0.0) for k in ks}
+    weighted = for_iteration(weighted.withColumn("features", array_to_vector(F.col("vector"))), distinct)
 
-    def fit(k: int, attempt: int) -> Clusters:
-        if k == 1:
-            return _single_cluster(weighted, dimensions)
+    def fit(attempt: int, k: int) -> KMeansModel | None:
         # The scalable start samples its candidates, and can miss some where there are only a few points.
         start = "random" if attempt % 2 or distinct == k else "k-means||"
-        model = KMeans(k=k, weightCol="copies", initMode=start, maxIter=max_steps, tol=0.0, seed=seed + attempt)
-        model = model.fit(weighted)
-        centres = np.array(model.clusterCenters())
-        filled = np.array(model.summary.clusterSizes[: len(centres)]) > 0
-        return Clusters(centres[filled], model.summary.trainingCost)
+        settings = {"initMode": start, "maxIter": max_steps, "tol": _TOLERANCE * length, "seed": seed + attempt}
+        return KMeans(k=k, weightCol="copies", **settings).fit(weighted) if k > 1 else None
 
     best: dict[int, Clusters] = {}
     pending = sorted({min(k, distinct) for k in ks}, reverse=True)
     for attempt in range(_ATTEMPTS):
-        for k, found in zip(pending, concurrently(points.sparkSession, lambda k: fit(k, attempt), pending)):
-            best[k] = min(best.get(k, found), found, key=lambda fit: (-len(fit.centres), fit.inertia))
+        if not pending:
+            break
+        models = concurrently(points.sparkSession, partial(fit, attempt), pending)
+        for k, found in zip(pending, _measure(models, weighted, dimensions)):
+            best[k] = min(best.get(k, found), found, key=lambda clusters: (-clusters.count, clusters.inertia))
         pending = [k for k in best if _is_poor(k, best)]
     return {k: best[min(k, distinct)] for k in ks}
 
 
 def _is_poor(k: int, fits: dict[int, Clusters]) -> bool:
     beaten = any(smaller < k and other.inertia < fits[k].inertia for smaller, other in fits.items())
-    return beaten or len(fits[k].centres) < k
-
-
-def _single_cluster(weighted: DataFrame, dimensions: int) -> Clusters:
-    """The fit for k = 1, which Spark's k-means doesn't accept."""
-    mean = weighted.selectExpr(*[f"sum(copies * vector[{i}]) / sum(copies)" for i in range(dimensions)]).first()
-    squared = " + ".join(f"pow(vector[{i}] - {x}D, 2)" for i, x in enumerate(mean))
-    return Clusters(np.array([mean]), weighted.selectExpr(f"sum(copies * ({squared}))").first()[0])
+    return beaten or fits[k].count < k
+
+
+def _assign(model: KMeansModel | None, rows: DataFrame, vector: str, name: str) -> DataFrame:
+    if model is None:
+        return rows.withColumn(name, F.lit(0))
+    columns = {model.featuresCol: "_features", model.predictionCol: name}
+    return model.transform(rows.withColumn("_features", array_to_vector(F.col(vector))), columns).drop("_features")
+
+
+def _measure(models: Sequence[KMeansModel | None], weighted: DataFrame, dimensions: int) -> list[Clusters]:
+    """Count every model's filled clusters and sum the squared distances to their means, in one pass."""
+    labels = [f"cluster{i}" for i in range(len(models))]
+    for model, label in zip(models, labels):
+        weighted = _assign(model, weighted, "vector", label)
+    squares = " + ".join(
+        f"sum(copies * pow(vector[{i}], 2)) - pow(sum(copies * vector[{i}]), 2) / sum(copies)"
+        for i in range(dimensions)
+    )
+    measured = (
+        weighted.select("vector", "copies", F.posexplode(F.array(*labels)).alias("model", "cluster"))
+        .groupBy("model", "cluster")
+        .agg(F.expr(f"if(count(*) > 1, greatest({squares}, 0), 0) AS squares"))
+        .groupBy("model")
+        .agg(F.count("*"), F.sum("squares"))
+    )
+    return [Clusters(models[i], count, inertia) for i, count, inertia in sorted(measured.collect())]
 
 
 @dataclass(frozen=True)

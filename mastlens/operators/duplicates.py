@@ -1,6 +1,6 @@
 """Rows that repeat other rows. Null equals null throughout.
 
-One group of copies may be a large share of a table, so nothing here puts a window over whole groups.
+One group of copies may be a large share of a table, so rows are always counted before they are shuffled.
 """
 
 from collections.abc import Sequence
@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint
 
 # A group's rows are spread over this many subgroups, each of which can go to a different task.
-_SALTS = 4096
+_SALTS = 1024
 
 
 def keep_first(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
@@ -30,18 +29,21 @@ def copied_rows(rows: DataFrame, same: Sequence[str], position: str) -> DataFram
     # Adding zero turns -0.0 into 0.0, which is equal to it.
     types = dict(rows.dtypes)
     content = ", ".join(f"{name} + 0" if types[name] == "double" else name for name in same)
-    hashed = rows.selectExpr("*", f"xxhash64({content}) AS _hash")
-    suspects = skew_join(hashed, hashed.groupBy("_hash").count().where("count > 1"), ["_hash"], "left_semi")
-    salted = checkpoint(suspects).selectExpr(
-        "*", f"struct({', '.join(same)}) AS _group", f"pmod(xxhash64({position}), {_SALTS}) AS _salt"
-    )
+    hashed = rows.selectExpr("*", f"xxhash64({content}) AS _hash", f"pmod(xxhash64({position}), {_SALTS}) AS _salt")
+    suspects = hashed.join(_repeated_groups(hashed, ["_hash"], position), ["_hash", "_salt"], "left_semi")
+    suspects = checkpoint(suspects).selectExpr("*", f"struct({', '.join(same)}) AS _content")
+    groups = _repeated_groups(suspects, ["_hash", "_content"], position)
+    return suspects.join(groups, ["_hash", "_salt", "_content"]).drop("_hash", "_salt", "_content")
+
 
-    group, subgroup = Window.partitionBy("_hash", "_group"), ["_salt", "_hash", "_group"]
-    subgroups = salted.groupBy(*subgroup).agg(
+def _repeated_groups(salted: DataFrame, by: Sequence[str], position: str) -> DataFrame:
+    """Give each salt of each group of two or more rows the whole group's first position and size."""
+    group = Window.partitionBy(*by)
+    subgroups = salted.groupBy(*by, "_salt").agg(
         F.min(F.min(position)).over(group).alias(f"first_{position}"),
         F.sum(F.count("*")).over(group).alias("group_size"),
     )
-    return salted.join(subgroups.where("group_size > 1"), subgroup).drop(*subgroup)
+    return subgroups.where("group_size > 1")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

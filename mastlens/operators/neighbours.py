@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mastlens.functions.draws import fraction, pick
 from mastlens.operators.ranking import top_per_group
 from mastlens.operators.tiles import TILE_ROWS, as_matrix, compare_in_tiles, parts_for, squared_distances
-from mastlens.runtime import checkpoint, small_table
+from mastlens.runtime import checkpoint, small_table, spread
 
 # Half squared distances, and so cosines, that agree to this many decimals tie; the smaller key wins.
 TIE_DECIMALS = 9
@@ -132,8 +132,8 @@ def _bound_in_own_cell(
     parts = [(cell, parts_for(int(rows), tile_rows)) for cell, rows in enumerate(cell_rows)]
     parts = F.broadcast(small_table(points.sparkSession, parts, "cell int, parts int"))
     in_cells = points.mapInArrow(add_cell, schema).join(parts, "cell")
-    tiles = in_cells.withColumn("part", pick(F.col("parts"), 0, "own cell", "id")).groupBy("cell", "part")
-    return tiles.applyInArrow(add_bound, f"{schema}, bound double")
+    tiles = spread(in_cells.withColumn("part", pick(F.col("parts"), 0, "own cell", "id")), "cell", "part")
+    return tiles.groupBy("cell", "part").applyInArrow(add_bound, f"{schema}, bound double")
 
 
 def _visits(placed: DataFrame, centres: np.ndarray, max_depth: float) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastlens.functions.logic import sums
 from mastlens.runtime import checkpoint
 
 # A series known to be no longer than this is cheaper to sort in one window than to slice.
@@ -20,21 +23,17 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and the series' ``total_<amount>``.
 
-    ``by`` names non-null columns that tell series apart, and ``order`` should have no ties within one.
+    ``by`` tells series apart; neither it nor an amount may be null, and ``order`` should have no ties.
     The rows are cut into sorted slices of similar size. Each slice is summed by its own task and starts
     from the total of the slices before it. Pass ``longest_series`` where a bound on the rows is known.
     """
     if by and longest_series is not None and longest_series <= SHORT_SERIES_ROWS:
-        return rows.withColumns(_sums(amounts, by, order, "running") | _sums(amounts, by, None, "total"))
+        return rows.withColumns(_window_sums(amounts, by, order, "running") | _window_sums(amounts, by, None, "total"))
 
     # The slice borders come from a sample, so they are fixed on disk before two branches rely on them.
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    slices = sliced.groupBy(*by, "_slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    slices = slices.withColumns(
-        _sums(amounts, by, ["_slice"], "_before", last_row=-1) | _sums(amounts, by, None, "total")
-    )
-    summed = sliced.join(slices.drop(*amounts), [*by, "_slice"])
-    summed = summed.withColumns(_sums(amounts, [*by, "_slice"], order, "_within"))
+    summed = sliced.join(_slice_offsets(sliced, amounts, by), [*by, "_slice"])
+    summed = summed.withColumns(_window_sums(amounts, [*by, "_slice"], order, "_within"))
     return summed.select(
         *rows.columns,
         *[F.expr(f"zeroifnull(_before_{name}) + _within_{name} AS running_{name}") for name in amounts],
@@ -48,7 +47,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return counted.select(*rows.columns, F.col("running__one").alias(name))
 
 
-def _sums(
+def _slice_offsets(sliced: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Give each series' slices the totals of the slices before them and of all slices."""
+    slices = sliced.groupBy(*by, "_slice").agg(*sums(*amounts))
+    if by:
+        before = _window_sums(amounts, by, ["_slice"], "_before", last_row=-1)
+        return slices.withColumns(before | _window_sums(amounts, by, None, "total")).drop(*amounts)
+    # A single series has just one row per shuffle partition here.
+    totals = slices.toArrow().sort_by("_slice")
+    offsets = {"_slice": totals["_slice"]}
+    for name in amounts:
+        own = totals[name].to_numpy()
+        offsets |= {f"_before_{name}": own.cumsum() - own, f"total_{name}": np.full_like(own, own.sum())}
+    return F.broadcast(sliced.sparkSession.createDataFrame(pa.table(offsets)))
+
+
+def _window_sums(
     amounts: Sequence[str],
     by: Sequence[str],
     order: Sequence[Column | str] | None,

@@ -6,6 +6,7 @@ and summed on the spot for all clusterings.
 """
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +24,47 @@ def silhouettes(
 
     A point alone in its cluster counts 0. The result is null if all points share one cluster.
     """
-    ks = list(clusterings)
-    starts = np.cumsum([0, *ks])
-    distinct = points.groupBy(F.col(vector).alias("vector"), F.array(*clusterings.values()).alias("labels"))
-    distinct = checkpoint(distinct.agg(F.count("*").alias("copies")).withColumn("id", F.monotonically_increasing_id()))
+    # All clusters of all clusterings are numbered through; those of k take the k numbers from its start.
+    starts = dict(zip(clusterings, accumulate(clusterings, initial=0)))
+    memberships = F.array(*[label + starts[k] for k, label in clusterings.items()]).alias("clusters")
+    distinct = points.groupBy(F.col(vector).alias("vector"), memberships).agg(F.count("*").alias("copies"))
+    distinct = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-    def sum_per_cluster(left: pa.Table, right: pa.Table) -> pa.Table:
-        membership, sums = np.zeros((len(right), starts[-1])), np.zeros((len(left), starts[-1]))
+    layout = ", ".join(f"{k}, {start}, clusters[{i}]" for i, (k, start) in enumerate(starts.items()))
+    per_clustering = _mean_distances(distinct, sum(clusterings), tile_rows).selectExpr(
+        "*", f"stack({len(starts)}, {layout}) AS (k, start, own)"
+    )
+    compared = per_clustering.selectExpr(
+        "k",
+        "copies",
+        "means[own] AS inside",
+        "array_min(filter(slice(means, start + 1, k), (mean, i) -> start + i != own)) AS nearest_other",
+    )
+    score = "zeroifnull(try_divide(nearest_other - inside, greatest(inside, nearest_other)))"
+    mean = f"sum(copies * {score}) FILTER (WHERE nearest_other IS NOT NULL) / sum(copies)"
+    return compared.groupBy("k").agg(F.expr(mean).alias("silhouette"))
+
+
+def _mean_distances(distinct: DataFrame, cluster_count: int, tile_rows: int) -> DataFrame:
+    """Give each point's ``means``: its mean distance to the other points of each cluster, null if none."""
+    sizes = np.zeros(cluster_count)
+    for cluster, size in distinct.selectExpr("explode(clusters)", "copies").groupBy("col").sum("copies").collect():
+        sizes[cluster] = size
+
+    def share_of_means(left: pa.Table, right: pa.Table) -> pa.Table:
+        means, weights = np.zeros((len(left), cluster_count)), np.zeros((len(right), cluster_count))
         if len(left) and len(right):
-            columns = starts[:-1] + as_matrix(right["labels"])
-            np.put_along_axis(membership, columns, right["copies"].to_numpy()[:, None], axis=1)
+            np.put_along_axis(weights, as_matrix(right["clusters"]), right["copies"].to_numpy()[:, None], axis=1)
             for rows, block in squared_distances(as_matrix(left["vector"]), as_matrix(right["vector"])):
-                sums[rows] = np.sqrt(block.clip(0, out=block), out=block) @ membership
-        offsets = np.arange(len(left) + 1) * starts[-1]
-        sizes = np.tile(membership.sum(axis=0), len(left))
-        summed = left.select(["id", "labels", "copies"])
-        summed = summed.append_column("sums", pa.ListArray.from_arrays(offsets, sums.ravel()))
-        return summed.append_column("sizes", pa.ListArray.from_arrays(offsets, sizes))
+                means[rows] = np.sqrt(block.clip(0, out=block), out=block) @ weights
+            others = np.tile(sizes, (len(left), 1))
+            others[np.arange(len(left))[:, None], as_matrix(left["clusters"])] -= 1
+            means /= np.where(others > 0, others, np.nan)
+        offsets = np.arange(len(left) + 1) * cluster_count
+        return pa.table({"id": left["id"], "shares": pa.ListArray.from_arrays(offsets, means.ravel())})
 
     parts = F.lit(parts_for(distinct.count(), tile_rows))
     tiled = distinct.withColumns({"left_parts": parts, "right_parts": parts})
-    schema = "id bigint, labels array<int>, copies bigint, sums array<double>, sizes array<double>"
-    partial = compare_in_tiles(tiled, tiled.toDF(*tiled.columns), [], sum_per_cluster, schema)
-
-    clusterings_of_point = ", ".join(f"({k} AS k, {starts[i]} AS start, labels[{i}] AS own)" for i, k in enumerate(ks))
-
-    def per_cluster(name: str) -> Column:
-        totals = ", ".join(f"sum(if({cluster} < k, {name}[start + {cluster}], 0))" for cluster in range(max(ks)))
-        return F.expr(f"array({totals}) AS {name}")
-
-    means = (
-        partial.selectExpr("*", f"inline(array({clusterings_of_point}))")
-        .groupBy("id", "copies", "k", "own")
-        .agg(per_cluster("sums"), per_cluster("sizes"))
-        .selectExpr(
-            "k",
-            "copies",
-            "try_divide(sums[own], sizes[own] - 1) AS inside",
-            "array_min(transform(sums, (total, i) -> if(i = own, NULL, try_divide(total, sizes[i])))) AS nearest_other",
-        )
-    )
-    score = "zeroifnull(try_divide(nearest_other - inside, greatest(inside, nearest_other)))"
-    mean = f"sum(copies * {score}) FILTER (WHERE nearest_other IS NOT NULL) / sum(copies)"
-    return means.groupBy("k").agg(F.expr(mean).alias("silhouette"))
+    shares = compare_in_tiles(tiled, tiled.toDF(*tiled.columns), [], share_of_means, "id bigint, shares array<double>")
+    totals = ", ".join(f"nanvl(sum(shares[{cluster}]), NULL)" for cluster in range(cluster_count))
+    return shares.groupBy("id").agg(F.expr(f"array({totals}) AS means")).join(distinct, "id")

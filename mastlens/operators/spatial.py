@@ -51,7 +51,7 @@ def match_points(
     placed = points.where(is_on_earth(longitude, latitude)).withColumns({"_x": x, "_y": y})
     placed = placed.selectExpr("*", f"floor(_x / {side}D) AS _column", f"floor(_y / {side}D) AS _row")
 
-    squares = _grid_squares(zones, key, reach, side)
+    squares = _grid_squares(zones, reach, side)
     distance = F.expr("sqrt((_x - centre_x) * (_x - centre_x) + (_y - centre_y) * (_y - centre_y))")
     in_box = F.expr(f"{longitude} BETWEEN _west AND _east AND {latitude} BETWEEN _south AND _north")
     in_core = in_box & (distance <= reach.core) & geometry.covers_point("_edges", longitude, latitude)
@@ -62,34 +62,40 @@ def match_points(
     )
 
 
-def _grid_squares(zones: DataFrame, key: str, reach: Reach, side: float) -> DataFrame:
-    boxed = zones.withColumns({f"_{name}": edge for name, edge in bounding_box("shape").items()})
+def _grid_squares(zones: DataFrame, reach: Reach, side: float) -> DataFrame:
+    """Copy each zone, with its bounding box, to the ``_row`` and ``_column`` of every square it can reach."""
 
     def span(low: Column, high: Column, centre: Column) -> Column:
         first = F.least(F.greatest(low, centre - reach.core), centre - reach.near)
         last = F.greatest(F.least(high, centre + reach.core), centre + reach.near)
         return F.sequence(F.floor(first / side), F.floor(last / side))
 
-    left, bottom = geometry.to_metres("_west", F.expr("greatest(_south, -89.9D)"))
-    right, top = geometry.to_metres("_east", F.expr("least(_north, 89.9D)"))
-    spans = boxed.select(
-        key, "centre_x", "centre_y", "_west", "_east", "_south", "_north",
-        geometry.piece_edges("shape").alias("_edges"),
-        span(left, right, F.col("centre_x")).alias("_column"),
-        span(bottom, top, F.col("centre_y")).alias("_row"),
-    )
-    # A row of squares is widened by a metre, so that projecting back and forth can't lose an edge.
-    _, row_south = geometry.to_degrees(F.lit(0.0), F.col("_row") * side - 1)
-    _, row_north = geometry.to_degrees(F.lit(0.0), F.col("_row") * side + (side + 1))
-    at_latitude = "greatest(e.y1, e.y2) >= _row_south AND least(e.y1, e.y2) <= _row_north"
+    def with_latitudes(row: Column) -> Column:
+        # A row is widened by a metre, so that projecting back and forth can't lose an edge.
+        south, north = (geometry.to_degrees(F.lit(0.0), row * side + offset)[1] for offset in (-1, side + 1))
+        return F.struct(row.alias("_row"), south.alias("_row_south"), north.alias("_row_north"))
+
+    box = {f"_{name}": limit for name, limit in bounding_box("shape").items()}
+    left, bottom = _corner_in_metres(F.col("_west"), F.col("_south"))
+    right, top = _corner_in_metres(F.col("_east"), F.col("_north"))
+    in_row = "greatest(e.y1, e.y2) >= _row_south AND least(e.y1, e.y2) <= _row_north"
     return (
-        spans.withColumn("_row", F.explode("_row"))
-        .withColumns({"_row_south": row_south, "_row_north": row_north})
-        .withColumn("_edges", F.expr(f"transform(_edges, edges -> filter(edges, e -> {at_latitude}))"))
-        .withColumn("_column", F.explode("_column"))
+        zones.withColumns(box | {"_edges": geometry.piece_edges("shape")})
+        .select("*", F.inline(F.transform(span(bottom, top, F.col("centre_y")), with_latitudes)))
+        .withColumn("_edges", F.expr(f"transform(_edges, edges -> filter(edges, e -> {in_row}))"))
+        .withColumn("_column", F.explode(span(left, right, F.col("centre_x"))))
     )
 
 
+def _corner_in_metres(longitude: Column, latitude: Column) -> tuple[Column, Column]:
+    """Project a polygon's corner, first moving one that is off the map to the map's edge."""
+
+    def within(degrees: Column, limit: float) -> Column:
+        return F.least(F.greatest(degrees, F.lit(-limit)), F.lit(limit))
+
+    return geometry.to_metres(within(longitude, 360.0), within(latitude, 89.9))
+
+
 def bounding_box(shape: str) -> dict[str, Column]:
     """The ``west``, ``east``, ``south`` and ``north`` limits of a column of shapes."""
     points = f"flatten(flatten({shape}))"
@@ -105,7 +111,7 @@ def _around_centre(zones: DataFrame) -> DataFrame:
     """Restate each shape in metres from its zone's centre."""
 
     def from_centre(longitude: Column, latitude: Column) -> tuple[Column, Column]:
-        x, y = geometry.to_metres(longitude, latitude)
+        x, y = _corner_in_metres(longitude, latitude)
         return x - F.col("centre_x"), y - F.col("centre_y")
 
     return zones.withColumn("shape", geometry.move_points("shape", from_centre))

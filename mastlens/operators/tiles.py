@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import pick
+from mastlens.runtime import spread
 
 # About the most rows on either side of a tile, and the distances that a task holds in memory at once.
 TILE_ROWS = 8_192
@@ -27,13 +28,14 @@ def compare_in_tiles(
     parts that the sides are cut into. ``compare`` gets one part of each and reduces them to a few rows per
     left row; pairs of rows are never formed in Spark. Either part may be empty.
     """
+    tile = [*by, "left_part", "right_part"]
 
-    def spread(rows: DataFrame, side: str, other: str):
+    def in_tiles(rows: DataFrame, side: str, other: str) -> GroupedData:
         placed = rows.withColumn(f"{side}_part", pick(F.col(f"{side}_parts"), 0, "tile", "id").cast("int"))
         copied = placed.withColumn(f"{other}_part", F.expr(f"explode(sequence(1, {other}_parts))"))
-        return copied.drop("left_parts", "right_parts").groupBy(*by, "left_part", "right_part")
+        return spread(copied.drop("left_parts", "right_parts"), *tile).groupBy(*tile)
 
-    return spread(left, "left", "right").cogroup(spread(right, "right", "left")).applyInArrow(compare, schema)
+    return in_tiles(left, "left", "right").cogroup(in_tiles(right, "right", "left")).applyInArrow(compare, schema)
 
 
 def parts_for(rows: int, tile_rows: int) -> int:

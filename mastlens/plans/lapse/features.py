@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.operators.evaluation import auc, roc_points
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.profiling import correlations
 from mastlens.operators.reshape import to_long
 from mastlens.plans.panel.cleaning import KEY, LABEL, clean_panel, read_panel, zero_filled
@@ -63,7 +63,7 @@ def with_features(filled: DataFrame, rated_by: DataFrame | None = None) -> DataF
     derived = [f"{formula} AS {name}" for name, formula in ROW_FEATURES.items() if name != formula]
     rows = filled.selectExpr("*", *derived, f"coalesce(city, '{NO_CITY}') AS rated_city")
     rates = rates.selectExpr("city AS rated_city", "city_lapse_rate")
-    return skew_join(rows, rates, ["rated_city"], "left").drop("rated_city")
+    return skew_join(rows, settle(rates), ["rated_city"], "left").drop("rated_city")
 
 
 def training_features(panel: DataFrame) -> DataFrame:

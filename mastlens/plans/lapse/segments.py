@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mastlens.functions.draws import DEFAULT_SEED
 from mastlens.operators.clustering import fit_clusters, fit_components
 from mastlens.operators.quantiles import QUARTILES, box_statistics, describe
 from mastlens.operators.scaling import standard_point, unit_range_point
@@ -30,10 +31,15 @@ LAPSING = "preds = 1"
 
 def segment_by_usage(predictions: DataFrame, segments: int = USAGE_SEGMENTS) -> DataFrame:
     """Add ``segment``: a predicted lapser's k-means cluster by scaled usage, null for everyone else."""
-    point = unit_range_point(predictions.where(LAPSING), USAGE)
-    placed = predictions.withColumn("point", F.when(F.expr(LAPSING), point))
-    clusters = fit_clusters(placed.where(LAPSING), "point", [segments])[segments]
-    return placed.withColumn("segment", clusters.cluster_of("point")).drop("point")
+    placed = predictions.withColumn("point", unit_range_point(predictions.where(LAPSING), USAGE))
+    return _with_segments(placed, segments, DEFAULT_SEED).drop("point")
+
+
+def _with_segments(placed: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Cluster the predicted lapsers by ``point``, and blank the point and the segment of everyone else."""
+    clusters = fit_clusters(placed.where(LAPSING), "point", [segments], seed)[segments]
+    blanked = {name: F.expr(f"if({LAPSING}, {name}, NULL)") for name in ("point", "segment")}
+    return clusters.assign(placed, "point", "segment").withColumns(blanked)
 
 
 def with_components(rows: DataFrame, fitted_on: DataFrame) -> DataFrame:
@@ -45,11 +51,9 @@ def with_components(rows: DataFrame, fitted_on: DataFrame) -> DataFrame:
 
 def segment_by_components(predictions: DataFrame, segments: int = COMPONENT_SEGMENTS) -> DataFrame:
     """Add a predicted lapser's principal components and its k-means ``segment`` by them; null for others."""
-    placed = with_components(predictions, predictions.where(LAPSING))
-    placed = placed.withColumn("point", F.when(F.expr(LAPSING), F.col("point")))
-    clusters = fit_clusters(placed.where(LAPSING), "point", [segments], COMPONENT_SEED)[segments]
-    coordinates = {f"component{i + 1}": F.col("point")[i] for i in range(COMPONENTS)}
-    return placed.withColumns(coordinates | {"segment": clusters.cluster_of("point")}).drop("point")
+    segmented = _with_segments(with_components(predictions, predictions.where(LAPSING)), segments, COMPONENT_SEED)
+    coordinates = [f"point[{i}] AS component{i + 1}" for i in range(COMPONENTS)]
+    return segmented.selectExpr(*predictions.columns, *coordinates, "segment")
 
 
 def profile_segments(segmented: DataFrame, measures: list[str]) -> DataFrame:

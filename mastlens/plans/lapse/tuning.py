@@ -25,7 +25,7 @@ def sweep_inertia(points: DataFrame, ks: Sequence[int] = ELBOW_KS) -> DataFrame:
     """Give the k-means inertia of the column ``point`` for each k that the distinct points can fill."""
     count = points.count()
     fits = fit_clusters(points, "point", ks, max_steps=SWEEP_STEPS)
-    most_clusters = max(len(fit.centres) for fit in fits.values())
+    most_clusters = max(fit.count for fit in fits.values())
     rows = [(k, count, fit.inertia) for k, fit in fits.items() if k <= most_clusters]
     return small_table(points.sparkSession, rows, "k int, point_count bigint, inertia double")
 
@@ -39,7 +39,9 @@ def sweep_silhouette(
     fits = fit_clusters(sample, "point", [k for k in ks if k < size], seed, SWEEP_STEPS)
     if not fits:
         return small_table(points.sparkSession, [], "k int, sample_size bigint, silhouette double")
-    scores = silhouettes(sample, "point", {k: fit.cluster_of("point") for k, fit in fits.items()})
+    for k, fit in fits.items():
+        sample = fit.assign(sample, "point", f"segment_of_{k}")
+    scores = silhouettes(sample, "point", {k: F.col(f"segment_of_{k}") for k in fits})
     return scores.select("k", F.lit(size).cast("bigint").alias("sample_size"), "silhouette")
 
 

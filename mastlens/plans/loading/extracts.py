@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.operators.profiling import null_report
 from mastlens.plans.sites.mart import MASTERS
-from mastlens.runtime import concurrently, output_folder, spread
+from mastlens.runtime import concurrently, output_folder
 from mastlens.sources.csv_files import read_csv, read_indexed_csv
 from mastlens.sources.publishing import Release
 from mastlens.sources.schemas import SCHEMAS
@@ -33,7 +33,7 @@ def require_key(rows: DataFrame, key: str) -> None:
 
 def _stage(extract: DataFrame, release: Release, name: str) -> DataFrame:
     # One task reads each file, since neither gzip nor quoted line breaks can be split; the writing spreads out.
-    spread(nan_as_null(extract)).write.parquet(f"{release.staging}/{name}.parquet")
+    nan_as_null(extract).hint("rebalance").write.parquet(f"{release.staging}/{name}.parquet")
     return read_table(extract.sparkSession, release.staging, name)
 
 

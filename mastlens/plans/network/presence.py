@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastlens.functions.logic import sums
 from mastlens.functions.periods import yearmonth
 from mastlens.functions.text import cell_key
 from mastlens.operators.joins import skew_join
@@ -14,24 +15,28 @@ SUBSCRIBER_DAY = ["msisdn", "event_date"]
 
 
 def count_sightings(presence: DataFrame) -> DataFrame:
-    """Count the rows of both feeds per subscriber, day and cell, as ``sightings``."""
-    return presence.groupBy(*SUBSCRIBER_DAY, cell_key().alias("lacci")).agg(F.count("*").alias("sightings"))
+    """Count the rows of both feeds per subscriber, day and cell (``lacci``), as ``sightings``."""
+    counts = presence.groupBy(*SUBSCRIBER_DAY, cell_key().alias("lacci")).agg(F.count("*").alias("sightings"))
+    return counts.withColumn("yearmonth", yearmonth("event_date"))
 
 
-def total_by_cell(
-    facts: DataFrame, presence: DataFrame, by: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
-    """Sum the ``amounts`` of facts per ``yearmonth``, cell (``lacci``) and the columns ``by``.
+def total_by_day(facts: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Sum the ``amounts`` of facts per ``msisdn``, ``event_date`` and the columns ``by``."""
+    return facts.groupBy(*SUBSCRIBER_DAY, *by).agg(*sums(*amounts))
 
-    Facts have ``msisdn`` and ``event_date``. One counts once for every presence row of its subscriber and
-    day, repeats included, or once under a null cell if there is none. Both sides are summed before they
-    meet and the repeats become a factor, so a busy number or a much-copied row multiplies no rows.
+
+def credit_cells(daily: DataFrame, sightings: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Put daily totals in each cell of their subscriber and day, multiplied by the sightings there.
+
+    A fact thus counts once for every matching presence row, repeats included, or once under a null cell if
+    there is none. Since both sides come summed, a busy number or a much-copied row multiplies no rows.
     """
-    daily_keys = dict.fromkeys([*SUBSCRIBER_DAY, *by])
-    daily = facts.groupBy(*daily_keys).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    placed = skew_join(daily, count_sightings(presence), SUBSCRIBER_DAY, "left")
-    return (
-        placed.withColumn("yearmonth", yearmonth("event_date"))
-        .groupBy(*CELL_MONTH, *by)
-        .agg(*[F.expr(f"sum({amount} * coalesce(sightings, 1)) AS {amount}") for amount in amounts])
-    )
+    placed = skew_join(daily, sightings.drop("yearmonth"), SUBSCRIBER_DAY, "left")
+    credited = {amount: F.expr(f"{amount} * coalesce(sightings, 1)") for amount in amounts}
+    return placed.withColumns(credited | {"yearmonth": yearmonth("event_date")})
+
+
+def total_by_cell(facts: DataFrame, presence: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Credit facts to cells, and sum their ``amounts`` per ``yearmonth``, ``lacci`` and the columns ``by``."""
+    daily = total_by_day(facts, [name for name in by if name not in SUBSCRIBER_DAY], amounts)
+    return credit_cells(daily, count_sightings(presence), amounts).groupBy(*CELL_MONTH, *by).agg(*sums(*amounts))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.functions.logic import first_match
+from mastlens.functions.logic import first_match, sums
 from mastlens.functions.periods import shift_month, yearmonth
 from mastlens.operators.joins import skew_join
 from mastlens.plans.network.cells import PLACE, profile_sites
@@ -19,6 +19,8 @@ AMOUNT_OF_KIND = {"regular": "denom", "starter": "price", "package": "price", "v
 # An outlet is active in a month with at least this many sales.
 ACTIVE_SALES = 2
 
+IS_VOUCHER = "sale_kind = 'voucher'"
+MEASURES = ("trx", "rev")
 SITE_TOTALS = [
     "outlet_num", "active_outlet_num", "trx_active_traditional_channel", "rev_active_traditional_channel",
 ]
@@ -31,30 +33,32 @@ DATASET = MonthlyExport(
 )
 
 
-def weigh_sales(sales: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Keep the sales that count for an outlet, adding ``periode``, how often each counts and its revenue.
-
-    A voucher counts once per reseller number of its token, so not at all for dealers and unknown tokens.
-    Other sales count once. ``sales`` may be a stream.
-    """
+def value_sales(sales: DataFrame) -> DataFrame:
+    """Keep the four feeds' sales at known outlets, adding ``periode``, a ``trx`` of 1 and the amount as ``rev``."""
     kind = F.col("sale_kind")
-    sales = sales.where(F.col("outlet_id").isNotNull() & kind.isin(*AMOUNT_OF_KIND))
-    resellers = tokens.withColumnRenamed("reseller_numbers", "trx")
-    vouchers = skew_join(sales.where(kind == "voucher"), resellers, ["no_rs"])
-    counted = sales.where(kind != "voucher").withColumn("trx", F.lit(1)).unionByName(vouchers)
     amount = first_match((kind == name, F.col(column)) for name, column in AMOUNT_OF_KIND.items())
-    return counted.withColumns(
-        {"periode": yearmonth("event_date"), "rev": F.col("trx") * F.zeroifnull(amount)}
+    return sales.where(F.col("outlet_id").isNotNull() & kind.isin(*AMOUNT_OF_KIND)).withColumns(
+        {"periode": yearmonth("event_date"), "trx": F.lit(1), "rev": F.zeroifnull(amount)}
     )
 
 
+def weigh_vouchers(valued: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Count a voucher once per reseller number of its token; dealers' and unknown tokens' vouchers drop out."""
+    weighed = skew_join(valued.where(IS_VOUCHER), tokens, ["no_rs"])
+    return weighed.withColumns({name: F.expr(f"{name} * reseller_numbers") for name in MEASURES}).select(valued.columns)
+
+
 def total_outlet_sales(sales: DataFrame, tokens: DataFrame) -> DataFrame:
     """Count and total each outlet's sales per month, by feed and overall, and flag the active outlets."""
+    source = ["periode", "outlet_id", "sale_kind", "no_rs"]
+    valued = value_sales(sales).select(*source, *MEASURES)
+    vouchers = weigh_vouchers(valued.groupBy(*source).agg(*sums(*MEASURES)), tokens)
     totals = []
-    for measure in ("trx", "rev"):
+    for measure in MEASURES:
         totals += [f"sum(if(sale_kind = '{kind}', {measure}, 0)) AS {measure}_{kind}" for kind in AMOUNT_OF_KIND]
         totals.append(f"sum({measure}) AS total_{measure}")
-    monthly = weigh_sales(sales, tokens).groupBy("periode", "outlet_id").agg(*map(F.expr, totals))
+    counted = valued.where(f"NOT {IS_VOUCHER}").union(vouchers)
+    monthly = counted.groupBy("periode", "outlet_id").agg(*map(F.expr, totals))
     return monthly.withColumn("active", F.col("total_trx") >= ACTIVE_SALES)
 
 

@@ -1,42 +1,39 @@
 """What pilot subscribers bought, and where they were.
 
-Facts are cut down to the pilot's subscribers by semi joins before anything else is joined.
+Facts are summed per subscriber and day, and then cut down to the pilot's subscribers. Where that list is
+small enough to broadcast, Spark moves the cut ahead of the sums; otherwise the sums tame a busy number.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.periods import month_end, month_of, month_start
-from mastlens.plans.network.cells import CELL_MONTH, credit_sites, pair_cells, with_cell_month
-from mastlens.plans.network.presence import SUBSCRIBER_DAY, total_by_cell
+from mastlens.plans.network.cells import credit_sites, pair_cells
+from mastlens.plans.network.presence import SUBSCRIBER_DAY, count_sightings, credit_cells, total_by_day
 from mastlens.sources.tables import read_control_list, read_table
 
 PACKAGE = ["content_id", "package_group", "package_subgroup", "category"]
+AMOUNTS = ["trx", "rev"]
 
 
-def total_purchases_at_sites(purchases: DataFrame, presence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Total purchases by day, site, cell, subscriber and package; those at no site of ``pairs`` drop out."""
-    facts = purchases.withColumnsRenamed({"trx_date": "event_date", "revenue": "rev"})
-    by_cell = total_by_cell(facts, presence, [*SUBSCRIBER_DAY, *PACKAGE], ["trx", "rev"])
-    by_site = credit_sites(by_cell, pairs)
-    return by_site.select("event_date", "site_id", "lacci", "msisdn", *PACKAGE, "trx", "rev")
+def place_purchases(daily_purchases: DataFrame, sightings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Credit subscribers' daily purchases to cells and sites; those at no site of ``pairs`` drop out."""
+    by_site = credit_sites(credit_cells(daily_purchases, sightings, AMOUNTS), pairs)
+    return by_site.select("event_date", "site_id", "lacci", "msisdn", *PACKAGE, *AMOUNTS)
 
 
-def list_visited_sites(presence: DataFrame, pairs: DataFrame) -> DataFrame:
+def list_visited_sites(sightings: DataFrame, pairs: DataFrame) -> DataFrame:
     """List each subscriber's sites per month, with a null site for cells that have none."""
-    cells = with_cell_month(presence).select(*CELL_MONTH, "msisdn").distinct()
-    return credit_sites(cells, pairs, "left").select("yearmonth", "msisdn", "site_id").distinct()
+    return credit_sites(sightings, pairs, "left").select("yearmonth", "msisdn", "site_id").distinct()
 
 
-def measure_takeup(purchases: DataFrame, presence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Give, per month and site, the share of subscribers seen there who bought on a day they were there."""
-    visits = credit_sites(with_cell_month(presence), pairs)
-    visits = visits.select("yearmonth", "site_id", *SUBSCRIBER_DAY).distinct()
-    buying_days = purchases.where("trx > 0").selectExpr("msisdn", "trx_date AS event_date", "true AS bought")
+def measure_takeup(buying_days: DataFrame, sightings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give, per month and site, the share of subscribers seen there who were there on a buying day."""
     visitors = (
-        visits.join(buying_days.distinct(), SUBSCRIBER_DAY, "left")
+        credit_sites(sightings.join(buying_days.withColumn("bought", F.lit(True)), SUBSCRIBER_DAY, "left"), pairs)
         .groupBy("yearmonth", "site_id", "msisdn")
         .agg(F.bool_or("bought").alias("bought"))
     )
@@ -57,48 +54,58 @@ def read_pilot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_control_list(spark, data_dir, "pilot_site", "site_id")
 
 
-def _read_window(
-    spark: SparkSession, data_dir: str, first_day: date | None, last_day: date | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read pilot subscribers' purchases and presence in the window, and its whole months' cell pairs."""
-    subscribers = read_pilot_subscribers(spark, data_dir)
-    purchases = read_table(spark, data_dir, "package_purchases", first_day=first_day, last_day=last_day)
-    presence = read_table(spark, data_dir, "presence", first_day=first_day, last_day=last_day)
-    cell_sites = read_table(
-        spark,
-        data_dir,
-        "cell_sites",
-        first_day=first_day and month_start(month_of(first_day)),
-        last_day=last_day and month_end(month_of(last_day)),
-    )
-    return (
-        purchases.join(subscribers, "msisdn", "left_semi"),
-        presence.join(subscribers, "msisdn", "left_semi"),
-        pair_cells(cell_sites),
-    )
+@dataclass(frozen=True)
+class _Window:
+    """Reads the pilot's inputs between two days, either of which may be open."""
+
+    spark: SparkSession
+    data_dir: str
+    first_day: date | None
+    last_day: date | None
+
+    def purchases(self) -> DataFrame:
+        return self._facts("package_purchases").withColumnsRenamed({"trx_date": "event_date", "revenue": "rev"})
+
+    def of_pilot_subscribers(self, rows: DataFrame) -> DataFrame:
+        return rows.join(read_pilot_subscribers(self.spark, self.data_dir), "msisdn", "left_semi")
+
+    def pilot_sightings(self) -> DataFrame:
+        return self.of_pilot_subscribers(count_sightings(self._facts("presence")))
+
+    def pairs(self) -> DataFrame:
+        """Cells are paired by the snapshots of whole months, also where the window covers only a part."""
+        first = self.first_day and month_start(month_of(self.first_day))
+        last = self.last_day and month_end(month_of(self.last_day))
+        return pair_cells(read_table(self.spark, self.data_dir, "cell_sites", first_day=first, last_day=last))
+
+    def pilot_pairs(self) -> DataFrame:
+        return self.pairs().join(read_pilot_sites(self.spark, self.data_dir), "site_id", "left_semi")
+
+    def _facts(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, table, first_day=self.first_day, last_day=self.last_day)
 
 
 def pilot_takeup_transactions(
     spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Report what pilot subscribers bought at pilot sites, by day and package."""
-    purchases, presence, pairs = _read_window(spark, data_dir, first_day, last_day)
-    pilot_pairs = pairs.join(read_pilot_sites(spark, data_dir), "site_id", "left_semi")
-    return total_purchases_at_sites(purchases, presence, pilot_pairs)
+    window = _Window(spark, data_dir, first_day, last_day)
+    daily = window.of_pilot_subscribers(total_by_day(window.purchases(), PACKAGE, AMOUNTS))
+    return place_purchases(daily, window.pilot_sightings(), window.pilot_pairs())
 
 
 def pilot_subscriber_sites(
     spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """List the sites, in the pilot or not, at which each pilot subscriber was seen in a month."""
-    _, presence, pairs = _read_window(spark, data_dir, first_day, last_day)
-    return list_visited_sites(presence, pairs)
+    window = _Window(spark, data_dir, first_day, last_day)
+    return list_visited_sites(window.pilot_sightings(), window.pairs())
 
 
 def pilot_takeup_rate(
     spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Give, per month and pilot site, the share of pilot subscribers seen there who bought a package."""
-    purchases, presence, pairs = _read_window(spark, data_dir, first_day, last_day)
-    pilot_pairs = pairs.join(read_pilot_sites(spark, data_dir), "site_id", "left_semi")
-    return measure_takeup(purchases, presence, pilot_pairs)
+    window = _Window(spark, data_dir, first_day, last_day)
+    buying_days = window.purchases().where("trx > 0").select(*SUBSCRIBER_DAY).distinct()
+    return measure_takeup(window.of_pilot_subscribers(buying_days), window.pilot_sightings(), window.pilot_pairs())

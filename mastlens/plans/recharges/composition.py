@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.bands import denomination_band
-from mastlens.functions.logic import first_match
+from mastlens.functions.logic import first_match, sums
 from mastlens.functions.periods import yearmonth
 from mastlens.operators.joins import skew_join
-from mastlens.plans.network.cells import CELL_MONTH, credit_sites, pair_cells, with_cell_month
-from mastlens.plans.network.presence import SUBSCRIBER_DAY, total_by_cell
+from mastlens.plans.network.cells import CELL_MONTH, credit_sites, pair_cells
+from mastlens.plans.network.presence import SUBSCRIBER_DAY, count_sightings, total_by_cell
 from mastlens.plans.recharges.channels import LABELS, label_channels
 from mastlens.runtime import output_folder
 from mastlens.sources.csv_files import publish_csv
@@ -75,16 +75,16 @@ def _split_by_channel(labelled: DataFrame) -> DataFrame:
 
 
 def _total_by_site(split: DataFrame) -> DataFrame:
-    return split.groupBy("yearmonth", "site_id").agg(*[F.sum(name).alias(name) for name in CHANNEL_MIX])
+    return split.groupBy("yearmonth", "site_id").agg(*sums(*CHANNEL_MIX))
 
 
 def audit_attribution(recharges: DataFrame, presence: DataFrame, cell_sites: DataFrame) -> DataFrame:
     """Class top-ups by how many times they are credited to a site, and total each class per month."""
     sites_per_cell = pair_cells(cell_sites).groupBy(*CELL_MONTH).agg(F.count("*").alias("sites"))
     weights = (
-        skew_join(with_cell_month(presence), sites_per_cell, CELL_MONTH, "left")
+        skew_join(count_sightings(presence), sites_per_cell, CELL_MONTH, "left")
         .groupBy(*SUBSCRIBER_DAY)
-        .agg(F.sum(F.zeroifnull("sites")).alias("weight"))
+        .agg(F.expr("sum(sightings * zeroifnull(sites)) AS weight"))
     )
     daily = as_facts(recharges).groupBy(*SUBSCRIBER_DAY).agg(
         F.count("*").alias("row_count"), F.sum(F.zeroifnull("total_amount")).alias("amount")
@@ -149,7 +149,7 @@ def recharge_denom_bands(spark: SparkSession, data_dir: str, *, months: Months =
     facts = as_facts(read_table(spark, data_dir, "recharges", months))
     totals = facts.groupBy(
         F.trunc("trx_date", "month").alias("period"), denomination_band("denom").alias("denom_interval")
-    ).agg(F.count("*").alias("row_count"), *[F.sum(total).alias(total) for total in TOTALS])
+    ).agg(F.count("*").alias("row_count"), *sums(*TOTALS))
     return totals.withColumn("period", F.date_format("period", "yyyy-MM"))
 
 

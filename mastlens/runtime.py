@@ -60,9 +60,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly, ahead of work that costs far more per byte than the scan that set the tasks."""
-    return rows.hint("rebalance")
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows, or their groups ``by`` some columns, out over all shuffle partitions.
+
+    Spark sizes tasks by bytes, and leaves cores idle where a few bytes stand for much arithmetic.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def for_iteration(rows: DataFrame, count: int) -> DataFrame:

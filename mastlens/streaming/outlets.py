@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.operators.joins import settle
-from mastlens.plans.outlets.activity import ACTIVE_SALES, weigh_sales
+from mastlens.plans.outlets.activity import ACTIVE_SALES, IS_VOUCHER, value_sales, weigh_vouchers
 from mastlens.plans.outlets.resellers import read_reseller_tokens
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, read_feed
 
@@ -20,7 +20,8 @@ def track_activity(sales: DataFrame, tokens: DataFrame) -> DataFrame:
     shuffle, and lets a late sale move the day forward.
     """
     sales_so_far = ", ".join(f"sum(if(day <= {day}, trx, 0))" for day in DAYS)
-    counted = weigh_sales(sales, tokens).withColumn("day", F.dayofmonth("event_date"))
+    valued = value_sales(sales).withColumn("day", F.dayofmonth("event_date"))
+    counted = valued.where(f"NOT {IS_VOUCHER}").union(weigh_vouchers(valued, tokens))
     totals = counted.groupBy(*KEYS).agg(
         F.sum("trx").alias("total_trx"),
         F.sum("rev").alias("total_rev"),

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.plans.network.cells import credit_sites, read_pairs_for_days, with_cell_month
-from mastlens.plans.network.presence import SUBSCRIBER_DAY
-from mastlens.plans.pilot.takeup import read_pilot_sites, read_pilot_subscribers
+from mastlens.functions.logic import sums
+from mastlens.functions.text import cell_key
+from mastlens.plans.network.cells import credit_sites, read_pairs_for_days
+from mastlens.plans.network.presence import SUBSCRIBER_DAY, credit_cells, total_by_day
+from mastlens.plans.pilot.takeup import AMOUNTS, read_pilot_sites, read_pilot_subscribers
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, read_feed
 
 SCHEMA = "trx_date date, site_id string, trx bigint, rev double"
@@ -17,28 +19,21 @@ def stack_events(purchases: DataFrame, presence: DataFrame) -> DataFrame:
     bought = purchases.selectExpr(
         "msisdn", "trx_date AS event_date", "zeroifnull(trx) AS trx", "zeroifnull(revenue) AS rev"
     )
-    seen = presence.selectExpr(*SUBSCRIBER_DAY, "lac", "ci", "1 AS sightings")
-    return bought.unionByName(seen, allowMissingColumns=True)
+    seen = presence.select(*SUBSCRIBER_DAY, cell_key().alias("lacci"), F.lit(1).alias("sightings"))
+    return bought.unionByName(seen.where("lacci IS NOT NULL"), allowMissingColumns=True)
 
 
-def summarise_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sum each subscriber's day: the purchases under a null site, and the sightings at each site."""
-    placed = credit_sites(with_cell_month(events), pairs, "left").where("trx IS NOT NULL OR site_id IS NOT NULL")
-    return placed.groupBy(*SUBSCRIBER_DAY, "site_id").agg(*_sums("trx", "rev", "sightings"))
+def sum_events(events: DataFrame) -> DataFrame:
+    """Sum each subscriber's day: the sightings in each cell, and the purchases under a null cell."""
+    return events.groupBy(*SUBSCRIBER_DAY, "lacci").agg(*sums(*AMOUNTS, "sightings"))
 
 
-def match_events(summaries: DataFrame) -> DataFrame:
-    """Credit each day's purchases to a site once per sighting there, whichever batches brought the two."""
-    bought = summaries.where("trx IS NOT NULL").groupBy(*SUBSCRIBER_DAY).agg(*_sums("trx", "rev"))
-    seen = summaries.where("site_id IS NOT NULL").drop("trx", "rev")
-    credited = seen.join(bought, SUBSCRIBER_DAY).selectExpr(
-        "event_date AS trx_date", "site_id", "trx * sightings AS trx", "rev * sightings AS rev"
-    )
-    return credited.groupBy(*KEYS).agg(*_sums("trx", "rev"))
-
-
-def _sums(*columns: str) -> list:
-    return [F.sum(column).alias(column) for column in columns]
+def match_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Credit each day's purchases to sites, whichever batches brought the purchases and the sightings."""
+    bought = total_by_day(events.where("lacci IS NULL"), [], AMOUNTS)
+    seen = events.where("lacci IS NOT NULL").drop(*AMOUNTS)
+    credited = credit_sites(credit_cells(bought, seen, AMOUNTS), pairs)
+    return credited.withColumnRenamed("event_date", "trx_date").groupBy(*KEYS).agg(*sums(*AMOUNTS))
 
 
 def follow_pilot_takeup(
@@ -55,12 +50,10 @@ def follow_pilot_takeup(
 
     def rematch(events: DataFrame, label: str) -> None:
         days = days_in(events)
+        summary = sum_events(events).join(read_pilot_subscribers(spark, data_dir), "msisdn", "left_semi")
         pairs = read_pairs_for_days(spark, data_dir, days)
-        summary = summarise_events(
-            events.join(read_pilot_subscribers(spark, data_dir), "msisdn", "left_semi"),
-            pairs.join(read_pilot_sites(spark, data_dir), "site_id", "left_semi"),
-        )
-        table.upsert(match_events(folder.record(summary, label, days)), label)
+        pilot_pairs = pairs.join(read_pilot_sites(spark, data_dir), "site_id", "left_semi")
+        table.upsert(match_events(folder.record(summary, label, days), pilot_pairs), label)
 
     feeds = [read_feed(spark, inbox_dir, name, files_per_batch) for name in ("package_purchases", "presence")]
     folder.catch_up(stack_events(*feeds), rematch)

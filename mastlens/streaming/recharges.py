@@ -1,9 +1,8 @@
 """Daily top-up totals per site, as top-ups come in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mastlens.functions.logic import sum_skipping_nulls
+from mastlens.functions.logic import sum_skipping_nulls, sums
 from mastlens.functions.periods import on_days
 from mastlens.plans.network.cells import credit_sites, read_pairs_for_days
 from mastlens.plans.network.presence import total_by_cell
@@ -18,7 +17,7 @@ KEYS = ("trx_date", "site_id")
 def total_site_days(recharges: DataFrame, presence: DataFrame, pairs: DataFrame) -> DataFrame:
     """Total top-ups per transaction day and site; those without a site drop out."""
     by_cell = total_by_cell(as_facts(recharges), presence, ["trx_date"], TOTALS)
-    return credit_sites(by_cell, pairs).groupBy(*KEYS).agg(*[F.sum(total).alias(total) for total in TOTALS])
+    return credit_sites(by_cell, pairs).groupBy(*KEYS).agg(*sums(*TOTALS))
 
 
 def follow_site_recharges(

@@ -14,8 +14,8 @@ FEEDS = ("prepaid", "postpaid")
 
 
 def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Put each sighting of a known subscriber at the sites of its cell, or at a null site."""
-    placed = credit_sites(with_cell_month(presence.where("msisdn IS NOT NULL")), pairs, "left")
+    """Put each distinct sighting of a known subscriber at the sites of its cell, or at a null site."""
+    placed = credit_sites(with_cell_month(presence.where("msisdn IS NOT NULL").distinct()), pairs, "left")
     return placed.select(*KEYS, "msisdn", "feed")
 
 

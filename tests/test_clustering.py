@@ -73,8 +73,8 @@ def test_site_index_jobs(spark, messy_dir):
 def test_k_means_fills_every_cluster_it_can(spark):
     points = as_points(spark, [[0, 0]] * 500 + [[0, 1e-3], [1e-3, 0], [1e3, 1e3]])
     fits = fit_clusters(points, "point", [1, 3, 4, 6])
-    assert {k: len(fit.centres) for k, fit in fits.items()} == {1: 1, 3: 3, 4: 4, 6: 4}
-    assert sorted(frame_of(points.groupBy(fits[4].cluster_of("point")).count())["count"]) == [1, 1, 1, 500]
+    assert {k: fit.count for k, fit in fits.items()} == {1: 1, 3: 3, 4: 4, 6: 4}
+    assert sorted(frame_of(fits[4].assign(points, "point", "cluster")).cluster.value_counts()) == [1, 1, 1, 500]
 
 
 @pytest.mark.parametrize("tile_rows", [25, 8_192])

@@ -78,7 +78,7 @@ def shapes_dir(spark, probes, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("shapes"), sites=sites, outlets=outlets)
 
 
-def test_polygon_text_is_judged_without_failing(spark, tmp_path):
+def test_polygon_text_is_checked_without_failing(spark, tmp_path):
     long_ring = ", ".join(f"{i} {i % 2}" for i in [*range(20_000), 0])
     statuses = {
         None: "missing",
@@ -100,6 +100,17 @@ def test_polygon_text_is_judged_without_failing(spark, tmp_path):
     assert_rows(shapes, [(str(number), status, status == "ok") for number, status in enumerate(statuses.values())])
 
 
+def test_a_polygon_off_the_map_or_crossing_itself_fails_no_job(spark, tmp_path):
+    texts = ["POLYGON ((-7 106, -6 106, -6 1e300, -7 106))", "POLYGON ((106 -7, 106 -7, 106 -7, 106 -7))"]
+    texts.append(as_wkt([[[(-6_000, -6_000), (6_000, 6_000), (6_000, -6_000), (-6_000, 6_000)]]]))
+    outlets = [{"outlet_id": "o", "longitude": 106.001, "lattitude": -7.0}]
+    data_dir = write_tables(tmp_path, sites=[site(str(i), text) for i, text in enumerate(texts)], outlets=outlets)
+    assert len(rows_of(coverage.site_coverage_polygons(spark, data_dir))) == 6
+    assert all(3.14 < area < 78.6 for _, area in rows_of(coverage.site_coverage_area(spark, data_dir)))
+    in_core = coverage.outlet_coverage_pairs(spark, data_dir).select("site_id", "in_core")
+    assert_rows(in_core, [("0", False), ("1", False), ("2", True)])
+
+
 def test_boundaries_are_in_and_holes_are_out(spark, tmp_path):
     wkt = "POLYGON ((1 1, 1.03 1, 1 1.03, 1 1), (1.002 1.002, 1.004 1.002, 1.004 1.004, 1.002 1.004, 1.002 1.002))"
     inside = [(1, 1), (1, 1.03), (1.01, 1), (1, 1.01), (1.013, 1.017), (1.002, 1.003), (1.001, 1.004)]
