@@ -1,7 +1,7 @@
 """The outline of one polygon cut to, or joined with, a disc around the origin.
 
 Tracing an outline is a walk that column expressions can't state, so it is done per row in Python. Points
-are complex numbers, and a region is a list of closed rings: a point is in it if an odd number enclose it.
+are complex numbers. A region is a list of closed rings, anticlockwise around land and clockwise around holes.
 """
 
 import cmath
@@ -12,6 +12,28 @@ Ring = list[complex]
 
 # Arcs are drawn as chords that stay this close to the circle, in the plane's unit.
 ARC_TOLERANCE = 2.0
+_HAIR = 1e-6
+
+
+def as_region(pieces: list[list[Ring]]) -> list[Ring]:
+    """Turn pieces, each an outer ring and its holes in any winding, into a region."""
+    return [
+        ring if (_signed_area(ring) > 0) == (position == 0) else ring[::-1]
+        for piece in pieces
+        for position, ring in enumerate(piece)
+    ]
+
+
+def as_pieces(region: list[Ring]) -> list[list[Ring]]:
+    """Put each hole of a region with the smallest outer ring around it, and drop rings without area."""
+    rings = sorted(region, key=_signed_area)
+    pieces = [[ring] for ring in rings if _signed_area(ring) > _HAIR]
+    for hole in (ring for ring in rings if _signed_area(ring) < -_HAIR):
+        # Rings may touch, so a hole is placed by a point just inside it.
+        start, end = max(pairwise(hole), key=lambda edge: abs(edge[1] - edge[0]))
+        inside = (start + end) / 2 - 1j * _HAIR * (end - start)
+        next((piece for piece in pieces if _winding(piece[:1], inside)), []).append(hole)
+    return pieces
 
 
 def cut_to_disc(region: list[Ring], radius: float) -> list[Ring]:
@@ -24,60 +46,53 @@ def join_with_disc(region: list[Ring], radius: float) -> list[Ring]:
     return _overlay(region, radius, keep_inside=False)
 
 
-def nest_rings(region: list[Ring]) -> list[list[Ring]]:
-    """Group a region's rings into pieces: an anticlockwise outer ring followed by its clockwise holes."""
-    pieces: list[list[Ring]] = []
-    for ring in sorted(region, key=lambda ring: -abs(_signed_area(ring))):
-        area = _signed_area(ring)
-        if abs(area) < 1e-6:
-            continue
-        anticlockwise = ring if area > 0 else ring[::-1]
-        # Rings may touch, so no single point of one is sure to tell which side of another it is on.
-        midpoints = [(start + end) / 2 for start, end in pairwise(ring)][:: 1 + len(ring) // 16]
-        for piece in pieces:
-            if 2 * sum(_contains(piece, point) for point in midpoints) > len(midpoints):
-                piece.append(anticlockwise[::-1])
-                break
-        else:
-            pieces.append([anticlockwise])
-    return pieces
-
-
 def _overlay(region: list[Ring], radius: float, keep_inside: bool) -> list[Ring]:
-    """Keep the boundary on one side of the circle, and close it with the circle's arcs on that side."""
+    """Keep the boundary on one side of the circle, and close it by going anticlockwise along the circle."""
     rings, chains = [], []
     for ring in region:
         stretches = _split_at_circle(ring, radius)
         starts_kept = (abs(ring[0]) < radius) == keep_inside
         (rings if len(stretches) == 1 else chains).extend(stretches[0 if starts_kept else 1 :: 2])
-    if not chains:
-        if _arc_is_inside(region, radius, 0, math.tau) == keep_inside:
-            rings.append([*_arc(radius, 0, math.tau), complex(radius)])
-        return rings
-
-    # Around the circle, the arcs between crossings lie in and out of the region by turns.
-    ends = sorted((cmath.phase(chain[end]), i, end) for i, chain in enumerate(chains) for end in (0, -1))
-    angles = [angle for angle, _, _ in ends] + [ends[0][0] + math.tau]
-    widest = max(range(len(ends)), key=lambda i: angles[i + 1] - angles[i])
-    widest_inside = _arc_is_inside(region, radius, angles[widest], angles[widest + 1])
-    links = {}
-    for i in range((widest + (widest_inside != keep_inside)) % 2, len(ends), 2):
-        here, there = ends[i][1:], ends[(i + 1) % len(ends)][1:]
-        between = _arc(radius, angles[i], angles[i + 1])[1:]
-        links[here], links[there] = (there, between), (here, between[::-1])
-
-    unused = set(range(len(chains)))
-    while unused:
-        outline, (i, end) = [], (min(unused), 0)
-        while i in unused:
-            unused.remove(i)
-            outline += chains[i] if end == 0 else chains[i][::-1]
-            (i, end), between = links[i, -1 - end]
-            outline += between
+
+    links = _link_chains(chains)
+    while links:
+        outline, chain = [], min(links)
+        while chain in links:
+            following, angle, turn = links.pop(chain)
+            outline += chains[chain] + _arc(radius, angle, turn)[1:]
+            chain = following
         rings.append([*outline, outline[0]])
+
+    # Where the boundary at most touches the circle, the links can't tell whether all of it belongs. Just
+    # inside the circle, a cut must agree with the region and a union must be whole; a few points vote.
+    probes = [cmath.rect(radius - 2 * ARC_TOLERANCE, angle) for angle in (0.7, 1.9, 3.3, 4.4, 5.8)]
+    missed = [_winding(rings, probe) < (_winding(region, probe) if keep_inside else 1) for probe in probes]
+    if 2 * sum(missed) > len(probes):
+        rings.append([*_arc(radius, 0, math.tau), complex(radius)])
     return rings
 
 
+def _link_chains(chains: list[Ring]) -> dict[int, tuple[int, float, float]]:
+    """Give each chain the chain that follows it, the angle at which it ends and the turn to the follower.
+
+    Ends and starts are paired around the circle like brackets. At one point, an end comes before a start.
+    """
+    ends = [(cmath.phase(chain[-1]), i, False) for i, chain in enumerate(chains)]
+    starts = [(cmath.phase(chain[0] * cmath.rect(1, _HAIR)), i, True) for i, chain in enumerate(chains)]
+    links, open_ends, early_starts = {}, [], []
+    for angle, i, is_start in sorted(ends + starts):
+        if not is_start:
+            open_ends.append((i, angle))
+        elif open_ends:
+            ended, end_angle = open_ends.pop()
+            links[ended] = i, end_angle, angle - end_angle
+        else:
+            early_starts.append((i, angle + math.tau))
+    for (ended, end_angle), (i, angle) in zip(reversed(open_ends), early_starts):
+        links[ended] = i, end_angle, angle - end_angle
+    return links
+
+
 def _split_at_circle(ring: Ring, radius: float) -> list[Ring]:
     """Cut a ring where it crosses the circle. The first stretch holds the ring's first point."""
     stretches = [[ring[0]]]
@@ -104,25 +119,21 @@ def _crossings(start: complex, end: complex, radius: float) -> list[complex]:
     return [entry, departure] if half_chord > 0 and 0 < closest < 1 else []
 
 
-def _arc(radius: float, start: float, stop: float) -> list[complex]:
-    """Points on the circle from the angle ``start`` up to, but without, ``stop``."""
-    steps = math.ceil((stop - start) / math.sqrt(8 * ARC_TOLERANCE / radius))
-    return [cmath.rect(radius, start + (stop - start) * i / steps) for i in range(steps)]
-
-
-def _arc_is_inside(region: list[Ring], radius: float, start: float, stop: float) -> bool:
-    """Whether an arc that no ring crosses is in the region. Rings may touch it, so three points vote."""
-    probes = [cmath.rect(radius, start + share * (stop - start)) for share in (0.19, 0.47, 0.83)]
-    return sum(_contains(region, probe) for probe in probes) >= 2
+def _arc(radius: float, start: float, turn: float) -> list[complex]:
+    """Points on the circle from the angle ``start`` up to, but without, the end of the ``turn``."""
+    steps = math.ceil(turn / math.sqrt(8 * ARC_TOLERANCE / radius))
+    return [cmath.rect(radius, start + turn * i / steps) for i in range(steps)]
 
 
-def _contains(region: list[Ring], point: complex) -> bool:
-    inside = False
+def _winding(region: list[Ring], point: complex) -> int:
+    """How often the rings go anticlockwise around a point: 1 inside a region, 0 outside."""
+    turns = 0
     for ring in region:
         for a, b in pairwise(ring):
             if (a.imag > point.imag) != (b.imag > point.imag):
-                inside ^= point.real < a.real + (point.imag - a.imag) * (b - a).real / (b - a).imag
-    return inside
+                if point.real < a.real + (point.imag - a.imag) * (b - a).real / (b - a).imag:
+                    turns += 1 if b.imag > a.imag else -1
+    return turns
 
 
 def _signed_area(ring: Ring) -> float:

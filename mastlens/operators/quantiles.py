@@ -49,33 +49,36 @@ def describe(
         F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("_edges"),
     )
     summary = settle(summary.withColumn("_series", F.monotonically_increasing_id()))
-    most_values = sum(row[0] for row in summary.select("value_count").orderBy(F.desc("value_count")).take(1))
-
-    counts = (
-        null_safe_join(values, summary, keys)
-        .groupBy("_series", _clamped_to_ranges(len(quantiles)).alias("clamped"))
-        .agg(F.count("value").alias("copies"))
-    )
-    most_kept = _FEW_VALUES + int(3 * _MARGIN * len(quantiles) * most_values)
-    ranked = running_totals(counts, ["clamped"], ["copies"], ["_series"], longest_series=most_kept)
-    found = ranked.groupBy("_series").agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
+    found = _rank_within_ranges(null_safe_join(values, summary, keys), summary, quantiles)
     return found.join(summary, "_series").select(
         *keys, "value_count", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
 
-def _clamped_to_ranges(ranges: int) -> Column:
-    """Lower each value to the nearest range below it. That keeps the order, and the values in ranges."""
-    clamped = [f"if(value >= _edges[{2 * i}], least(value, _edges[{2 * i + 1}]), NULL)" for i in range(ranges)]
-    untouched = f"value IS NULL OR value_count < {_FEW_VALUES}"
-    return F.expr(f"if({untouched}, value, greatest(min_value, {', '.join(clamped)}))")
+def _rank_within_ranges(values: DataFrame, summary: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Find each ``_series``' quantiles, given on every value the ``_edges`` of the ranges that hold them."""
+    # Lowering a value to the nearest range below it keeps the order, and keeps the values inside ranges.
+    tops = [f"if(value >= _edges[{2 * i}], least(value, _edges[{2 * i + 1}]), NULL)" for i in range(len(quantiles))]
+    lowered = f"if(value IS NULL OR value_count < {_FEW_VALUES}, value, greatest(min_value, {', '.join(tops)}))"
+    counts = (
+        values.selectExpr("_series", "value", f"{lowered} AS level")
+        .groupBy("_series", "level", F.expr("level < value AS lowered"))
+        .agg(F.count("value").alias("copies"))
+    )
+    largest = summary.select("value_count").orderBy(F.desc("value_count")).first()
+    most_levels = _FEW_VALUES + int(3 * _MARGIN * len(quantiles) * (largest.value_count if largest else 0))
+    ranked = running_totals(counts, ["level", "lowered"], ["copies"], ["_series"], longest_series=most_levels)
+    return ranked.groupBy("_series").agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
 
 
 def _interpolated(probability: float) -> Column:
-    """The quantile of ranked value counts. The position is a decimal, so 0.9 * 10 is exactly 9."""
+    """The quantile of ranked level counts. The position is a decimal, so 0.9 * 10 is exactly 9."""
     position = f"{probability:.9f}BD * (total_copies - 1)"
-    below = f"min(if(running_copies > floor({position}), clamped, NULL))"
-    above = f"min(if(running_copies > ceil({position}), clamped, NULL))"
+    exact_level = "if(lowered, raise_error('A quantile lies outside the range of its sketch.'), level)"
+    below, above = (
+        f"max(if({rank}({position}) BETWEEN running_copies - copies AND running_copies - 1, {exact_level}, NULL))"
+        for rank in ("floor", "ceil")
+    )
     return F.expr(f"{below} + ({above} - {below}) * double(max({position} % 1))")
 
 
@@ -97,8 +100,8 @@ def approximate_quantiles(
         F.count("value").alias("value_count"),
         F.percentile_approx("value", list(probabilities), accuracy).alias("estimates"),
     )
-    spread = sketched.select("*", F.posexplode(F.lit(list(probabilities))).alias("position", "probability"))
-    return spread.selectExpr("measure", "probability", "value_count", "estimates[position] AS approx_value")
+    listed = sketched.select("*", F.posexplode(F.lit(list(probabilities))).alias("position", "probability"))
+    return listed.selectExpr("measure", "probability", "value_count", "estimates[position] AS approx_value")
 
 
 def _is_outside_fence(value: str, low: str, high: str) -> Column:
@@ -117,10 +120,7 @@ def flag_outliers(
         F.expr("map_from_entries(collect_list((measure, (low, high))))").alias("_quantiles")
     )
     fenced = attach_summary(rows, per_group, by)
-    outside = {
-        name: _is_outside_fence(name, f"_quantiles.{name}.low", f"_quantiles.{name}.high")
-        for name in measures
-    }
+    outside = {name: _is_outside_fence(name, f"_quantiles.{name}.low", f"_quantiles.{name}.high") for name in measures}
     return fenced.select(*rows.columns, names_that_hold(outside).alias("outside_columns"))
 
 

@@ -26,8 +26,8 @@ def with_every_measure(values: DataFrame, measures: Sequence[str]) -> DataFrame:
 def to_wide(amounts: DataFrame, key: str, name: str, amount: str) -> DataFrame:
     """Give each ``key`` one row, with a column per ``name`` that sums its amounts and is 0 where absent.
 
-    Columns are in the order of their names and numbered, as in ``3_name``, because names that come from
-    data may differ in case alone and Spark's column names may not.
+    Columns are in the order of their names. Spark's column names may not differ in case alone, so a name
+    that would gets underscores appended.
     """
     names = sorted(row[0] for row in amounts.select(name).distinct().limit(MAX_WIDE_COLUMNS + 1).collect())
     if len(names) > MAX_WIDE_COLUMNS:
@@ -36,4 +36,13 @@ def to_wide(amounts: DataFrame, key: str, name: str, amount: str) -> DataFrame:
         return amounts.select(key)
     numbered = amounts.withColumn("position", F.array_position(F.lit(names), F.col(name)))
     wide = numbered.groupBy(key).pivot("position", list(range(1, len(names) + 1))).sum(amount).fillna(0)
-    return wide.toDF(key, *[f"{position}_{heading}" for position, heading in enumerate(names, 1)])
+    return wide.toDF(*_distinct_ignoring_case([key, *names]))
+
+
+def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+    taken = {}
+    for name in names:
+        while name.casefold() in taken:
+            name += "_"
+        taken[name.casefold()] = name
+    return list(taken.values())

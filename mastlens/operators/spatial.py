@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.functions import geometry
-from mastlens.functions.disc_overlay import cut_to_disc, join_with_disc, nest_rings
+from mastlens.functions.disc_overlay import as_pieces, as_region, cut_to_disc, join_with_disc
 from mastlens.operators.joins import skew_join
 
 
@@ -162,11 +162,11 @@ def outlines(zones: DataFrame, key: str, reach: Reach) -> DataFrame:
     core_radius, near_radius = reach
 
     def trace(shape: Sequence) -> list:
-        region = [[complex(point["x"], point["y"]) for point in ring] for piece in shape for ring in piece]
-        core = cut_to_disc(region, core_radius)
+        pieces = [[[complex(point["x"], point["y"]) for point in ring] for ring in piece] for piece in shape]
+        core = cut_to_disc(as_region(pieces), core_radius)
         return [
-            [[[(point.real, point.imag) for point in ring] for ring in piece] for piece in nest_rings(rings)]
-            for rings in (core, join_with_disc(core, near_radius))
+            [[[(point.real, point.imag) for point in ring] for ring in piece] for piece in as_pieces(region)]
+            for region in (core, join_with_disc(core, near_radius))
         ]
 
     @F.arrow_udf(f"array<{geometry.SHAPE_TYPE}>")

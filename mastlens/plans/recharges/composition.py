@@ -11,8 +11,7 @@ from mastlens.plans.network.cells import CELL_MONTH, credit_sites, pair_cells
 from mastlens.plans.network.presence import SUBSCRIBER_DAY, count_sightings, total_by_cell
 from mastlens.plans.recharges.channels import LABELS, label_channels
 from mastlens.runtime import output_folder
-from mastlens.sources.csv_files import publish_csv
-from mastlens.sources.monthly import MonthlyTable
+from mastlens.sources.monthly import MonthlyExport, MonthlyTable
 from mastlens.sources.tables import Months, read_table
 
 COMPOSITION = MonthlyTable(
@@ -30,6 +29,11 @@ CHANNEL_SHARES = {
     "rech_indomaret": "channel_name = 'INDOMARET'",
 }
 CHANNEL_MIX = [*CHANNEL_SHARES, "total_rech"]
+SITE_MIX = MonthlyExport(
+    "site_recharge_composition",
+    f"yearmonth string, site_id string, {', '.join(f'{name} double' for name in CHANNEL_MIX)}",
+    gzip=False,
+)
 
 
 def as_facts(recharges: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def site_recharge_composition(
         composition = COMPOSITION.read(spark, output_dir, months)
     else:
         composition = recharge_composition(spark, data_dir, months=months, output_dir=output_dir)
-    return publish_csv(mix_from_composition(composition), f"{output_dir}/site_recharge_composition")
+    return SITE_MIX.publish(mix_from_composition(composition), output_dir, months)
 
 
 def recharge_denom_bands(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:

@@ -75,8 +75,8 @@ def decision_matrix(mart: DataFrame) -> DataFrame:
     )
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, month: str, wide: bool = False) -> DataFrame:
-    return checkpoint(build_mart(spark, data_dir, month, wide))
+def _stored_mart(spark: SparkSession, data_dir: str, month: str, **options) -> DataFrame:
+    return checkpoint(build_mart(spark, data_dir, month, **options))
 
 
 def site_outlier_fence(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -108,10 +108,11 @@ def optimum_outlet_by_index_group(
     *,
     month: str = DEFAULT_MONTH,
     wide: bool = False,
+    mix_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the site mart with the optimum outlet count of each city, archetype and site-index group."""
-    result = attach_optimum(_stored_mart(spark, data_dir, month, wide))
+    result = attach_optimum(_stored_mart(spark, data_dir, month, wide=wide, mix_dir=mix_dir))
     return publish_csv(result, f"{output_folder(spark, output_dir)}/optimum_outlet_by_index_group")
 
 
@@ -121,8 +122,9 @@ def site_decision_matrix(
     *,
     month: str = DEFAULT_MONTH,
     wide: bool = False,
+    mix_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the decision matrix: every site's expansion score beside its optimum outlet count."""
-    matrix = decision_matrix(_stored_mart(spark, data_dir, month, wide))
+    matrix = decision_matrix(_stored_mart(spark, data_dir, month, wide=wide, mix_dir=mix_dir))
     return publish_csv(matrix, f"{output_folder(spark, output_dir)}/site_decision_matrix")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.operators.profiling import correlations, null_report
-from mastlens.plans.recharges.composition import CHANNEL_SHARES, mix_from_recharges, read_recharge_inputs
+from mastlens.plans.recharges.composition import CHANNEL_SHARES, SITE_MIX, mix_from_recharges, read_recharge_inputs
 from mastlens.plans.sites import coverage
 from mastlens.sources.schemas import SITE_FIGURES
 from mastlens.sources.tables import read_table
@@ -52,24 +52,36 @@ def assemble_mart(
     )
 
 
-def build_mart(spark: SparkSession, data_dir: str, month: str, wide: bool = False) -> DataFrame:
-    """Build the mart from the input tables, with the top-ups of ``month``."""
-    masters = [read_table(spark, data_dir, name) for name in MASTERS]
-    return assemble_mart(*masters, mix_from_recharges(*read_recharge_inputs(spark, data_dir, [month])), wide)
+def build_mart(
+    spark: SparkSession, data_dir: str, month: str, wide: bool = False, mix_dir: str | None = None
+) -> DataFrame:
+    """Build the mart from the input tables, with the top-up mix of ``month``.
+
+    The mix is read from ``mix_dir``, the output folder of ``site_recharge_composition``, if that is given.
+    """
+    if mix_dir:
+        channel_mix = SITE_MIX.read(spark, mix_dir, [month])
+    else:
+        channel_mix = mix_from_recharges(*read_recharge_inputs(spark, data_dir, [month]))
+    return assemble_mart(*[read_table(spark, data_dir, name) for name in MASTERS], channel_mix, wide)
 
 
-def site_coverage_mart(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
+def site_coverage_mart(
+    spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH, mix_dir: str | None = None
+) -> DataFrame:
     """Build the site mart with the outlets in each site's core coverage, and log the state of its inputs."""
     masters = {name: read_table(spark, data_dir, name) for name in MASTERS}
     log.info("Inputs of the site mart: %s", null_report(masters))
     coverage.report_unplaced_outlets(masters["outlets"])
-    return build_mart(spark, data_dir, month)
+    return build_mart(spark, data_dir, month, mix_dir=mix_dir)
 
 
-def site_area_mart(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
+def site_area_mart(
+    spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH, mix_dir: str | None = None
+) -> DataFrame:
     """Build the site mart with the outlets in each site's wide coverage."""
     coverage.report_unplaced_outlets(read_table(spark, data_dir, "outlets"))
-    return build_mart(spark, data_dir, month, wide=True)
+    return build_mart(spark, data_dir, month, wide=True, mix_dir=mix_dir)
 
 
 def site_mart_correlation(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -15,10 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Return the name and byte size of each entry of a folder; nothing if the folder is absent."""
+    """Return the name and byte size of the entries that Spark's readers would see; none if there is no folder."""
     system, location = _locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
-    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

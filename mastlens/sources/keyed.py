@@ -70,7 +70,7 @@ class KeyedTable:
         return f"{self.path}/{load.number:08d}-{load.kind}-{load.label}"
 
     def _loads(self) -> list[_Load]:
-        names = (name.split("-", 2) for name in files.list_folder(self.spark, self.path) if name[0].isdigit())
+        names = (name.split("-", 2) for name in files.list_folder(self.spark, self.path))
         return sorted(_Load(int(number), kind, label) for number, kind, label in names)
 
     def _versions(self, loads: list[_Load]) -> DataFrame:

@@ -50,7 +50,7 @@ class MonthlyTable:
             staged = f"{release.staging}/month={month}"
             if month not in filled:
                 self._writer(small_table(spark, [], self.schema)).save(staged)
-            files.write_text(spark, f"{staged}/{_MANIFEST}", json.dumps(_data_files(spark, staged)))
+            files.write_text(spark, f"{staged}/{_MANIFEST}", json.dumps(files.list_folder(spark, staged)))
             release.swap_in(f"month={month}")
         return replaced
 
@@ -60,7 +60,7 @@ class MonthlyTable:
         manifest = f"{folder}/{_MANIFEST}"
         if not files.exists(spark, manifest):
             return False
-        return json.loads(files.read_text(spark, manifest)) == _data_files(spark, folder)
+        return json.loads(files.read_text(spark, manifest)) == files.list_folder(spark, folder)
 
     def read(self, spark: SparkSession, output_dir: str, months: Months = None) -> DataFrame:
         """Read months, by default all, with the declared schema; fail if one is missing or incomplete."""
@@ -85,11 +85,14 @@ class MonthlyTable:
         return spark.read.schema(self.schema).parquet(*folders)
 
 
+@dataclass(frozen=True)
 class MonthlyExport(MonthlyTable):
-    """A monthly table kept as gzip CSV, for readers outside Spark."""
+    """A monthly table kept as CSV, for readers outside Spark."""
+
+    gzip: bool = True
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(rows, gzip=True)
+        return csv_writer(rows, self.gzip)
 
     def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return read_csv(spark, folders, self.schema)
@@ -97,8 +100,3 @@ class MonthlyExport(MonthlyTable):
 
 def _months_in(spark: SparkSession, folder: str) -> list[str]:
     return [name.removeprefix("month=") for name in files.list_folder(spark, folder) if name.startswith("month=")]
-
-
-def _data_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    entries = files.list_folder(spark, folder)
-    return {name: size for name, size in entries.items() if not name.startswith(("_", "."))}

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.functions.periods import on_days
+from mastlens.sources import files
 from mastlens.sources.keyed import KeyedTable
 from mastlens.sources.publishing import publish
 from mastlens.sources.schemas import SCHEMAS
@@ -58,8 +59,18 @@ class StreamFolder:
         """Add a batch's summary to the ledger, and return what all batches so far have said about ``days``.
 
         A ledger stands in for streaming state that would grow with every subscriber and day, and could
-        never expire. It is plain Parquet, sorted by ``event_date`` so that other days are skipped.
+        never expire. It has one Parquet folder per batch, named by the batch's first and last day and sorted
+        by ``event_date``, so that the rest of history is not read.
         """
-        ledger = f"{self.path}/ledger"
-        publish(self.spark, f"{ledger}/label={label}", summary.sortWithinPartitions("event_date").write.parquet)
-        return self.spark.read.schema(summary.schema).parquet(ledger).where(on_days("event_date", days))
+        if not days:
+            return summary
+        ledger, wanted = f"{self.path}/ledger", [day.isoformat() for day in days]
+        writer = summary.sortWithinPartitions("event_date").write
+        publish(self.spark, f"{ledger}/{min(wanted)}_{max(wanted)}_{label}", writer.parquet)
+
+        def overlaps(entry: str) -> bool:
+            first, last, _ = entry.split("_")
+            return any(first <= day <= last for day in wanted)
+
+        folders = [f"{ledger}/{entry}" for entry in files.list_folder(self.spark, ledger) if overlaps(entry)]
+        return self.spark.read.schema(summary.schema).parquet(*folders).where(on_days("event_date", days))

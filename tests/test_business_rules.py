@@ -75,6 +75,10 @@ def test_a_month_of_the_composition_is_rebuilt_by_itself_and_reused(spark, tmp_p
     mix = composition.site_recharge_composition(spark, "no such folder", output_dir=output_dir, reuse=True)
     assert_rows(mix.select("yearmonth", "total_rech"), [("202110", 1.0), ("202111", 2.0)])
 
+    only_sites = write_tables(tmp_path / "masters", sites=[{"site_id": "A"}])
+    mart = site_coverage_mart(spark, only_sites, month="202111", mix_dir=output_dir)
+    assert_rows(mart.select("site_id", "total_rech"), [("A", 2.0)])
+
 
 def test_late_top_ups_are_merged_once_however_the_loads_are_run(spark, tmp_path):
     rows = [top_up(OCTOBER, 1.0), top_up(NOVEMBER, 2.0, trx_date=OCTOBER), top_up(NOVEMBER, None, ngrs_flag="")]

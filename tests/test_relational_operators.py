@@ -68,7 +68,7 @@ def test_a_huge_group_of_copies_is_spread_over_tasks(spark, set_conf):
 def test_to_wide_keeps_names_that_differ_in_case_or_hold_dots(spark):
     rows = [("s", "a.b", 1), ("s", "A.b", 2), ("t", "a.b", 3), ("t", "a.b", 4), ("t", "`", 5)]
     wide = to_wide(small_table(spark, rows, "key string, name string, amount bigint"), "key", "name", "amount")
-    assert len(wide.columns) == 4
+    assert wide.columns == ["key", "A.b", "`", "a.b_"]
     assert_rows(wide, [("s", 2, 0, 1), ("t", 0, 5, 7)])
 
 

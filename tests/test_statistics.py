@@ -43,6 +43,18 @@ def test_quantiles_are_exact_beyond_the_sketch(spark, monkeypatch, sliced):
     assert_rows(quantiles.describe(to_spark(spark, frame), measures, ["side"], wanted), expected)
 
 
+def test_quantiles_stay_exact_when_hundreds_of_sorted_partitions_are_merged(spark):
+    squares = spark.range(0, 300_001, 1, 300).selectExpr("id * id AS x")
+    found = quantiles.exact_quantiles(squares, ["x"], [0.1, 0.5, 0.9])
+    assert found == {"x": [30_000.0**2, 150_000.0**2, 270_000.0**2]}
+
+
+def test_a_sketch_that_misses_fails_instead_of_giving_a_wrong_quantile(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCH_ACCURACY", 3)
+    with pytest.raises(Exception, match="outside the range"):
+        quantiles.exact_quantiles(spark.range(50_000), ["id"], [0.25, 0.5])
+
+
 def test_a_measure_without_values_keeps_its_row(spark):
     assert_rows(quantiles.describe(small_table(spark, [], "x double"), ["x"]), [("x", 0, *[None] * 7)])
 
