@@ -20,9 +20,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     the first key it also speeds up the join's sort, which is slow on phone numbers that all start alike.
     """
     digest = F.xxhash64(*on)
-    joined = facts.withColumn("_digest", digest).join(
-        lookup.withColumn("_digest", digest), ["_digest", *on], how
-    )
+    joined = facts.withColumn("_digest", digest).join(lookup.withColumn("_digest", digest), ["_digest", *on], how)
     return joined.drop("_digest")
 
 

@@ -41,8 +41,6 @@ def best_settings(rows: DataFrame, by: Sequence[str], setting: str, outcome: str
     Returns ``by``, ``setting``, ``mean_outcome`` and ``row_count``. Rows are averaged first, so the
     comparison sees one row per distinct setting however large the group is.
     """
-    means = rows.groupBy(*by, setting).agg(
-        F.avg(outcome).alias("mean_outcome"), F.count("*").alias("row_count")
-    )
+    means = rows.groupBy(*by, setting).agg(F.avg(outcome).alias("mean_outcome"), F.count("*").alias("row_count"))
     means = means.withColumn("_best", F.max("mean_outcome").over(Window.partitionBy(*by)))
     return means.where(f"_best - mean_outcome <= {TIE_TOLERANCE} * abs(_best)").drop("_best")

@@ -14,9 +14,7 @@ from mastlens.runtime import checkpoint
 _TICKET_SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
-def in_sample(
-    rows: DataFrame, key: str, size: Callable[[int], int], purpose: str, seed: int = DEFAULT_SEED
-) -> Column:
+def in_sample(rows: DataFrame, key: str, size: Callable[[int], int], purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """Return a condition that holds for exactly ``size(n)`` of the n rows, drawn without replacement.
 
     Every row has a random ticket, from its unique ``key``, and the lowest tickets win. The last winning

@@ -36,9 +36,7 @@ def lapse_undersample(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT
     return rows.withColumn("selected", in_undersample(rows, KEY, LABEL, seed))
 
 
-def lapse_smote(
-    spark: SparkSession, data_dir: str, *, recall: float = 0.97, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def lapse_smote(spark: SparkSession, data_dir: str, *, recall: float = 0.97, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make the synthetic rows that balance the lapse classes, each between two near rows of the minority.
 
     ``recall`` is the share of true nearest neighbours that the search aims to find; 1 makes it exact.

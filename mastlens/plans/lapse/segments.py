@@ -29,9 +29,9 @@ COMPONENT_SEED = 453
 LAPSING = "preds = 1"
 
 
-def segment_by_usage(predictions: DataFrame, segments: int = USAGE_SEGMENTS) -> DataFrame:
+def segment_by_usage(predictions: DataFrame, segments: int = USAGE_SEGMENTS, measures: list[str] = USAGE) -> DataFrame:
     """Add ``segment``: a predicted lapser's k-means cluster by scaled usage, null for everyone else."""
-    placed = predictions.withColumn("point", unit_range_point(predictions.where(LAPSING), USAGE))
+    placed = predictions.withColumn("point", unit_range_point(predictions.where(LAPSING), measures))
     return _with_segments(placed, segments, DEFAULT_SEED).drop("point")
 
 
@@ -97,16 +97,12 @@ def lapser_segments(spark: SparkSession, data_dir: str, *, segments: int = USAGE
     return segmented.select(KEY, "subscriber_id", "preds", "segment")
 
 
-def lapser_segment_profiles(
-    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS
-) -> DataFrame:
+def lapser_segment_profiles(spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS) -> DataFrame:
     """Profile the usage segments of predicted lapsers by size, mean usage and quartiles."""
     return profile_segments(segment_by_usage(_predict_usage(spark, data_dir), segments), USAGE)
 
 
-def lapser_segment_box_statistics(
-    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS
-) -> DataFrame:
+def lapser_segment_box_statistics(spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS) -> DataFrame:
     """Give the box plots of usage in each usage segment of predicted lapsers."""
     segmented = segment_by_usage(_predict_usage(spark, data_dir), segments)
     return box_statistics(segmented.where(LAPSING), USAGE, ["segment"])
@@ -124,9 +120,7 @@ def lapser_pca_segments(
     return segmented
 
 
-def lapser_pca_segment_profiles(
-    spark: SparkSession, data_dir: str, *, segments: int = COMPONENT_SEGMENTS
-) -> DataFrame:
+def lapser_pca_segment_profiles(spark: SparkSession, data_dir: str, *, segments: int = COMPONENT_SEGMENTS) -> DataFrame:
     """Profile the principal-component segments in the original measures, which campaigns can act on."""
     segmented = segment_by_components(_predict_usage(spark, data_dir), segments)
     return profile_segments(checkpoint(segmented), COMPONENT_MEASURES)

@@ -30,9 +30,7 @@ def sweep_inertia(points: DataFrame, ks: Sequence[int] = ELBOW_KS) -> DataFrame:
     return small_table(points.sparkSession, rows, "k int, point_count bigint, inertia double")
 
 
-def sweep_silhouette(
-    points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sweep_silhouette(points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster one random tenth of the column ``point`` for each k below its size, and give the silhouette."""
     sample = checkpoint(points.where(in_tenth(points, seed)).select("point"))
     size = sample.count()

@@ -29,9 +29,7 @@ def classify_tokens(tokens: DataFrame, dealers: DataFrame) -> DataFrame:
     respelled = dealers.select(international_number("msisdn").alias("new_msisdn"), F.lit(True).alias("alike"))
     numbers = skew_join(tokens, as_written, ["msisdn"], "left")
     numbers = skew_join(numbers, respelled.distinct(), ["new_msisdn"], "left")
-    status = first_match(
-        [(F.bool_or("listed"), "dealer"), (F.bool_or("alike"), "dealer_other_spelling")], "reseller"
-    )
+    status = first_match([(F.bool_or("listed"), "dealer"), (F.bool_or("alike"), "dealer_other_spelling")], "reseller")
     return numbers.groupBy(F.col("tokenized_msisdn").alias("no_rs")).agg(status.alias("status"))
 
 

@@ -18,9 +18,7 @@ PREVIEW_ROWS = 50
 
 def take_inventory(namespace: Namespace) -> DataFrame:
     """List the namespace's purchase tables with the row count and the days that each one holds."""
-    inventory = small_table(
-        namespace.spark, [], "table_name string, row_count bigint, first_day date, last_day date"
-    )
+    inventory = small_table(namespace.spark, [], "table_name string, row_count bigint, first_day date, last_day date")
     for name in namespace.table_names(f"{TABLE_PREFIX}*"):
         facts = namespace.table(name).agg(F.count("*"), F.min("trx_date"), F.max("trx_date"))
         inventory = inventory.union(facts.select(F.lit(name), "*"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import first_match
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.ranking import ascending, first_per_group
 from mastlens.sources.tables import Months, read_table
 
@@ -68,7 +68,7 @@ def label_channels(recharges: DataFrame, history: DataFrame) -> DataFrame:
     }
     traditional = from_dealers | (from_partner & F.upper("report_type").isin(*TRADITIONAL_REPORT_TYPES))
     labels["report_group"] = F.when(traditional, "TRADITIONAL").otherwise("MODERN")
-    return skew_join(recharges, channels, ["ngrs_flag", "upstream_name"], "left").withColumns(labels)
+    return skew_join(recharges, settle(channels), ["ngrs_flag", "upstream_name"], "left").withColumns(labels)
 
 
 def latest_channel_ref(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,7 @@ SITE_MIX = MonthlyExport(
 
 def as_facts(recharges: DataFrame) -> DataFrame:
     """Give top-ups the column names that reports use for the subscriber and the two totals."""
-    return recharges.withColumnsRenamed(
-        {"bnum_msisdn": "msisdn", "trx_rech": "total_trx", "rech": "total_amount"}
-    )
+    return recharges.withColumnsRenamed({"bnum_msisdn": "msisdn", "trx_rech": "total_trx", "rech": "total_amount"})
 
 
 def compose_recharges(
@@ -94,9 +92,7 @@ def audit_attribution(recharges: DataFrame, presence: DataFrame, cell_sites: Dat
         F.count("*").alias("row_count"), F.sum(F.zeroifnull("total_amount")).alias("amount")
     )
     weight = F.col("weight")
-    status = first_match(
-        [(weight.isNull(), "no_presence"), (weight == 0, "no_site"), (weight == 1, "once")], "several"
-    )
+    status = first_match([(weight.isNull(), "no_presence"), (weight == 0, "no_site"), (weight == 1, "once")], "several")
     return (
         daily.join(weights, SUBSCRIBER_DAY, "left")
         .groupBy(yearmonth("event_date").alias("yearmonth"), status.alias("status"))

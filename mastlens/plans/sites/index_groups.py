@@ -30,9 +30,7 @@ def group_by_index(sites: DataFrame, groups: int = GROUPS) -> DataFrame:
 def sweep_groups(sites: DataFrame) -> DataFrame:
     """Give inertia and silhouette for each number of groups that the distinct index values can fill."""
     fits = {k: fit for k, fit in fit_intervals(sites, "site_index", INERTIA_KS).items() if len(fit.sizes) == k}
-    inertia = small_table(
-        sites.sparkSession, [(k, fit.inertia) for k, fit in fits.items()], "k int, inertia double"
-    )
+    inertia = small_table(sites.sparkSession, [(k, fit.inertia) for k, fit in fits.items()], "k int, inertia double")
     compared = {k: fit for k, fit in fits.items() if k in SILHOUETTE_KS}
     return inertia.join(interval_silhouettes(sites, "site_index", compared), "k", "left")
 

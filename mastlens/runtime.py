@@ -82,9 +82,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item side by side, and return the results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

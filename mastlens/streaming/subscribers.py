@@ -21,9 +21,7 @@ def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def count_subscribers(sightings: DataFrame) -> DataFrame:
     """Count the distinct subscribers per day and site, overall and within each feed."""
-    visitors = sightings.groupBy(*KEYS, "msisdn").agg(
-        *[F.bool_or(F.col("feed") == feed).alias(feed) for feed in FEEDS]
-    )
+    visitors = sightings.groupBy(*KEYS, "msisdn").agg(*[F.bool_or(F.col("feed") == feed).alias(feed) for feed in FEEDS])
     return visitors.groupBy(*KEYS).agg(
         F.count("*").alias("subscribers"), *[F.count_if(feed).alias(f"{feed}_subscribers") for feed in FEEDS]
     )

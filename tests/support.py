@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,9 @@ def start_session(folder: Path) -> SparkSession:
     """Start a local session that keeps all of its files in ``folder``."""
     settings = {
         "spark.driver.memory": "8g",
+        # Jobs over a few rows end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -32,6 +37,13 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def run_ahead(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do the work for every selected ``name`` of a test module side by side; tiny jobs mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def sample_folder(scale: str) -> str:
     """Return the folder of the sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -94,9 +106,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that a statement gives."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert len(expected), "the tables give the statement nothing to work on"
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]

@@ -4,12 +4,20 @@ import pytest
 
 from mastlens.jobs import JOBS
 from mastlens.plans.sql_text import sql_for, statement_files
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, final_plan, run_ahead
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, messy_dir):
+    def run(name):
+        result = JOBS[name](spark, messy_dir)
+        return result.toArrow(), final_plan(result)
+
+    return run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_files()])
-def test_job_matches_its_statement(spark, messy_dir, name):
-    result = JOBS[name](spark, messy_dir)
-    assert_matches_sql(result, sql_for(name), messy_dir)
-    plan = final_plan(result)
+def test_job_matches_its_statement(results, messy_dir, name):
+    rows, plan = results[name].result()
+    assert_matches_sql(rows, sql_for(name), messy_dir)
     assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
