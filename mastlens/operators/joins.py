@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastlens.runtime import checkpoint
+from mastlens.runtime import checkpoint, spread
 
 # The most rows of a lookup that are sent to every executor.
 BROADCAST_ROWS = 50_000
@@ -24,6 +24,28 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """Inner equi-join that counts the facts first, and cuts every crowded key into parts of ``rows_per_salt``.
+
+    It is for joins whose rows cost much work each. Adaptive execution goes by compressed bytes, and would
+    leave millions of similar rows to one task.
+    """
+    parts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    crowded = settle(facts.groupBy(*on).agg(parts).where("_salts > 1"))
+    if crowded.isEmpty():
+        return facts.join(lookup, list(on))
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        counted = rows.join(crowded, list(on), "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    # Only their position tells copies apart, so the salts are fixed on disk before a shuffle depends on them.
+    facts = checkpoint(with_salt(facts, "pmod(xxhash64(monotonically_increasing_id()), _salts)"))
+    lookup = with_salt(lookup, "explode(sequence(0, _salts - 1))")
+    keys = [*on, "_salt"]
+    return spread(facts, *keys).join(spread(lookup, *keys).hint("merge"), keys).drop("_salt")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in on}

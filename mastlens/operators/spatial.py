@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from mastlens.functions import geometry
 from mastlens.functions.disc_overlay import as_pieces, as_region, cut_to_disc, join_with_disc
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import salted_join
+
+# A square with more points than this, such as a market hall's, is shared out among tasks.
+_POINTS_PER_SALT = 1_000
 
 
 class Reach(NamedTuple):
@@ -56,7 +59,7 @@ def match_points(
     in_box = F.expr(f"{longitude} BETWEEN _west AND _east AND {latitude} BETWEEN _south AND _north")
     in_core = in_box & (distance <= reach.core) & geometry.covers_point("_edges", longitude, latitude)
     return (
-        skew_join(placed, squares, ["_column", "_row"])
+        salted_join(placed, squares, ["_column", "_row"], _POINTS_PER_SALT)
         .where((distance <= reach.near) | in_core)
         .select(key, *points.columns, in_core.alias("in_core"))
     )

@@ -34,7 +34,7 @@ DATASET = MonthlyExport(
 
 
 def value_sales(sales: DataFrame) -> DataFrame:
-    """Keep the four feeds' sales at known outlets, adding ``periode``, a ``trx`` of 1 and the amount as ``rev``."""
+    """Keep the four feeds' sales that name an outlet, adding ``periode``, a ``trx`` of 1 and the amount ``rev``."""
     kind = F.col("sale_kind")
     amount = first_match((kind == name, F.col(column)) for name, column in AMOUNT_OF_KIND.items())
     return sales.where(F.col("outlet_id").isNotNull() & kind.isin(*AMOUNT_OF_KIND)).withColumns(

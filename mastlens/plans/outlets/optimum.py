@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import ratio_or_zero
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.quantiles import flag_outliers
 from mastlens.operators.ranking import best_settings, first_per_group
 from mastlens.plans.outlets.activity import DATASET, SITE_TOTALS, build_outlet_dataset, site_outlet_dataset
@@ -61,7 +61,7 @@ def label_sites(dataset: DataFrame) -> DataFrame:
     missing = F.col("optimum_outlet") - F.col("active_outlet_num")
     category = F.when(missing > 0, "Non Optimum Outlet").otherwise("Optimum Outlet")
     standing = F.when(F.col(REVENUE) > F.col("avg_rev_city_arch"), "Rev Above Avg").otherwise("Rev Below Avg")
-    return skew_join(sites, benchmarks, PEERS).select(
+    return skew_join(sites, settle(benchmarks), PEERS).select(
         *sites.columns,
         "optimum_outlet",
         missing.alias("delta_to_optimum_outlet"),

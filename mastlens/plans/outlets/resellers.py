@@ -19,13 +19,13 @@ def current_tokens(token_map: DataFrame) -> DataFrame:
 
 def count_reseller_numbers(tokens: DataFrame, dealers: DataFrame) -> DataFrame:
     """Count, per token (``no_rs``) that has any, the numbers that are not on the dealer list as written."""
-    resellers = tokens.join(dealers, "msisdn", "left_anti").withColumnRenamed("tokenized_msisdn", "no_rs")
+    resellers = skew_join(tokens, dealers, ["msisdn"], "left_anti").withColumnRenamed("tokenized_msisdn", "no_rs")
     return resellers.groupBy("no_rs").agg(F.count("*").alias("reseller_numbers"))
 
 
 def classify_tokens(tokens: DataFrame, dealers: DataFrame) -> DataFrame:
     """Give each token (``no_rs``) a ``status``: whether a number of it is a dealer's, in any spelling."""
-    as_written = dealers.select("msisdn", F.lit(True).alias("listed")).distinct()
+    as_written = dealers.withColumn("listed", F.lit(True))
     respelled = dealers.select(international_number("msisdn").alias("new_msisdn"), F.lit(True).alias("alike"))
     numbers = skew_join(tokens, as_written, ["msisdn"], "left")
     numbers = skew_join(numbers, respelled.distinct(), ["new_msisdn"], "left")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.periods import month_end, month_of, month_start
+from mastlens.operators.joins import skew_join
 from mastlens.plans.network.cells import credit_sites, pair_cells
 from mastlens.plans.network.presence import SUBSCRIBER_DAY, count_sightings, credit_cells, total_by_day
 from mastlens.sources.tables import read_control_list, read_table
@@ -44,14 +45,16 @@ def measure_takeup(buying_days: DataFrame, sightings: DataFrame, pairs: DataFram
     )
 
 
-def read_pilot_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ``msisdn`` of the subscribers in the pilot."""
-    return read_control_list(spark, data_dir, "pilot_msisdn", "msisdn")
+def of_pilot_subscribers(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the rows whose ``msisdn`` is in the pilot."""
+    listed = read_control_list(rows.sparkSession, data_dir, "pilot_msisdn", "msisdn")
+    return skew_join(rows, listed, ["msisdn"], "left_semi")
 
 
-def read_pilot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ``site_id`` of the sites in the pilot."""
-    return read_control_list(spark, data_dir, "pilot_site", "site_id")
+def at_pilot_sites(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the rows whose ``site_id`` is in the pilot."""
+    listed = read_control_list(rows.sparkSession, data_dir, "pilot_site", "site_id")
+    return skew_join(rows, listed, ["site_id"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,8 @@ class _Window:
     def purchases(self) -> DataFrame:
         return self._facts("package_purchases").withColumnsRenamed({"trx_date": "event_date", "revenue": "rev"})
 
-    def of_pilot_subscribers(self, rows: DataFrame) -> DataFrame:
-        return rows.join(read_pilot_subscribers(self.spark, self.data_dir), "msisdn", "left_semi")
-
     def pilot_sightings(self) -> DataFrame:
-        return self.of_pilot_subscribers(count_sightings(self._facts("presence")))
+        return of_pilot_subscribers(count_sightings(self._facts("presence")), self.data_dir)
 
     def pairs(self) -> DataFrame:
         """Cells are paired by the snapshots of whole months, also where the window covers only a part."""
@@ -79,7 +79,7 @@ class _Window:
         return pair_cells(read_table(self.spark, self.data_dir, "cell_sites", first_day=first, last_day=last))
 
     def pilot_pairs(self) -> DataFrame:
-        return self.pairs().join(read_pilot_sites(self.spark, self.data_dir), "site_id", "left_semi")
+        return at_pilot_sites(self.pairs(), self.data_dir)
 
     def _facts(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table, first_day=self.first_day, last_day=self.last_day)
@@ -90,7 +90,7 @@ def pilot_takeup_transactions(
 ) -> DataFrame:
     """Report what pilot subscribers bought at pilot sites, by day and package."""
     window = _Window(spark, data_dir, first_day, last_day)
-    daily = window.of_pilot_subscribers(total_by_day(window.purchases(), PACKAGE, AMOUNTS))
+    daily = of_pilot_subscribers(total_by_day(window.purchases(), PACKAGE, AMOUNTS), data_dir)
     return place_purchases(daily, window.pilot_sightings(), window.pilot_pairs())
 
 
@@ -108,4 +108,4 @@ def pilot_takeup_rate(
     """Give, per month and pilot site, the share of pilot subscribers seen there who bought a package."""
     window = _Window(spark, data_dir, first_day, last_day)
     buying_days = window.purchases().where("trx > 0").select(*SUBSCRIBER_DAY).distinct()
-    return measure_takeup(window.of_pilot_subscribers(buying_days), window.pilot_sightings(), window.pilot_pairs())
+    return measure_takeup(of_pilot_subscribers(buying_days, data_dir), window.pilot_sightings(), window.pilot_pairs())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.profiling import histograms
 from mastlens.operators.quantiles import box_statistics, flag_outliers, quartile_bands
 from mastlens.operators.ranking import best_settings
@@ -40,7 +40,7 @@ def attach_optimum(mart: DataFrame) -> DataFrame:
     typical = flag_outliers(sites, FENCED_MEASURES).where("size(outside_columns) = 0 AND out_active > 0")
     rated = typical.withColumn("revenue_per_outlet", F.try_divide("total_rev_out", "out_active"))
     optimum = best_settings(rated, PEERS, "out_active", "revenue_per_outlet")
-    attached = skew_join(sites, optimum.selectExpr(*PEERS, "out_active AS optimum_outlet"), PEERS, "left")
+    attached = skew_join(sites, settle(optimum.selectExpr(*PEERS, "out_active AS optimum_outlet")), PEERS, "left")
     return attached.select(*sites.columns, F.zeroifnull("optimum_outlet").alias("optimum_outlet"))
 
 

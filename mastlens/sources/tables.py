@@ -45,6 +45,6 @@ def months_in_table(spark: SparkSession, data_dir: str, name: str, months: Month
 
 
 def read_control_list(spark: SparkSession, data_dir: str, list_name: str, column: str) -> DataFrame:
-    """Read the entries of one hand-kept list as ``column``. Entries can repeat, so use it in semi joins."""
+    """Read the distinct entries of one hand-kept list as ``column``."""
     entries = read_table(spark, data_dir, "control_lists").where(F.col("list_name") == list_name)
-    return entries.select(F.col("list_value").alias(column))
+    return entries.select(F.col("list_value").alias(column)).distinct()

@@ -7,7 +7,7 @@ from mastlens.functions.logic import sums
 from mastlens.functions.text import cell_key
 from mastlens.plans.network.cells import credit_sites, read_pairs_for_days
 from mastlens.plans.network.presence import SUBSCRIBER_DAY, credit_cells, total_by_day
-from mastlens.plans.pilot.takeup import AMOUNTS, read_pilot_sites, read_pilot_subscribers
+from mastlens.plans.pilot.takeup import AMOUNTS, at_pilot_sites, of_pilot_subscribers
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, read_feed
 
 SCHEMA = "trx_date date, site_id string, trx bigint, rev double"
@@ -50,9 +50,8 @@ def follow_pilot_takeup(
 
     def rematch(events: DataFrame, label: str) -> None:
         days = days_in(events)
-        summary = sum_events(events).join(read_pilot_subscribers(spark, data_dir), "msisdn", "left_semi")
-        pairs = read_pairs_for_days(spark, data_dir, days)
-        pilot_pairs = pairs.join(read_pilot_sites(spark, data_dir), "site_id", "left_semi")
+        summary = of_pilot_subscribers(sum_events(events), data_dir)
+        pilot_pairs = at_pilot_sites(read_pairs_for_days(spark, data_dir, days), data_dir)
         table.upsert(match_events(folder.record(summary, label, days), pilot_pairs), label)
 
     feeds = [read_feed(spark, inbox_dir, name, files_per_batch) for name in ("package_purchases", "presence")]

@@ -1,19 +1,24 @@
-"""Jobs read only what they need, and a subscriber with a third of all rows overloads no task."""
+"""Jobs read only what they need, and a key with a third of all rows overloads no task."""
 
 import re
 from datetime import date
 
 import pytest
 
+from mastlens.plans.lapse.features import lapse_scoring_features
+from mastlens.plans.outlets.activity import outlet_monthly_activity
 from mastlens.plans.packages.features import subscriber_package_months
+from mastlens.plans.panel.cleaning import panel_duplicate_groups
 from mastlens.plans.panel.profile import panel_sanity_counts
 from mastlens.plans.pilot.takeup import pilot_subscriber_sites, pilot_takeup_rate, pilot_takeup_transactions
 from mastlens.plans.recharges.composition import recharge_attribution_audit, recharge_composition
+from mastlens.plans.sites.coverage import outlet_coverage_pairs
 from mastlens.plans.sites.mart import build_mart
 from tests.support import cell, final_plan, list_entries, rows_of, sighting, write_tables
 
 DAY = date(2021, 11, 12)
 ROWS = 30_000
+SQUARE = "POLYGON ((0.9 0.9, 1.1 0.9, 1.1 1.1, 0.9 1.1, 0.9 0.9))"
 
 
 def scan_of(rows, table):
@@ -45,7 +50,7 @@ def test_a_small_pilot_list_filters_presence_before_any_shuffle(spark, sample_di
 
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
-    """Tables, made up for the tests, in which one subscriber's day is a third of every feed."""
+    """Tables, made up for the tests, in which one key holds a third of the rows."""
     numbers = ["hot" if row % 3 == 0 else str(row) for row in range(ROWS)]
     package = {"trx_date": DAY, "trx": 1, "los_segment": "03. 3-6mo", "package_group": "01. Core"}
     return write_tables(
@@ -54,7 +59,15 @@ def hot_dir(spark, tmp_path_factory):
         recharges=[{"bnum_msisdn": number, "event_date": DAY, "rech": 1.0} for number in numbers],
         package_purchases=[package | {"msisdn": number} for number in numbers],
         cell_sites=[cell(number, number) for number in numbers],
-        control_lists=list_entries(pilot_msisdn="hot", pilot_site="hot"),
+        control_lists=list_entries(pilot_msisdn="hot", pilot_site="hot") * (ROWS // 3),
+        sites=[{"site_id": "hot", "longitude_fix": 1.0, "latitude_fix": 1.0, "geometry_wkt": SQUARE}],
+        outlets=[
+            {"outlet_id": number, "longitude": 1.0 if number == "hot" else int(number) / 200, "lattitude": 1.0}
+            for number in numbers
+        ],
+        outlet_sales=[{"outlet_id": n, "no_rs": n, "event_date": DAY, "sale_kind": "voucher"} for n in numbers],
+        token_map=[{"tokenized_msisdn": number, "msisdn": number, "event_date": DAY} for number in numbers],
+        subscriber_panel=[{"row_no": row, "city": number} for row, number in enumerate(numbers)],
     )
 
 
@@ -75,12 +88,16 @@ def most_rows_shuffled_to_a_task(spark, group):
         subscriber_package_months,
         pilot_takeup_transactions,
         pilot_takeup_rate,
+        outlet_monthly_activity,
+        outlet_coverage_pairs,
+        panel_duplicate_groups,
+        lapse_scoring_features,
     ],
 )
-def test_no_task_receives_the_hot_subscriber_whole(spark, hot_dir, set_conf, job):
+def test_no_task_receives_the_hot_key_whole(spark, hot_dir, set_conf, job):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.shuffle.partitions", "32")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", job.__name__)
     try:
         assert rows_of(job(spark, hot_dir))
