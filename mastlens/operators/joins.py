@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per
     leave millions of similar rows to one task.
     """
     parts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    crowded = settle(facts.groupBy(*on).agg(parts).where("_salts > 1"))
-    if crowded.isEmpty():
+    crowded, listed = settle_and_inspect(facts.groupBy(*on).agg(parts).where("_salts > 1"))
+    if listed is not None and not len(listed):
         return facts.join(lookup, list(on))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
@@ -55,10 +56,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def settle(lookup: DataFrame) -> DataFrame:
     """Compute a lookup of narrow rows now. A short one is marked for broadcast, a long one checkpointed."""
+    return settle_and_inspect(lookup)[0]
+
+
+def settle_and_inspect(lookup: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """Settle a lookup, and also return its rows if it is a short one."""
     head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
     if len(head) > BROADCAST_ROWS:
-        return checkpoint(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+        return checkpoint(lookup), None
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)), head
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,13 +5,14 @@ narrow range that must hold each quantile. Values outside the ranges are then on
 inside are ranked exactly. The input is read twice, so checkpoint it if it is costly to compute.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import first_match, names_that_hold
-from mastlens.operators.joins import attach_summary, null_safe_join, settle
+from mastlens.operators.joins import attach_summary, null_safe_join, settle_and_inspect
 from mastlens.operators.reshape import to_long, with_every_measure
 from mastlens.operators.running import running_totals
 
@@ -48,14 +49,15 @@ def describe(
         F.max("value").alias("max_value"),
         F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("_edges"),
     )
-    summary = settle(summary.withColumn("_series", F.monotonically_increasing_id()))
-    found = _rank_within_ranges(null_safe_join(values, summary, keys), summary, quantiles)
+    summary, listed = settle_and_inspect(summary.withColumn("_series", F.monotonically_increasing_id()))
+    most_values = math.inf if listed is None else max(listed["value_count"].to_pylist(), default=0)
+    found = _rank_within_ranges(null_safe_join(values, summary, keys), quantiles, most_values)
     return found.join(summary, "_series").select(
         *keys, "value_count", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
 
-def _rank_within_ranges(values: DataFrame, summary: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def _rank_within_ranges(values: DataFrame, quantiles: Mapping[str, float], most_values: float) -> DataFrame:
     """Find each ``_series``' quantiles, given on every value the ``_edges`` of the ranges that hold them."""
     # Lowering a value to the nearest range below it keeps the order, and keeps the values inside ranges.
     tops = [f"if(value >= _edges[{2 * i}], least(value, _edges[{2 * i + 1}]), NULL)" for i in range(len(quantiles))]
@@ -65,8 +67,7 @@ def _rank_within_ranges(values: DataFrame, summary: DataFrame, quantiles: Mappin
         .groupBy("_series", "level", F.expr("level < value AS lowered"))
         .agg(F.count("value").alias("copies"))
     )
-    largest = summary.select("value_count").orderBy(F.desc("value_count")).first()
-    most_levels = _FEW_VALUES + int(3 * _MARGIN * len(quantiles) * (largest.value_count if largest else 0))
+    most_levels = _FEW_VALUES + 3 * _MARGIN * len(quantiles) * most_values
     ranked = running_totals(counts, ["level", "lowered"], ["copies"], ["_series"], longest_series=most_levels)
     return ranked.groupBy("_series").agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
 

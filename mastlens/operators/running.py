@@ -1,5 +1,6 @@
 """Running totals and row numbers over any number of rows, without gathering a series in one task."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,7 +20,7 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Sequence[str],
     by: Sequence[str] = (),
-    longest_series: int | None = None,
+    longest_series: float = math.inf,
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and the series' ``total_<amount>``.
 
@@ -27,7 +28,7 @@ def running_totals(
     The rows are cut into sorted slices of similar size. Each slice is summed by its own task and starts
     from the total of the slices before it. Pass ``longest_series`` where a bound on the rows is known.
     """
-    if by and longest_series is not None and longest_series <= SHORT_SERIES_ROWS:
+    if by and longest_series <= SHORT_SERIES_ROWS:
         return rows.withColumns(_window_sums(amounts, by, order, "running") | _window_sums(amounts, by, None, "total"))
 
     # The slice borders come from a sample, so they are fixed on disk before two branches rely on them.

@@ -8,7 +8,7 @@ from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.profiling import correlations
 from mastlens.operators.reshape import to_long
 from mastlens.plans.panel.cleaning import KEY, LABEL, clean_panel, read_panel, zero_filled
-from mastlens.runtime import checkpoint, small_table
+from mastlens.runtime import checkpoint, small_table, spread_few_files
 from mastlens.sources.schemas import PANEL_MEASURES
 
 # The measures used as they stand this month and as the change since last month.
@@ -100,7 +100,7 @@ def lapse_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapse_measure_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each panel measure alone ranks lapsers, to find strong signals and leaks."""
-    return rank_measures(read_panel(spark, data_dir))
+    return rank_measures(spread_few_files(read_panel(spark, data_dir)))
 
 
 def lapse_baseline_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastlens.operators.profiling import correlations
 from mastlens.operators.quantiles import approximate_quantiles, describe
 from mastlens.plans.panel.cleaning import CONTENT, NUMBERS, PLACEHOLDER_LOS, read_panel
-from mastlens.runtime import checkpoint
+from mastlens.runtime import checkpoint, spread_few_files
 from mastlens.sources.schemas import PANEL_MEASURES
 
 # Everyone in the panel is assumed to be a paying app user with data usage, a tenure and a city.
@@ -38,7 +38,8 @@ def panel_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_panel_quantiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.0005) -> DataFrame:
     """Estimate the quartiles and the 0.90 quantile of every measure in a single pass."""
-    return approximate_quantiles(read_panel(spark, data_dir), PANEL_MEASURES, ESTIMATED_QUANTILES, rank_error)
+    panel = spread_few_files(read_panel(spark, data_dir))
+    return approximate_quantiles(panel, PANEL_MEASURES, ESTIMATED_QUANTILES, rank_error)
 
 
 def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """Spread the rows of a scan that has fewer files than there are cores; a file may be one row group."""
+    return spread(rows) if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def for_iteration(rows: DataFrame, count: int) -> DataFrame:
     """Checkpoint ``count`` rows in even partitions, at best one per core, for a fit of hundreds of jobs."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

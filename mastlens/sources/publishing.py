@@ -31,19 +31,19 @@ class Release:
     @property
     def staging(self) -> str:
         """The folder to write the new entries into."""
-        return f"{self.parent}/_runs/{self.stamp}/staged"
+        return f"{self.parent}/_runs/{self.stamp}"
 
-    def swap_in(self, name: str) -> None:
-        """Move a staged entry into the parent folder, setting aside the entry of that name if there is one."""
+    def swap_in(self, name: str, staged: str | None = None) -> None:
+        """Move the staged entry ``name``, or the folder ``staged``, into place, setting aside what was there."""
         target = f"{self.parent}/{name}"
         if files.exists(self.spark, target):
-            files.move(self.spark, target, f"{self.parent}/_runs/{self.stamp}/replaced/{name}")
-        files.move(self.spark, f"{self.staging}/{name}", target)
+            files.move(self.spark, target, f"{self.staging}-replaced/{name}")
+        files.move(self.spark, staged or f"{self.staging}/{name}", target)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, and then put that folder at ``path``."""
     parent, _, name = path.rstrip("/").rpartition("/")
     release = Release(spark, parent or ".")
-    write(f"{release.staging}/{name}")
-    release.swap_in(name)
+    write(release.staging)
+    release.swap_in(name, release.staging)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mastlens.sources.schemas import DATE_COLUMNS, SCHEMAS
-from tests.support import sample_folder, start_session, write_tables
+from tests.support import ODD_TEXTS, sample_folder, start_session, write_tables
 
 UNIQUE_KEYS = {"sites": "site_id", "subscriber_panel": "row_no"}
 ALWAYS_FILLED = {
@@ -16,8 +16,6 @@ ALWAYS_FILLED = {
     "control_lists": "list_name",
     "outlets": "outlet_id",
 }
-# Awkward text, made up for the tests.
-ODD_TEXTS = ["", " ", "null", "UNKNOWN", "0", 'a "quoted", text', "two\nlines", "back\\slash", "é漢"]
 
 
 @pytest.fixture(scope="session")

@@ -19,9 +19,12 @@ from pyspark.sql.types import StructType
 from mastlens.runtime import build_session
 from mastlens.sources.schemas import SCHEMAS
 
+# Awkward text, made up for the tests.
+ODD_TEXTS = ["", " ", "null", "UNKNOWN", "0", 'a "quoted", text', "two\nlines", "back\\slash", "é漢"]
+
 
 def start_session(folder: Path) -> SparkSession:
-    """Start a local session that keeps all of its files in ``folder``."""
+    """Start a local session that keeps all of its files in ``folder``, unless one is running."""
     settings = {
         "spark.driver.memory": "8g",
         # Jobs over a few rows end before the JVM's optimising compiler could pay off.
@@ -32,7 +35,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    spark = SparkSession.getActiveSession() or build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -72,7 +72,7 @@ def test_to_wide_keeps_names_that_differ_in_case_or_hold_dots(spark):
     assert_rows(wide, [("s", 2, 0, 1), ("t", 0, 5, 7)])
 
 
-@pytest.mark.parametrize("longest_series", [None, 1_000])
+@pytest.mark.parametrize("longest_series", [float("inf"), 1_000])
 def test_running_totals(spark, set_conf, longest_series):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1_000).selectExpr("int(id < 900) AS series", "id", "id % 7 AS amount").repartition(5)

@@ -17,8 +17,7 @@ from mastlens.sources.keyed import KeyedTable
 from mastlens.sources.monthly import IncompleteMonthError, MonthlyExport, MonthlyTable
 from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import read_table
-from tests.conftest import ODD_TEXTS
-from tests.support import arrow_schema, assert_rows, final_plan, rows_of, write_tables
+from tests.support import ODD_TEXTS, arrow_schema, assert_rows, final_plan, rows_of, write_tables
 
 
 def test_nan_is_read_as_null(spark, tmp_path):
@@ -70,7 +69,7 @@ def test_a_failed_rerun_leaves_the_export_and_a_good_one_keeps_what_it_replaces(
     assert_rows(read_csv(spark, path, "id bigint"), [(0,), (1,)])
 
     assert_rows(publish_csv(spark.range(7, 8), path), [(7,)])
-    assert_rows(read_csv(spark, str(next(tmp_path.glob("_runs/*/replaced/export"))), "id bigint"), [(0,), (1,)])
+    assert_rows(read_csv(spark, str(next(tmp_path.glob("_runs/*-replaced/export"))), "id bigint"), [(0,), (1,)])
 
 
 def test_a_monthly_table_reads_as_plain_parquet_after_a_rerun(spark, tmp_path):
