@@ -62,13 +62,12 @@ def label_channels(recharges: DataFrame, history: DataFrame) -> DataFrame:
         *[(from_dealers & gateway.contains(name), labels) for name, labels in DEALER_GATEWAYS.items()],
         (from_dealers & gateway.isNotNull(), RETAIL_OUTLET),
     ]
-    labels = {
-        name: F.coalesce(name, first_match([(taken, texts[i]) for taken, texts in routes], UNKNOWN_ROUTE[i]))
-        for i, name in enumerate(CHANNEL_LABELS)
-    }
+    by_route = first_match([(taken, F.lit(labels)) for taken, labels in routes], F.lit(UNKNOWN_ROUTE))
+    labels = {name: F.expr(f"coalesce({name}, by_route[{i}])") for i, name in enumerate(CHANNEL_LABELS)}
     traditional = from_dealers | (from_partner & F.upper("report_type").isin(*TRADITIONAL_REPORT_TYPES))
     labels["report_group"] = F.when(traditional, "TRADITIONAL").otherwise("MODERN")
-    return skew_join(recharges, settle(channels), ["ngrs_flag", "upstream_name"], "left").withColumns(labels)
+    described = skew_join(recharges, settle(channels), ["ngrs_flag", "upstream_name"], "left")
+    return described.withColumn("by_route", by_route).withColumns(labels).drop("by_route")
 
 
 def latest_channel_ref(spark: SparkSession, data_dir: str) -> DataFrame:
