@@ -14,12 +14,14 @@ from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import nan_as_null
 
 FILES_PER_BATCH = 1_000
+# By default Spark passes over a file that is a week older than the newest, which a held-up delivery can be.
+_ANY_AGE = "36500d"
 
 
 def read_feed(spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read the files that arrive for an input table, in any subfolder, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     return nan_as_null(reader.parquet(f"{inbox_dir}/{table}"))
 
 

@@ -1,5 +1,7 @@
 """The streaming jobs under late rows, repeats, restarts and crashes. All rows are made up for the tests."""
 
+import os
+import time
 from datetime import date
 from functools import partial
 from itertools import count
@@ -58,6 +60,16 @@ def test_an_older_channel_version_never_wins(spark, tmp_path):
     assert_rows(current, [("c", LATER, None), (None, DAY, "b")])
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path):
+    stream = Stream(tmp_path, partial(follow_channels, spark))
+    stream.deliver("channel_ref", {"channel_id": "fresh", "event_date": LATER})
+    stream.run()
+    stream.deliver("channel_ref", {"channel_id": "held up", "event_date": DAY})
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(stream.inbox / "channel_ref" / "1.parquet", (a_year_ago, a_year_ago))
+    assert_rows(stream.run().select("channel_id"), [("fresh",), ("held up",)])
+
+
 def test_a_late_sale_moves_the_day_an_outlet_became_active(spark, tmp_path):
     def sale(outlet, day, kind="regular", token=None):
         return {"outlet_id": outlet, "event_date": day, "sale_kind": kind, "no_rs": token, "denom": 10.0}
