@@ -36,10 +36,14 @@ CHANNEL_ATTRIBUTES = [
 ]
 
 
+def newest_versions(history: DataFrame) -> DataFrame:
+    """Keep each channel's newest version; of several on that day, the smallest."""
+    return first_per_group(history, ["channel_id"], [F.desc("event_date"), *ascending(*CHANNEL_ATTRIBUTES)])
+
+
 def current_channels(history: DataFrame) -> DataFrame:
     """Keep each channel's newest version, with the flag that its top-ups carry as ``source_type_c``."""
-    newest = first_per_group(history, ["channel_id"], [F.desc("event_date"), *ascending(*CHANNEL_ATTRIBUTES)])
-    flagged = newest.select(
+    flagged = newest_versions(history).select(
         "channel_id", *CHANNEL_ATTRIBUTES, F.col("source_type").alias("source_type_c"), "event_date"
     )
     return flagged.replace(FLAG_OF_SOURCE_TYPE, subset="source_type_c")

@@ -1,26 +1,28 @@
 """The current channel table, from versions that may arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mastlens.plans.recharges.channels import CHANNEL_ATTRIBUTES
+from mastlens.operators.joins import null_safe_join
+from mastlens.plans.recharges.channels import newest_versions
 from mastlens.sources.schemas import SCHEMAS
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, read_feed
 
-
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Keep each channel's newest version, ties going to the smallest, as an aggregate that can stream."""
-    nulls_last = [part for name in CHANNEL_ATTRIBUTES for part in (F.isnull(name), F.col(name))]
-    precedence = F.struct(-F.unix_date("event_date"), *nulls_last, "event_date")
-    newest = versions.groupBy("channel_id").agg(F.min(precedence).alias("version"))
-    return newest.select("channel_id", *[f"version.{name}" for name in [*CHANNEL_ATTRIBUTES, "event_date"]])
+KEYS = ("channel_id",)
 
 
 def follow_channels(
     spark: SparkSession, *, inbox_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the table of current channels up to date; an older version never replaces a newer one."""
+    """Keep the table of current channels up to date; an older version never replaces a newer one.
+
+    A batch's versions compete with the stored ones, so the stream needs no state besides the table.
+    """
     folder = StreamFolder(spark, f"{output_dir}/current_channels")
-    table = folder.table(SCHEMAS["channel_ref"], ("channel_id",))
-    folder.mirror(newest_versions(read_feed(spark, inbox_dir, "channel_ref", files_per_batch)), table)
+    table = folder.table(SCHEMAS["channel_ref"], KEYS)
+
+    def keep_newest(versions: DataFrame, label: str) -> None:
+        challenged = null_safe_join(table.read(), versions.select(*KEYS).distinct(), KEYS)
+        table.upsert(newest_versions(challenged.unionByName(versions)), label)
+
+    folder.catch_up(read_feed(spark, inbox_dir, "channel_ref", files_per_batch), keep_newest)
     return table.read()

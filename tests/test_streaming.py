@@ -87,8 +87,12 @@ def test_a_late_sale_moves_the_day_an_outlet_became_active(spark, tmp_path):
 
     stream.deliver("outlet_sales", sale("a", DAY, "starter"), sale("b", DAY), sale("b", DAY), sale(None, DAY))
     stream.crash(after_storing=False)
+    stream.crash(after_storing=True)
     assert_rows(stream.run(), [("202111", "a", 2, 10.0, LATER), ("202111", "b", 4, 40.0, DAY)])
 
+    stream.deliver("outlet_sales", sale("a", DAY))
+    assert_rows(stream.run(), [("202111", "a", 3, 20.0, DAY), ("202111", "b", 4, 40.0, DAY)])
+
 
 def test_a_replayed_batch_of_top_ups_is_added_once(spark, tmp_path):
     def top_up(number, transaction_day, amount):
