@@ -1,14 +1,15 @@
 """An exact n-gram Jaccard self-join that returns groups of near duplicates, never all their pairs.
 
-Documents that may link share a signature (see ``shingles``). All signatures with the same smallest document form
-one neighbourhood, so a text travels about once instead of once per signature. Neighbourhoods are verified in tiles
-of bounded size, and a tile reports only enough links to connect what it found.
+Documents that may link share a signature (see ``shingles``). All signatures with the same first holder form one
+neighbourhood, which is cut into tiles of bounded size. Small sketches rule out most of a tile, so that a text
+travels about once and only if it has a likely partner. The rest is verified on whole sets, and a tile reports
+only enough links to connect what it found.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from mastlens.llm.arrays import changes, lengths_of
 from mastlens.llm.batches import list_array, slices, utf8
 from mastlens.llm.components import connected_components
-from mastlens.llm.selection import filter_by_ids
-from mastlens.llm.shingles import PrefixScheme, linked_roots, shingle_tokens
+from mastlens.llm.selection import filter_by_ids, id_lookup
+from mastlens.llm.shingles import PrefixScheme, linked_roots, parity_bitmap, plausible_groups, shingle_tokens
 from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint, spread
 
@@ -64,21 +65,57 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, scheme: PrefixScheme
     for part in slices(batches):
         sets = _sets(part, width)
         signatures = [list_array([one.view(np.int64) for one in kind]) for kind in scheme.signatures(sets)]
-        columns = [part["id"], lengths_of(sets), list(map(xxhash.xxh3_128_digest, sets)), *signatures]
-        yield pa.record_batch(columns, ["id", "size", "digest", "rare", "frequent"])
-
-
-def _neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """Return (``pivot``, ``id``) for each document that shares a signature; the pivot is its smallest holder."""
-    rare = profiles.select("id", F.explode("rare").alias("signature"))
-    holders = Window.partitionBy("signature")
-    rare = rare.select(F.min("id").over(holders).alias("pivot"), "id")
-    frequent = profiles.select("id", F.explode("frequent").alias("signature"))
-    pivots = frequent.groupBy("signature").agg(F.min("id").alias("pivot"))
-    pairs = rare.union(skew_join(frequent, pivots, ["signature"]).select("pivot", "id")).where("pivot < id")
+        digests, bitmaps = list(map(xxhash.xxh3_128_digest, sets)), list(map(parity_bitmap, sets))
+        columns = [part["id"], lengths_of(sets), digests, bitmaps, *signatures]
+        yield pa.record_batch(columns, ["id", "size", "digest", "bitmap", "rare", "frequent"])
+
+
+def _rare_pivots(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Cut the holders of each rare signature, in order of size, wherever no smaller one can link with the next.
+
+    If a signature is the first that two sets share, their overlap is at most the tokens from it on. That bounds
+    the size of a partner, the ``reach``. The first holder of each run is its pivot.
+    """
+    held = profiles.select("id", "size", F.posexplode("rare").alias("place", "signature"))
+    overlap_to_sizes = f"{threshold.numerator + threshold.denominator} DIV {threshold.numerator}"
+    reach = F.expr(f"(size - place) * {overlap_to_sizes} - size")
+    by_size = Window.partitionBy("signature").orderBy("size", "id")
+    held = held.withColumn("reached", F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)))
+    opener = F.when(F.col("size") > F.zeroifnull("reached"), F.col("id"))
+    so_far = by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return held.select(F.last(opener, ignorenulls=True).over(so_far).alias("pivot"), "id")
+
+
+def _frequent_pivots(profiles: DataFrame) -> DataFrame:
+    """A frequent signature may be hot, so its pivot, the smallest holder, is aggregated and joined back."""
+    held = profiles.select("id", F.explode("frequent").alias("signature"))
+    pivots = held.groupBy("signature").agg(F.min("id").alias("pivot"))
+    return skew_join(held, pivots, ["signature"]).select("pivot", "id")
+
+
+def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return rows of (``pivot``, ``id``) such that any two documents that link have a pivot in common."""
+    pairs = _rare_pivots(profiles, threshold).union(_frequent_pivots(profiles)).where("pivot != id")
     return pairs.select("pivot", F.explode(F.array("pivot", "id")).alias("id")).distinct()
 
 
+def _screen(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Cut tiles down to their plausible groups. These are named by their members, so that repeats coincide."""
+    rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
+
+    def memberships() -> Iterator[dict]:
+        for _, members in groupby(rows, itemgetter(0)):
+            _, ids, sizes, bitmaps = zip(*members)
+            for group in plausible_groups(sizes, bitmaps, threshold):
+                group = sorted({ids[member] for member in group})
+                name = xxhash.xxh3_64_intdigest(np.array(group)) - (1 << 63)
+                yield from ({"id": member, "tile": name} for member in group)
+
+    found = memberships()
+    while batch := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_pylist(batch)
+
+
 def _verify(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for part in slices(batches):
@@ -138,23 +175,25 @@ def _join(
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = documents.select(F.col(key).cast("long").alias("id"), utf8(text).alias("bytes"))
     profile = partial(_profile, width=width, scheme=_prefix_scheme(texts, width, threshold))
-    schema = "id long, size long, digest binary, rare array<long>, frequent array<long>"
+    schema = "id long, size long, digest binary, bitmap binary, rare array<long>, frequent array<long>"
     profiles = checkpoint(texts.mapInArrow(profile, schema))
     linkable = profiles.where("size > 0 AND id IS NOT NULL")
 
     # Equal sets link by their digest, and only the first of them is verified.
-    sets = linkable.select("id", "size", "digest")
-    sets = skew_join(sets, sets.groupBy("digest").agg(F.min("id").alias("first")), ["digest"])
+    firsts = checkpoint(linkable.groupBy("digest", "size", "bitmap").agg(F.min("id").alias("first")))
+    sets = skew_join(linkable, firsts.select("digest", "first"), ["digest"])
     sets = checkpoint(sets.select("id", "first", "size").distinct())
-    members = skew_join(_neighbourhoods(linkable), sets, ["id"]).select("pivot", F.col("first").alias("id"), "size")
-    members = checkpoint(members.distinct())
+    members = skew_join(_neighbourhoods(linkable, threshold), sets, ["id"])
+    members = checkpoint(members.select("pivot", F.col("first").alias("id"), "size").distinct())
     chunks = _chunks_for(F.lit(True), tile_tokens).alias("chunks")
     counts = members.groupBy("pivot").agg(F.count("*").alias("rows"), chunks)
     members = checkpoint(skew_join(members, counts.where("rows > 1").drop("rows"), ["pivot"]))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        needed = filter_by_ids(texts, tiles.select("id")).distinct()
-        loaded = spread(tiles.join(needed, "id"), "tile").sortWithinPartitions("tile", "id")
+        sketched = tiles.join(firsts, F.col("id") == F.col("first")).select("tile", "id", "size", "bitmap")
+        sketched = sketched.repartition("tile").sortWithinPartitions("tile")
+        tiles = sketched.mapInArrow(partial(_screen, threshold=threshold), "id long, tile long").distinct()
+        loaded = spread(texts.join(id_lookup(tiles), "id").distinct(), "tile").sortWithinPartitions("tile", "id")
         return loaded.mapInArrow(partial(_verify, width=width, threshold=threshold), "node long, component long")
 
     components = connected_components(links_in(_first_tiles(members)).union(sets.select("id", "first")))

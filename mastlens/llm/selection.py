@@ -9,8 +9,8 @@ from mastlens.llm.batches import free_name
 from mastlens.operators.joins import settle
 from mastlens.runtime import checkpoint
 
-# The most integer ids that are sent to every executor: 16 MB before hashing.
-BROADCAST_IDS = 2_000_000
+# The most rows of ids that are sent to every executor: 16 MB before hashing.
+BROADCAST_IDS = 1_000_000
 
 
 def bounded_sample(rows: DataFrame, by: str, key: str | Column, size: int) -> DataFrame:
@@ -25,13 +25,16 @@ def bounded_sample(rows: DataFrame, by: str, key: str | Column, size: int) -> Da
     return ranked.where(F.col("_place") <= size).select(*rows.columns)
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows listed in the one integer column of ``ids``.
+def id_lookup(ids: DataFrame) -> DataFrame:
+    """Store rows of one or two integers for a join. Up to ``BROADCAST_IDS`` travel to the texts; more are shuffled."""
+    stored = checkpoint(ids)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
 
-    Up to ``BROADCAST_IDS`` ids travel to the rows; with more, both sides are shuffled.
-    """
-    (key,), listed = ids.columns, checkpoint(ids.distinct().toDF(free_name(rows)))
-    return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed, rows[key] == listed[0], how)
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows listed in the one integer column of ``ids``."""
+    (key,), listed = ids.columns, id_lookup(ids.toDF(free_name(rows)))
+    return rows.join(listed, rows[key] == listed[0], how)
 
 
 def filter_by_text(rows: DataFrame, text: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sets of word shingles: their token-combination prefixes, and exact links within a bounded tile of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -89,6 +89,41 @@ class PrefixScheme:
         return of_rare, of_frequent
 
 
+def parity_bitmap(tokens: np.ndarray) -> bytes:
+    """Sketch a set in two to four bits per token. Two sets differ in at least as many tokens as their sketches."""
+    bits = max(64, 2 << len(tokens).bit_length())
+    return np.packbits(np.bincount(tokens.view(np.int64) & bits - 1, minlength=bits) & 1).tobytes()
+
+
+def _folded(bitmap: bytes, length: int) -> int:
+    number = 0
+    for start in range(0, len(bitmap), length):
+        number ^= int.from_bytes(bitmap[start : start + length])
+    return number
+
+
+def plausible_groups(sizes: Sequence[int], bitmaps: Sequence[bytes], threshold: Fraction) -> Iterator[list[int]]:
+    """Split some sets, by their sketches alone, into groups of two or more that no link can leave."""
+    shared, union = threshold.as_integer_ratio()
+
+    def may_link(one: int, other: int) -> bool:
+        most_different = (sizes[one] + sizes[other]) * (union - shared) // (union + shared)
+        if abs(sizes[one] - sizes[other]) > most_different:
+            return False
+        length = min(len(bitmaps[one]), len(bitmaps[other]))
+        return (_folded(bitmaps[one], length) ^ _folded(bitmaps[other], length)).bit_count() <= most_different
+
+    unseen = set(range(len(sizes)))
+    while unseen:
+        group = [unseen.pop()]
+        for member in group:
+            near = [other for other in unseen if may_link(member, other)]
+            unseen.difference_update(near)
+            group += near
+        if len(group) > 1:
+            yield group
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Return the sizes of the intersections of different sets, as products of their incidence matrix."""
     tokens = np.concatenate(sets)
