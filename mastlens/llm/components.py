@@ -1,11 +1,19 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint
 
+# Arrow batches of edges that a task contracts at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def _lowest(edges: DataFrame, end: str) -> DataFrame:
     """Each node's smallest neighbour below it, keyed for a join on one ``end`` of the edges."""
@@ -21,6 +29,20 @@ def _contract(edges: DataFrame) -> DataFrame:
     return around.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
+def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges that happen to lie together by stars, which saves whole passes of shuffles."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = np.array([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+        root, ends = np.arange(len(nodes)), ends.reshape(edges.shape)
+        while np.not_equal(*root[ends]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        is_leaf = nodes != nodes[root]
+        yield pa.record_batch([nodes[is_leaf], nodes[root[is_leaf]]], ["high", "low"])
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
@@ -29,12 +51,14 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given two columns of linked nodes, return each ``node`` with the smallest one it reaches as ``component``.
+    """Given two long columns of links, return each ``node`` with the smallest one it reaches as ``component``.
 
     The smallest node of a component has no row itself. Links with a null and links of a node to itself are ignored.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = checkpoint(edges.where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_contract(edges))
-    return edges.toDF("node", "component")
+    edges = edges.where("high > low").distinct()
+    while True:
+        edges = checkpoint(edges.mapInArrow(_contract_locally, "high long, low long"))
+        if _are_stars(edges):
+            return edges.toDF("node", "component")
+        edges = _contract(edges)
