@@ -1,8 +1,9 @@
 """Suffix-array deduplication: remove every byte that lies in a long string which also starts somewhere else.
 
 No machine can hold the index of a corpus, so it is sharded by content. Texts are cut into segments by anchors
-(see ``anchors``), and a segment whose anchor occurs once can repeat nothing. The other segments, with copies
-counted instead of repeated, meet by anchor in small shards, each of which is indexed (see ``burrows_wheeler``).
+(see ``anchors``), and only segments with the same anchor can share a string. Copies of a segment are counted and
+enter the index once. Wherever a segment without copies meets others, all of them are fetched into a small shard,
+whose Burrows-Wheeler transform tells which bytes they share (see ``burrows_wheeler``).
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,21 +14,23 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastlens.llm.anchors import segments
 from mastlens.llm.arrays import changes, lengths_of, merge_spans, ranges
 from mastlens.llm.batches import slices, utf8
 from mastlens.llm.burrows_wheeler import MAX_SYMBOLS, repeated_windows
+from mastlens.llm.selection import id_lookup
 from mastlens.runtime import checkpoint, spread
 
 # Up to this size, a sort key holds three ranks and the whole index stays in the processor's cache.
 _SHARD_BYTES = 1 << 16
 _WINDOWS_PER_BUCKET = 1 << 20
-_SEGMENT = ["anchor", "digest"]
-_SPANS = "anchor long, digest long, first int, end int"
-_WINDOW = np.dtype([("hash", "u8", 2), ("anchor", "i8"), ("digest", "i8"), ("offset", "i4"), ("copied", "?")])
+# A segment is known by its text and its start there.
+_PLACE = ["id", "version", "start"]
+_SPANS = "id long, version long, start long, end long"
+_WINDOW = np.dtype([("hash", "u8", 2), ("place", "i8", 3), ("copied", "?")])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -38,16 +41,18 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
         pieces = (texts[row][start:end] for row, start, end in places)
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
-        columns = [anchors, digests.view(np.int64), starts.astype(np.int32), lengths.astype(np.int32)]
+        columns = [starts.astype(np.int32), lengths.astype(np.int32), anchors, digests.view(np.int64)]
         owners = part.select(["id", "version"]).take(rows).columns
-        yield pa.record_batch(columns + owners, [*_SEGMENT, "start", "length", "id", "version"])
+        yield pa.record_batch(owners + columns, [*_PLACE, "length", "anchor", "digest"])
 
 
-def _as_spans(anchors: np.ndarray, digests: np.ndarray, offsets: np.ndarray, window: int) -> pa.RecordBatch:
-    """Unite repeated windows, given in order within their segments, into spans of those segments."""
-    first = changes(anchors) | changes(digests) | (np.diff(offsets, prepend=0) > window)
-    bounds = [offsets[first].astype(np.int32), offsets[np.roll(first, -1)].astype(np.int32) + window]
-    return pa.record_batch([anchors[first], digests[first], *bounds], [*_SEGMENT, "first", "end"])
+def _as_spans(places: np.ndarray, window: int) -> pa.RecordBatch:
+    """Unite repeated windows, given by rows of their places, where one follows on another."""
+    ids, versions, starts = places.T
+    steps = np.diff(starts, prepend=0)
+    first = changes(ids) | changes(versions) | (steps < 0) | (steps > window)
+    ends = starts[np.roll(first, -1)] + window
+    return pa.record_batch([ids[first], versions[first], starts[first], ends], [*_PLACE, "end"])
 
 
 def _shards(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -68,9 +73,11 @@ def _shards(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
 def _index(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
     for shard in _shards(rows):
-        anchors, digests, copies, strings = zip(*shard)
+        _, ids, versions, starts, copies, strings = zip(*shard)
         string, offsets = repeated_windows(strings, np.array(copies), window)
-        yield _as_spans(np.array(anchors)[string], np.array(digests)[string], offsets, window)
+        places = np.array([ids, versions, starts]).T[string]
+        places[:, 2] += offsets
+        yield _as_spans(places, window)
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -81,8 +88,9 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         pieces = (string[at : at + window] for string in strings for at in range(len(string) - window + 1))
         records = np.zeros(counts.sum(), _WINDOW)
         records["hash"] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2)
-        records["anchor"], records["digest"] = (part[name].to_numpy().repeat(counts) for name in _SEGMENT)
-        records["offset"], records["copied"] = ranges(0 * counts, counts), part["copies"].to_numpy().repeat(counts) > 1
+        records["place"] = np.column_stack([part[name].to_numpy() for name in _PLACE]).repeat(counts, axis=0)
+        records["place"][:, 2] += ranges(0 * counts, counts)
+        records["copied"] = part["copies"].to_numpy().repeat(counts) > 1
         bucket = (records["hash"][:, 0] % buckets).astype(np.int64)
         order = bucket.argsort(kind="stable")
         firsts = np.flatnonzero(changes(bucket[order]))
@@ -95,46 +103,59 @@ def _match_windows(bucket: pa.Table, window: int) -> pa.Table:
     records = np.frombuffer(b"".join(bucket["records"].to_pylist()), _WINDOW)
     records = records[np.lexsort(records["hash"].T)]
     first = changes(records["hash"][:, 0]) | changes(records["hash"][:, 1])
-    records = records[~(first & np.roll(first, -1)) & ~records["copied"]]
-    records = records[np.lexsort([records["offset"], records["digest"]])]
-    return pa.table(_as_spans(records["anchor"], records["digest"], records["offset"], window))
+    places = records["place"][~(first & np.roll(first, -1)) & ~records["copied"]]
+    return pa.table(_as_spans(places[np.lexsort(places.T[::-1])], window))
 
 
-def _spans_at_crowded_anchors(variants: DataFrame, window: int, windows: int) -> DataFrame:
+def _spans_at_crowded_anchors(fetched: DataFrame, window: int, windows: int) -> DataFrame:
     """An anchor too common for one shard is split by whole windows, which leaves only equal ones to count."""
-    tasks = int(variants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal_windows, window=window, buckets=max(4 * tasks, windows // _WINDOWS_PER_BUCKET))
-    buckets = variants.mapInArrow(deal, "bucket long, records binary").groupBy("bucket")
-    copied = variants.where("copies > 1").select(*_SEGMENT, F.lit(0).alias("first"), F.length("bytes").alias("end"))
-    return buckets.applyInArrow(lambda bucket: _match_windows(bucket, window), _SPANS).unionByName(copied)
+    tasks = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deal = partial(_deal_windows, window=window, buckets=max(2 * tasks, windows // _WINDOWS_PER_BUCKET))
+    buckets = fetched.mapInArrow(deal, "bucket long, records binary").groupBy("bucket")
+    return buckets.applyInArrow(lambda bucket: _match_windows(bucket, window), _SPANS)
 
 
-def _variants(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Count the copies of each distinct segment, and fetch its bytes from one of them."""
-    counted = places.groupBy(*_SEGMENT).agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "version", "start", "length")).alias("place")
-    )
-    found = counted.select(*_SEGMENT, "copies", "place.*").join(texts, ["id", "version"])
-    return found.select(*_SEGMENT, "copies", F.substring("bytes", F.col("start") + 1, F.col("length")).alias("bytes"))
+def _shared_segments(texts: DataFrame, window: int, per_shard: int) -> DataFrame:
+    """Return the segments whose anchor occurs again, with their ``copies`` and whether they are to be ``indexed``.
+
+    The segments of a ``crowded`` anchor are dealt into parts of about ``per_shard``, and copies count within a part.
+    """
+    schema = "id long, version long, start int, length int, anchor long, digest long"
+    places = texts.mapInArrow(partial(_cut, window=window), schema)
+    parts = places.groupBy("anchor").agg(F.ceil(F.count("*") / per_shard).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64(*_PLACE, F.spark_partition_id()), F.col("parts"))
+    places = places.join(id_lookup(parts), "anchor", "left").withColumn("part", part).drop("parts")
+
+    by_content = Window.partitionBy("anchor", "part").orderBy("digest")
+    everything = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = places.withColumns(
+        {
+            "copies": F.count("*").over(by_content.rangeBetween(0, 0)),
+            "company": F.count("*").over(everything),
+            "is_first": ~F.lag("digest").over(by_content).eqNullSafe(F.col("digest")),
+            "crowded": F.col("part").isNotNull(),
+        }
+    ).where("company > 1 OR crowded")
+    indexed = F.col("is_first") & (F.col("crowded") | (F.min("copies").over(everything) == 1))
+    return checkpoint(counted.select("anchor", *_PLACE, "length", "copies", "crowded", indexed.alias("indexed")))
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Return each text's repeated ``spans``, which may overlap, with start and end packed into one number."""
-    schema = "anchor long, digest long, start int, length int, id long, version long"
-    places = texts.mapInArrow(partial(_cut, window=window), schema)
-    crowded = (F.col("count") * window > anchor_bytes).alias("crowded")
-    # Joined under a changed key, the counts get a shuffle of their own, which lets Spark split a hot anchor.
-    shared = places.groupBy(F.bitwise_not("anchor").alias("flipped")).count().where("count > 1")
-    places = checkpoint(places.join(shared.select(F.bitwise_not("flipped").alias("anchor"), crowded), "anchor"))
+    places = _shared_segments(texts, window, anchor_bytes // window)
 
-    shards = spread(_variants(places.where("NOT crowded"), texts), "anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(partial(_index, window=window), _SPANS)
-    if windows := places.where("crowded").agg(F.sum(F.col("length") - window + 1)).first()[0]:
-        spans = spans.union(_spans_at_crowded_anchors(_variants(places.where("crowded"), texts), window, windows))
+    def fetch(wanted: DataFrame) -> DataFrame:
+        content = F.substring("bytes", F.col("start") + 1, F.col("length")).alias("bytes")
+        # Repeated rows fetch a segment several times; they are already among its copies.
+        return wanted.join(texts, ["id", "version"]).select("anchor", *_PLACE, "copies", content).distinct()
 
-    start = F.col("start").cast("long")
-    span = F.shiftleft(start + F.col("first"), 32) + start + F.col("end")
-    return places.join(spans, _SEGMENT).groupBy("id", "version").agg(F.collect_set(span).alias("spans"))
+    shards = spread(fetch(places.where("indexed AND NOT crowded")), "anchor").sortWithinPartitions("anchor")
+    spans = shards.mapInArrow(partial(_index, window=window), _SPANS)
+    spans = spans.union(places.where("copies > 1").select(*_PLACE, F.col("start") + F.col("length")))
+    crowded = places.where("indexed AND crowded")
+    if windows := crowded.agg(F.sum(F.col("length") - window + 1)).first()[0]:
+        spans = spans.union(_spans_at_crowded_anchors(fetch(crowded), window, windows))
+    return spans.groupBy("id", "version").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
