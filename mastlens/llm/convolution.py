@@ -24,20 +24,34 @@ def word_buckets(texts: Sequence[bytes]) -> list[np.ndarray]:
     return np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
 
 
+def _evidence(bucket: np.ndarray, text: np.ndarray, labels: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Rate from 0 to about 6 how well each bucket tells label 1, given which ``bucket`` is in which ``text``.
+
+    Half of it is a shrunken log-count ratio. The other half is the chance that the bucket alone makes a text
+    positive under a noisy OR, in which a text that its telling words explain lends no credit to its other words.
+    """
+    bucket, text = bucket[labels[text] == 1], text[labels[text] == 1]
+    positive = np.bincount(bucket, minlength=len(seen))
+    ratio = (positive + 0.5) / (labels.sum() + 1) / (seen - positive + 0.5) * ((1 - labels).sum() + 1)
+    triggers = np.where(seen > 1, 1e-3, 0)
+    for _ in range(25):
+        explained = 1 - 0.999 * np.exp(np.bincount(text, np.log1p(-triggers)[bucket]))
+        triggers = triggers * np.bincount(bucket, 1 / explained[text], len(seen)) / (seen + 2)
+    return np.log(ratio).clip(0) * positive / (positive + 5) / 2 + 3 * triggers
+
+
 class ConvolutionalClassifier:
     """Embeddings, filters of several widths, a maximum over each whole text, and a logistic output.
 
     Only buckets that occur in two training texts get an embedding. Max pooling passes a gradient to a few words
     per text and would take long to find the telling ones, so the first coordinate of each embedding starts as the
-    word's shrunken log-count ratio, and one filter of each width starts by reading it.
+    word's evidence from counts, and one filter of each width starts by reading it.
     """
 
     def __init__(self, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator):
         sets = list(map(distinct, texts))
         buckets, bucket, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        positive = np.bincount(bucket, labels.repeat(lengths_of(sets)), len(buckets))
-        ratio = (positive + 0.5) / (labels.sum() + 1) / (seen - positive + 0.5) * ((1 - labels).sum() + 1)
-        evidence = np.log(ratio).clip(0) * positive / (positive + 5)
+        evidence = _evidence(bucket, np.arange(len(texts)).repeat(lengths_of(sets)), labels, seen)
 
         self.buckets = pd.Index(buckets[seen > 1])
         self.embeddings = random.normal(0, 0.02, (len(self.buckets) + 1, EMBEDDING_SIZE)).astype(np.float32)
