@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from mastlens.runtime import checkpoint, spread
 
-# The most rows of a lookup that are sent to every executor.
-BROADCAST_ROWS = 50_000
+# The most rows and bytes of a lookup that are sent to every executor.
+BROADCAST_ROWS, BROADCAST_BYTES = 50_000, 16 << 20
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,13 +36,12 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per
     if listed is not None and not len(listed):
         return facts.join(lookup, list(on))
 
-    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        counted = rows.join(crowded, list(on), "left").fillna({"_salts": 1})
-        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
-
     # Only their position tells copies apart, so the salts are fixed on disk before a shuffle depends on them.
-    facts = checkpoint(with_salt(facts, "pmod(xxhash64(monotonically_increasing_id()), _salts)"))
-    lookup = with_salt(lookup, "explode(sequence(0, _salts - 1))")
+    salt = F.expr("pmod(xxhash64(monotonically_increasing_id()), _salts)")
+    salted = checkpoint(facts.join(crowded, list(on)).withColumn("_salt", salt).drop("_salts"))
+    facts = salted.unionByName(facts.join(crowded, list(on), "left_anti").withColumn("_salt", F.lit(0)))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    lookup = lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
     keys = [*on, "_salt"]
     return spread(facts, *keys).join(spread(lookup, *keys).hint("merge"), keys).drop("_salt")
 
@@ -61,9 +60,10 @@ def settle(lookup: DataFrame) -> DataFrame:
 
 def settle_and_inspect(lookup: DataFrame) -> tuple[DataFrame, pa.Table | None]:
     """Settle a lookup, and also return its rows if it is a short one."""
-    head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(head) > BROADCAST_ROWS:
-        return checkpoint(lookup), None
+    stored = checkpoint(lookup)
+    head = stored.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return stored, None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)), head
 
 
