@@ -4,6 +4,7 @@ Texts are cut at spaces that no token can cross, and each distinct piece of a sl
 even byte size. A long text therefore costs no more memory in the library than a short one.
 """
 
+import os
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 from mastlens.llm.arrays import lengths_of, offsets_of
 from mastlens.llm.batches import balanced, decoded, on_texts, with_fields
 from mastlens.llm.byte_pairs import SPLIT_PATTERN, read_ranks
+from mastlens.llm.words import cut_at_spaces
 
 _CALL_BYTES = 1 << 19
 # Common phrases and all kinds of neighbours of a space, on which a tokenizer must show that it may be cut.
@@ -35,6 +37,8 @@ class _JsonTokenizer:
         self.has_spaced_tokens = any(token.rstrip or " " in token.content.lstrip() for token in added)
 
     def lengths(self, texts: list[str]) -> list[int]:
+        # Spark gives a task one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
 
@@ -64,13 +68,6 @@ class _RankFile:
 _LIBRARIES = {".json": _JsonTokenizer, ".model": _PieceModel, ".tiktoken": _RankFile}
 
 
-def _safe_spaces(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that stand between two visible ASCII characters; the result has one more entry than bytes."""
-    visible, safe = (data > ord(" ")) & (data <= ord("~")), np.zeros(len(data) + 1, bool)
-    safe[1:-2] = (data[1:-1] == ord(" ")) & visible[:-2] & visible[2:]
-    return safe
-
-
 class TokenCounter:
     """Counts by a ``.json`` (tokenizers), ``.model`` (sentencepiece) or ``.tiktoken`` file, which is read at once.
 
@@ -84,24 +81,12 @@ class TokenCounter:
         self.cuts_texts = not self._library.has_spaced_tokens
         self.cuts_texts &= self.count([_PROBE]).tolist() == self._library.lengths(decoded([_PROBE]))
 
-    def _cut(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """Return the pieces of all texts, and where each text's pieces start."""
-        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths_of(texts))
-        is_cut = _safe_spaces(data) & self.cuts_texts
-        is_cut[text_starts - 1] = False
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        bounds = cuts.searchsorted(text_starts)
-        if self._library.adds_space:
-            at_space = np.ones(len(cuts), bool)
-            at_space[bounds] = False
-            data, cuts = np.delete(data, cuts[at_space]), cuts - offsets_of(at_space)[:-1]
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), bounds
-
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
         """Return the number of tokens in each text."""
-        pieces, bounds = self._cut(texts)
+        if self.cuts_texts:
+            pieces, bounds = cut_at_spaces(texts, keep_spaces=not self._library.adds_space)
+        else:
+            pieces, bounds = pa.array(texts, pa.large_binary()), np.arange(len(texts) + 1)
         coded = pieces.dictionary_encode()
         lengths = np.zeros(len(coded.dictionary), np.int32)
         for part in balanced(pc.binary_length(coded.dictionary).to_numpy(), _CALL_BYTES):

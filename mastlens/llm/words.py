@@ -4,6 +4,7 @@ import string
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from mastlens.llm.arrays import GOLDEN, lengths_of, mix, offsets_of, ranges
 
@@ -23,6 +24,26 @@ LETTERS_AND_DIGITS = _word_rule(_ASCII - set(string.ascii_letters + string.digit
 NON_BLANKS = _word_rule(set(string.whitespace))
 
 
+def cut_at_spaces(texts: Sequence[bytes], keep_spaces: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space between two visible ASCII characters, where common tokenizers cut them too.
+
+    Return the pieces of all texts, and where each text's pieces start.
+    """
+    data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths_of(texts))
+    visible, is_cut = (data > _SPACE) & (data <= ord("~")), np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == _SPACE) & visible[:-2] & visible[2:]
+    is_cut[text_starts - 1] = False
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    bounds = cuts.searchsorted(text_starts)
+    if not keep_spaces:
+        at_space = np.ones(len(cuts), bool)
+        at_space[bounds] = False
+        data, cuts = np.delete(data, cuts[at_space]), cuts - offsets_of(at_space)[:-1]
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), bounds
+
+
 class Words:
     """The words of some texts, numbered throughout: text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
 
