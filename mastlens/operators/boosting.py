@@ -6,33 +6,38 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.runtime import for_iteration
+from mastlens.operators.evaluation import auc
+from mastlens.operators.tiles import as_matrix
+from mastlens.runtime import checkpoint, for_iteration, small_table
 
 # Stands in for a null feature. It is below any real value, so a tree can split the nulls off.
 _MISSING = -1e18
+# Equal examples are merged into at most this many heavier ones, which still satisfy any usual minimum per leaf.
+_MOST_COPIES = 100
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How to grow the trees.
 
-    Training stops before ``max_trees`` at the first tree that lowers the held-out loss by less than the
-    share ``min_improvement``. On few held-out rows that can happen at once by chance, so it never stops
-    below ``min_trees``. Each tree sees ``row_share`` of the rows, each split ``feature_share`` of the features.
+    Training stops before ``max_trees`` once ``patience`` trees in a row have not raised the held-out AUC, and
+    the classifier keeps the trees up to the best round. Each tree sees ``row_share`` of the rows, and each split
+    ``feature_share`` of the features.
     """
 
     learning_rate: float
     max_depth: int
     max_trees: int = 100
-    min_trees: int = 1
+    patience: int = 10
     min_leaf_rows: int = 1
-    min_improvement: float = 1e-3
     row_share: float = 1.0
     feature_share: float = 1.0
     seed: int = DEFAULT_SEED
@@ -40,10 +45,14 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Trained trees and the columns they read. Trained on no rows, it has no trees and gives even odds."""
+    """Trained trees and the columns they read. Trained on no rows, it has no trees and gives even odds.
+
+    ``curve`` is the held-out AUC after each round of its training, including the rounds that brought nothing.
+    """
 
     features: tuple[str, ...]
     model: GBTClassificationModel | None
+    curve: tuple[float, ...] = ()
 
     @property
     def tree_count(self) -> int:
@@ -54,7 +63,7 @@ class Classifier:
         """Add the probability of label 1 as the column ``name``."""
         if self.model is None:
             return rows.withColumn(name, F.lit(0.5))
-        scored = self.model.transform(rows.withColumn("_features", _feature_vector(self.features)))
+        scored = self.model.transform(rows.withColumn("_features", array_to_vector(_feature_array(self.features))))
         probability = vector_to_array(F.col("_probability"))[1]
         return scored.withColumn(name, probability).drop("_features", "_margin", "_probability", "_class")
 
@@ -67,6 +76,11 @@ class Classifier:
         """Load saved trees that were trained on ``features``, in that order."""
         return cls(tuple(features), GBTClassificationModel.load(path))
 
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """Give the ``held_out_auc`` after each number of ``trees``, and whether that round's tree is ``used``."""
+        rounds = [(trees, score, trees <= self.tree_count) for trees, score in enumerate(self.curve, 1)]
+        return small_table(spark, rounds, "trees int, held_out_auc double, used boolean")
+
     def split_counts(self) -> dict[str, int]:
         """Count how often the trees split on each feature."""
         splits = Counter(re.findall(r"If \(feature (\d+) ", self.model.toDebugString if self.model else ""))
@@ -78,8 +92,8 @@ class Examples:
     """Rows made ready for training, once, however many classifiers are then fitted to them."""
 
     features: tuple[str, ...]
-    rows: DataFrame
-    training_rows: int
+    training: DataFrame | None
+    held_out: DataFrame | None
     held_out_rows: int
 
     @classmethod
@@ -88,39 +102,100 @@ class Examples:
     ) -> Self:
         """Store the examples. Those that are ``held_out`` only decide when training stops."""
         examples = rows.select(
-            _feature_vector(features).alias("_features"),
+            _feature_array(features).alias("_values"),
             F.col(label).cast("double").alias("_label"),
             (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
             held_out.alias("_held_out"),
         ).where("_weight > 0")
-        counts = examples.selectExpr("count_if(NOT _held_out)", "count_if(_held_out)").first()
-        return cls(tuple(features), for_iteration(examples, sum(counts)), *counts)
+        copies = F.least(F.count("*"), F.lit(_MOST_COPIES))
+        merged = examples.groupBy("_values", "_label", "_held_out").agg(
+            (F.sum("_weight") / copies).alias("_weight"), F.explode(F.sequence(F.lit(1), copies)).alias("_copy")
+        )
+        stored = checkpoint(merged.withColumn("_features", array_to_vector(F.col("_values"))).drop("_values"))
+        training_rows, *held_out_classes = stored.selectExpr(
+            "count_if(NOT _held_out)", "count_if(_held_out AND _label = 0)", "count_if(_held_out AND _label = 1)"
+        ).first()
+        training = for_iteration(stored.where("NOT _held_out"), training_rows) if training_rows else None
+        judges = stored.where("_held_out") if all(held_out_classes) else None
+        return cls(tuple(features), training, judges, sum(held_out_classes))
 
     def fit(self, settings: Boosting) -> Classifier:
-        """Train a classifier."""
-        if not self.training_rows:
+        """Train a classifier. If the held-out rows lack a class, there is no AUC, and it gets ``patience`` trees.
+
+        Spark can't resume a fit, so the trees are grown again with a larger budget until the rule has fired.
+        """
+        if self.training is None:
             return Classifier(self.features, None)
+        if self.held_out is None:
+            return Classifier(self.features, self._grow(settings, min(settings.patience, settings.max_trees)))
+        budget = 4 * settings.patience
+        while True:
+            model = self._grow(settings, min(budget, settings.max_trees))
+            curve = self._held_out_curve(model)
+            rounds = rounds_until_stop(curve, settings.patience)
+            if rounds or budget >= settings.max_trees:
+                curve = curve[:rounds]
+                return Classifier(self.features, _first_trees(model, 1 + curve.index(max(curve))), tuple(curve))
+            budget *= 3
+
+    def _grow(self, settings: Boosting, trees: int) -> GBTClassificationModel:
         trainer = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
             weightCol="_weight",
-            predictionCol="_class",
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
-            maxIter=settings.max_trees,
+            maxIter=trees,
             minInstancesPerNode=settings.min_leaf_rows,
-            validationTol=settings.min_improvement,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
         )
-        stopping = {trainer.validationIndicatorCol: "_held_out"} if self.held_out_rows else {}
-        model = trainer.fit(self.rows, stopping)
-        if model.getNumTrees < settings.min_trees:
-            model = trainer.fit(self.rows.where("NOT _held_out"), {trainer.maxIter: settings.min_trees})
-        return Classifier(self.features, model.setRawPredictionCol("_margin").setProbabilityCol("_probability"))
+        return _with_columns(trainer.fit(self.training))
+
+    def _held_out_curve(self, model: GBTClassificationModel) -> list[float]:
+        """Give the exact held-out AUC of every prefix of the trees, from one pass that finds each row's leaves."""
+        trees = re.split(r"\n +Tree \d+ ", model.toDebugString)[1:]
+        leaves = [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in trees]
+        values = np.concatenate([weight * own for weight, own in zip(model.treeWeights, leaves, strict=True)])
+        first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
+
+        @F.arrow_udf("array<double>")
+        def margins(reached: pa.Array) -> pa.Array:
+            sums = values[as_matrix(reached).astype(int) + first_leaf].cumsum(axis=1)
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(first_leaf), sums.ravel())
+
+        placed = model.transform(self.held_out, {model.leafCol: "_leaves"})
+        scores = F.posexplode(margins(vector_to_array(F.col("_leaves")))).alias("round", "score")
+        scored = placed.select("_label", "_weight", scores)
+        found = auc(scored, "score", "_label", ["round"], "_weight", self.held_out_rows)
+        return [round(row.auc, 12) for row in sorted(found.collect())]
+
+
+def rounds_until_stop(curve: Sequence[float], patience: int) -> int | None:
+    """Count the rounds until ``patience`` of them in a row have not beaten the best; ``None`` if that never happens."""
+    best = 0
+    for position, score in enumerate(curve):
+        if score > curve[best]:
+            best = position
+        if position - best == patience:
+            return position + 1
+    return None
+
+
+def _with_columns(model: GBTClassificationModel) -> GBTClassificationModel:
+    model = model.setFeaturesCol("_features").setPredictionCol("_class")
+    return model.setRawPredictionCol("_margin").setProbabilityCol("_probability")
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """Cut a model short. PySpark doesn't expose the model's public constructor, so it is called on the JVM."""
+    whole, jvm = model._java_obj, SparkSession.active()._jvm
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+    return _with_columns(GBTClassificationModel(cut))
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
+def _feature_array(features: Sequence[str]) -> Column:
     filled = ", ".join(f"coalesce(double({name}), {_MISSING})" for name in features)
-    return array_to_vector(F.expr(f"array({filled})"))
+    return F.expr(f"array({filled})")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from mastlens.functions.draws import DEFAULT_SEED
 from mastlens.runtime import concurrently, for_iteration
 
-_ATTEMPTS = 4
+_ATTEMPTS = 32
+# Spark wants a limit on the steps. Lloyd's iteration always converges long before this one.
+_UNLIMITED_STEPS = 2**31 - 1
 # K-means has converged once no centre moves by more than this share of the points' typical length.
 _TOLERANCE = 1e-4
 
@@ -32,13 +34,11 @@ class Clusters:
         return _assign(self.model, rows, vector, name)
 
 
-def fit_clusters(
-    points: DataFrame, vector: str, ks: Sequence[int], seed: int = DEFAULT_SEED, max_steps: int = 300
-) -> dict[int, Clusters]:
-    """Run Spark's k-means for each k side by side; there are fewer clusters if distinct points run out.
+def fit_clusters(points: DataFrame, vector: str, ks: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Clusters]:
+    """Run Spark's k-means to convergence for each k side by side; there are fewer clusters if distinct points run out.
 
     Copies become one weighted point. A start can be unlucky, so a fit that leaves a cluster empty or does
-    worse than the fit for a smaller k is tried again from other starts.
+    worse than the fit for a smaller k is tried again from other starts. If none mends it, the job fails.
     """
     weighted = points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("copies"))
     distinct, dimensions, length = weighted.selectExpr(
@@ -51,7 +51,7 @@ def fit_clusters(
     def fit(attempt: int, k: int) -> KMeansModel | None:
         # The scalable start samples its candidates, and can miss some where there are only a few points.
         start = "random" if attempt % 2 or distinct == k else "k-means||"
-        settings = {"initMode": start, "maxIter": max_steps, "tol": _TOLERANCE * length, "seed": seed + attempt}
+        settings = {"initMode": start, "maxIter": _UNLIMITED_STEPS, "tol": _TOLERANCE * length, "seed": seed + attempt}
         return KMeans(k=k, weightCol="copies", **settings).fit(weighted) if k > 1 else None
 
     best: dict[int, Clusters] = {}
@@ -63,11 +63,14 @@ def fit_clusters(
         for k, found in zip(pending, _measure(models, weighted, dimensions)):
             best[k] = min(best.get(k, found), found, key=lambda clusters: (-clusters.count, clusters.inertia))
         pending = [k for k in best if _is_poor(k, best)]
+    if pending:
+        raise RuntimeError(f"K-means found no sound fit for k in {pending} from {_ATTEMPTS} starts.")
     return {k: best[min(k, distinct)] for k in ks}
 
 
 def _is_poor(k: int, fits: dict[int, Clusters]) -> bool:
-    beaten = any(smaller < k and other.inertia < fits[k].inertia for smaller, other in fits.items())
+    rounding = 1e-9 * max(fit.inertia for fit in fits.values())
+    beaten = any(smaller < k and other.inertia + rounding < fits[k].inertia for smaller, other in fits.items())
     return beaten or fits[k].count < k
 
 

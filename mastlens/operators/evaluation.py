@@ -3,6 +3,7 @@
 Curves and AUC are exact: rows are counted per distinct score, and the counts are accumulated in slices.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,14 @@ def predicted(probability: str) -> Column:
     return (F.col(probability) > CUT_OFF).cast("int")
 
 
-def _accumulate(rows: DataFrame, score: str, label: str, by: Sequence[str], weight: str) -> DataFrame:
+def _accumulate(
+    rows: DataFrame, score: str, label: str, by: Sequence[str], weight: str, largest_group: float = math.inf
+) -> DataFrame:
     per_score = rows.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("threshold")).agg(
         F.expr(f"sum(if({label} = 1, {weight}, 0)) AS positives"),
         F.expr(f"sum(if({label} = 1, 0, {weight})) AS negatives"),
     )
-    return running_totals(per_score, [F.desc("threshold")], ["positives", "negatives"], by)
+    return running_totals(per_score, [F.desc("threshold")], ["positives", "negatives"], by, largest_group)
 
 
 def roc_points(rows: DataFrame, score: str, label: str) -> DataFrame:
@@ -45,14 +48,16 @@ def roc_points(rows: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def auc(rows: DataFrame, score: str, label: str, by: Sequence[str], weight: str = "1") -> DataFrame:
+def auc(
+    rows: DataFrame, score: str, label: str, by: Sequence[str], weight: str = "1", largest_group: float = math.inf
+) -> DataFrame:
     """Give, per group, the chance that a positive row outscores a negative one, ties counting half.
 
     Returns ``by``, ``positives``, ``negatives`` and ``auc``, which is null if a class is absent. Rows without
-    a score are left out.
+    a score are left out. Pass ``largest_group`` where a bound on a group's rows is known.
     """
     wins = "sum(positives * (total_negatives - running_negatives + negatives / 2))"
-    return _accumulate(rows, score, label, by, weight).groupBy(*by).agg(
+    return _accumulate(rows, score, label, by, weight, largest_group).groupBy(*by).agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
         F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS auc"),

@@ -22,7 +22,6 @@ from mastlens.runtime import small_table
 
 _FIRST_BINS = 512
 _SPLIT_BINS, _SPLIT_WAYS = 32, 16
-_MAX_PASSES = 24
 # Bins are fine enough once they hide this share of the inertia, and of the rows on a wrong side of a cut.
 _TOLERANCE = 1e-3
 
@@ -49,15 +48,14 @@ def fit_intervals(rows: DataFrame, value: str, ks: Sequence[int]) -> dict[int, I
     if low is None:
         return {k: Intervals([], [], [], 0.0) for k in ks}
     edges = np.linspace(low, high, _FIRST_BINS)
-    for _ in range(_MAX_PASSES):
+    while True:
         bins = _histogram(values, edges)
         cuts = _best_cuts(bins, max(ks))
         fits = {k: _intervals(bins, cuts[min(k, len(bins))]) for k in ks}
         coarse = bins[_too_coarse(bins, list(fits.values()))].nlargest(_SPLIT_BINS, "squares")
         if coarse.empty:
-            break
+            return fits
         edges = np.concatenate([bins.low, np.linspace(coarse.low, coarse.high, _SPLIT_WAYS).ravel()])
-    return fits
 
 
 def _histogram(values: DataFrame, edges: np.ndarray) -> pd.DataFrame:

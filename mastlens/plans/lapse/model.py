@@ -13,11 +13,13 @@ from mastlens.plans.lapse.features import FEATURES, training_features, with_feat
 from mastlens.plans.lapse.samples import in_test_fifth
 from mastlens.plans.panel.cleaning import KEY, LABEL, read_panel, zero_filled
 from mastlens.runtime import checkpoint, output_folder, small_table
+from mastlens.sources import files
 from mastlens.sources.csv_files import write_csv
+from mastlens.sources.publishing import publish
 
 log = logging.getLogger(__name__)
 
-SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, min_trees=5, min_leaf_rows=5)
+SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, patience=30, min_leaf_rows=5)
 
 
 @dataclass(frozen=True)
@@ -45,21 +47,32 @@ class LapseModel:
         return scored.withColumn("preds", predicted("lapse_probability"))
 
 
-def train_lapse_model(panel: DataFrame, settings: Boosting = SETTINGS) -> LapseModel:
-    """Train on the clean rows, balanced by under-sampling; a fifth of them only decides when to stop."""
+def train_lapse_model(panel: DataFrame, model_dir: str | None = None, settings: Boosting = SETTINGS) -> LapseModel:
+    """Train on the clean rows, balanced by under-sampling; a fifth of them only decides when to stop.
+
+    With ``model_dir``, the trees saved there are used instead. If it doesn't exist yet, they are trained and saved.
+    """
+    spark = panel.sparkSession
     features = training_features(panel)
     labels = checkpoint(features.select(KEY, LABEL))
     selected = in_undersample(labels, KEY, LABEL, settings.seed)
     held_out = in_test_fifth(labels.where(selected), settings.seed)
-    classifier = Examples.prepare(features.where(selected), FEATURES, LABEL, held_out).fit(settings)
-    log.info("Trained the lapse classifier with %d trees", classifier.tree_count)
+    if model_dir and files.exists(spark, model_dir):
+        classifier = Classifier.load(model_dir, FEATURES)
+    else:
+        classifier = Examples.prepare(features.where(selected), FEATURES, LABEL, held_out).fit(settings)
+        log.info("Trained the lapse classifier with %d trees", classifier.tree_count)
+        if model_dir and classifier.tree_count:
+            publish(spark, model_dir, classifier.save)
     return LapseModel(classifier, features.where(selected & held_out))
 
 
-def lapse_predictions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def lapse_predictions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn who stops buying in the app, and export the whole panel with a prediction on every row."""
     panel = read_panel(spark, data_dir)
-    model = train_lapse_model(panel)
+    model = train_lapse_model(panel, model_dir)
     predictions = checkpoint(model.predict(panel))
     for counts in model.confusion(predictions).collect():
         log.info("Lapse confusion counts: %s", counts.asDict())
@@ -67,16 +80,16 @@ def lapse_predictions(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return predictions.select(KEY, "subscriber_id", LABEL, "lapse_probability", "preds")
 
 
-def lapse_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_model_report(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Report the lapse classifier's precision, recall and F1 per class, on held-out rows and on everyone."""
     panel = read_panel(spark, data_dir)
-    model = train_lapse_model(panel)
+    model = train_lapse_model(panel, model_dir)
     return class_report(model.confusion(model.predict(panel)), ["dataset"])
 
 
-def lapse_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_feature_importance(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Rank the lapse features by how often the trained trees split on them."""
-    splits = train_lapse_model(read_panel(spark, data_dir)).classifier.split_counts()
+    splits = train_lapse_model(read_panel(spark, data_dir), model_dir).classifier.split_counts()
     all_splits = max(sum(splits.values()), 1)
     ranking = sorted(splits, key=lambda feature: (-splits[feature], feature))
     return small_table(
@@ -84,3 +97,8 @@ def lapse_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         [(feature, splits[feature], splits[feature] / all_splits, rn) for rn, feature in enumerate(ranking, 1)],
         "feature string, split_count bigint, importance double, rn int",
     )
+
+
+def lapse_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lapse classifier's held-out AUC after each round of training, and so why training ended."""
+    return train_lapse_model(read_panel(spark, data_dir)).classifier.learning_curve(spark)

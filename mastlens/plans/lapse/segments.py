@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
 from mastlens.operators.clustering import fit_clusters, fit_components
+from mastlens.operators.profiling import correlations
 from mastlens.operators.quantiles import QUARTILES, box_statistics, describe
 from mastlens.operators.scaling import standard_point, unit_range_point
 from mastlens.plans.lapse.model import train_lapse_model
@@ -23,6 +24,7 @@ COMPONENT_MEASURES = [
     "m0_arpu_dls", "m0_rev_voice", "m0_vol_broadband", "m0_app_rev",
     "m0_app_trx", "m0_dur_voice", "m0_app_recharge_trx",
 ]
+SEGMENTED_MEASURES = list(dict.fromkeys(USAGE + COMPONENT_MEASURES))
 COMPONENTS = 4
 COMPONENT_SEGMENTS = 3
 COMPONENT_SEED = 453
@@ -77,11 +79,11 @@ def profile_segments(segmented: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def _predict_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_usage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Store every panel row's prediction and the usage measures by which lapsers are segmented."""
     panel = read_panel(spark, data_dir)
-    predictions = train_lapse_model(panel).predict(panel)
-    measures = dict.fromkeys(USAGE + COMPONENT_MEASURES)
-    return checkpoint(predictions.select(KEY, "subscriber_id", "preds", *measures))
+    predictions = train_lapse_model(panel, model_dir).predict(panel)
+    return checkpoint(predictions.select(KEY, "subscriber_id", "preds", *SEGMENTED_MEASURES))
 
 
 def _report_sizes(segmented: DataFrame) -> None:
@@ -90,37 +92,69 @@ def _report_sizes(segmented: DataFrame) -> None:
         log.info("Segment %d: %d subscribers (%.1f%%)", segment, size, 100 * size / sum(sizes.values()))
 
 
-def lapser_segments(spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS) -> DataFrame:
+def lapser_segments(
+    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
     """Group the subscribers predicted to lapse into usage segments for campaigns."""
-    segmented = segment_by_usage(_predict_usage(spark, data_dir), segments)
+    segmented = segment_by_usage(predict_usage(spark, data_dir, model_dir), segments)
+    segmented = checkpoint(segmented.select(KEY, "subscriber_id", "preds", "segment"))
     _report_sizes(segmented)
-    return segmented.select(KEY, "subscriber_id", "preds", "segment")
+    return segmented
 
 
-def lapser_segment_profiles(spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS) -> DataFrame:
+def lapser_segment_profiles(
+    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
     """Profile the usage segments of predicted lapsers by size, mean usage and quartiles."""
-    return profile_segments(segment_by_usage(_predict_usage(spark, data_dir), segments), USAGE)
+    return profile_segments(segment_by_usage(predict_usage(spark, data_dir, model_dir), segments), USAGE)
 
 
-def lapser_segment_box_statistics(spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS) -> DataFrame:
+def lapser_segment_box_statistics(
+    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
     """Give the box plots of usage in each usage segment of predicted lapsers."""
-    segmented = segment_by_usage(_predict_usage(spark, data_dir), segments)
+    segmented = segment_by_usage(predict_usage(spark, data_dir, model_dir), segments)
     return box_statistics(segmented.where(LAPSING), USAGE, ["segment"])
 
 
 def lapser_pca_segments(
-    spark: SparkSession, data_dir: str, *, segments: int = COMPONENT_SEGMENTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments: int = COMPONENT_SEGMENTS,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Segment predicted lapsers by the principal components of their usage, and export the labels."""
-    segmented = segment_by_components(_predict_usage(spark, data_dir), segments)
-    segmented = checkpoint(segmented.drop("subscriber_id", *USAGE, *COMPONENT_MEASURES))
+    segmented = segment_by_components(predict_usage(spark, data_dir, model_dir), segments)
+    segmented = checkpoint(segmented.drop("subscriber_id", *SEGMENTED_MEASURES))
     _report_sizes(segmented)
     labels = segmented.where(LAPSING).select(KEY, "segment")
     write_csv(labels, f"{output_folder(spark, output_dir)}/lapser_pca_segments")
     return segmented
 
 
-def lapser_pca_segment_profiles(spark: SparkSession, data_dir: str, *, segments: int = COMPONENT_SEGMENTS) -> DataFrame:
+def lapser_pca_segment_profiles(
+    spark: SparkSession, data_dir: str, *, segments: int = COMPONENT_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
     """Profile the principal-component segments in the original measures, which campaigns can act on."""
-    segmented = segment_by_components(_predict_usage(spark, data_dir), segments)
+    segmented = segment_by_components(predict_usage(spark, data_dir, model_dir), segments)
     return profile_segments(checkpoint(segmented), COMPONENT_MEASURES)
+
+
+def lapser_segment_summary(
+    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
+    """Give count, mean, spread, extremes and quartiles of usage in each usage segment of predicted lapsers."""
+    segmented = segment_by_usage(predict_usage(spark, data_dir, model_dir), segments)
+    return describe(checkpoint(segmented.where(LAPSING)), USAGE, ["segment"])
+
+
+def predicted_lapser_summary(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Give count, mean, spread, extremes and quartiles of the usage of those who are predicted to lapse."""
+    return describe(predict_usage(spark, data_dir, model_dir).where(LAPSING), SEGMENTED_MEASURES)
+
+
+def predicted_lapser_correlation(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Correlate the usage measures of those who are predicted to lapse, to see which would count double."""
+    return correlations(predict_usage(spark, data_dir, model_dir).where(LAPSING), SEGMENTED_MEASURES)

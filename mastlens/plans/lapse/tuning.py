@@ -1,4 +1,7 @@
-"""Choosing the number of segments and components, on the subscribers who are known to have lapsed."""
+"""Choosing the number of segments and components, on the subscribers who are known to have lapsed.
+
+With ``predicted``, a job looks at those whom the lapse classifier expects to lapse, who are the ones segmented.
+"""
 
 from collections.abc import Sequence
 
@@ -10,21 +13,19 @@ from mastlens.operators.clustering import fit_clusters, fit_components
 from mastlens.operators.scaling import unit_range_point
 from mastlens.operators.silhouette import silhouettes
 from mastlens.plans.lapse.samples import in_tenth
-from mastlens.plans.lapse.segments import COMPONENT_MEASURES, COMPONENTS, with_components
+from mastlens.plans.lapse.segments import COMPONENT_MEASURES, COMPONENTS, LAPSING, predict_usage, with_components
 from mastlens.plans.panel.cleaning import KEY, LABEL, read_panel, zero_filled
 from mastlens.plans.panel.usage import USAGE
 from mastlens.runtime import checkpoint, small_table
 
 ELBOW_KS = range(1, 15)
 SILHOUETTE_KS = range(2, 16)
-# A sweep compares fits with each other, and inertia hardly moves after this many k-means steps.
-SWEEP_STEPS = 20
 
 
 def sweep_inertia(points: DataFrame, ks: Sequence[int] = ELBOW_KS) -> DataFrame:
     """Give the k-means inertia of the column ``point`` for each k that the distinct points can fill."""
     count = points.count()
-    fits = fit_clusters(points, "point", ks, max_steps=SWEEP_STEPS)
+    fits = fit_clusters(points, "point", ks)
     most_clusters = max(fit.count for fit in fits.values())
     rows = [(k, count, fit.inertia) for k, fit in fits.items() if k <= most_clusters]
     return small_table(points.sparkSession, rows, "k int, point_count bigint, inertia double")
@@ -34,7 +35,7 @@ def sweep_silhouette(points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed:
     """Cluster one random tenth of the column ``point`` for each k below its size, and give the silhouette."""
     sample = checkpoint(points.where(in_tenth(points, seed)).select("point"))
     size = sample.count()
-    fits = fit_clusters(sample, "point", [k for k in ks if k < size], seed, SWEEP_STEPS)
+    fits = fit_clusters(sample, "point", [k for k in ks if k < size], seed)
     if not fits:
         return small_table(points.sparkSession, [], "k int, sample_size bigint, silhouette double")
     for k, fit in fits.items():
@@ -59,7 +60,9 @@ def explain_components(lapsers: DataFrame) -> DataFrame:
     )
 
 
-def _read_lapsers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_lapsers(spark: SparkSession, data_dir: str, predicted: bool, model_dir: str | None) -> DataFrame:
+    if predicted:
+        return predict_usage(spark, data_dir, model_dir).where(LAPSING)
     return zero_filled(read_panel(spark, data_dir).where(F.col(LABEL) == 1))
 
 
@@ -67,28 +70,48 @@ def _usage_points(lapsers: DataFrame) -> DataFrame:
     return lapsers.select(KEY, unit_range_point(lapsers, USAGE).alias("point"))
 
 
-def lapser_elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapser_elbow_sweep(
+    spark: SparkSession, data_dir: str, *, predicted: bool = False, model_dir: str | None = None
+) -> DataFrame:
     """Tabulate the k-means inertia of lapsers' usage by number of segments."""
-    return sweep_inertia(_usage_points(_read_lapsers(spark, data_dir)))
+    return sweep_inertia(_usage_points(_read_lapsers(spark, data_dir, predicted, model_dir)))
 
 
-def lapser_silhouette_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def lapser_silhouette_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    predicted: bool = False,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Compare numbers of usage segments by silhouette, on a random tenth of the lapsers."""
-    return sweep_silhouette(_usage_points(_read_lapsers(spark, data_dir)), seed=seed)
+    return sweep_silhouette(_usage_points(_read_lapsers(spark, data_dir, predicted, model_dir)), seed=seed)
 
 
-def lapser_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapser_pca_variance(
+    spark: SparkSession, data_dir: str, *, predicted: bool = False, model_dir: str | None = None
+) -> DataFrame:
     """Give the four leading principal components of lapsers' usage, and the variance that they explain."""
-    return explain_components(_read_lapsers(spark, data_dir))
+    return explain_components(_read_lapsers(spark, data_dir, predicted, model_dir))
 
 
-def lapser_pca_elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapser_pca_elbow_sweep(
+    spark: SparkSession, data_dir: str, *, predicted: bool = False, model_dir: str | None = None
+) -> DataFrame:
     """Tabulate the k-means inertia of lapsers' principal components by number of segments."""
-    lapsers = _read_lapsers(spark, data_dir)
+    lapsers = _read_lapsers(spark, data_dir, predicted, model_dir)
     return sweep_inertia(with_components(lapsers, lapsers))
 
 
-def lapser_pca_silhouette_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def lapser_pca_silhouette_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    predicted: bool = False,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Compare numbers of principal-component segments by silhouette, on a random tenth of the lapsers."""
-    lapsers = _read_lapsers(spark, data_dir)
+    lapsers = _read_lapsers(spark, data_dir, predicted, model_dir)
     return sweep_silhouette(with_components(lapsers, lapsers), seed=seed)

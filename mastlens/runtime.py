@@ -1,5 +1,6 @@
 """What every job needs from its Spark session: settings, shared storage and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -9,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,7 +28,7 @@ SESSION_SETTINGS = {
 }
 CONCURRENT_ACTIONS = 8
 # The rows per task of an iterative fit: fewer don't repay starting the task, more may not stay in memory.
-_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -74,10 +76,13 @@ def spread_few_files(rows: DataFrame) -> DataFrame:
 
 
 def for_iteration(rows: DataFrame, count: int) -> DataFrame:
-    """Checkpoint ``count`` rows in even partitions, at best one per core, for a fit of hundreds of jobs."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(2 + count // _LEAST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK)
-    return checkpoint(rows.repartition(tasks))
+    """Checkpoint ``count`` distinct rows in even partitions, for a fit of hundreds of jobs.
+
+    Spark ML samples by partition, so the layout follows from the rows alone: any cluster fits the same model.
+    """
+    tasks = max(1 + math.isqrt(count // _LEAST_ROWS_PER_TASK), count // _MOST_ROWS_PER_TASK)
+    content = F.xxhash64(*rows.columns)
+    return checkpoint(rows.repartition(tasks, content).sortWithinPartitions(content))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

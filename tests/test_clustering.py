@@ -121,6 +121,11 @@ def test_silhouette_sweeps_stop_below_the_sample_size(spark, job):
     assert sweep.silhouette.between(-1, 1).all()
 
 
+def test_lapsers_have_a_segmentation_with_a_fair_silhouette(spark, sample_dir):
+    sweep = frame_of(tuning.lapser_silhouette_sweep(spark, sample_dir))
+    assert sorted(sweep.k) == list(range(2, 16)) and sweep.silhouette.max() >= 0.3
+
+
 def test_the_silhouette_sweep_finds_the_planted_number_of_clusters(spark):
     random = np.random.default_rng(10)
     points = np.eye(4)[random.integers(4, size=1_000)] + random.normal(0, 0.03, (1_000, 4))

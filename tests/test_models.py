@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mastlens.operators.boosting import Boosting, Classifier, Examples
+from mastlens.operators.boosting import Boosting, Classifier, Examples, rounds_until_stop
 from mastlens.operators.grid_search import cross_validate
 from mastlens.plans.lapse import model, segments
+from mastlens.plans.lapse import tuning as lapse_tuning
 from mastlens.plans.lapse.features import FEATURES, with_features
 from mastlens.plans.packages import recommender, tuning
 from mastlens.plans.panel.cleaning import read_panel, zero_filled
@@ -48,13 +49,27 @@ def test_a_classifier_learns_from_nulls_and_survives_saving(toy_rows, tmp_path):
     assert_rows(loaded.score(toy_rows, "p"), rows_of(classifier.score(toy_rows, "p")))
 
 
-@pytest.mark.parametrize("min_trees", [1, 3])
-def test_held_out_rows_stop_training_but_teach_nothing(toy_rows, min_trees):
+def test_held_out_rows_stop_training_but_teach_nothing(toy_rows):
     contrary = toy_rows.withColumn("label", F.expr("label ^ fold"))
     examples = Examples.prepare(contrary, ["x"], "label", F.col("fold") == 1)
-    classifier = examples.fit(Boosting(learning_rate=0.3, max_depth=2, min_trees=min_trees))
+    classifier = examples.fit(Boosting(learning_rate=0.3, max_depth=2, patience=2))
     scored = frame_of(classifier.score(toy_rows, "p"))
-    assert classifier.tree_count == min_trees and ((scored.p > 0.5) == scored.label).mean() > 0.97
+    assert (classifier.tree_count, len(classifier.curve)) == (1, 3) and ((scored.p > 0.5) == scored.label).mean() > 0.97
+
+
+@pytest.mark.parametrize(("patience", "rounds"), [(1, 3), (2, 4), (3, 8), (4, None)])
+def test_patience_outlasts_a_stall(patience, rounds):
+    assert rounds_until_stop([0.6, 0.7, 0.7, 0.69, 0.8, 0.8, 0.79, 0.8], patience) == rounds
+
+
+def test_training_goes_on_through_a_stall_and_keeps_only_the_trees_up_to_the_best(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS strong", "int(id % 10 = 0) AS weak", "strong | weak AS label", "id")
+    examples = Examples.prepare(rows, ["strong", "weak"], "label", F.col("id") >= 200)
+    curves = iter([[0.5, 0.6, 0.6, 0.7, 0.7, 0.8, 0.8, 0.9], [0.5, 0.6, 0.6, 0.7, 0.7, 0.8, 0.8, 0.9] + [0.85] * 16])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Examples, "_held_out_curve", lambda *_: next(curves))
+        classifier = examples.fit(Boosting(learning_rate=0.1, max_depth=1, patience=2))
+    assert (classifier.tree_count, sum(classifier.split_counts().values()), len(classifier.curve)) == (8, 8, 10)
 
 
 def test_cross_validation_fits_again_only_where_the_tree_limit_was_reached(toy_rows, monkeypatch):
@@ -65,7 +80,7 @@ def test_cross_validation_fits_again_only_where_the_tree_limit_was_reached(toy_r
         return fit(examples, settings)
 
     monkeypatch.setattr(Examples, "fit", recording_fit)
-    stumps = Boosting(learning_rate=0.3, max_depth=1, min_improvement=0.15)
+    stumps = Boosting(learning_rate=0.3, max_depth=1, patience=2)
     grid = [replace(stumps, max_trees=limit) for limit in (1, 50, 100)]
     one, fifty, hundred = cross_validate(toy_rows, ["x"], "label", "copies", grid)
     assert fitted == [1, 1, 50, 50]
@@ -78,10 +93,37 @@ def test_city_rates_can_come_from_other_rows(spark, messy_dir):
     assert_rows(rates, [(1.0,), (None,)])
 
 
-def test_lapse_predictions_score_and_export_everyone(spark, sample_dir, tmp_path, caplog):
+@pytest.fixture(scope="module")
+def model_dir(tmp_path_factory):
+    """Where the lapse classifier of the sample panel is saved."""
+    return str(tmp_path_factory.mktemp("lapse") / "model")
+
+
+@pytest.fixture(scope="module")
+def lapse_model(spark, sample_dir, model_dir):
+    return model.train_lapse_model(read_panel(spark, sample_dir), model_dir)
+
+
+@pytest.fixture
+def saved(lapse_model, model_dir):
+    """The option that makes a job use that classifier."""
+    return {"model_dir": model_dir}
+
+
+def test_the_lapse_curve_peaks_at_the_trees_used_and_ends_30_rounds_later(spark, lapse_model):
+    classifier = lapse_model.classifier
+    curve = frame_of(classifier.learning_curve(spark)).set_index("trees").sort_index()
+    assert curve.held_out_auc.idxmax() == curve.used.sum() == classifier.tree_count
+    assert len(curve) == min(classifier.tree_count + 30, 100)
+    held_out = frame_of(classifier.score(lapse_model.holdout, "p"))
+    exact = brute_force.auc(held_out.p.to_numpy(), held_out.app_lapse.to_numpy())
+    assert curve.held_out_auc.max() == pytest.approx(exact, abs=1e-3)
+
+
+def test_lapse_predictions_score_and_export_everyone(spark, sample_dir, saved, tmp_path, caplog):
     caplog.set_level(logging.INFO, "mastlens")
     panel = read_frame(sample_dir, "subscriber_panel")
-    scored = frame_of(model.lapse_predictions(spark, sample_dir, output_dir=str(tmp_path)))
+    scored = frame_of(model.lapse_predictions(spark, sample_dir, output_dir=str(tmp_path), **saved))
     assert sorted(scored.row_no) == sorted(panel.row_no)
     assert scored.lapse_probability.between(0, 1).all() and (scored.preds == (scored.lapse_probability > 0.5)).all()
     assert brute_force.auc(scored.lapse_probability.to_numpy(), scored.app_lapse.to_numpy()) >= 0.7
@@ -92,8 +134,8 @@ def test_lapse_predictions_score_and_export_everyone(spark, sample_dir, tmp_path
     assert "'holdout', 'tp'" in caplog.text and "'all', 'tp'" in caplog.text
 
 
-def test_the_lapse_report_covers_a_fifth_of_the_balanced_rows_and_everyone(spark, sample_dir):
-    report = frame_of(model.lapse_model_report(spark, sample_dir)).set_index(["dataset", "class_name"])
+def test_the_lapse_report_covers_a_fifth_of_the_balanced_rows_and_everyone(spark, sample_dir, saved):
+    report = frame_of(model.lapse_model_report(spark, sample_dir, **saved)).set_index(["dataset", "class_name"])
     clean_lapsers = sum(run_sql(sql_for("lapse_clean_panel"), sample_dir)["app_lapse"].to_pylist())
     labels = read_frame(sample_dir, "subscriber_panel").app_lapse.fillna(0)
     assert len(report) == 8
@@ -102,8 +144,9 @@ def test_the_lapse_report_covers_a_fifth_of_the_balanced_rows_and_everyone(spark
     assert report.accuracy["holdout", "1"] >= 0.55 and report.accuracy["all", "1"] >= 0.6
 
 
-def test_feature_importance_ranks_all_features(spark, sample_dir):
-    ranking = frame_of(model.lapse_feature_importance(spark, sample_dir)).sort_values("rn").set_index("feature")
+def test_feature_importance_ranks_all_features(spark, sample_dir, saved):
+    ranking = frame_of(model.lapse_feature_importance(spark, sample_dir, **saved))
+    ranking = ranking.sort_values("rn").set_index("feature")
     assert sorted(ranking.index) == sorted(FEATURES) and ranking.rn.tolist() == list(range(1, 28))
     assert ranking.split_count.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
     assert ranking.split_count[["los", "city_lapse_rate", "m1_m0_vol_broadband"]].min() > 0
@@ -117,15 +160,15 @@ def lapser_usage(data_dir, result, measures):
     return lapsers, panel.loc[lapsers.row_no, measures].fillna(0).to_numpy()
 
 
-def test_usage_segments_are_a_k_means_optimum(spark, messy_dir):
-    lapsers, usage = lapser_usage(messy_dir, frame_of(segments.lapser_segments(spark, messy_dir)), USAGE)
+def test_usage_segments_are_a_k_means_optimum(spark, messy_dir, saved):
+    lapsers, usage = lapser_usage(messy_dir, frame_of(segments.lapser_segments(spark, messy_dir, **saved)), USAGE)
     points, labels = brute_force.unit_range(usage), lapsers.segment.to_numpy()
     assert set(labels) == {0, 1, 2, 3} and brute_force.share_nearest_own_mean(points, labels) >= 0.99
     assert brute_force.inertia(points, labels) <= 0.6 * brute_force.inertia(points, 0 * labels)
 
 
-def test_component_segments(spark, messy_dir, tmp_path):
-    result = frame_of(segments.lapser_pca_segments(spark, messy_dir, output_dir=str(tmp_path)))
+def test_component_segments(spark, messy_dir, saved, tmp_path):
+    result = frame_of(segments.lapser_pca_segments(spark, messy_dir, output_dir=str(tmp_path), **saved))
     lapsers, usage = lapser_usage(messy_dir, result, segments.COMPONENT_MEASURES)
     points, labels = lapsers.filter(like="component").to_numpy(), lapsers.segment.to_numpy()
     leading_variances = np.linalg.eigvalsh(np.corrcoef(usage.T))[::-1][:4]
@@ -155,15 +198,30 @@ def test_segment_profiles_match_pandas(spark, messy_dir):
     [
         (segments.lapser_segment_profiles, 4),
         (segments.lapser_segment_box_statistics, 4),
+        (segments.lapser_segment_summary, 4),
         (segments.lapser_pca_segment_profiles, 3),
     ],
 )
-def test_segment_reports_describe_every_segment_and_measure(spark, job, count):
-    report = frame_of(job(spark, sample_folder("sf0.001")))
+def test_segment_reports_describe_every_segment_and_measure(spark, saved, job, count):
+    report = frame_of(job(spark, sample_folder("sf0.001"), **saved))
     assert report.groupby("segment").measure.nunique().to_dict() == dict.fromkeys(range(count), 7)
     assert (report.q25 <= report.q50).all() and (report.q50 <= report.q75).all()
 
 
+def test_predicted_lapsers_are_described_like_pandas_does(spark, sample_dir, saved):
+    lapsers = frame_of(segments.predict_usage(spark, sample_dir, **saved)).query("preds == 1")
+    usage = lapsers[segments.SEGMENTED_MEASURES]
+    described = [(name, int(count), *others) for name, count, *others in usage.describe().T.itertuples()]
+    assert_rows(segments.predicted_lapser_summary(spark, sample_dir, **saved), described)
+    found = frame_of(segments.predicted_lapser_correlation(spark, sample_dir, **saved))
+    found = found.set_index(list(found.columns[:2])).correlation
+    assert found.to_dict() == pytest.approx(usage.corr().stack().to_dict())
+
+    variances = np.linalg.eigvalsh(np.cov(brute_force.unit_range(usage[segments.COMPONENT_MEASURES].to_numpy()).T))
+    components = frame_of(lapse_tuning.lapser_pca_variance(spark, sample_dir, predicted=True, **saved))
+    assert components.explained_variance_ratio.max() == pytest.approx(variances[-1] / variances.sum())
+
+
 @pytest.fixture(scope="module")
 def ranked(messy_dir):
     return run_sql(sql_for("site_product_ranked_export"), messy_dir).to_pandas()
@@ -191,6 +249,14 @@ def test_recommendations_are_each_sites_best_twenty(spark, messy_dir, ranked, tm
     assert "Reorder AUC" in caplog.text
 
 
+def test_no_omitted_package_outscores_a_recommended_one(spark, ranked):
+    december = ranked[ranked.yearmonth == "202112"].fillna({"content_id": "0", "category": ""})
+    december = december.assign(propensity_score=np.random.default_rng(3).random(len(december)).round(1))
+    listed = frame_of(recommender.recommend(spark.createDataFrame(december)))
+    best = december.sort_values("propensity_score", ascending=False).groupby("site_id").head(20)
+    assert sorted(zip(listed.site_id, listed.propensity_score)) == sorted(zip(best.site_id, best.propensity_score))
+
+
 def test_reorder_metrics(spark, messy_dir, ranked):
     december = ranked[ranked.yearmonth == "202112"]
     metrics = frame_of(recommender.reorder_model_metrics(spark, messy_dir)).set_index("dataset")
