@@ -1,13 +1,14 @@
 """The k nearest neighbours of every vector, by Voronoi partitioning (after Lu et al., VLDB 2012).
 
 1. Every point goes to the cell of its nearest centre.
-2. Its k-th neighbour there bounds how far away its true neighbours can be.
-3. It visits only the cells whose border is within that bound, and each visit returns at most k + 1 rows.
+2. Its k-th neighbour among the points in and around that cell bounds how far away its true neighbours can be.
+3. It visits only the cells whose border and whose radius come within that bound. A visit returns at most k + 1 rows.
 
 Large cells and crowds of visitors are cut into tiles, and of identical vectors only the first k + 1 are
 searched, so neither a dense region nor a mass of copies overloads a task.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -21,12 +22,18 @@ from mastlens.operators.ranking import top_per_group
 from mastlens.operators.tiles import TILE_ROWS, as_matrix, compare_in_tiles, parts_for, squared_distances
 from mastlens.runtime import checkpoint, small_table, spread
 
+log = logging.getLogger(__name__)
+
 # Half squared distances, and so cosines, that agree to this many decimals tie; the smaller key wins.
 TIE_DECIMALS = 9
 
 _MAX_CELLS = 4_096
 _SAMPLE_PER_CELL = 24
+# The most numbers, rows times dimensions, in the sample that places the centres and on one side of a tile.
+_MOST_VALUES = 1 << 23
 _CENTRE_STEPS = 6
+# The nearest cells, besides its own, in which a point helps to bound the exact search of others.
+_GUEST_CELLS = 2
 _AUDITED_POINTS = 1_000
 # A generous bound on the error of a squared distance, relative to the squared lengths behind it.
 _ERROR = 1e-12
@@ -74,73 +81,87 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 def _candidates(points: DataFrame, k: int, recall: float, tile_rows: int) -> DataFrame:
     """Return rows of ``id``, ``neighbour`` and ``squared`` distance among which are each point's k best."""
-    count = points.count()
+    count, dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
     if not count:
         return points.selectExpr("id", "id AS neighbour", "0D AS squared")
-    centres, shares = _choose_centres(points, count)
-    placed = checkpoint(_bound_in_own_cell(points, centres, shares * count, k, tile_rows))
+    most_rows = max(_MOST_VALUES // dimensions, _SAMPLE_PER_CELL)
+    tile_rows = min(tile_rows, most_rows)
+    # An approximate search may stay in a point's own cell, so its bound must hold k neighbours from there.
+    stays = 1 + _GUEST_CELLS * (recall == 1)
+    centres, shares = _choose_centres(points, count, most_rows, stays)
+    placed = checkpoint(_bound_nearby(points, centres, shares * count, stays, k, tile_rows))
+    radii = np.zeros(len(centres))
+    for cell, radius in placed.groupBy("cell").max("from_centre").collect():
+        radii[cell] = radius
     hashed = placed.withColumn("digest", F.xxhash64("vector"))
     residents = top_per_group(hashed, ["digest", "vector"], ["id"], k + 1).select("id", "vector", "cell")
 
     depth = 1.0
-    if recall < 1 and count > 4 * _AUDITED_POINTS:
+    if recall < 1:
         audited = placed.where(fraction(0, "audit", "id") < _AUDITED_POINTS / count)
-        exact = _best(_search(_visits(audited, centres, depth), residents, k, count, tile_rows), k)
+        exact = _best(_search(_visits(audited, centres, radii, depth), residents, k, count, tile_rows), k)
         depths = exact.select("depth").toArrow()["depth"].to_numpy()
-        depth = float(np.quantile(depths, recall, method="higher"))
-    return _search(_visits(placed, centres, depth), residents, k, count, tile_rows).drop("depth")
+        depth = float(np.quantile(depths, recall, method="higher")) if len(depths) else 0.0
+    return _search(_visits(placed, centres, radii, depth), residents, k, count, tile_rows).drop("depth")
 
 
-def _choose_centres(points: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spread centres over a bounded sample, and estimate the share of the points that each one draws.
+def _choose_centres(points: DataFrame, count: int, most_rows: int, stays: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spread centres over a bounded sample, and estimate the share of the points that stay in each cell.
 
     The centres only steer the work; an exact search gives the same result with any others.
     """
-    cells = min(math.ceil(math.sqrt(count) / 4), _MAX_CELLS)
+    cells = min(math.ceil(math.sqrt(count) / 2), _MAX_CELLS, most_rows // _SAMPLE_PER_CELL)
     drawn = points.select("vector", fraction(0, "centres", "id").alias("draw"))
     drawn = drawn.where(F.col("draw") < cells * _SAMPLE_PER_CELL / count)
     sample = as_matrix(drawn.toArrow().sort_by("draw")["vector"])
     centres = np.unique(sample[:cells], axis=0)
     for _ in range(_CENTRE_STEPS):
-        cell = _cell_of(sample, centres)
+        cell = _nearest_cells(sample, centres, 1)[:, 0]
         centres = np.array([sample[cell == taken].mean(axis=0) for taken in np.unique(cell)])
-    return centres, np.bincount(_cell_of(sample, centres), minlength=len(centres)) / len(sample)
+    return centres, np.bincount(_nearest_cells(sample, centres, stays).ravel(), minlength=len(centres)) / len(sample)
 
 
-def _cell_of(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([block.argmin(axis=1) for _, block in squared_distances(vectors, centres)])
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """Return a row per vector with its nearest cells, the nearest first."""
+    places = range(min(count, len(centres)))
+    return np.concatenate([block.argpartition(places)[:, places] for _, block in squared_distances(vectors, centres)])
 
 
-def _bound_in_own_cell(
-    points: DataFrame, centres: np.ndarray, cell_rows: np.ndarray, k: int, tile_rows: int
+def _bound_nearby(
+    points: DataFrame, centres: np.ndarray, cell_rows: np.ndarray, stays: int, k: int, tile_rows: int
 ) -> DataFrame:
-    """Add each point's ``cell`` and a ``bound`` that its k-th neighbour's squared distance can't exceed."""
+    """Add each point's ``cell``, its distance ``from_centre``, and a ``bound`` on its k-th squared distance."""
 
-    def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield batch.append_column("cell", pa.array(_cell_of(as_matrix(batch["vector"]), centres), pa.int32()))
+            for place, cell in enumerate(_nearest_cells(as_matrix(batch["vector"]), centres, stays).T):
+                in_cell = batch.append_column("cell", pa.array(cell, pa.int32()))
+                yield in_cell.append_column("own", pa.repeat(place == 0, len(batch)))
 
     def add_bound(tile: pa.Table) -> pa.Table:
-        vectors, bound = as_matrix(tile["vector"]), np.full(len(tile), np.inf)
+        around, own = as_matrix(tile["vector"]), tile["own"].to_numpy()
+        vectors, bound = around[own], np.full(own.sum(), np.inf)
         if len(tile) > k:
-            for rows, block in squared_distances(vectors, vectors):
+            for rows, block in squared_distances(vectors, around):
                 bound[rows] = np.partition(block, k, axis=1)[:, k].clip(0)
         bound += _ERROR * (bound + (vectors**2).sum(axis=1)) + 4 * 10.0**-TIE_DECIMALS
-        return tile.select(["id", "vector", "cell"]).append_column("bound", pa.array(bound))
+        from_centre = np.linalg.norm(vectors - centres[tile["cell"][0].as_py()], axis=1)
+        bounded = tile.select(["id", "vector", "cell"]).filter(own).append_column("bound", pa.array(bound))
+        return bounded.append_column("from_centre", pa.array(from_centre))
 
     schema = f"{points.schema.toDDL().replace(' NOT NULL', '')}, cell int"
     parts = [(cell, parts_for(int(rows), tile_rows)) for cell, rows in enumerate(cell_rows)]
     parts = F.broadcast(small_table(points.sparkSession, parts, "cell int, parts int"))
-    in_cells = points.mapInArrow(add_cell, schema).join(parts, "cell")
+    in_cells = points.mapInArrow(add_cells, f"{schema}, own boolean").join(parts, "cell")
     tiles = spread(in_cells.withColumn("part", pick(F.col("parts"), 0, "own cell", "id")), "cell", "part")
-    return tiles.groupBy("cell", "part").applyInArrow(add_bound, f"{schema}, bound double")
+    return tiles.groupBy("cell", "part").applyInArrow(add_bound, f"{schema}, bound double, from_centre double")
 
 
-def _visits(placed: DataFrame, centres: np.ndarray, max_depth: float) -> DataFrame:
+def _visits(placed: DataFrame, centres: np.ndarray, radii: np.ndarray, max_depth: float) -> DataFrame:
     """Repeat each point for the cells it must search.
 
-    A cell's ``depth`` is the distance to the plane halfway between its centre and the point's own, as a
-    share of the point's bound. No neighbour can lie in a cell of depth above 1.
+    A cell's ``depth`` is the distance to the plane halfway between its centre and the point's own, or to the ball
+    that holds its points if that is farther, as a share of the point's bound. No neighbour lies at a depth above 1.
     """
     centre_lengths = (centres**2).sum(axis=1)
 
@@ -151,7 +172,9 @@ def _visits(placed: DataFrame, centres: np.ndarray, max_depth: float) -> DataFra
             for (rows, to_centres), (_, between_centres) in blocks:
                 error = _ERROR * (centre_lengths + (vectors[rows] ** 2).sum(axis=1, keepdims=True)) + 1e-300
                 beyond = (to_centres - to_centres.min(axis=1, keepdims=True) - error).clip(0)
-                depth = beyond / (2 * np.sqrt(between_centres.clip(0) + error)) / np.sqrt(bound[rows, None])
+                to_plane = beyond / (2 * np.sqrt(between_centres.clip(0) + error))
+                to_ball = np.sqrt((to_centres - error).clip(0)) - radii * (1 + _ERROR)
+                depth = np.maximum(to_plane, to_ball) / np.sqrt(bound[rows, None])
                 row, cell = np.nonzero(depth <= max_depth)
                 stops = pa.StructArray.from_arrays([cell.astype(np.int32), depth[row, cell]], ["cell", "depth"])
                 routes = pa.ListArray.from_arrays(row.searchsorted(np.arange(len(depth) + 1)), stops)
@@ -169,6 +192,7 @@ def _search(visits: DataFrame, residents: DataFrame, k: int, count: int, tile_ro
     else:
         both = visits.selectExpr("cell", "true AS visits").union(residents.selectExpr("cell", "false"))
         loads = both.groupBy("cell").agg(F.expr("count_if(visits)"), F.expr("count_if(NOT visits)")).collect()
+        log.info("Comparing %.2f%% of all pairs", 100 * sum(left * right for _, left, right in loads) / count**2)
         parts = [(cell, parts_for(left, tile_rows), parts_for(right, tile_rows)) for cell, left, right in loads]
         parts = F.broadcast(small_table(visits.sparkSession, parts, "cell int, left_parts int, right_parts int"))
         visits, residents = visits.join(parts, "cell"), residents.join(parts, "cell")

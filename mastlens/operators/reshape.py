@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastlens.operators.joins import settle, skew_join
 from mastlens.runtime import small_table
 
-# More distinct names than this mean that the name column holds data, not column headings.
-MAX_WIDE_COLUMNS = 10_000
-
 
 def to_long(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into rows of ``keep``, ``measure`` (the column's name) and a double ``value``."""
@@ -23,19 +21,27 @@ def with_every_measure(values: DataFrame, measures: Sequence[str]) -> DataFrame:
     return values.unionByName(names, allowMissingColumns=True)
 
 
+def to_vectors(amounts: DataFrame, key: str, name: str, amount: str) -> tuple[list[str], DataFrame]:
+    """Return the names in order, and each ``key`` with a ``vector`` of its summed amounts, 0 where absent."""
+    names = sorted(amounts.select(name).distinct().toArrow()[0].to_pylist())
+    positions = small_table(amounts.sparkSession, enumerate(names), f"position int, {name} string")
+    summed = skew_join(amounts, settle(positions), [name]).groupBy(key, "position")
+    summed = summed.agg(F.zeroifnull(F.sum(amount)).alias("amount"))
+    listed = summed.groupBy(key).agg(F.expr("array_sort(collect_list((position, amount))) AS entries"))
+    zeros_before = "array_repeat(0, entry.position - coalesce(get(entries, i - 1).position, -1) - 1)"
+    filled = f"flatten(transform(entries, (entry, i) -> {zeros_before} || array(entry.amount)))"
+    zeros_after = f"array_repeat(0, {len(names) - 1} - element_at(entries, -1).position)"
+    return names, listed.selectExpr(key, f"{filled} || {zeros_after} AS vector")
+
+
 def to_wide(amounts: DataFrame, key: str, name: str, amount: str) -> DataFrame:
     """Give each ``key`` one row, with a column per ``name`` that sums its amounts and is 0 where absent.
 
     Columns are in the order of their names. Spark's column names may not differ in case alone, so a name
     that would gets underscores appended.
     """
-    names = sorted(row[0] for row in amounts.select(name).distinct().limit(MAX_WIDE_COLUMNS + 1).collect())
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{name} has more than {MAX_WIDE_COLUMNS} values, too many for a wide table.")
-    if not names:
-        return amounts.select(key)
-    numbered = amounts.withColumn("position", F.array_position(F.lit(names), F.col(name)))
-    wide = numbered.groupBy(key).pivot("position", list(range(1, len(names) + 1))).sum(amount).fillna(0)
+    names, vectors = to_vectors(amounts, key, name, amount)
+    wide = vectors.selectExpr(key, *[f"vector[{position}] AS _{position}" for position in range(len(names))])
     return wide.toDF(*_distinct_ignoring_case([key, *names]))
 
 

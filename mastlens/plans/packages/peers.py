@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastlens.functions.bands import price_bucket
 from mastlens.operators.neighbours import most_similar
-from mastlens.operators.reshape import to_wide
+from mastlens.operators.reshape import to_vectors, to_wide
 from mastlens.plans.network.cells import pair_cells
 from mastlens.plans.packages.features import TOKEN_PRICE, subscriber_package_months, total_site_products
 from mastlens.runtime import checkpoint, output_folder
@@ -40,17 +40,28 @@ def total_purchase_features(site_products: DataFrame) -> DataFrame:
     )
 
 
+def _named(amounts: DataFrame) -> DataFrame:
+    return amounts.withColumn("name", F.concat_ws("_", "kind", "feature"))
+
+
 def widen(amounts: DataFrame) -> DataFrame:
     """Give each site one row, with a column per kind and feature."""
-    return to_wide(amounts.withColumn("name", F.concat_ws("_", "kind", "feature")), "site_id", "name", "amount")
+    return to_wide(_named(amounts), "site_id", "name", "amount")
+
+
+def vectorise(amounts: DataFrame) -> DataFrame:
+    """Give each site one row, with a ``vector`` that has an entry per kind and feature."""
+    return to_vectors(_named(amounts), "site_id", "name", "amount")[1]
 
 
-def find_peers(wide: DataFrame, peers: int, recall: float = 1.0) -> DataFrame:
-    """List, for each site of the wide table, the other sites with the highest cosine similarity."""
+def _as_vectors(wide: DataFrame) -> DataFrame:
     positions = [f"_{i}" for i in range(1, len(wide.columns))]
-    vectors = wide.toDF("site_id", *positions).selectExpr(
-        "site_id", f"CAST(array({', '.join(positions)}) AS array<double>) AS vector"
-    )
+    return wide.toDF("site_id", *positions).selectExpr("site_id", f"array({', '.join(positions)}) AS vector")
+
+
+def find_peers(vectors: DataFrame, peers: int, recall: float = 1.0) -> DataFrame:
+    """List, for each site, the other sites whose ``vector`` has the highest cosine similarity."""
+    vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     return most_similar(vectors, "site_id", "vector", peers, recall).withColumnsRenamed(
         {"neighbour": "similar_site", "similarity": "similarity_score"}
     )
@@ -81,17 +92,17 @@ def most_similar_site(
 ) -> DataFrame:
     """Find, for every site, the other site with the most similar purchase pattern."""
     wide = _export_vectors(_build_amounts(spark, data_dir, month), month, output_dir)
-    closest = find_peers(wide, 1).selectExpr("site_id", "similar_site AS most_similar_site", "similarity_score")
+    closest = find_peers(_as_vectors(wide), 1).drop("rn").withColumnRenamed("similar_site", "most_similar_site")
     return wide.select("site_id").join(closest, "site_id", "left")
 
 
 def similar_sites_top5(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
     """List every site's five closest peers by purchase pattern, exactly."""
-    return find_peers(widen(_build_amounts(spark, data_dir, month)), PEERS)
+    return find_peers(vectorise(_build_amounts(spark, data_dir, month)), PEERS)
 
 
 def approx_similar_sites(
     spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH, recall: float = 0.95
 ) -> DataFrame:
     """List five close peers per site with far less searching; about ``recall`` of them are the closest."""
-    return find_peers(widen(_build_amounts(spark, data_dir, month)), PEERS, recall)
+    return find_peers(vectorise(_build_amounts(spark, data_dir, month)), PEERS, recall)

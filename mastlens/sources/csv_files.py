@@ -19,6 +19,7 @@ _DIALECT = {
 # Empty fields are always read as null. Naming a Unicode noncharacter as the null marker stops Spark
 # from reading quoted empty text as null too.
 _NULL_MARKER = "\uffff"
+_DEFAULT_MAX_COLUMNS = 20_480
 
 
 def csv_writer(rows: DataFrame, gzip: bool = False) -> DataFrameWriter:
@@ -38,7 +39,8 @@ def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV with a declared schema. A header or a line that doesn't fit it fails the job."""
-    return csv_reader(spark).schema(schema).options(mode="FAILFAST", enforceSchema=False).load(path)
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "maxColumns": max(len(schema), _DEFAULT_MAX_COLUMNS)}
+    return csv_reader(spark).schema(schema).options(**strict).load(path)
 
 
 def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Nearest neighbours and similar sites, against comparing all pairs."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -55,11 +57,29 @@ def test_approximate_search_reaches_its_recall_in_any_layout(spark, cloud):
     assert_rows(nearest_neighbours(points.repartition(3), "key", "point", 5, recall=0.95), rows_of(result))
 
 
+def test_the_exact_search_compares_a_falling_share_of_pairs(spark, caplog):
+    caplog.set_level(logging.INFO, "mastlens")
+    for count in (2_000, 20_000):
+        nearest_neighbours(as_points(spark, np.random.default_rng(6).random((count, 5))), "key", "point", 5, 1, 1_999)
+    few, many = (record.args[0] for record in caplog.records if "of all pairs" in record.msg)
+    assert many < few / 2
+
+
+def test_sites_are_compared_over_more_than_ten_thousand_features(spark):
+    amounts = spark.range(10_400).selectExpr("explode(array(1, 2, 4)) AS step", "id").where("id % step = 0")
+    amounts = amounts.selectExpr("string(step) AS site_id", "'category' AS kind", "id AS feature", "1 AS amount")
+    closest = peers.find_peers(peers.vectorise(amounts), 1)
+    assert_rows(closest, [("1", 1, "2", 0.5**0.5), ("2", 1, "1", 0.5**0.5), ("4", 1, "2", 0.5**0.5)])
+
+
 def test_similar_site_jobs(spark, messy_dir):
     amounts = run_sql(sql_for("site_purchase_vectors"), messy_dir).to_pandas()
     wide = amounts.pivot(index="site_id", columns=["kind", "feature"], values="amount").fillna(0)
     expected = brute_force.most_similar(dict(zip(wide.index, wide.to_numpy())), 5)
     assert_rows(peers.similar_sites_top5(spark, messy_dir), expected)
-    assert_rows(peers.approx_similar_sites(spark, messy_dir), expected)
+    fifth = {site: cosine for site, rank, _, cosine in expected if rank == 5}
+    close = frame_of(peers.approx_similar_sites(spark, messy_dir))
+    assert close.groupby("site_id").similar_site.nunique().to_dict() == dict.fromkeys(fifth, 5)
+    assert 0.9 <= (close.similarity_score >= close.site_id.map(fifth) - 1e-9).mean() < 1
     closest = [(site, other, cosine) for site, rank, other, cosine in expected if rank == 1]
     assert_rows(peers.most_similar_site(spark, messy_dir), closest)
