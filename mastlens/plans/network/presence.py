@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from mastlens.functions.logic import sums
 from mastlens.functions.periods import yearmonth
 from mastlens.functions.text import cell_key
-from mastlens.operators.joins import skew_join
+from mastlens.operators.joins import settle_and_inspect, skew_join
 from mastlens.plans.network.cells import CELL_MONTH
 
 SUBSCRIBER_DAY = ["msisdn", "event_date"]
+# A subscriber's day is heavy if this share of the presence rows holds so many of its rows: from about a thousand.
+_PROBED_SHARE, _HEAVY_IN_PROBE = 0.005, 5
 
 
 def count_sightings(presence: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def credit_cells(daily: DataFrame, sightings: DataFrame, amounts: Sequence[str])
     """Put daily totals in each cell of their subscriber and day, multiplied by the sightings there.
 
     A fact thus counts once for every matching presence row, repeats included, or once under a null cell if
-    there is none. Since both sides come summed, a busy number or a much-copied row multiplies no rows.
+    there is none. Where both sides come summed, a busy number or a much-copied row multiplies no rows.
     """
     placed = skew_join(daily, sightings.drop("yearmonth"), SUBSCRIBER_DAY, "left")
     credited = {amount: F.expr(f"{amount} * coalesce(sightings, 1)") for amount in amounts}
@@ -37,6 +39,20 @@ def credit_cells(daily: DataFrame, sightings: DataFrame, amounts: Sequence[str])
 
 
 def total_by_cell(facts: DataFrame, presence: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Credit facts to cells, and sum their ``amounts`` per ``yearmonth``, ``lacci`` and the columns ``by``."""
-    daily = total_by_day(facts, [name for name in by if name not in SUBSCRIBER_DAY], amounts)
-    return credit_cells(daily, count_sightings(presence), amounts).groupBy(*CELL_MONTH, *by).agg(*sums(*amounts))
+    """Credit facts to cells, and sum their ``amounts`` per ``yearmonth``, ``lacci`` and the columns ``by``.
+
+    Nearly all of a subscriber's days have one or two rows, which summing would shuffle for nothing. A probe finds
+    the heavy days, and only those are summed before the join. The result doesn't depend on what the probe finds.
+    """
+    labels = [name for name in by if name not in SUBSCRIBER_DAY]
+    probe = presence.select(SUBSCRIBER_DAY).dropna().sample(_PROBED_SHARE, seed=0).groupBy(SUBSCRIBER_DAY).count()
+    heavy, listed = settle_and_inspect(probe.where(F.col("count") >= _HEAVY_IN_PROBE).drop("count"))
+
+    daily = facts.select(*SUBSCRIBER_DAY, *labels, *amounts)
+    sightings = presence.select(*SUBSCRIBER_DAY, cell_key().alias("lacci"), F.lit(1).cast("bigint").alias("sightings"))
+    if listed is None or len(listed):
+        summed = total_by_day(daily.join(heavy, SUBSCRIBER_DAY, "left_semi"), labels, amounts)
+        counted = count_sightings(presence.join(heavy, SUBSCRIBER_DAY, "left_semi")).drop("yearmonth")
+        daily = daily.join(heavy, SUBSCRIBER_DAY, "left_anti").unionByName(summed)
+        sightings = sightings.join(heavy, SUBSCRIBER_DAY, "left_anti").unionByName(counted)
+    return credit_cells(daily, sightings, amounts).groupBy(*CELL_MONTH, *by).agg(*sums(*amounts))

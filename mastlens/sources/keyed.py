@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts, for results that loads and streams keep current."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,8 +27,9 @@ class KeyedTable:
 
     Each load publishes only the rows it changes, as a new folder named by its label, and readers take the
     newest row of each key. The rows and the record of the load thus appear together, in one rename, and a
-    stop at any moment leaves the table whole. Every ``full_copy_every``-th load writes all rows, which
-    bounds the number of folders a reader opens. Only one job may write to a table at a time.
+    stop at any moment leaves the table whole. Every ``full_copy_every``-th load writes all rows and begins a
+    new generation of folders, so no reader or writer lists or opens more than one generation, however long the
+    history. Only one job may write to a table at a time.
     """
 
     spark: SparkSession
@@ -38,7 +40,12 @@ class KeyedTable:
 
     def labels(self) -> list[str]:
         """Return the labels of the finished loads, oldest first."""
-        return [load.label for load in self._loads()]
+        generations = range(self._last_generation() + 1)
+        return [load.label for generation in generations for load in self._loads_of(generation)]
+
+    def has_loaded(self, label: str) -> bool:
+        """Tell whether a load with this label has finished."""
+        return any(load.label == label for load in self._loads()) or files.exists(self.spark, self._marker(label))
 
     def read(self) -> DataFrame:
         """Return the current rows."""
@@ -46,14 +53,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Replace known keys and add new ones. Return false, and do nothing, if ``label`` is loaded."""
-        loads = self._loads()
-        if any(load.label == label for load in loads):
+        if self.has_loaded(label):
             return False
+        loads = self._loads()
         number = loads[-1].number + 1 if loads else 1
         load = _Load(number, "changes" if number % self.full_copy_every else "full", label)
         rows = rows.withColumn("_load", F.lit(number))
         if load.kind == "full":
             rows = self._newest(self._versions(loads).unionByName(rows))
+            for marker in (self._marker(earlier.label) for earlier in loads):
+                if not files.exists(self.spark, marker):
+                    files.write_text(self.spark, marker, "")
         publish(self.spark, self._folder(load), rows.write.parquet)
         return True
 
@@ -66,20 +76,39 @@ class KeyedTable:
         merged = [how(F.col(f"_stored_{name}"), F.col(name)).alias(name) for name, how in combine.items()]
         return self.upsert(both.select(*self.keys, *merged), label)
 
+    def _marker(self, label: str) -> str:
+        """The file that remembers a load of an earlier generation."""
+        return f"{self.path}/_labels/{label}"
+
+    def _generation(self, generation: int) -> str:
+        return f"{self.path}/{generation:06d}"
+
     def _folder(self, load: _Load) -> str:
-        return f"{self.path}/{load.number:08d}-{load.kind}-{load.label}"
+        return f"{self._generation(load.number // self.full_copy_every)}/{load.number:08d}-{load.kind}-{load.label}"
 
-    def _loads(self) -> list[_Load]:
-        names = (name.split("-", 2) for name in files.list_folder(self.spark, self.path))
+    def _last_generation(self) -> int:
+        def is_missing(generation: int) -> bool:
+            return not files.exists(self.spark, self._generation(generation))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _loads_of(self, generation: int) -> list[_Load]:
+        names = (name.split("-", 2) for name in files.list_folder(self.spark, self._generation(generation)))
         return sorted(_Load(int(number), kind, label) for number, kind, label in names)
 
+    def _loads(self) -> list[_Load]:
+        """The loads since the last full copy. A stop during that copy leaves the newest generation empty."""
+        last = self._last_generation()
+        return self._loads_of(last) or self._loads_of(max(last - 1, 0))
+
     def _versions(self, loads: list[_Load]) -> DataFrame:
         schema = f"{self.schema}, _load int"
         if not loads:
             return small_table(self.spark, [], schema)
-        last_full = max((load.number for load in loads if load.kind == "full"), default=0)
-        folders = [self._folder(load) for load in loads if load.number >= last_full]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, loads))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.keys, [F.desc("_load")])

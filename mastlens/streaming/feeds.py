@@ -6,10 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastlens.functions.periods import on_days
+from mastlens.functions.periods import on_days, yearmonth
+from mastlens.operators.joins import settle
+from mastlens.plans.network.presence import SUBSCRIBER_DAY
+from mastlens.runtime import small_table
 from mastlens.sources import files
 from mastlens.sources.keyed import KeyedTable
-from mastlens.sources.publishing import publish
+from mastlens.sources.publishing import Release
 from mastlens.sources.schemas import SCHEMAS
 from mastlens.sources.tables import nan_as_null
 
@@ -30,6 +33,11 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("event_date").distinct().collect())
 
 
+def on_subscriber_days_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep the rows whose subscriber and day occur in a batch. A small batch filters them without a shuffle."""
+    return rows.join(settle(batch.select(SUBSCRIBER_DAY).distinct()), SUBSCRIBER_DAY, "left_semi")
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """Everything that one streaming job keeps: its result, its progress and, if it needs one, a ledger."""
@@ -47,32 +55,32 @@ class StreamFolder:
         writer = writer.outputMode("update").option("checkpointLocation", f"{self.path}/progress")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def mirror(self, aggregates: DataFrame, table: KeyedTable) -> None:
-        """Catch up with a streaming aggregation, upserting the rows that each batch changes."""
-
-        def upsert(changed: DataFrame, label: str) -> None:
-            if not table.upsert(changed, label):
-                # The table has this replayed batch, but Spark saves its own state only if the batch is run.
-                changed.write.format("noop").mode("append").save()
-
-        self.catch_up(aggregates, upsert)
-
-    def record(self, summary: DataFrame, label: str, days: list[date]) -> DataFrame:
-        """Add a batch's summary to the ledger, and return what all batches so far have said about ``days``.
+    def record(self, summary: DataFrame, label: str, days: list[date]) -> None:
+        """Add a batch's summary of ``days`` to the ledger, in place of what an earlier try of that batch left there.
 
-        A ledger stands in for streaming state that would grow with every subscriber and day, and could
-        never expire. It has one Parquet folder per batch, named by the batch's first and last day and sorted
-        by ``event_date``, so that the rest of history is not read.
+        A ledger stands in for streaming state that would grow with every subscriber and day, and could never
+        expire. It has a folder per month. A batch's entry there is named by its first and last day and sorted by
+        ``event_date``, so that the rest of history is neither listed nor read.
         """
-        if not days:
-            return summary
-        ledger, wanted = f"{self.path}/ledger", [day.isoformat() for day in days]
-        writer = summary.sortWithinPartitions("event_date").write
-        publish(self.spark, f"{ledger}/{min(wanted)}_{max(wanted)}_{label}", writer.parquet)
-
-        def overlaps(entry: str) -> bool:
-            first, last, _ = entry.split("_")
-            return any(first <= day <= last for day in wanted)
-
-        folders = [f"{ledger}/{entry}" for entry in files.list_folder(self.spark, ledger) if overlaps(entry)]
-        return self.spark.read.schema(summary.schema).parquet(*folders).where(on_days("event_date", days))
+        release = Release(self.spark, f"{self.path}/ledger")
+        monthly = summary.withColumn("month", yearmonth("event_date")).sortWithinPartitions("month", "event_date")
+        monthly.write.partitionBy("month").parquet(release.staging)
+        for month in files.list_folder(self.spark, release.staging):
+            own = [day for day in days if _month_folder(day) == month]
+            release.swap_in(f"{month}/{min(own)}_{max(own)}_{label}", f"{release.staging}/{month}")
+
+    def recall(self, schema: str, label: str, days: list[date]) -> DataFrame:
+        """Return what the batches before the one with this label have recorded about ``days``."""
+        folders = []
+        for month in sorted(set(map(_month_folder, days))):
+            for entry in files.list_folder(self.spark, f"{self.path}/ledger/{month}"):
+                first, last, author = entry.split("_")
+                if author != label and any(first <= day.isoformat() <= last for day in days):
+                    folders.append(f"{self.path}/ledger/{month}/{entry}")
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders).where(on_days("event_date", days))
+
+
+def _month_folder(day: date) -> str:
+    return f"month={day:%Y%m}"

@@ -1,34 +1,43 @@
 """Which outlets have become active this month, as their sales come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastlens.functions.logic import sum_skipping_nulls, sums
 from mastlens.operators.joins import settle
-from mastlens.plans.outlets.activity import ACTIVE_SALES, IS_VOUCHER, value_sales, weigh_vouchers
+from mastlens.plans.outlets.activity import ACTIVE_SALES, IS_VOUCHER, MEASURES, value_sales, weigh_vouchers
 from mastlens.plans.outlets.resellers import read_reseller_tokens
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, read_feed
 
-SCHEMA = "periode string, outlet_id string, total_trx bigint, total_rev double, active_since date"
+SCHEMA = "periode string, outlet_id string, total_trx bigint, total_rev double, first_sales array<date>"
 KEYS = ("periode", "outlet_id")
-DAYS = range(1, 32)
 
 
-def track_activity(sales: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Total each outlet's month, and find the day on which its sales reached the number that makes it active.
+def _earliest(days: Column) -> Column:
+    return F.slice(F.array_sort(days), 1, ACTIVE_SALES)
 
-    The state is a count of sales up to each day of the month. It has a fixed size, adds up before the
-    shuffle, and lets a late sale move the day forward.
+
+COMBINE = {
+    "total_trx": sum_skipping_nulls,
+    "total_rev": sum_skipping_nulls,
+    "first_sales": lambda stored, new: F.coalesce(_earliest(F.concat(stored, new)), new),
+}
+
+
+def total_activity(sales: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Total each outlet's month, with the days of the ``first_sales`` that make it active.
+
+    These add up over batches, and let a late sale move the days forward. Sales are summed before the tokens are
+    joined, so a busy token multiplies no rows.
     """
-    sales_so_far = ", ".join(f"sum(if(day <= {day}, trx, 0))" for day in DAYS)
-    valued = value_sales(sales).withColumn("day", F.dayofmonth("event_date"))
-    counted = valued.where(f"NOT {IS_VOUCHER}").union(weigh_vouchers(valued, tokens))
-    totals = counted.groupBy(*KEYS).agg(
-        F.sum("trx").alias("total_trx"),
-        F.sum("rev").alias("total_rev"),
-        F.expr(f"size(filter(array({sales_so_far}), sales -> sales < {ACTIVE_SALES})) AS idle_days"),
+    source = [*KEYS, "event_date", "sale_kind", "no_rs"]
+    valued = value_sales(sales).select(*source, *MEASURES)
+    vouchers = weigh_vouchers(valued.groupBy(*source).agg(*sums(*MEASURES)), tokens)
+    daily = valued.where(f"NOT {IS_VOUCHER}").union(vouchers).groupBy(*KEYS, "event_date").agg(*sums(*MEASURES))
+    sale_days = F.expr(f"flatten(collect_list(array_repeat(event_date, int(least(trx, {ACTIVE_SALES})))))")
+    return daily.groupBy(*KEYS).agg(
+        F.sum("trx").alias("total_trx"), F.sum("rev").alias("total_rev"), _earliest(sale_days).alias("first_sales")
     )
-    since = f"if(total_trx >= {ACTIVE_SALES}, date_add(to_date(periode, 'yyyyMM'), idle_days), NULL)"
-    return totals.selectExpr(*KEYS, "total_trx", "total_rev", f"{since} AS active_since")
 
 
 def follow_outlet_activity(
@@ -38,5 +47,9 @@ def follow_outlet_activity(
     folder = StreamFolder(spark, f"{output_dir}/outlet_activity")
     table = folder.table(SCHEMA, KEYS)
     tokens = settle(read_reseller_tokens(spark, data_dir))
-    folder.mirror(track_activity(read_feed(spark, inbox_dir, "outlet_sales", files_per_batch), tokens), table)
-    return table.read()
+
+    def add_to_totals(sales: DataFrame, label: str) -> None:
+        table.merge(total_activity(sales, tokens), label, COMBINE)
+
+    folder.catch_up(read_feed(spark, inbox_dir, "outlet_sales", files_per_batch), add_to_totals)
+    return table.read().withColumn("active_since", F.get("first_sales", ACTIVE_SALES - 1)).drop("first_sales")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.functions.logic import sums
+from mastlens.functions.logic import sum_skipping_nulls, sums
 from mastlens.functions.text import cell_key
 from mastlens.plans.network.cells import credit_sites, read_pairs_for_days
 from mastlens.plans.network.presence import SUBSCRIBER_DAY, credit_cells, total_by_day
 from mastlens.plans.pilot.takeup import AMOUNTS, at_pilot_sites, of_pilot_subscribers
-from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, read_feed
+from mastlens.runtime import checkpoint
+from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, on_subscriber_days_of, read_feed
 
 SCHEMA = "trx_date date, site_id string, trx bigint, rev double"
 KEYS = ("trx_date", "site_id")
@@ -28,11 +29,14 @@ def sum_events(events: DataFrame) -> DataFrame:
     return events.groupBy(*SUBSCRIBER_DAY, "lacci").agg(*sums(*AMOUNTS, "sightings"))
 
 
-def match_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Credit each day's purchases to sites, whichever batches brought the purchases and the sightings."""
-    bought = total_by_day(events.where("lacci IS NULL"), [], AMOUNTS)
-    seen = events.where("lacci IS NOT NULL").drop(*AMOUNTS)
-    credited = credit_sites(credit_cells(bought, seen, AMOUNTS), pairs)
+def match_events(events: DataFrame, earlier: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Total, per day and site, the matches of a purchase and a sighting of which at least one is not ``earlier``."""
+
+    def match(purchases: DataFrame, sightings: DataFrame) -> DataFrame:
+        bought = total_by_day(purchases.where("lacci IS NULL"), [], AMOUNTS)
+        return credit_cells(bought, sightings.where("lacci IS NOT NULL").drop(*AMOUNTS), AMOUNTS)
+
+    credited = credit_sites(match(events, events.unionByName(earlier)).union(match(earlier, events)), pairs)
     return credited.withColumnRenamed("event_date", "trx_date").groupBy(*KEYS).agg(*sums(*AMOUNTS))
 
 
@@ -42,18 +46,20 @@ def follow_pilot_takeup(
     """Keep pilot subscribers' daily purchases at pilot sites up to date.
 
     Either half of a match may come first, and any time earlier. A join of the two streams would have to
-    hold every row in its state for ever, so both are summed into the ledger, where the days that a batch
-    touches are matched again.
+    hold every row in its state for ever, so both are summed into the ledger, from which a batch takes only
+    its own subscribers' days.
     """
     folder = StreamFolder(spark, f"{output_dir}/pilot_daily_takeup")
     table = folder.table(SCHEMA, KEYS)
 
-    def rematch(events: DataFrame, label: str) -> None:
+    def add_matches(events: DataFrame, label: str) -> None:
         days = days_in(events)
-        summary = of_pilot_subscribers(sum_events(events), data_dir)
+        summary = checkpoint(of_pilot_subscribers(sum_events(events), data_dir))
+        earlier = on_subscriber_days_of(folder.recall(summary.schema.toDDL(), label, days), summary)
         pilot_pairs = at_pilot_sites(read_pairs_for_days(spark, data_dir, days), data_dir)
-        table.upsert(match_events(folder.record(summary, label, days), pilot_pairs), label)
+        folder.record(summary, label, days)
+        table.merge(match_events(summary, earlier, pilot_pairs), label, dict.fromkeys(AMOUNTS, sum_skipping_nulls))
 
     feeds = [read_feed(spark, inbox_dir, name, files_per_batch) for name in ("package_purchases", "presence")]
-    folder.catch_up(stack_events(*feeds), rematch)
+    folder.catch_up(stack_events(*feeds), add_matches)
     return table.read()

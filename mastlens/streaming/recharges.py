@@ -8,7 +8,7 @@ from mastlens.plans.network.cells import credit_sites, read_pairs_for_days
 from mastlens.plans.network.presence import total_by_cell
 from mastlens.plans.recharges.composition import TOTALS, as_facts
 from mastlens.sources.tables import read_table
-from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, read_feed
+from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, on_subscriber_days_of, read_feed
 
 SCHEMA = "trx_date date, site_id string, total_trx bigint, total_amount double"
 KEYS = ("trx_date", "site_id")
@@ -26,7 +26,7 @@ def follow_site_recharges(
     """Keep the daily top-up totals of every site up to date, late top-ups included.
 
     A plain join of the stream would scan all presence for every batch. Joining batch by batch reads only
-    the days that the batch was loaded on.
+    the days that the batch was loaded on, and shuffles only its own subscribers.
     """
     folder = StreamFolder(spark, f"{output_dir}/site_daily_recharges")
     table = folder.table(SCHEMA, KEYS)
@@ -34,6 +34,7 @@ def follow_site_recharges(
     def add_to_totals(recharges: DataFrame, label: str) -> None:
         days = days_in(recharges)
         presence = read_table(spark, data_dir, "presence").where(on_days("event_date", days))
+        presence = on_subscriber_days_of(presence, as_facts(recharges))
         increments = total_site_days(recharges, presence, read_pairs_for_days(spark, data_dir, days))
         table.merge(increments, label, dict.fromkeys(TOTALS, sum_skipping_nulls))
 

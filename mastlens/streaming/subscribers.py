@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastlens.functions.logic import sum_skipping_nulls
 from mastlens.plans.network.cells import credit_sites, read_pairs_for_days, with_cell_month
-from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, read_feed
+from mastlens.runtime import checkpoint
+from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, on_subscriber_days_of, read_feed
 
 SCHEMA = """
     event_date date, site_id string,
     subscribers bigint, prepaid_subscribers bigint, postpaid_subscribers bigint"""
 KEYS = ("event_date", "site_id")
-FEEDS = ("prepaid", "postpaid")
+# Each count, and the sightings that it goes by.
+COUNTS = {"subscribers": "true", "prepaid_subscribers": "feed = 'prepaid'", "postpaid_subscribers": "feed = 'postpaid'"}
 
 
 def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -19,12 +22,12 @@ def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
     return placed.select(*KEYS, "msisdn", "feed")
 
 
-def count_subscribers(sightings: DataFrame) -> DataFrame:
-    """Count the distinct subscribers per day and site, overall and within each feed."""
-    visitors = sightings.groupBy(*KEYS, "msisdn").agg(*[F.bool_or(F.col("feed") == feed).alias(feed) for feed in FEEDS])
-    return visitors.groupBy(*KEYS).agg(
-        F.count("*").alias("subscribers"), *[F.count_if(feed).alias(f"{feed}_subscribers") for feed in FEEDS]
-    )
+def count_newcomers(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Count the subscribers per day and site, overall and within each feed, whom ``earlier`` doesn't have there."""
+    both = sightings.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    firsts = [F.expr(f"bool_and(is_new) FILTER (WHERE {counted}) AS {name}") for name, counted in COUNTS.items()]
+    visitors = both.groupBy(*KEYS, "msisdn").agg(*firsts).where(" OR ".join(COUNTS))
+    return visitors.groupBy(*KEYS).agg(*[F.count_if(name).alias(name) for name in COUNTS])
 
 
 def follow_site_subscribers(
@@ -32,15 +35,17 @@ def follow_site_subscribers(
 ) -> DataFrame:
     """Keep the exact number of subscribers seen at each site per day up to date, overall and by feed.
 
-    Distinct counts don't add up, so the days that a batch touches are counted again from the ledger.
+    Distinct counts don't add up, so a batch adds only those of its subscribers whom the ledger doesn't have yet.
     """
     folder = StreamFolder(spark, f"{output_dir}/site_daily_subscribers")
     table = folder.table(SCHEMA, KEYS)
 
-    def recount(presence: DataFrame, label: str) -> None:
+    def add_newcomers(presence: DataFrame, label: str) -> None:
         days = days_in(presence)
-        sightings = place_sightings(presence, read_pairs_for_days(spark, data_dir, days))
-        table.upsert(count_subscribers(folder.record(sightings, label, days)), label)
+        sightings = checkpoint(place_sightings(presence, read_pairs_for_days(spark, data_dir, days)))
+        earlier = on_subscriber_days_of(folder.recall(sightings.schema.toDDL(), label, days), sightings)
+        folder.record(sightings, label, days)
+        table.merge(count_newcomers(sightings, earlier), label, dict.fromkeys(COUNTS, sum_skipping_nulls))
 
-    folder.catch_up(read_feed(spark, inbox_dir, "presence", files_per_batch), recount)
+    folder.catch_up(read_feed(spark, inbox_dir, "presence", files_per_batch), add_newcomers)
     return table.read()

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
@@ -123,6 +124,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled_to_tasks(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run an action, and return how many shuffled rows each of its tasks read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    task_lists = [store.taskList(stage, 0, 1_000) for stage in stages]
+    metrics = [tasks.apply(i).taskMetrics().get() for tasks in task_lists for i in range(tasks.size())]
+    return [task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
 def frame_of(rows: DataFrame) -> pd.DataFrame:
     """Return all rows as a pandas frame."""
     return rows.toArrow().to_pandas()

@@ -4,9 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from mastlens.plans.lapse.features import lapse_scoring_features
+from mastlens.plans.network.presence import total_by_cell
 from mastlens.plans.outlets.activity import outlet_monthly_activity
+from mastlens.plans.outlets.resellers import read_reseller_tokens
 from mastlens.plans.packages.features import subscriber_package_months
 from mastlens.plans.panel.cleaning import panel_duplicate_groups
 from mastlens.plans.panel.profile import panel_sanity_counts
@@ -14,7 +17,11 @@ from mastlens.plans.pilot.takeup import pilot_subscriber_sites, pilot_takeup_rat
 from mastlens.plans.recharges.composition import recharge_attribution_audit, recharge_composition
 from mastlens.plans.sites.coverage import outlet_coverage_pairs
 from mastlens.plans.sites.mart import build_mart
-from tests.support import cell, final_plan, list_entries, rows_of, sighting, write_tables
+from mastlens.sources.tables import read_table
+from mastlens.streaming.feeds import on_subscriber_days_of
+from mastlens.streaming.outlets import total_activity
+from mastlens.streaming.subscribers import count_newcomers, place_sightings
+from tests.support import cell, final_plan, list_entries, rows_of, rows_shuffled_to_tasks, sighting, write_tables
 
 DAY = date(2021, 11, 12)
 ROWS = 30_000
@@ -71,13 +78,14 @@ def hot_dir(spark, tmp_path_factory):
     )
 
 
-def most_rows_shuffled_to_a_task(spark, group):
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    task_lists = [store.taskList(stage, 0, 1_000) for stage in stages]
-    metrics = [tasks.apply(i).taskMetrics().get() for tasks in task_lists for i in range(tasks.size())]
-    return max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+def subscribers(spark, count):
+    """One presence row for each of so many subscribers."""
+    columns = {"event_date": F.lit(DAY), "lac": F.lit("7"), "ci": F.lit("1"), "feed": F.lit("prepaid")}
+    return spark.range(0, count, 1, 8).withColumns(columns | {"msisdn": F.expr("string(id)")})
+
+
+def outlet_stream_batch(spark, data_dir):
+    return total_activity(read_table(spark, data_dir, "outlet_sales"), read_reseller_tokens(spark, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -89,6 +97,7 @@ def most_rows_shuffled_to_a_task(spark, group):
         pilot_takeup_transactions,
         pilot_takeup_rate,
         outlet_monthly_activity,
+        outlet_stream_batch,
         outlet_coverage_pairs,
         panel_duplicate_groups,
         lapse_scoring_features,
@@ -98,9 +107,33 @@ def test_no_task_receives_the_hot_key_whole(spark, hot_dir, set_conf, job):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "32")
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job.__name__)
-    try:
-        assert rows_of(job(spark, hot_dir))
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert most_rows_shuffled_to_a_task(spark, job.__name__) < ROWS / 10
+    assert max(rows_shuffled_to_tasks(spark, lambda: rows_of(job(spark, hot_dir)))) < ROWS / 10
+
+
+def test_a_cell_with_a_third_of_all_subscribers_is_split(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    presence = subscribers(spark, ROWS).withColumn("ci", F.expr("string(if(id % 3 = 0, 0, id % 500))"))
+    pairs = spark.range(500).selectExpr("'202111' AS yearmonth", "concat('7', id) AS lacci", "string(id) AS site_id")
+    placed = place_sightings(presence, pairs)
+    assert max(rows_shuffled_to_tasks(spark, lambda: rows_of(count_newcomers(placed, placed.limit(0))))) < ROWS / 10
+
+
+def test_ordinary_facts_and_presence_are_shuffled_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    presence, facts = subscribers(spark, ROWS), subscribers(spark, ROWS // 2).withColumn("amount", F.lit(1))
+    shuffled = rows_shuffled_to_tasks(spark, lambda: rows_of(total_by_cell(facts, presence, [], ["amount"])))
+    assert 1.5 * ROWS <= sum(shuffled) < 1.52 * ROWS
+
+
+def test_one_late_row_does_not_reshuffle_its_day(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    late, ledger = (subscribers(spark, rows).withColumn("site_id", F.lit(f"site {rows}")) for rows in (1, ROWS))
+
+    def count_batch():
+        return rows_of(count_newcomers(late, on_subscriber_days_of(ledger, late)))
+
+    assert sum(rows_shuffled_to_tasks(spark, count_batch)) < 10

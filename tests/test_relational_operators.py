@@ -65,6 +65,18 @@ def test_a_huge_group_of_copies_is_spread_over_tasks(spark, set_conf):
     assert max(row[-1] for row in per_task) < 1_300
 
 
+def test_a_long_lookup_is_evaluated_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    assert joins.settle(spark.range(0, 100, 1, 1).mapInArrow(counted, "id long")).count() == evaluated.value == 100
+
+
 def test_to_wide_keeps_names_that_differ_in_case_or_hold_dots(spark):
     rows = [("s", "a.b", 1), ("s", "A.b", 2), ("t", "a.b", 3), ("t", "a.b", 4), ("t", "`", 5)]
     wide = to_wide(small_table(spark, rows, "key string, name string, amount bigint"), "key", "name", "amount")
