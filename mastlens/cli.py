@@ -21,12 +21,15 @@ _HOW_TO_READ = {
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Months: {"nargs": "+", "metavar": "YYYYMM"},
 }
+# These go on from what they published before, which they would never find in a new folder.
+_RESUMING_JOBS = {"monthly_outlet_run", "recharge_late_merge"}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe the jobs and their arguments."""
     common = argparse.ArgumentParser(add_help=False)
     result = common.add_argument_group("what to do with the job's result")
+    result.add_argument("--where", metavar="CONDITION", help="keep only some rows, as in \"site_id IN ('A', 'B')\"")
     result.add_argument("--save", metavar="FOLDER", help="write all rows to a folder that doesn't exist yet")
     result.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the saved rows")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print unless saving")
@@ -38,6 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, parents=[common])
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if name in _RESUMING_JOBS and parameter.name == "output_dir":
+                parameter = parameter.replace(default=parameter.empty)
             _add_argument(command, parameter)
     return parser
 
@@ -57,10 +62,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     job, folder, file_format, shown = (options.pop(name) for name in ("job", "save", "format", "show"))
+    condition = options.pop("where")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("mastlens").setLevel(logging.INFO)
 
     result = JOBS[job](build_session(), **options)
+    if condition:
+        result = result.where(condition)
     if folder is None:
         result.show(shown, truncate=40)
     else:

@@ -1,13 +1,15 @@
 """Top-up totals by transaction day, which later loads still change."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.functions.logic import sum_skipping_nulls
-from mastlens.runtime import output_folder
+from mastlens.functions.logic import sum_skipping_nulls, sums
+from mastlens.runtime import checkpoint, output_folder
 from mastlens.sources.keyed import KeyedTable
+from mastlens.sources.publishing import publish
 from mastlens.sources.tables import Months, months_in_table, read_table
 
 log = logging.getLogger(__name__)
@@ -16,17 +18,16 @@ KEYS = ("trx_date", "ngrs_flag", "upstream_name")
 SCHEMA = """
     trx_date date, ngrs_flag string, upstream_name string, row_count bigint, late_rows bigint,
     total_trx bigint, total_amount double, last_event_date date"""
-COMBINE = {
-    "row_count": sum_skipping_nulls,
-    "late_rows": sum_skipping_nulls,
-    "total_trx": sum_skipping_nulls,
-    "total_amount": sum_skipping_nulls,
-    "last_event_date": F.greatest,
-}
+SUMS = ("row_count", "late_rows", "total_trx", "total_amount")
+COMBINE = dict.fromkeys(SUMS, sum_skipping_nulls) | {"last_event_date": F.greatest}
+
+
+class RowsWithdrawnError(RuntimeError):
+    """Rows that the stored totals include are no longer in the source."""
 
 
 def daily_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Open the stored totals; the table's labels are the months loaded so far."""
+    """Open the stored totals; the table's labels are the months loaded so far, and their revisions."""
     return KeyedTable(spark, f"{output_dir}/recharge_daily_totals", SCHEMA, KEYS)
 
 
@@ -41,16 +42,43 @@ def total_load(recharges: DataFrame) -> DataFrame:
     )
 
 
+def _change_since(totals: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Subtract a month's totals as they were loaded from what they are now, and keep the keys that differ."""
+    both = totals.unionByName(loaded.withColumns({name: -F.col(name) for name in SUMS}))
+    change = both.groupBy(*KEYS).agg(*sums(*SUMS), F.max("last_event_date").alias("last_event_date"))
+    return change.where(" OR ".join(f"round({name}, 2) != 0" for name in SUMS))
+
+
+def _merge_month(table: KeyedTable, totals: DataFrame, month: str) -> bool:
+    """Merge what is new in a month's totals. Each load's totals are kept, for the next one to be compared with."""
+
+    def label(revision: int) -> str:
+        return f"{month}.{revision}" if revision else month
+
+    revision = next(number for number in count() if not table.has_loaded(label(number)))
+    increments = totals = checkpoint(totals)
+    if revision:
+        loaded = table.spark.read.schema(SCHEMA).parquet(f"{table.path}_loads/{label(revision - 1)}")
+        increments = checkpoint(_change_since(totals, loaded))
+        (least_growth,) = increments.agg(F.min("row_count")).first()
+        if least_growth is None:
+            return False
+        if least_growth < 0:
+            raise RowsWithdrawnError(f"Top-ups of {month} were loaded and are now missing; rebuild {table.path}.")
+    publish(table.spark, f"{table.path}_loads/{label(revision)}", totals.write.parquet)
+    return table.merge(increments, label(revision), COMBINE)
+
+
 def recharge_late_merge(
     spark: SparkSession, data_dir: str, *, months: Months = None, output_dir: str | None = None
 ) -> DataFrame:
     """Merge monthly loads of top-ups into stored totals by transaction day, late rows included.
 
-    A month that the table has already taken is passed over, so the job can be repeated or resumed at will.
-    For the same reason, load a month only once it has ended.
+    The job can be repeated or resumed at will. A month that was loaded before adds only what it has gained since,
+    so it may still be open. If it has lost rows, the job fails.
     """
     table = daily_totals_table(spark, output_folder(spark, output_dir))
     for month in months_in_table(spark, data_dir, "recharges", months):
-        merged = table.merge(total_load(read_table(spark, data_dir, "recharges", [month])), month, COMBINE)
-        log.info("Top-ups of %s: %s", month, "merged" if merged else "already loaded")
+        merged = _merge_month(table, total_load(read_table(spark, data_dir, "recharges", [month])), month)
+        log.info("Top-ups of %s: %s", month, "merged" if merged else "unchanged")
     return table.read()

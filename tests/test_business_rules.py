@@ -13,7 +13,7 @@ from mastlens.plans.packages.features import site_product_features
 from mastlens.plans.pilot.takeup import pilot_takeup_transactions
 from mastlens.plans.recharges import composition
 from mastlens.plans.recharges.channels import recharge_channel_labels
-from mastlens.plans.recharges.late_loads import daily_totals_table, recharge_late_merge
+from mastlens.plans.recharges.late_loads import RowsWithdrawnError, daily_totals_table, recharge_late_merge
 from mastlens.plans.sites import decision
 from mastlens.plans.sites.mart import site_coverage_mart
 from mastlens.plans.sql_text import sql_for
@@ -92,6 +92,19 @@ def test_late_top_ups_are_merged_once_however_the_loads_are_run(spark, tmp_path)
     assert daily_totals_table(spark, output_dir).labels() == ["202110", "202111"]
 
 
+def test_a_month_that_was_still_open_adds_what_it_gained_and_refuses_a_loss(spark, tmp_path):
+    def load(name, *amounts):
+        data_dir = write_tables(tmp_path / name, recharges=[top_up(NOVEMBER, amount) for amount in amounts])
+        return recharge_late_merge(spark, data_dir, output_dir=str(tmp_path)).select("row_count", "total_amount")
+
+    assert_rows(load("early", 1.0), [(1, 1.0)])
+    assert_rows(load("later", 1.0, 2.0), [(2, 3.0)])
+    assert_rows(load("unchanged", 1.0, 2.0), [(2, 3.0)])
+    with pytest.raises(RowsWithdrawnError, match="202111"):
+        load("shrunk", 1.0)
+    assert daily_totals_table(spark, str(tmp_path)).labels() == ["202111", "202111.1"]
+
+
 def test_a_pilot_window_still_uses_the_whole_months_cells(spark, tmp_path):
     days = [date(2021, 11, day) for day in (9, 10, 11, 12)]
     data_dir = write_tables(

@@ -6,7 +6,7 @@ import pytest
 
 from mastlens.cli import build_parser, main
 from mastlens.jobs import JOBS
-from tests.support import assert_rows
+from tests.support import assert_rows, cell, write_tables
 
 
 def test_the_help_lists_every_job():
@@ -15,8 +15,22 @@ def test_the_help_lists_every_job():
 
 
 def test_options_get_their_types():
-    options = build_parser().parse_args(["monthly_outlet_run", "tables", "--run-date", "2022-03-31"])
-    assert (options.data_dir, options.run_date, options.output_dir) == ("tables", date(2022, 3, 31), None)
+    options = build_parser().parse_args(["monthly_outlet_run", "in", "--run-date", "2022-03-31", "--output-dir", "out"])
+    assert (options.data_dir, options.run_date, options.output_dir) == ("in", date(2022, 3, 31), "out")
+
+
+@pytest.mark.parametrize("job", ["monthly_outlet_run", "recharge_late_merge"])
+def test_a_job_that_resumes_needs_its_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "tables"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_chosen_keys_can_be_looked_up(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, cell_sites=[cell("1", "NORTH"), cell("2", "SOUTH"), cell("3", "WEST")])
+    main(["cell_site_pairs", data_dir, "--where", "site_id IN ('NORTH', 'WEST')"])
+    shown = capsys.readouterr().out
+    assert "NORTH" in shown and "WEST" in shown and "SOUTH" not in shown
 
 
 def test_a_result_is_saved_but_never_over_an_existing_folder(spark, sample_dir, tmp_path):
