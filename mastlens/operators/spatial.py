@@ -5,10 +5,12 @@ centre. Its *wide* coverage adds everything up to ``Reach.near`` metres, in the
 and areas are taken in the Web Mercator plane.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,28 +162,79 @@ def _swept_area(radius: float) -> Column:
     return F.expr(f"({up_to('stop')} - {up_to('start')}) / 2")
 
 
+def _trace(shapes: pa.Array, reach: Reach) -> pa.Array:
+    """Give the core and the wide outline of each shape. Points cross to and from Arrow as flat arrays."""
+    rings = shapes.flatten().flatten()
+    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
+    nested = (x + 1j * y).tolist()
+    for lists in (rings, shapes.flatten(), shapes):
+        ends = lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+        nested = [nested[start:end] for start, end in pairwise([0, *ends])]
+
+    def core_and_wide(pieces: list) -> list:
+        core = cut_to_disc(as_region(pieces), reach.core)
+        return [as_pieces(core), as_pieces(join_with_disc(core, reach.near))]
+
+    nested, offsets = [core_and_wide(pieces) if pieces else [] for pieces in nested], []
+    for _ in ("rows", "outlines", "pieces", "rings"):
+        offsets.append(np.cumsum([0, *map(len, nested)]))
+        nested = list(chain.from_iterable(nested))
+    points = np.array(nested, complex)
+    traced = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
+    for level in reversed(offsets):
+        traced = pa.ListArray.from_arrays(level, traced)
+    return traced
+
+
+def _plain_outlines(reach: Reach) -> Column:
+    """The core and wide outline of a ``shape`` that lies within, between or beyond the circles; null for others."""
+
+    def disc(radius: float) -> Column:
+        (ring,) = join_with_disc([], radius)
+        points = [{"x": point.real, "y": point.imag} for point in ring]
+        return F.parse_json(F.lit(json.dumps([[points]]))).cast(geometry.SHAPE_TYPE)
+
+    shape, nothing = F.col("shape"), F.array().cast(geometry.SHAPE_TYPE)
+    near, core, around = disc(reach.near), disc(reach.core), geometry.covers_point("edges", "0", "0")
+    beyond = F.when(around, F.array(core, core)).otherwise(F.array(nothing, near))
+    between = F.array(shape, F.when(around, shape).otherwise(F.concat(shape, near)))
+    return (
+        F.when(F.col("farthest") <= reach.near, F.array(shape, near))
+        .when(F.col("nearest") > reach.core, beyond)
+        .when((F.col("nearest") > reach.near) & (F.col("farthest") <= reach.core), between)
+    )
+
+
+def with_plain_outlines(zones: DataFrame, reach: Reach) -> DataFrame:
+    """Restate each ``shape`` in metres from its centre, and add its ``plain`` outlines if it needs no tracing."""
+    along = "try_divide(e.x1 * (e.x1 - e.x2) + e.y1 * (e.y1 - e.y2), pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))"
+    along = f"least(greatest({along}, 0), 1)"
+    to_edge = f"hypot(e.x1 + {along} * (e.x2 - e.x1), e.y1 + {along} * (e.y2 - e.y1))"
+    distances = {
+        "nearest": F.expr(f"array_min(transform(flatten(edges), e -> {to_edge}))"),
+        "farthest": F.expr("array_max(transform(flatten(edges), e -> hypot(e.x1, e.y1)))"),
+    }
+    measured = _around_centre(zones).withColumn("edges", geometry.piece_edges("shape")).withColumns(distances)
+    return measured.withColumn("plain", _plain_outlines(reach)).drop("edges", *distances)
+
+
 def outlines(zones: DataFrame, key: str, reach: Reach) -> DataFrame:
-    """Draw each zone's ``core`` and ``wide`` ``coverage`` as ``coverage_wkt``, in degrees."""
-    core_radius, near_radius = reach
+    """Draw each zone's ``core`` and ``wide`` ``coverage`` as ``coverage_wkt``, in degrees.
 
-    def trace(shape: Sequence) -> list:
-        pieces = [[[complex(point["x"], point["y"]) for point in ring] for ring in piece] for piece in shape]
-        core = cut_to_disc(as_region(pieces), core_radius)
-        return [
-            [[[(point.real, point.imag) for point in ring] for ring in piece] for piece in as_pieces(region)]
-            for region in (core, join_with_disc(core, near_radius))
-        ]
+    Only a shape whose boundary lies on both sides of a circle is sent to Python to be traced.
+    """
 
     @F.arrow_udf(f"array<{geometry.SHAPE_TYPE}>")
-    def core_and_wide(shapes: pa.Array) -> pa.Array:
-        return pa.array([trace(shape) for shape in shapes.to_pylist()], pa.list_(shapes.type))
+    def traced(shapes: pa.Array) -> pa.Array:
+        return _trace(shapes, reach)
 
     def in_degrees(x: Column, y: Column) -> tuple[Column, Column]:
         return geometry.to_degrees(x + F.col("centre_x"), y + F.col("centre_y"))
 
     return (
-        _around_centre(zones)
-        .select(key, "centre_x", "centre_y", F.posexplode(core_and_wide("shape")).alias("kind", "outline"))
+        with_plain_outlines(zones, reach)
+        .withColumn("both", F.coalesce("plain", traced(F.expr("if(plain IS NULL, shape, NULL)"))))
+        .select(key, "centre_x", "centre_y", F.posexplode_outer("both").alias("kind", "outline"))
         .withColumn("outline", geometry.move_points("outline", in_degrees))
         .select(
             key,

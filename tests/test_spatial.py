@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from mastlens.operators.spatial import with_plain_outlines
 from mastlens.plans.sites import coverage
+from mastlens.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, frame_of, read_frame, rows_of, write_tables
 
@@ -142,6 +144,20 @@ def test_areas(spark, shapes_dir):
         assert areas[name] == pytest.approx(counted, rel=0.005), name
 
 
+@pytest.mark.parametrize(
+    ("half_width", "east", "pieces"),
+    [(300, 0, [1, 1]), (2_000, 0, [1, 1]), (500, 3_000, [1, 2]), (6_000, 0, [1, 1]), (500, 9_000, [0, 1])]
+    + [(900, 0, None), (4_000, 0, None)],
+)
+def test_only_a_shape_that_crosses_a_circle_needs_tracing(spark, tmp_path, half_width, east, pieces):
+    square = half_width * np.array([(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]) + (east, 0)
+    corners = ", ".join(f"{10 + x / 111_319.5} {y / 111_319.5}" for x, y in square)
+    site = {"site_id": "A", "longitude_fix": 10.0, "latitude_fix": 0.0, "geometry_wkt": f"POLYGON (({corners}))"}
+    zones = coverage.site_zones(read_table(spark, write_tables(tmp_path, sites=[site]), "sites"))
+    plain = with_plain_outlines(zones, coverage.REACH).first().plain
+    assert (plain and list(map(len, plain))) == pieces
+
+
 @pytest.mark.parametrize("folder", ["shapes_dir", "messy_dir"])
 def test_outlines_hold_the_covered_points(spark, request, probes, folder):
     data_dir = request.getfixturevalue(folder)
