@@ -40,6 +40,8 @@ def slices(batches: Iterator[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iter
     for batch in batches:
         sizes = sum(pc.binary_length(column).to_numpy() for column in batch.columns if "binary" in str(column.type))
         yield from (batch[part] for part in balanced(sizes, budget))
+        # Workers outlive their tasks, and Arrow's allocator would hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:

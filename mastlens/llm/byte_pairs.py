@@ -7,6 +7,7 @@ each for all its positions at once, and only the pairs beside a merge are looked
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import count, pairwise
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import changes, distinct, lengths_of, offsets_of
-from mastlens.llm.batches import SLICE_BYTES, balanced, decoded, on_texts, with_fields
+from mastlens.llm.batches import SLICE_BYTES, balanced, on_texts, with_fields
+from mastlens.llm.words import cut_at_spaces
 
 # The pattern that cuts a text into words for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = regex.compile(SPLIT_PATTERN)
 _NONE = -1
 
 
@@ -36,10 +39,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Vocabulary:
     """Ranked tokens. A token's rank is its id, and two tokens merge if their bytes together are a token."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self.ranks, self._split = dict(ranks), regex.compile(pattern)
+        self.ranks, by_id = dict(ranks), {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -57,10 +61,27 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """Return the ids of each text."""
-        numbers = defaultdict(count().__next__)
-        words = [np.fromiter(map(numbers.__getitem__, self._split.findall(text)), np.int32) for text in decoded(texts)]
-        by_word = _MergeReplay(self, [word.encode() for word in numbers]).run().take(np.concatenate(words))
-        return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(lengths_of(words))), by_word.values)
+        pieces, text_bounds = cut_at_spaces(texts)
+        pieces, numbers = pieces.dictionary_encode(), defaultdict(count().__next__)
+        words, piece_bounds = array("i"), array("i", [0])
+        for piece in pieces.dictionary.to_numpy(zero_copy_only=False):
+            words.extend(map(numbers.__getitem__, _SPLIT.findall(piece.decode("utf-8", "replace"))))
+            piece_bounds.append(len(words))
+        by_word = _MergeReplay(self, [word.encode() for word in numbers]).run()
+        by_piece = _regrouped(by_word.take(np.array(words)), np.array(piece_bounds))
+        return _regrouped(by_piece.take(pieces.indices), text_bounds)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Return the bytes of each list of ids, or null if it is null or holds a null or unknown id."""
+        flat = ids.flatten().fill_null(_NONE).to_numpy()
+        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Join the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 class _MergeReplay:
@@ -132,7 +153,7 @@ class _MergeReplay:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", replay_bytes: int = 8 << 20) -> DataFrame:
-    """Add ``ids``, the tokens that tiktoken gives for the same ranks and pattern without special tokens.
+    """Add ``ids``, the tokens that tiktoken gives for the same ranks and ``SPLIT_PATTERN`` without special tokens.
 
     Null and empty texts have no ids. One replay serves ``replay_bytes`` of text; more is faster and takes more memory.
     """
@@ -142,16 +163,22 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", rep
 
 def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for. It is null if the list is, or holds a null or unknown id."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for part in balanced(lengths, SLICE_BYTES):
-                flat = batch[part].flatten().fill_null(_NONE).to_numpy()
-                pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-                lists = pa.ListArray.from_arrays(offsets_of(lengths[part]), pieces, mask=batch[part].is_null())
-                yield pc.binary_join(lists, b"")
+            for part in balanced(batch.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
+                yield vocabulary.decode(batch[part])
 
     return documents.withColumn("decoded", F.arrow_udf(spell, "binary")(ids))
+
+
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", replay_bytes: int = 8 << 20
+) -> DataFrame:
+    """Do ``encode`` and then ``decode`` with one Python worker per task, where chaining them would take two."""
+
+    def there_and_back(texts: list[bytes]) -> tuple:
+        ids = vocabulary.encode(texts)
+        return ids, vocabulary.decode(ids)
+
+    return with_fields(documents, on_texts(there_and_back, "ids array<int>, decoded binary", text, budget=replay_bytes))

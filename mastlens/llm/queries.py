@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with the multilingual vocabulary and decode it again."""
     vocabulary = byte_pairs.Vocabulary(byte_pairs.read_ranks(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)))
-    return byte_pairs.decode(byte_pairs.encode(read_corpus(spark, data_dir), vocabulary), vocabulary).select(
+    return byte_pairs.encode_and_decode(read_corpus(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("ids")).alias("ids_sha256"),

@@ -26,7 +26,9 @@ def library_for(path):
     if path.endswith(".json"):
         tokenizer = Tokenizer.from_file(path)
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return library(read_ranks(path)) if path.endswith(".tiktoken") else sentencepiece.SentencePieceProcessor(path).encode
+    if path.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(path).encode
+    return library(read_ranks(path))
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -54,7 +56,9 @@ def test_a_vocabulary_needs_every_byte():
         Vocabulary({b"a": 0})
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
+)
 def test_counting_in_pieces_equals_counting_whole_texts(name):
     counter, whole = TokenCounter(tokenizer_file(name)), library_for(tokenizer_file(name))
     assert counter.cuts_texts
