@@ -50,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens.
     """
     vocabulary = byte_pairs.Vocabulary(byte_pairs.read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    rows = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    rows = byte_pairs.encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
 
