@@ -49,6 +49,7 @@ _JOBS = (
     recommender.reorder_model_metrics,
     recommender.reorder_class_report,
     recommender.reorder_roc_curve,
+    recommender.reorder_learning_curve,
     package_tuning.reorder_grid_search,
     activity.outlet_monthly_activity,
     activity.site_outlet_dataset,
@@ -71,6 +72,8 @@ _JOBS = (
     decision.site_quartile_scores,
     decision.optimum_outlet_by_index_group,
     decision.site_decision_matrix,
+    decision.site_decision_summary,
+    decision.sites_per_archetype,
     index_groups.site_index_groups,
     index_groups.site_index_k_sweep,
     index_groups.site_index_group_summary,
@@ -100,6 +103,7 @@ _JOBS = (
     lapse_model.lapse_predictions,
     lapse_model.lapse_model_report,
     lapse_model.lapse_feature_importance,
+    lapse_model.lapse_learning_curve,
     samples.lapse_train_test_split,
     samples.lapse_undersample,
     samples.lapse_smote,
@@ -109,6 +113,9 @@ _JOBS = (
     segments.lapser_segment_box_statistics,
     segments.lapser_pca_segments,
     segments.lapser_pca_segment_profiles,
+    segments.lapser_segment_summary,
+    segments.predicted_lapser_summary,
+    segments.predicted_lapser_correlation,
     lapse_tuning.lapser_elbow_sweep,
     lapse_tuning.lapser_silhouette_sweep,
     lapse_tuning.lapser_pca_variance,

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.profiling import histograms
-from mastlens.operators.quantiles import box_statistics, flag_outliers, quartile_bands
+from mastlens.operators.quantiles import box_statistics, describe, flag_outliers, quartile_bands
 from mastlens.operators.ranking import best_settings
 from mastlens.operators.reshape import to_long
 from mastlens.plans.sites.index_groups import group_by_index
 from mastlens.plans.sites.mart import DEFAULT_MONTH, SITE_LABELS, build_mart
 from mastlens.runtime import checkpoint, output_folder
 from mastlens.sources.csv_files import publish_csv
+from mastlens.sources.tables import read_table
 
 FENCED_MEASURES = ["out_active", "total_rev_out", "revenue_total", "demand_forecast", "total_rech", "pop"]
 PEERS = ["kabupaten", "archetype", "site_index_group"]
@@ -128,3 +129,15 @@ def site_decision_matrix(
     """Export the decision matrix: every site's expansion score beside its optimum outlet count."""
     matrix = decision_matrix(_stored_mart(spark, data_dir, month, wide=wide, mix_dir=mix_dir))
     return publish_csv(matrix, f"{output_folder(spark, output_dir)}/site_decision_matrix")
+
+
+def site_decision_summary(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Give count, mean, spread, extremes and quartiles of every number in the decision matrix."""
+    matrix = checkpoint(decision_matrix(_stored_mart(spark, data_dir, month)))
+    return describe(matrix, [name for name, kind in matrix.dtypes if kind != "string"])
+
+
+def sites_per_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sites and cities of each archetype, to see which have enough peers for an optimum."""
+    sites = read_table(spark, data_dir, "sites").groupBy(F.expr("nullif(archetype, '0') AS archetype"))
+    return sites.agg(F.count("*").alias("site_count"), F.count_distinct("kabupaten").alias("city_count"))

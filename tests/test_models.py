@@ -279,7 +279,15 @@ def test_the_reorder_class_report_is_balanced_in_training(spark):
     assert len(report) == 8 and support["train", "0"] == support["train", "1"] > 0
 
 
-def test_the_grid_search_ranks_27_settings_and_saves_the_best(spark, tmp_path):
+def test_the_grid_search_ranks_27_settings_and_saves_the_best(spark, tmp_path, monkeypatch):
+    fit = Examples.fit
+
+    def finished_fit(examples, settings):
+        classifier = fit(examples, settings)
+        assert len(classifier.curve) == classifier.tree_count + settings.patience, "it ended while still improving"
+        return classifier
+
+    monkeypatch.setattr(Examples, "fit", finished_fit)
     trials = frame_of(tuning.reorder_grid_search(spark, sample_folder("sf0.001"), output_dir=str(tmp_path)))
     order = ["mean_test_auc", "n_estimators", "max_depth", "learning_rate"]
     assert trials.sort_values(order, ascending=[False, True, True, True]).rn.tolist() == list(range(1, 28))

@@ -6,6 +6,8 @@ from mastlens.jobs import JOBS
 from mastlens.plans.sql_text import sql_for, statement_files
 from tests.support import assert_matches_sql, final_plan, run_ahead
 
+SLOW_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, messy_dir):
@@ -20,4 +22,13 @@ def results(request, spark, messy_dir):
 def test_job_matches_its_statement(results, messy_dir, name):
     rows, plan = results[name].result()
     assert_matches_sql(rows, sql_for(name), messy_dir)
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
+    assert not [slow for slow in SLOW_STEPS if slow in plan]
+
+
+@pytest.mark.parametrize("name", ["recharge_composition"])
+def test_no_step_before_a_publication_has_a_slow_plan(spark, results, name):
+    results[name].result()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(number).physicalPlanDescription() for number in range(executions.size())]
+    assert any("InsertIntoHadoopFsRelationCommand" in plan for plan in plans)
+    assert not [slow for plan in plans for slow in SLOW_STEPS if slow in plan]
