@@ -61,8 +61,7 @@ def settle(lookup: DataFrame) -> DataFrame:
 def settle_and_inspect(lookup: DataFrame) -> tuple[DataFrame, pa.Table | None]:
     """Settle a lookup, and also return its rows if it is a short one."""
     stored = checkpoint(lookup)
-    head = stored.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(head) > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    if stored.count() > BROADCAST_ROWS or (head := stored.toArrow()).nbytes > BROADCAST_BYTES:
         return stored, None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)), head
 
