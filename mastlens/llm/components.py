@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint
 
-# Arrow batches of edges that a task contracts at a time.
-_BATCHES_AT_ONCE = 100
+# The edges that a task should get, and the most Arrow batches of them that it contracts at a time.
+_EDGES_PER_TASK, _BATCHES_AT_ONCE = 500_000, 100
 
 
 def _lowest(edges: DataFrame, end: str) -> DataFrame:
@@ -56,8 +56,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row itself. Links with a null and links of a node to itself are ignored.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = edges.where("high > low").distinct()
+    edges = edges.where("high > low")
     while True:
+        # The fuller a task is, the more of its edges touch each other.
+        edges = checkpoint(edges)
+        edges = edges.coalesce(1 + edges.count() // _EDGES_PER_TASK)
         edges = checkpoint(edges.mapInArrow(_contract_locally, "high long, low long"))
         if _are_stars(edges):
             return edges.toDF("node", "component")

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from mastlens.llm import selection
+from mastlens.llm import components, selection
 from mastlens.llm.arrays import lengths_of
 from mastlens.llm.components import connected_components
 from mastlens.llm.jaccard import drop_near_duplicates, near_duplicate_groups
@@ -94,7 +94,9 @@ def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(corpus(spark, [])).count() == 0
 
 
-def test_a_shuffled_path_is_one_component(spark):
+def test_a_shuffled_path_that_no_task_sees_whole_is_one_component(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", 8)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = random.Random(1).sample(range(40), 40)
     links = small_table(spark, [*zip(path, path[1:]), (50, 51), (60, 60), (None, 61)], "one long, other long")
     assert_rows(connected_components(links), [*((node, 0) for node in range(1, 40)), (51, 50)])
