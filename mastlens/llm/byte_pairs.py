@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import changes, distinct, lengths_of, offsets_of
-from mastlens.llm.batches import SLICE_BYTES, balanced, on_texts, with_fields
+from mastlens.llm.batches import balanced, on_texts, with_fields
 from mastlens.llm.words import cut_at_spaces
 
 # The pattern that cuts a text into words for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _NONE = -1
+# Looking up pairs and spelling tokens take several temporary arrays, so both go by so many at a time.
+_POSITIONS_AT_ONCE = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -73,6 +75,10 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Return the bytes of each list of ids, or null if it is null or holds a null or unknown id."""
+        parts = balanced(ids.value_lengths().fill_null(0).to_numpy(), _POSITIONS_AT_ONCE)
+        return pa.chunked_array([self._spell(ids[part]) for part in parts], pa.binary()).combine_chunks()
+
+    def _spell(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(_NONE).to_numpy()
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
@@ -104,7 +110,8 @@ class _MergeReplay:
         self._due = np.full(len(positions), _NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._ranks: list[int] = []
-        self._enter(positions[:-1])
+        for some in np.array_split(positions[:-1], 1 + len(positions) // _POSITIONS_AT_ONCE):
+            self._enter(some)
 
     def _enter(self, positions: np.ndarray) -> None:
         """Index the pairs that start at ``positions``. Their older entries go stale, and ``_due`` tells so."""
@@ -165,9 +172,7 @@ def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Da
     """Add ``decoded``, the bytes that the ids stand for. It is null if the list is, or holds a null or unknown id."""
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in balanced(batch.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
-                yield vocabulary.decode(batch[part])
+        return map(vocabulary.decode, batches)
 
     return documents.withColumn("decoded", F.arrow_udf(spell, "binary")(ids))
 
