@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,16 @@ SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Have the session send texts to Python in small batches, unless its owner has chosen a size.
+
+    A batch is held several times over outside the heap, and Spark's default of 64 MB can fill a small executor.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def utf8(text: str | Column) -> Column:
     """The bytes of a text; null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -27,7 +27,7 @@ from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint, spread
 
 # A shingle is counted where it is in so many documents of a stretch of text. One that never is can't be hot.
-_STRETCH_BYTES, _LEAST_IN_STRETCH = 16 << 20, 3
+_SLICES_PER_STRETCH, _LEAST_IN_STRETCH = 32, 3
 # The most shingles that count as frequent, which every task gets; and the count from which they go in triples.
 _FREQUENT_TOKENS, _VERY_FREQUENT = 500_000, 1_000
 # What a document weighs in a tile apart from its shingles, which bounds the documents of a tile.
@@ -35,12 +35,13 @@ _DOCUMENT_WEIGHT = 400
 
 
 def _sets(part: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    return [tokens for piece in slices([part]) for tokens in shingle_tokens(piece["bytes"].to_pylist(), width)]
+    return shingle_tokens(part["bytes"].to_pylist(), width)
 
 
 def _count_locally(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, _STRETCH_BYTES):
-        tokens = np.concatenate(_sets(part, width))
+    by_slice = (np.concatenate(_sets(part, width)) for part in slices(batches))
+    while stretch := list(islice(by_slice, _SLICES_PER_STRETCH)):
+        tokens = np.concatenate(stretch)
         tokens.sort()
         surplus = tokens[_LEAST_IN_STRETCH - 1 :]
         surplus = surplus[surplus == tokens[: len(surplus)]]
