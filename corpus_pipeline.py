@@ -2,13 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns of ``documents``. Any value may be null, rows may repeat and the table may be empty; each stage says what
-it then does.
+it then does. Python workers of one stage outlive it, so every stage keeps the session's Arrow batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.llm import byte_pairs
+from mastlens.llm.batches import limit_arrow_batches
 from mastlens.llm.decontamination import drop_contaminated
 from mastlens.llm.jaccard import drop_near_duplicates
 from mastlens.llm.language import drop_unidentified, fit_languages
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own ``lang`` may be null or wrong; it is not consulted. If no document has one, all go.
     """
+    limit_arrow_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))
 
 
@@ -31,16 +33,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     One of repeated rows stays. Documents without words or without an id link with nothing, and stay.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks like ``[EMAIL]``, and recount ``n_chars`` where that happened. All rows stay."""
+    limit_arrow_batches(spark)
     return redact(docs, fit_span_classifier(docs), length="n_chars")
 
 
@@ -49,6 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
+    limit_arrow_batches(spark)
     vocabulary = byte_pairs.Vocabulary(byte_pairs.read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     rows = byte_pairs.encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
