@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,6 +22,8 @@ from mastlens.runtime import checkpoint, for_iteration, small_table
 _MISSING = -1e18
 # Equal examples are merged into at most this many heavier ones, which still satisfy any usual minimum per leaf.
 _MOST_COPIES = 100
+# Where the best round is first looked for: within so many trees, then within so many divided by the learning rate.
+_EARLY_TREES, _FULL_STEPS = 30, 4
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,14 @@ class Boosting:
     feature_share: float = 1.0
     seed: int = DEFAULT_SEED
 
+    def budgets(self) -> Iterator[int]:
+        """Yield growing numbers of trees to try, up to ``max_trees``. They decide a fit's cost, never its result."""
+        budget = _EARLY_TREES + self.patience
+        while budget < self.max_trees:
+            yield budget
+            budget = max(2 * budget, round(_FULL_STEPS / self.learning_rate) + self.patience)
+        yield self.max_trees
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -128,15 +138,13 @@ class Examples:
             return Classifier(self.features, None)
         if self.held_out is None:
             return Classifier(self.features, self._grow(settings, min(settings.patience, settings.max_trees)))
-        budget = 4 * settings.patience
-        while True:
-            model = self._grow(settings, min(budget, settings.max_trees))
+        for budget in settings.budgets():
+            model = self._grow(settings, budget)
             curve = self._held_out_curve(model)
-            rounds = rounds_until_stop(curve, settings.patience)
-            if rounds or budget >= settings.max_trees:
-                curve = curve[:rounds]
-                return Classifier(self.features, _first_trees(model, 1 + curve.index(max(curve))), tuple(curve))
-            budget *= 3
+            if rounds := rounds_until_stop(curve, settings.patience):
+                break
+        curve = curve[:rounds]
+        return Classifier(self.features, _first_trees(model, 1 + curve.index(max(curve))), tuple(curve))
 
     def _grow(self, settings: Boosting, trees: int) -> GBTClassificationModel:
         trainer = GBTClassifier(

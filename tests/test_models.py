@@ -72,6 +72,22 @@ def test_training_goes_on_through_a_stall_and_keeps_only_the_trees_up_to_the_bes
     assert (classifier.tree_count, sum(classifier.split_counts().values()), len(classifier.curve)) == (8, 8, 10)
 
 
+@pytest.mark.parametrize("settings", [model.SETTINGS, recommender.SETTINGS, tuning.GRID[0], Boosting(0.1, 1, 1)])
+def test_budgets_grow_until_the_tree_limit(settings):
+    budgets = list(settings.budgets())
+    assert budgets == sorted(set(budgets)) and budgets[-1] == settings.max_trees
+
+
+def test_budgets_do_not_change_the_classifier(toy_rows, monkeypatch):
+    noisy = toy_rows.withColumn("label", F.expr("label ^ int(pmod(hash(x, noise, fold), 5) = 0)"))
+    examples = Examples.prepare(noisy, ["noise", "x"], "label", F.col("fold") == 1)
+    settings = Boosting(learning_rate=0.3, max_depth=2, patience=3, row_share=0.5, feature_share=0.5)
+    usual = examples.fit(settings)
+    monkeypatch.setattr(Boosting, "budgets", lambda _: [2, 20, 100])
+    other = examples.fit(settings)
+    assert (other.curve, other.split_counts()) == (usual.curve, usual.split_counts())
+
+
 def test_cross_validation_fits_again_only_where_the_tree_limit_was_reached(toy_rows, monkeypatch):
     fitted, fit = [], Examples.fit
 
