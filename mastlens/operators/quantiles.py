@@ -17,6 +17,8 @@ from mastlens.operators.reshape import to_long, with_every_measure
 from mastlens.operators.running import running_totals
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# Each measure's three quartiles, which are ``None`` if it has no values.
+Quartiles = Mapping[str, Sequence[float | None]]
 # Tukey's rule: a fence stands this many interquantile ranges beyond the quantile.
 FENCE_FACTOR = 1.5
 
@@ -125,9 +127,23 @@ def flag_outliers(
     return fenced.select(*rows.columns, names_that_hold(outside).alias("outside_columns"))
 
 
-def quartile_bands(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
-    """Return, per measure, an expression for its quartile from 1 to 4 among ``rows``; null counts as 4."""
-    quartiles = exact_quantiles(rows, measures, list(QUARTILES.values()))
+def exact_quartiles(rows: DataFrame, measures: Sequence[str]) -> Quartiles:
+    """Find the quartiles of the measures over all rows, once for any number of fences and bands."""
+    return exact_quantiles(rows, list(dict.fromkeys(measures)), list(QUARTILES.values()))
+
+
+def within_fences(quartiles: Quartiles, measures: Sequence[str]) -> Column:
+    """Whether none of the measures is beyond the fences of its quartiles; null never is."""
+
+    def is_outside(measure: str) -> Column:
+        low, _, high = ("double(NULL)" if value is None else f"double('{value}')" for value in quartiles[measure])
+        return _is_outside_fence(measure, low, high)
+
+    return F.size(names_that_hold({measure: is_outside(measure) for measure in measures})) == 0
+
+
+def quartile_bands(quartiles: Quartiles) -> dict[str, Column]:
+    """Return, per measure, an expression for the quartile from 1 to 4 that it lies in; null counts as 4."""
     return {
         measure: first_match([(F.col(measure) <= top, band) for band, top in enumerate(tops, 1)], 4)
         for measure, tops in quartiles.items()

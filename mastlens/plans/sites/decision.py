@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from mastlens.operators.joins import settle, skew_join
 from mastlens.operators.profiling import histograms
-from mastlens.operators.quantiles import box_statistics, describe, flag_outliers, quartile_bands
+from mastlens.operators.quantiles import (
+    Quartiles,
+    box_statistics,
+    describe,
+    exact_quartiles,
+    flag_outliers,
+    quartile_bands,
+    within_fences,
+)
 from mastlens.operators.ranking import best_settings
 from mastlens.operators.reshape import to_long
 from mastlens.plans.sites.index_groups import group_by_index
@@ -25,34 +33,40 @@ HIGHER_IS_BETTER = {
     "population_score": "pop",
 }
 LOWER_IS_BETTER = {"market_share_score": "market_share", "rech_traditional_score": "rech_traditional_prop"}
+SCORED_MEASURES = [*HIGHER_IS_BETTER.values(), *LOWER_IS_BETTER.values()]
 SCORES = [*HIGHER_IS_BETTER, *LOWER_IS_BETTER, "minimart_score"]
 # Five quartile scores of up to 4, and 2 for having no minimart.
 BEST_TOTAL_SCORE = 22
 INHABITANTS_PER_OUTLET = 500
 
 
-def attach_optimum(mart: DataFrame) -> DataFrame:
+def attach_optimum(mart: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Add ``site_index_group`` and the ``optimum_outlet`` count of each site's city, archetype and group.
 
     The optimum is learned from selling sites that are no outliers. A site appears once per tied optimum,
-    or once with 0 if its peers give none.
+    or once with 0 if its peers give none. Pass the mart's ``quartiles`` if they are known already.
     """
+    quartiles = quartiles or exact_quartiles(mart, FENCED_MEASURES)
     sites = group_by_index(mart).select(*mart.columns, "site_index_group")
-    typical = flag_outliers(sites, FENCED_MEASURES).where("size(outside_columns) = 0 AND out_active > 0")
+    typical = sites.where(within_fences(quartiles, FENCED_MEASURES)).where("out_active > 0")
     rated = typical.withColumn("revenue_per_outlet", F.try_divide("total_rev_out", "out_active"))
     optimum = best_settings(rated, PEERS, "out_active", "revenue_per_outlet")
     attached = skew_join(sites, settle(optimum.selectExpr(*PEERS, "out_active AS optimum_outlet")), PEERS, "left")
     return attached.select(*sites.columns, F.zeroifnull("optimum_outlet").alias("optimum_outlet"))
 
 
-def score_sites(mart: DataFrame) -> DataFrame:
-    """Add the six ``SCORES``, their inputs, and ``matrix_scoring``: their share of the best possible total."""
-    sites = mart.selectExpr(
+def _with_score_inputs(mart: DataFrame) -> DataFrame:
+    return mart.selectExpr(
         "*",
         "try_divide(rech_traditional, total_rech) AS rech_traditional_prop",
         "count_idm + count_alfa AS count_minimart",
     )
-    bands = quartile_bands(sites, [*HIGHER_IS_BETTER.values(), *LOWER_IS_BETTER.values()])
+
+
+def score_sites(mart: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
+    """Add the six ``SCORES``, their inputs, and ``matrix_scoring``: their share of the best possible total."""
+    sites = _with_score_inputs(mart)
+    bands = quartile_bands(quartiles or exact_quartiles(sites, SCORED_MEASURES))
     scored = sites.withColumns(
         {score: bands[measure] for score, measure in HIGHER_IS_BETTER.items()}
         | {score: 5 - bands[measure] for score, measure in LOWER_IS_BETTER.items()}
@@ -63,7 +77,8 @@ def score_sites(mart: DataFrame) -> DataFrame:
 
 def decision_matrix(mart: DataFrame) -> DataFrame:
     """Lay out, per site and tied optimum, the figures that sales planners weigh."""
-    return attach_optimum(score_sites(mart)).selectExpr(
+    quartiles = exact_quartiles(_with_score_inputs(mart), [*SCORED_MEASURES, *FENCED_MEASURES])
+    return attach_optimum(score_sites(mart, quartiles), quartiles).selectExpr(
         *SITE_LABELS,
         "pop AS population",
         *["cb_penetration", "market_share", "site_index", "revenue_total", "demand_forecast"],

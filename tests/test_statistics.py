@@ -66,9 +66,18 @@ def test_a_value_on_the_fence_and_a_null_are_inside(spark):
     assert_rows(flagged.where("size(outside_columns) > 0"), [(19.0, 19.5, ["b"])])
 
 
+def test_known_quartiles_keep_nulls_and_values_on_the_fence(spark):
+    # The quartiles are 2 and 4, so the fences stand at -1 and 7.
+    values = [-1.5, -1.0, 2.0, 3.0, 3.0, 3.0, 4.0, 7.0, 7.5, None]
+    rows = small_table(spark, [(value, None) for value in values], "x double, unset double")
+    quartiles = quantiles.exact_quartiles(rows, ["x", "unset", "x"])
+    assert quartiles == {"x": [2, 3, 4], "unset": [None] * 3}
+    assert_rows(rows.where(~quantiles.within_fences(quartiles, ["x", "unset"])).select("x"), [(-1.5,), (7.5,)])
+
+
 def test_quartile_bands_close_on_the_right_and_put_null_last(spark):
     rows = small_table(spark, [(x, None) for x in (1.0, 2.0, 3.0, 4.0, 5.0, None)], "x double, unset double")
-    bands = quantiles.quartile_bands(rows, ["x", "unset"])
+    bands = quantiles.quartile_bands(quantiles.exact_quartiles(rows, ["x", "unset"]))
     expected = [(1.0, 1, 4), (2.0, 1, 4), (3.0, 2, 4), (4.0, 3, 4), (5.0, 4, 4), (None, 4, 4)]
     assert_rows(rows.select("x", bands["x"], bands["unset"]), expected)
 
