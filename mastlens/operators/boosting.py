@@ -46,7 +46,7 @@ class Boosting:
 
     def budgets(self) -> Iterator[int]:
         """Yield growing numbers of trees to try, up to ``max_trees``. They decide a fit's cost, never its result."""
-        budget = _EARLY_TREES + self.patience
+        budget = min(_EARLY_TREES, 3 * self.patience) + self.patience
         while budget < self.max_trees:
             yield budget
             budget = max(2 * budget, round(_FULL_STEPS / self.learning_rate) + self.patience)

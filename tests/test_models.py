@@ -83,7 +83,7 @@ def test_budgets_do_not_change_the_classifier(toy_rows, monkeypatch):
     examples = Examples.prepare(noisy, ["noise", "x"], "label", F.col("fold") == 1)
     settings = Boosting(learning_rate=0.3, max_depth=2, patience=3, row_share=0.5, feature_share=0.5)
     usual = examples.fit(settings)
-    monkeypatch.setattr(Boosting, "budgets", lambda _: [2, 20, 100])
+    monkeypatch.setattr(Boosting, "budgets", lambda _: [2, 15, 100])
     other = examples.fit(settings)
     assert (other.curve, other.split_counts()) == (usual.curve, usual.split_counts())
 
