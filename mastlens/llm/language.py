@@ -18,8 +18,8 @@ from mastlens.llm.selection import bounded_sample, filter_by_text
 from mastlens.llm.words import LETTERS
 
 UNDETERMINED = "und"
-# All blocks of all texts are parsed side by side, and a phrase ends with its block.
-BLOCK_BYTES = 256
+# All blocks of all texts are parsed side by side, each after a run-up over the end of the block before it.
+BLOCK_BYTES, _RUN_UP_BYTES = 256, 64
 _SNIPPET_CHARS = 200
 _PADDING, _FOREIGN = 0, 1
 _LETTER = regex.compile(r"\p{L}")
@@ -56,6 +56,18 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     return moves
 
 
+class Blocks:
+    """Texts padded to whole blocks. ``columns`` holds the first byte of every block, then the second, and so on."""
+
+    def __init__(self, texts: list[bytes]):
+        counts = np.maximum(1, -(-lengths_of(texts) // BLOCK_BYTES))
+        padded = b"".join(text.ljust(count * BLOCK_BYTES, b"\0") for text, count in zip(texts, counts))
+        self.columns = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.tobytes()
+        self.firsts = offsets_of(counts)[:-1]
+        self.continues = np.ones(counts.sum(), bool)
+        self.continues[self.firsts] = False
+
+
 class CrossParser:
     """The suffix automaton of one reference text, as a table in which a failed move begins the next phrase.
 
@@ -75,15 +87,39 @@ class CrossParser:
         # A phrase is a position in the reference or one of 256 literal bytes.
         self.phrase_bits = np.log2(len(reference) + 256)
 
-    def parse(self, columns: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Count each block's phrases and foreign bytes, given the first bytes of all blocks, then the second..."""
-        steps = np.frombuffer(columns.translate(self._symbols), np.uint8).reshape(BLOCK_BYTES, -1)
+    def _read_blocks(self, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the state in which each block ends, and how many phrases begin in it."""
         table, width = self._table.ravel(), self._table.shape[1]
-        states, phrases = np.zeros(steps.shape[1], table.dtype), np.zeros(steps.shape[1], np.int64)
+        phrases = np.zeros(len(states), np.int64)
         for symbols in steps:
             states = table.take(states * np.int64(width) + symbols)
             phrases += states < width
-        return phrases - (steps == _PADDING).sum(axis=0), (steps == _FOREIGN).sum(axis=0)
+        return states, phrases
+
+    def _read_block(self, state: int, symbols: bytes) -> tuple[int, int]:
+        table, width, phrases = self._table.data, self._table.shape[1], 0
+        for symbol in symbols:
+            state = table[state, symbol]
+            phrases += state < width
+        return state, phrases
+
+    def parse(self, blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+        """Count each text's phrases, which may be of any length, and its bytes that the reference lacks.
+
+        Parses from different places soon fall into step, so a run-up nearly always finds the state in which the
+        block before ends. Where it doesn't, the block is read again from the true state.
+        """
+        steps = np.frombuffer(blocks.columns.translate(self._symbols), np.uint8).reshape(BLOCK_BYTES, -1)
+        guesses, _ = self._read_blocks(np.zeros(steps.shape[1], self._table.dtype), steps[-_RUN_UP_BYTES:])
+        starts = np.roll(guesses, 1) * blocks.continues
+        ends, phrases = self._read_blocks(starts, steps)
+        for block in np.flatnonzero(blocks.continues & (starts != np.roll(ends, 1))).tolist():
+            while block < len(starts) and blocks.continues[block] and starts[block] != ends[block - 1]:
+                starts[block] = ends[block - 1]
+                ends[block], phrases[block] = self._read_block(int(starts[block]), steps[:, block].tobytes())
+                block += 1
+        counts = phrases - (steps == _PADDING).sum(axis=0), (steps == _FOREIGN).sum(axis=0)
+        return tuple(np.add.reduceat(counts, blocks.firsts, axis=1))
 
 
 class LanguageIdentifier:
@@ -100,11 +136,8 @@ class LanguageIdentifier:
         strings = decoded(texts)
         has_letter = np.array([_LETTER.search(text) is not None for text in strings])
         normal = list(map(normalise, strings))
-        blocks = -(-lengths_of(normal) // BLOCK_BYTES)
-        padded = b"".join(text.ljust(count * BLOCK_BYTES, b"\0") for text, count in zip(normal, blocks))
-        columns = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.tobytes()
-        counts = np.stack([parser.parse(columns) for parser in self._parsers], axis=1)
-        phrases, foreign = np.add.reduceat(counts, offsets_of(blocks)[:-1], axis=2)
+        blocks = Blocks(normal)
+        phrases, foreign = np.stack([parser.parse(blocks) for parser in self._parsers], axis=1)
 
         bits = np.array([parser.phrase_bits for parser in self._parsers])
         costs = phrases * (bits / bits.mean())[:, None]

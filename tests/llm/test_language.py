@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mastlens.llm.language import BLOCK_BYTES, CrossParser, LanguageIdentifier, fit_languages, identify_languages
+from mastlens.llm.language import Blocks, CrossParser, LanguageIdentifier, fit_languages, identify_languages
 from mastlens.llm.queries import document_languages
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, stored
@@ -13,15 +13,29 @@ from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, stor
 FRONT, BACK = "abcdefghijklmn", "lmnopqrstuvwxy"
 
 
+def assert_parsed_by_longest_matches(reference, texts):
+    def phrases_of(text):
+        phrases, start = 0, 0
+        for end in range(1, len(text) + 1):
+            if end == len(text) or text[start : end + 1] not in reference:
+                phrases, start = phrases + 1, end
+        return phrases
+
+    counted, foreign = CrossParser(reference.encode()).parse(Blocks(as_bytes(texts)))
+    assert counted.tolist() == list(map(phrases_of, texts))
+    assert foreign.tolist() == [sum(letter not in reference for letter in text) for text in texts]
+
+
 @settings(deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=BLOCK_BYTES))
-def test_phrases_are_the_longest_matches(reference, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in reference)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    counted, foreign = CrossParser(reference.encode()).parse(text.encode().ljust(BLOCK_BYTES, b"\0"))
-    assert (counted.tolist(), foreign.tolist()) == ([phrases], [sum(letter not in reference for letter in text)])
+@given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd"), min_size=1), st.integers(1, 90))
+def test_phrases_are_the_longest_matches(reference, texts, repeats):
+    assert_parsed_by_longest_matches(reference, [text * repeats for text in texts])
+
+
+def test_phrases_run_across_blocks_even_where_parses_never_fall_into_step():
+    reference = prose(400, 1) + "z" * 7
+    texts = [reference, reference[100:] * 3, "z" * 5_000, "", "z" * 512, prose(3_000, 2)]
+    assert_parsed_by_longest_matches(reference, texts)
 
 
 def test_the_whole_text_decides_and_a_tiny_reference_has_no_advantage():
