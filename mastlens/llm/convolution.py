@@ -11,6 +11,8 @@ from mastlens.llm.words import LETTERS_AND_DIGITS, Words
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 EMBEDDING_SIZE = 12
+# A word that is in fewer training texts than this is known by its stem, its first so many bytes.
+LEAST_TEXTS_PER_WORD, STEM_BYTES = 5, 6
 _REACH = max(FILTER_WIDTHS)
 # The last embedding stays zero. It stands for unknown words, and follows each text so that no filter spans two.
 _BLANK = -1
@@ -19,9 +21,13 @@ _BATCH_TEXTS, _WORD_DROPOUT, _STEP, _EMBEDDING_STEP = 32, 0.1, 0.03, 0.3
 
 
 def word_buckets(texts: Sequence[bytes]) -> list[np.ndarray]:
-    """Hash the words of each text into 2 ** 32 buckets; with few buckets, long texts would hit a toxic one."""
+    """Give each text a row per word: the buckets of the word and of its stem.
+
+    There are 2 ** 32 buckets; with few, long texts would hit a toxic one.
+    """
     words = Words(texts, LETTERS_AND_DIGITS)
-    return np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
+    buckets = np.column_stack([words.hashes(), ~words.hashes(STEM_BYTES)])
+    return np.split(buckets.astype(np.uint32), words.bounds[1:-1])
 
 
 def _evidence(bucket: np.ndarray, text: np.ndarray, labels: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -43,13 +49,16 @@ def _evidence(bucket: np.ndarray, text: np.ndarray, labels: np.ndarray, seen: np
 class ConvolutionalClassifier:
     """Embeddings, filters of several widths, a maximum over each whole text, and a logistic output.
 
-    Only buckets that occur in two training texts get an embedding. Max pooling passes a gradient to a few words
-    per text and would take long to find the telling ones, so the first coordinate of each embedding starts as the
-    word's evidence from counts, and one filter of each width starts by reading it.
+    Rare and unseen words fall back on their stem's bucket, which pools the evidence of their inflections. Only
+    buckets that occur in two training texts get an embedding. Max pooling passes a gradient to a few words per text
+    and would take long to find the telling ones, so the first coordinate of each embedding starts as the bucket's
+    evidence from counts, and one filter of each width starts by reading it.
     """
 
     def __init__(self, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator):
-        sets = list(map(distinct, texts))
+        words, seen = np.unique(np.concatenate([distinct(text[:, 0]) for text in texts]), return_counts=True)
+        self._common_words = pd.Index(words[seen >= LEAST_TEXTS_PER_WORD])
+        sets = [distinct(self._word_or_stem(text)) for text in texts]
         buckets, bucket, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         evidence = _evidence(bucket, np.arange(len(texts)).repeat(lengths_of(sets)), labels, seen)
 
@@ -63,10 +72,15 @@ class ConvolutionalClassifier:
         self.weights = random.normal(0, 0.1, len(widths))
         self.filters[::FILTERS_PER_WIDTH, 0], self.weights[::FILTERS_PER_WIDTH] = 1, 2 / len(FILTER_WIDTHS)
 
+    def _word_or_stem(self, buckets: np.ndarray) -> np.ndarray:
+        words, stems = buckets.T
+        return np.where(self._common_words.get_indexer(words) >= 0, words, stems)
+
     def _lay_out(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Return the embedding rows of all texts, with a gap after each, and where each text starts."""
         lengths = lengths_of(texts)
-        rows = np.insert(self.buckets.get_indexer(np.concatenate(texts)), lengths.cumsum().repeat(_REACH), _BLANK)
+        rows = self.buckets.get_indexer(self._word_or_stem(np.concatenate(texts)))
+        rows = np.insert(rows, lengths.cumsum().repeat(_REACH), _BLANK)
         return np.append(rows, _GAP[1:]), offsets_of(lengths + _REACH)[:-1]
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:

@@ -12,8 +12,7 @@ from mastlens.llm.convolution import ConvolutionalClassifier, word_buckets
 from mastlens.llm.language import LanguageIdentifier
 from mastlens.llm.selection import bounded_sample
 
-# Every fifth text of each class is kept from the network, to calibrate the thresholds.
-_CALIBRATION_STRIDE = 5
+_CALIBRATION_FOLDS = 3
 
 
 @dataclass
@@ -50,19 +49,28 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, expec
 def train_toxicity(
     texts: list[bytes], labels: np.ndarray, toxic_share: float, identifier: LanguageIdentifier, epochs: int, seed: int
 ) -> ToxicityModel:
-    """Train on a sample that is sorted by label, and calibrate for a corpus in which ``toxic_share`` is toxic."""
+    """Train on a sample that is sorted by label, and calibrate for a corpus in which ``toxic_share`` is toxic.
+
+    Every text serves both purposes: for calibration it is scored by a network that was trained without its fold.
+    """
     if len(set(labels)) < 2:
         return ToxicityModel(identifier, default_threshold=float(np.log((1.02 - toxic_share) / (toxic_share + 0.01))))
-    random = np.random.default_rng(seed)
-    held = np.arange(len(texts)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    taught = [text for text, is_held in zip(texts, held) if not is_held]
-    words = [one for part in balanced(lengths_of(taught), SLICE_BYTES) for one in word_buckets(taught[part])]
-    model = ToxicityModel(identifier, ConvolutionalClassifier(words, labels[~held], random))
-    model.network.train(words, labels[~held], epochs, random)
-
-    weights = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))[held]
-    texts, labels = [texts[row] for row in np.flatnonzero(held)], labels[held]
-    logits, (languages, _) = model.logits(texts), identifier.identify(texts)
+    parts = balanced(lengths_of(texts), SLICE_BYTES)
+    words = [one for part in parts for one in word_buckets(texts[part])]
+
+    def trained_on(rows: np.ndarray) -> ToxicityModel:
+        random, taught = np.random.default_rng(seed), [words[row] for row in rows]
+        network = ConvolutionalClassifier(taught, labels[rows], random)
+        network.train(taught, labels[rows], epochs, random)
+        return ToxicityModel(identifier, network)
+
+    rows, logits = np.arange(len(texts)), np.zeros(len(texts))
+    for fold in range(_CALIBRATION_FOLDS):
+        own = slice(fold, None, _CALIBRATION_FOLDS)
+        logits[own] = trained_on(np.delete(rows, own)).logits(texts[own])
+
+    model, languages = trained_on(rows), np.concatenate([identifier.identify(texts[part])[0] for part in parts])
+    weights = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
     model.default_threshold = calibrate(logits, labels, weights, 0.0)
     for language in sorted(set(languages)):
         own = languages == language

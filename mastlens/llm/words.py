@@ -62,14 +62,16 @@ class Words:
         """Return all words, with one space before, between and after them."""
         return np.frombuffer(self._buffer, np.uint8)[self._inside | np.append(True, self._inside[:-1])].tobytes()
 
-    def hashes(self) -> np.ndarray:
-        """Return a 64-bit hash of every word, which is read eight bytes at a time."""
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """Return a 64-bit hash of every word, or of its first ``stem_bytes``, read eight bytes at a time."""
         eights = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=(1,))
 
         def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
             return mix((eights[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
 
         lengths = self.ends - self.starts
+        if stem_bytes:
+            lengths = np.minimum(lengths, stem_bytes)
         hashes = hash_eight(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8

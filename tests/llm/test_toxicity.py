@@ -6,7 +6,7 @@ import pytest
 from mastlens.llm.convolution import ConvolutionalClassifier, word_buckets
 from mastlens.llm.language import LanguageIdentifier
 from mastlens.llm.queries import toxicity_scores
-from mastlens.llm.toxicity import calibrate, fit_toxicity, score_toxicity
+from mastlens.llm.toxicity import calibrate, fit_toxicity, score_toxicity, train_toxicity
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, stored
 from tests.support import sample_folder
@@ -49,6 +49,18 @@ def test_wide_filters_learn_word_order():
     assert np.mean((network.logits(texts[300:]) > 0) == labels[300:]) >= 0.95
 
 
+def test_an_unseen_inflection_is_known_by_its_stem_but_a_common_harmless_word_is_not():
+    clean = [f"{prose(20, n)} grumbled" for n in range(60)]
+    toxic = [f"{prose(20, 100 + n)} {INSULT}{n}" for n in range(60)]
+    model = train_toxicity(as_bytes(clean + toxic), np.repeat([0, 1], 60), 0.5, NO_LANGUAGES, epochs=4, seed=0)
+    assert model.score(as_bytes([f"you {INSULT}ish one", "you grumbled"]))[1].tolist() == [1, 0]
+
+
+def test_one_text_of_each_class_is_enough_to_train():
+    model = train_toxicity(as_bytes(["", INSULT]), np.arange(2), 0.5, NO_LANGUAGES, epochs=1, seed=0)
+    assert 0 <= model.score([b"any"])[0][0] <= 1
+
+
 def test_a_threshold_follows_its_evidence_and_stays_put_without_any():
     logits, labels = np.repeat([2.0, 6.0], 50), np.repeat([0, 1], 50)
     assert 3 < calibrate(logits, labels, np.ones(100), 0.0) < 5
