@@ -1,5 +1,6 @@
 """Boosted-tree classifiers for a label of 0 or 1, on Spark ML."""
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -18,12 +19,16 @@ from mastlens.operators.evaluation import auc
 from mastlens.operators.tiles import as_matrix
 from mastlens.runtime import checkpoint, for_iteration, small_table
 
+log = logging.getLogger(__name__)
+
 # Stands in for a null feature. It is below any real value, so a tree can split the nulls off.
 _MISSING = -1e18
 # Equal examples are merged into at most this many heavier ones, which still satisfy any usual minimum per leaf.
 _MOST_COPIES = 100
 # Where the best round is first looked for: within so many trees, then within so many divided by the learning rate.
 _EARLY_TREES, _FULL_STEPS = 30, 4
+# Every task carries the trees grown since the residuals were last checkpointed.
+_TREES_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -144,7 +149,9 @@ class Examples:
             if rounds := rounds_until_stop(curve, settings.patience):
                 break
         curve = curve[:rounds]
-        return Classifier(self.features, _first_trees(model, 1 + curve.index(max(curve))), tuple(curve))
+        best = 1 + curve.index(max(curve))
+        log.info("Kept %d trees of %d rounds, with a held-out AUC of %.4f: %s", best, len(curve), max(curve), settings)
+        return Classifier(self.features, _first_trees(model, best), tuple(curve))
 
     def _grow(self, settings: Boosting, trees: int) -> GBTClassificationModel:
         trainer = GBTClassifier(
@@ -157,6 +164,7 @@ class Examples:
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return _with_columns(trainer.fit(self.training))
