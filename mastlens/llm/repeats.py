@@ -149,12 +149,16 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
         # Repeated rows fetch a segment several times; they are already among its copies.
         return wanted.join(texts, ["id", "version"]).select("anchor", *_PLACE, "copies", content).distinct()
 
+    def copied(counted: DataFrame) -> DataFrame:
+        return counted.where("copies > 1").select(*_PLACE, F.col("start") + F.col("length"))
+
     shards = spread(fetch(places.where("indexed AND NOT crowded")), "anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(partial(_index, window=window), _SPANS)
-    spans = spans.union(places.where("copies > 1").select(*_PLACE, F.col("start") + F.col("length")))
-    crowded = places.where("indexed AND crowded")
+    spans = shards.mapInArrow(partial(_index, window=window), _SPANS).union(copied(places))
+    # The segments of a repeated row have the same place but may lie in several parts, so their copies are added up.
+    crowded = places.where("indexed AND crowded").groupBy("anchor", *_PLACE, "length")
+    crowded = crowded.agg(F.sum("copies").alias("copies"))
     if windows := crowded.agg(F.sum(F.col("length") - window + 1)).first()[0]:
-        spans = spans.union(_spans_at_crowded_anchors(fetch(crowded), window, windows))
+        spans = spans.union(copied(crowded)).union(_spans_at_crowded_anchors(fetch(crowded), window, windows))
     return spans.groupBy("id", "version").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
 
 

@@ -65,6 +65,16 @@ def test_null_and_repeated_keys_keep_their_own_results(spark):
     assert_rows(result.select("doc_id", "kept"), expected)
 
 
+@pytest.mark.parametrize("anchor_bytes", [200_000, 600], ids=["in shards", "crowded anchors split"])
+def test_rows_repeated_across_partitions_go_whole(spark, anchor_bytes):
+    texts = [f"{prose(4, 100 + n)} {PASSAGE[:180]} {prose(4, 200 + n)}" for n in range(40)]
+    rows = [(n if n % 2 else None, text) for n, text in enumerate(texts)]
+    first, second = (small_table(spark, part, "doc_id long, text string") for part in (rows, rows[:30]))
+    result = remove_repeats(first.union(second), anchor_bytes=anchor_bytes)
+    expected = zip(rows + rows[:30], without_repeats(as_bytes(texts + texts[:30]), 200))
+    assert_rows(result.select("doc_id", "kept"), [(key, kept) for (key, _), (_, kept) in expected])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
 
