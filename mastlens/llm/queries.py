@@ -13,7 +13,7 @@ from mastlens.llm.repeats import remove_repeats
 from mastlens.llm.tables import read_corpus, tokenizer_file
 from mastlens.llm.token_counts import count_tokens
 from mastlens.llm.toxicity import fit_toxicity, score_toxicity
-from mastlens.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from mastlens.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls, looks_like_junk
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -104,9 +104,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL by the rules, and elsewhere by the path templates learned from them."""
-    judged = judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Allow or block each page's URL by the rules, and elsewhere by its path template.
+
+    Templates learn from the rules' verdicts and, where no rule fits, from whether the page looks like junk.
+    """
+    pages = apply_rules(read_corpus(spark, data_dir, "pages"), URL_RULES)
+    junk = F.when(F.col("rule").isNull(), looks_like_junk("html"))
+    judged = judge_urls(pages.select("page_id", "url", junk.alias("junk")), URL_RULES, blocked="junk")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from mastlens.runtime import checkpoint
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})\b"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 _COUNTS = ("urls", "labelled", "blocked")
 
 
@@ -60,6 +61,17 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     return with_fields(parts, F.coalesce(*decisions, F.lit(None).cast("struct<rule: string, verdict: string>")))
 
 
+def looks_like_junk(html: str, min_share: float = 0.1) -> Column:
+    """A weak label: whether runs of three or more symbols, like ``###``, make up ``min_share`` of a page's text.
+
+    Markup and white space don't count, and a character reference is one character. A page without text has no label.
+    """
+    text = F.regexp_replace(F.regexp_replace(html, _MARKUP, ""), r"&(?!amp;)#?\w+;", "_")
+    text = F.regexp_replace(F.replace(text, F.lit("&amp;"), F.lit("&")), r"\s+", "")
+    symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#$%&*@^~|]{3,}", ""))
+    return F.try_divide(symbols, F.length(text)) >= min_share
+
+
 def _shape(depth: int) -> Column:
     """The segments of ``path``, with identifiers and numbers replaced by placeholders."""
     segments = F.split(F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}"), "/")

@@ -64,3 +64,22 @@ def test_the_report_judges_every_page(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir).toArrow()
     assert column(judged, "page_id", "page_id") == column(stored(sample_dir, "pages"), "page_id", "page_id")
     assert set(judged["verdict"].to_pylist()) == {"allow", "block"}
+
+
+def test_the_report_blocks_unruled_urls_whose_template_holds_junk(spark, tmp_path):
+    # Pages made up for the test; the junk is deliberately corrupted text.
+    junk, clean = "<p>buy### now$$$ ok&amp;&amp;&amp;</p>", "<script>$$$ = '<p>###'</script><p>Tea &amp; th&#233;.</p>"
+    branches = {"a.net/ads": junk, "a.net/news": clean, "a.net/blank": "<p> </p>", "a.com/fr": junk, "a.com/de": clean}
+    rows = [(f"http://{branch}/{n}", html if n else None) for branch, html in branches.items() for n in range(9)]
+    table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).toArrow()
+    actual = zip(*(column(judged, name, "page_id") for name in ("verdict", "template", "purity")))
+    expected = [
+        ("block", "/ads/{n}", 9 / 10),
+        ("allow", "/news/{n}", 1 / 10),
+        ("allow", "/blank/{n}", 1 / 2),
+        ("allow", "/fr/{n}", 1 / 11),
+        ("block", "/de/{n}", 10 / 11),
+    ]
+    assert list(actual) == [row for row in expected for _ in range(9)]
