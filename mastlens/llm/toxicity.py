@@ -1,8 +1,10 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold for each language."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from mastlens.llm.arrays import lengths_of, sigmoid
 from mastlens.llm.batches import SLICE_BYTES, balanced, on_texts, utf8, with_fields
 from mastlens.llm.convolution import ConvolutionalClassifier, word_buckets
 from mastlens.llm.language import LanguageIdentifier
-from mastlens.llm.selection import bounded_sample
+from mastlens.llm.selection import bounded_sample, id_lookup
 
 _CALIBRATION_FOLDS = 3
+# Log-odds are counted in bins as fine as the steps in which a threshold is sought.
+_BINS_PER_LOGIT = 20
 
 
 @dataclass
@@ -23,6 +27,8 @@ class ToxicityModel:
     network: ConvolutionalClassifier | None = None
     default_threshold: float = 0.0
     thresholds: dict[str, float] = field(default_factory=dict)
+    # By hash of each training text, its log-odds from a network that was trained without its fold.
+    fold_logits: dict[bytes, float] = field(default_factory=dict)
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
         """Return the network's log-odds for each text."""
@@ -31,6 +37,12 @@ class ToxicityModel:
         parts = balanced(lengths_of(texts), SLICE_BYTES // 4)
         return np.concatenate([self.network.logits(word_buckets(texts[part])) for part in parts])
 
+    def evidence(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Return each text's language, and its log-odds from a network that has not learned it."""
+        hashes = map(xxhash.xxh3_128_digest, texts)
+        logits = np.fromiter(map(self.fold_logits.get, hashes, self.logits(texts)), float)
+        return self.identifier.identify(texts)[0], logits
+
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return scores, shifted so that every language's threshold lies at 0.5, and decisions."""
         languages, _ = self.identifier.identify(texts)
@@ -70,6 +82,7 @@ def train_toxicity(
         logits[own] = trained_on(np.delete(rows, own)).logits(texts[own])
 
     model, languages = trained_on(rows), np.concatenate([identifier.identify(texts[part])[0] for part in parts])
+    model.fold_logits = dict(zip(map(xxhash.xxh3_128_digest, texts), logits.tolist()))
     weights = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
     model.default_threshold = calibrate(logits, labels, weights, 0.0)
     for language in sorted(set(languages)):
@@ -78,6 +91,20 @@ def train_toxicity(
     return model
 
 
+def _calibrated_on(labelled: DataFrame, model: ToxicityModel) -> ToxicityModel:
+    """Set the thresholds from all rows of ``text`` and ``label``. Only counts per bin leave the executors."""
+    scored = with_fields(labelled, on_texts(model.evidence, "language string, logit double", "text", budget=1 << 21))
+    binned = (F.round(F.col("logit") * _BINS_PER_LOGIT) / _BINS_PER_LOGIT).alias("logit")
+    counts = scored.groupBy("language", "label", binned).count().toArrow().to_pandas()
+
+    def threshold(bins: pd.DataFrame, expected: float) -> float:
+        return calibrate(*bins.groupby(["logit", "label"], as_index=False)["count"].sum().to_numpy().T, expected)
+
+    default = threshold(counts, 0.0)
+    thresholds = {language: threshold(own, default) for language, own in counts.groupby("language")}
+    return replace(model, default_threshold=default, thresholds=thresholds)
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -92,9 +119,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1; other labels and null keys are ignored.
 
-    The fit is bounded: of each class it draws at most ``sample_rows`` keys, and keeps at most ``sample_bytes`` of
-    their distinct whole texts. A key with both labels is toxic. Without texts of both classes every text gets the
-    same score, which is close to the toxic share of the labels, or to 0 if there are none.
+    The network's fit is bounded: of each class it draws at most ``sample_rows`` keys, and keeps at most
+    ``sample_bytes`` of their distinct whole texts. The thresholds come from all labelled rows. A key with both labels
+    is toxic. Without texts of both classes every text gets the same score, which is close to the toxic share of the
+    labels, or to 0 if there are none.
     """
     rows = documents.select(F.col(key).alias("key"), utf8(text).alias("text"))
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
@@ -106,7 +134,9 @@ def fit_toxicity(
     sized = drawn.select("label", "text").distinct().withColumn("so_far", so_far)
     sample = sized.where(F.col("so_far") <= sample_bytes).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("label", "so_far", "text")])
-    return train_toxicity(sample["text"].to_pylist(), sample["label"].to_numpy(), toxic_share, identifier, epochs, seed)
+    texts, classes = sample["text"].to_pylist(), sample["label"].to_numpy()
+    model = train_toxicity(texts, classes, toxic_share, identifier, epochs, seed)
+    return model if model.network is None else _calibrated_on(rows.join(id_lookup(marks), "key"), model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from mastlens.llm.convolution import ConvolutionalClassifier, word_buckets
 from mastlens.llm.language import LanguageIdentifier
 from mastlens.llm.queries import toxicity_scores
+from mastlens.llm.selection import bounded_sample
 from mastlens.llm.toxicity import calibrate, fit_toxicity, score_toxicity, train_toxicity
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, stored
@@ -77,6 +78,22 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_score_low(spa
     assert column(scored, "predicted") == [1] + [0] * (1 + len(AWKWARD_TEXTS))
 
 
+def test_a_language_outside_the_sample_is_calibrated_on_its_own_labels(spark):
+    identifier = LanguageIdentifier({"xx": prose(99, 0), "yy": prose(99, 0, "αβγδεζ")})
+    common = [prose(30, n) + f" {INSULT}" * (n % 2) for n in range(100)]
+    marks = labels_table(spark, [(n, n % 2) for n in range(100)])
+    drawn = {row.doc_id for row in bounded_sample(marks, "toxic", "doc_id", 20).collect()}
+
+    def threshold(label):
+        rare = {n for n in range(100) if n not in drawn and n % 2 == label}
+        texts = [prose(30, n, "αβγδεζ") if n in rare else text for n, text in enumerate(common)]
+        model = fit_toxicity(corpus(spark, texts), marks, identifier, sample_rows=20)
+        assert model.score(as_bytes([prose(30, 777, "αβγδεζ")]))[1].tolist() == [label]
+        return model.thresholds["yy"]
+
+    assert threshold(1) < threshold(0)
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(0, 1)], 1)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     documents = corpus(spark, ["one", None])
