@@ -10,13 +10,15 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from mastlens.llm.arrays import lengths_of, offsets_of
+from mastlens.llm.arrays import changes, distinct, lengths_of, mix, offsets_of, ranges
 from mastlens.llm.batches import decoded, on_texts, with_fields
 
 # Three primes below 2 ** 32, each with an arbitrary base: 96 bits in all. They don't resist a deliberate attack.
 PRIMES_AND_BASES = ((4294967291, 2654435761), (4294967279, 2246822519), (4294967231, 3266489917))
 # So many products of a code point and a power fit into 64 bits without being reduced.
 _BLOCK = 2048
+# Texts agree again after a difference where so many code points are equal. Shorter spans are often equal by chance.
+_WINDOW = 16
 
 
 def _powers(base: int, count: int, prime: int) -> np.ndarray:
@@ -26,6 +28,18 @@ def _powers(base: int, count: int, prime: int) -> np.ndarray:
     return powers[:count]
 
 
+def _occurrences(keys: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    return in_order.searchsorted(keys, "right") - in_order.searchsorted(keys)
+
+
+def _paired(keys: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """Mark the keys that get an equal partner, when each partner is given out once."""
+    order, paired = keys.argsort(kind="stable"), np.empty(len(keys), bool)
+    keys = keys[order]
+    paired[order] = np.arange(len(keys)) - keys.searchsorted(keys) < _occurrences(keys, np.sort(partners))
+    return paired
+
+
 class _PrefixArray:
     """The sums of ``code[j] * base ** j`` before each position, modulo a prime, kept as sums within blocks."""
 
@@ -84,19 +98,52 @@ class PrefixHashes:
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
         return low
 
+    def _windows(self, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the place of every window between head and tail, and a key of its text's number and first hash."""
+        counts = np.maximum(self.lengths - head - tail - _WINDOW + 1, 0)
+        places, rows = ranges(self._starts + head, counts), np.arange(len(counts), dtype=np.uint64)
+        return places, (rows << 32).repeat(counts) | self._arrays[0].span(places, places + _WINDOW)
+
+    def _candidates(self, places: np.ndarray, keys: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the windows with ``common`` keys, and fold the other hashes into those keys."""
+        kept = _occurrences(keys, common) > 0
+        places, keys = places[kept], keys[kept]
+        for array in self._arrays[1:]:
+            keys = mix(keys) ^ array.span(places, places + _WINDOW)
+        return places, keys
+
+    def _covered(self, places: np.ndarray) -> np.ndarray:
+        """Count each text's code points inside the windows at ascending places."""
+        added = np.minimum(np.diff(places, prepend=-_WINDOW), _WINDOW)
+        return np.bincount(self._starts.searchsorted(places, "right") - 1, added, len(self.lengths))
+
+    def _shared_between(self, other: "PrefixHashes", head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        """Count the code points between head and tail that equal windows cover in both texts."""
+        own, others = self._windows(head, tail), other._windows(head, tail)
+        both = np.sort(np.concatenate([distinct(keys) for _, keys in (own, others)]))
+        common = both[~changes(both)]
+        (places, keys), (other_places, other_keys) = self._candidates(*own, common), other._candidates(*others, common)
+        covered = self._covered(places[_paired(keys, other_keys)])
+        return np.minimum(covered, other._covered(other_places[_paired(other_keys, keys)]))
+
     def likeness(self, other: "PrefixHashes") -> np.ndarray:
-        """Return the share of the longer of two texts that their common beginning and common end cover."""
-        shared = self.common_extension(0, other, 0) + self.common_extension(self.lengths, other, other.lengths, True)
+        """Return the share of the longer of two texts in their common beginning, end and spans between the two."""
         shorter, longer = np.sort([self.lengths, other.lengths], axis=0)
-        return np.where(longer == 0, 1.0, np.minimum(shared, shorter) / np.maximum(longer, 1))
+        head = self.common_extension(0, other, 0)
+        tail = np.minimum(self.common_extension(self.lengths, other, other.lengths, True), shorter - head)
+        # Texts with the same passages in another order share everything, but are not equal.
+        shared = np.minimum(head + tail + self._shared_between(other, head, tail), longer - 1)
+        return np.where(head == longer, 1.0, shared / np.maximum(longer, 1))
 
 
 def fingerprint(documents: DataFrame, text: str = "text", versus: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``n_chars`` (code points) and ``fingerprint``, which is equal for equal texts. Null equals empty.
 
     ``versus`` gives names to other text columns, such as an earlier crawl of the same page. Each adds
-    ``<name>_fingerprint`` and ``near_<name>``: the share of the longer text that lies before the first or after the
-    last difference, which is 1 for equal texts. Fingerprinting takes about 30 bytes of memory per code point.
+    ``<name>_fingerprint`` and ``near_<name>``: the share of the longer text that lies before the first difference,
+    after the last, or between them in a common span of at least 16 code points. A span may have moved, and counts as
+    often as both texts hold it. Only equal texts get 1. Fingerprinting takes about 30 bytes of memory per code point,
+    and comparing about twice that again between the differences.
     """
     versus = dict(versus or {})
 

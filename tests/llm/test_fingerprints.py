@@ -42,3 +42,19 @@ def test_likeness_is_the_share_outside_the_differences(spark):
     pairs = [("abcd", "abcx"), ("ab-cd", "abcd"), ("aa", "aaaa"), ("abc", "xyz"), ("é", "é"), (None, ""), ("a", None)]
     rows = small_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, text string, old string")
     assert column(fingerprint(rows, versus={"old": "old"}), "near_old") == [0.75, 0.8, 0.5, 0, 1, 1, 0]
+
+
+def test_likeness_counts_what_is_shared_between_the_differences():
+    text = prose(2_000, 1, "abcdefgé🙂")[:10_000]
+    cases = [
+        (text, f"<{text[1:-1]}>", 0.9998),
+        (text, "".join("#" if at % 100 == 0 else letter for at, letter in enumerate(text)), 0.99),
+        (text, f"<{text[:3_000]}{text[5_000:]}>", 0.8),
+        (text, text[5_000:] + text[:5_000], 0.9999),
+        (text, prose(2_000, 2, "ABCDEFG"), 0),
+        ("x" * 980 + "y" * 20, "y" * 980 + "x" * 20, 0.04),
+        ("", text, 0),
+    ]
+    left, right, expected = map(list, zip(*cases))
+    assert PrefixHashes(left).likeness(PrefixHashes(right)).tolist() == expected
+    assert PrefixHashes(right).likeness(PrefixHashes(left)).tolist() == expected
