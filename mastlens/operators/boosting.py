@@ -1,191 +1,238 @@
-"""Boosted-tree classifiers for a label of 0 or 1, on Spark ML."""
+"""Boosted-tree classifiers for a label of 0 or 1, any number of them from the same passes over the rows.
 
+Features are binned once. In each pass Spark sums the gradient histograms of all fits, and the driver picks splits
+from these sums alone. Every row's margins are stored with it now and then, so a pass applies only the latest trees
+and no tree is ever grown again.
+
+Growing one tree after another would take a pass per level. Here rounds overlap instead: while one gets its last
+level, the next gets its last but one, and so on, so that every pass finishes a round. The upper splits of a tree
+thus rest on gradients that are a few rounds old; its lowest splits and its leaf values rest on the current ones.
+"""
+
+import json
 import logging
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.operators.evaluation import auc
+from mastlens.operators.binning import Binning, feature_array
+from mastlens.operators.blocks import Block, Blocks, Sums
+from mastlens.operators.rank_sums import Series, exact_aucs
 from mastlens.operators.tiles import as_matrix
-from mastlens.runtime import checkpoint, for_iteration, small_table
+from mastlens.operators.trees import Level, Saplings, Trees, to_grain
+from mastlens.runtime import checkpoint, small_table
+from mastlens.sources import files
 
 log = logging.getLogger(__name__)
 
-# Stands in for a null feature. It is below any real value, so a tree can split the nulls off.
-_MISSING = -1e18
-# Equal examples are merged into at most this many heavier ones, which still satisfy any usual minimum per leaf.
-_MOST_COPIES = 100
-# Where the best round is first looked for: within so many trees, then within so many divided by the learning rate.
-_EARLY_TREES, _FULL_STEPS = 30, 4
-# Every task carries the trees grown since the residuals were last checkpointed.
-_TREES_PER_CHECKPOINT = 3
+# After so many passes the new rounds' AUC is found and the margins are stored.
+_PASSES_PER_STRETCH = 16
+# The rows per task: fewer don't repay sending the task's histograms, more make a pass wait for it.
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 2_000_000
+_MODEL_FILE = "classifier.json"
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How to grow the trees.
 
-    Training stops before ``max_trees`` once ``patience`` trees in a row have not raised the held-out AUC, and
-    the classifier keeps the trees up to the best round. Each tree sees ``row_share`` of the rows, and each split
-    ``feature_share`` of the features.
+    Training stops before ``max_trees`` once ``patience`` rounds in a row have not raised the held-out AUC, and the
+    classifier keeps the trees up to the best round.
     """
 
     learning_rate: float
     max_depth: int
     max_trees: int = 100
     patience: int = 10
-    min_leaf_rows: int = 1
+    # What a split must gain, often called gamma.
+    min_gain: float = 0.0
+    # The least sum of p * (1 - p) in a leaf. A leaf thus has at least four times as many rows.
+    min_child_weight: float = 1.0
+    # The penalty on squared leaf values.
+    l2: float = 1.0
+    # The shares of the rows and of the features that each tree sees.
     row_share: float = 1.0
     feature_share: float = 1.0
+    # The trees of a round start from the same margins. Keep their number times the learning rate well below 1.
+    trees_per_round: int = 1
+    # Without overlap every split rests on current gradients, at ``max_depth`` times the passes.
+    overlap_rounds: bool = True
     seed: int = DEFAULT_SEED
 
-    def budgets(self) -> Iterator[int]:
-        """Yield growing numbers of trees to try, up to ``max_trees``. They decide a fit's cost, never its result."""
-        budget = min(_EARLY_TREES, 3 * self.patience) + self.patience
-        while budget < self.max_trees:
-            yield budget
-            budget = max(2 * budget, round(_FULL_STEPS / self.learning_rate) + self.patience)
-        yield self.max_trees
+    def __post_init__(self):
+        if min(self.max_depth, self.patience, self.trees_per_round) < 1 or self.max_trees < self.trees_per_round:
+            raise ValueError("Depth, patience and trees per round must be 1 or more, and a round must fit max_trees.")
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.l2 > 0):
+            raise ValueError("Shares must be above 0 and at most 1, and l2 above 0.")
 
+    @property
+    def max_rounds(self) -> int:
+        """The rounds that ``max_trees`` allows."""
+        return self.max_trees // self.trees_per_round
 
-@dataclass(frozen=True)
+
+class Progress(NamedTuple):
+    """The exact AUC of all trees up to a round. That of the training rows is ``None`` unless it was asked for."""
+
+    train_auc: float | None
+    holdout_auc: float
+
+
+@dataclass(frozen=True, eq=False)
 class Classifier:
-    """Trained trees and the columns they read. Trained on no rows, it has no trees and gives even odds.
+    """Trained trees with all that made them. Trained on no rows, it has no trees and gives even odds.
 
-    ``curve`` is the held-out AUC after each round of its training, including the rounds that brought nothing.
+    ``rounds`` end at the best one, while ``curve`` goes on through those that brought nothing. There is no curve if
+    the training or the held-out rows lack a class. ``source`` is the trainer's own note of what the rows were.
     """
 
-    features: tuple[str, ...]
-    model: GBTClassificationModel | None
-    curve: tuple[float, ...] = ()
+    binning: Binning
+    settings: Boosting
+    rounds: tuple[Trees, ...]
+    curve: tuple[Progress, ...]
+    train_rows: int
+    holdout_rows: int
+    source: str = ""
 
     @property
     def tree_count(self) -> int:
         """The number of trees that predictions use."""
-        return self.model.getNumTrees if self.model else 0
+        return len(self.rounds) * self.settings.trees_per_round
+
+    def limited_to(self, max_trees: int) -> Self:
+        """Return what training would have given under a lower limit on the trees."""
+        settings = replace(self.settings, max_trees=max_trees)
+        curve = self.curve[: settings.max_rounds]
+        best = 1 + int(np.argmax([progress.holdout_auc for progress in curve])) if curve else settings.max_rounds
+        return replace(self, settings=settings, rounds=self.rounds[:best], curve=curve)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 as the column ``name``."""
-        if self.model is None:
-            return rows.withColumn(name, F.lit(0.5))
-        scored = self.model.transform(rows.withColumn("_features", array_to_vector(_feature_array(self.features))))
-        probability = vector_to_array(F.col("_probability"))[1]
-        return scored.withColumn(name, probability).drop("_features", "_margin", "_probability", "_class")
+        binning, rounds = self.binning, self.rounds
 
-    def save(self, path: str) -> None:
-        """Save the trees to a new folder, in Spark ML's format."""
-        self.model.save(path)
+        @F.arrow_udf("double")
+        def probability(values: pa.Array) -> pa.Array:
+            return pa.array(_probabilities(sum_of_trees(rounds, binning.apply(as_matrix(values)))))
 
-    @classmethod
-    def load(cls, path: str, features: Sequence[str]) -> Self:
-        """Load saved trees that were trained on ``features``, in that order."""
-        return cls(tuple(features), GBTClassificationModel.load(path))
+        # The function is deterministic. The mark keeps Catalyst from running it again for each use of its result.
+        return rows.withColumn(name, probability.asNondeterministic()(feature_array(binning.features)))
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
-        """Give the ``held_out_auc`` after each number of ``trees``, and whether that round's tree is ``used``."""
-        rounds = [(trees, score, trees <= self.tree_count) for trees, score in enumerate(self.curve, 1)]
-        return small_table(spark, rounds, "trees int, held_out_auc double, used boolean")
+        """Give the sizes of both parts and their AUC after each round, and mark the round that predicts."""
+        return small_table(
+            spark,
+            [
+                (number, self.train_rows, self.holdout_rows, *progress, number == len(self.rounds))
+                for number, progress in enumerate(self.curve, 1)
+            ],
+            """round_no int, train_rows bigint, holdout_rows bigint,
+            train_auc double, holdout_auc double, is_best boolean""",
+        )
 
     def split_counts(self) -> dict[str, int]:
         """Count how often the trees split on each feature."""
-        splits = Counter(re.findall(r"If \(feature (\d+) ", self.model.toDebugString if self.model else ""))
-        return {name: splits[str(position)] for position, name in enumerate(self.features)}
+        used = [feature for trees in self.rounds for level in trees.levels for feature in level.feature[level.is_split]]
+        return {name: used.count(number) for number, name in enumerate(self.binning.features)}
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save trees, features, settings and curve to a new folder, as one JSON file."""
+        files.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self | None:
+        """Load the classifier saved in a folder, if there is one."""
+        if not files.exists(spark, f"{folder}/{_MODEL_FILE}"):
+            return None
+        saved = json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}"))
+        features, edges = saved["binning"]
+        rebuilt = {
+            "binning": Binning(tuple(features), tuple(map(tuple, edges))),
+            "settings": Boosting(**saved["settings"]),
+            "rounds": tuple(
+                Trees(tuple(Level(*np.array(level)) for level in levels), np.array(values))
+                for levels, values in saved["rounds"]
+            ),
+            "curve": tuple(Progress(*progress) for progress in saved["curve"]),
+        }
+        return cls(**saved | rebuilt)
+
+
+class Fit(NamedTuple):
+    """A classifier to train. The fold that is ``held_out`` only decides when its training stops."""
+
+    settings: Boosting
+    held_out: int = 1
 
 
 @dataclass(frozen=True)
 class Examples:
     """Rows made ready for training, once, however many classifiers are then fitted to them."""
 
-    features: tuple[str, ...]
-    training: DataFrame | None
-    held_out: DataFrame | None
-    held_out_rows: int
+    binning: Binning
+    blocks: Blocks
+    row_count: int
+    # The summed weights of each fold and label.
+    weights: dict[tuple[int, bool], float]
 
     @classmethod
     def prepare(
-        cls, rows: DataFrame, features: Sequence[str], label: str, held_out: Column, weight: str | None = None
+        cls, rows: DataFrame, features: Sequence[str], label: str, fold: Column, weight: str | None = None
     ) -> Self:
-        """Store the examples. Those that are ``held_out`` only decide when training stops."""
+        """Bin and store the examples. ``fold`` numbers a few parts; a condition gives fold 1 where it holds, else 0.
+
+        Any label but 1 is negative. A row counts ``weight`` times, and not at all unless that is above 0.
+        """
         examples = rows.select(
-            _feature_array(features).alias("_values"),
-            F.col(label).cast("double").alias("_label"),
-            (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
-            held_out.alias("_held_out"),
-        ).where("_weight > 0")
-        copies = F.least(F.count("*"), F.lit(_MOST_COPIES))
-        merged = examples.groupBy("_values", "_label", "_held_out").agg(
-            (F.sum("_weight") / copies).alias("_weight"), F.explode(F.sequence(F.lit(1), copies)).alias("_copy")
+            feature_array(features).alias("values"),
+            F.col(label).eqNullSafe(1).alias("label"),
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+            F.zeroifnull(fold.cast("int")).alias("fold"),
+            F.hash(*rows.columns).alias("ticket"),
         )
-        stored = checkpoint(merged.withColumn("_features", array_to_vector(F.col("_values"))).drop("_values"))
-        training_rows, *held_out_classes = stored.selectExpr(
-            "count_if(NOT _held_out)", "count_if(_held_out AND _label = 0)", "count_if(_held_out AND _label = 1)"
-        ).first()
-        training = for_iteration(stored.where("NOT _held_out"), training_rows) if training_rows else None
-        judges = stored.where("_held_out") if all(held_out_classes) else None
-        return cls(tuple(features), training, judges, sum(held_out_classes))
-
-    def fit(self, settings: Boosting) -> Classifier:
-        """Train a classifier. If the held-out rows lack a class, there is no AUC, and it gets ``patience`` trees.
-
-        Spark can't resume a fit, so the trees are grown again with a larger budget until the rule has fired.
+        examples = checkpoint(examples.where("weight > 0"))
+        classes = examples.groupBy("fold", "label").agg(F.count("*").alias("rows"), F.sum("weight")).collect()
+        count, binning = sum(found.rows for found in classes), Binning.fit(examples, features, "values", "weight")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(2, min(cores, count // _LEAST_ROWS_PER_TASK), count // _MOST_ROWS_PER_TASK)
+        blocks = Blocks.pack(examples.repartition(tasks), tasks, partial(_to_blocks, binning))
+        return cls(binning, blocks, count, {(fold, label): total for fold, label, _, total in classes})
+
+    def fit(self, settings: Boosting, train_auc: bool = False) -> Classifier:
+        """Train one classifier, with fold 1 held out."""
+        return self.fit_together([Fit(settings)], train_auc)[0]
+
+    def fit_together(self, fits: Sequence[Fit], train_auc: bool = False) -> list[Classifier]:
+        """Train classifiers in as many passes as the longest of them needs. Each comes out as it would alone.
+
+        A fit whose training or held-out rows lack a class has no AUC to go by, and gets ``patience`` rounds.
         """
-        if self.training is None:
-            return Classifier(self.features, None)
-        if self.held_out is None:
-            return Classifier(self.features, self._grow(settings, min(settings.patience, settings.max_trees)))
-        for budget in settings.budgets():
-            model = self._grow(settings, budget)
-            curve = self._held_out_curve(model)
-            if rounds := rounds_until_stop(curve, settings.patience):
-                break
-        curve = curve[:rounds]
-        best = 1 + curve.index(max(curve))
-        log.info("Kept %d trees of %d rounds, with a held-out AUC of %.4f: %s", best, len(curve), max(curve), settings)
-        return Classifier(self.features, _first_trees(model, best), tuple(curve))
-
-    def _grow(self, settings: Boosting, trees: int) -> GBTClassificationModel:
-        trainer = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            maxIter=trees,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=settings.seed,
-        )
-        return _with_columns(trainer.fit(self.training))
-
-    def _held_out_curve(self, model: GBTClassificationModel) -> list[float]:
-        """Give the exact held-out AUC of every prefix of the trees, from one pass that finds each row's leaves."""
-        trees = re.split(r"\n +Tree \d+ ", model.toDebugString)[1:]
-        leaves = [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in trees]
-        values = np.concatenate([weight * own for weight, own in zip(model.treeWeights, leaves, strict=True)])
-        first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
-
-        @F.arrow_udf("array<double>")
-        def margins(reached: pa.Array) -> pa.Array:
-            sums = values[as_matrix(reached).astype(int) + first_leaf].cumsum(axis=1)
-            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(first_leaf), sums.ravel())
-
-        placed = model.transform(self.held_out, {model.leafCol: "_leaves"})
-        scores = F.posexplode(margins(vector_to_array(F.col("_leaves")))).alias("round", "score")
-        scored = placed.select("_label", "_weight", scores)
-        found = auc(scored, "score", "_label", ["round"], "_weight", self.held_out_rows)
-        return [round(row.auc, 12) for row in sorted(found.collect())]
+        runs, blocks = [_Run.begin(number, fit, self) for number, fit in enumerate(fits)], self.blocks
+        active = [run for run in runs if not run.is_done]
+        while active:
+            for _ in range(_PASSES_PER_STRETCH):
+                if not (growing := [run for run in active if run.plant()]):
+                    break
+                sums = blocks.total(partial(_histograms, [run.order() for run in growing]))
+                for run in growing:
+                    run.grow(sums)
+            judged = [run for run in active if run.has_auc and run.unstored]
+            if judged:
+                scores = partial(_margins_by_round, [run.order() for run in judged], train_auc)
+                aucs = exact_aucs(blocks, self.row_count, scores)
+                for run in judged:
+                    run.record(aucs)
+            if active := [run for run in active if not run.is_done]:
+                blocks = blocks.updated(partial(_with_margins, [run.order() for run in active]))
+                for run in active:
+                    run.stored_rounds = len(run.rounds)
+        return [run.classifier() for run in runs]
 
 
 def rounds_until_stop(curve: Sequence[float], patience: int) -> int | None:
@@ -199,19 +246,137 @@ def rounds_until_stop(curve: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def _with_columns(model: GBTClassificationModel) -> GBTClassificationModel:
-    model = model.setFeaturesCol("_features").setPredictionCol("_class")
-    return model.setRawPredictionCol("_margin").setProbabilityCol("_probability")
+def sum_of_trees(rounds: Sequence[Trees], bins: np.ndarray) -> np.ndarray:
+    """Return what some rounds add to the log-odds of binned examples."""
+    return sum((trees.margins(bins) for trees in rounds), np.zeros(bins.shape[1]))
+
+
+class _Order(NamedTuple):
+    """What the tasks need to know of a fit: the rounds that the stored margins lack, and those that are growing."""
+
+    number: int
+    held_out: int
+    row_share: float
+    unstored: Sequence[Trees]
+    growing: Sequence[Saplings]
+
 
+@dataclass
+class _Run:
+    """The driver's side of one fit. ``untrained`` has all that is known before the first tree."""
 
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """Cut a model short. PySpark doesn't expose the model's public constructor, so it is called on the JVM."""
-    whole, jvm = model._java_obj, SparkSession.active()._jvm
-    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
-    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
-    return _with_columns(GBTClassificationModel(cut))
+    number: int
+    held_out: int
+    untrained: Classifier
+    has_auc: bool
+    max_rounds: int
+    rounds: list[Trees] = field(default_factory=list)
+    stored_rounds: int = 0
+    growing: list[Saplings] = field(default_factory=list)
+    curve: list[Progress] = field(default_factory=list)
 
+    @classmethod
+    def begin(cls, number: int, fit: Fit, examples: Examples) -> Self:
+        sizes = np.zeros((2, 2))
+        for (fold, label), weight in examples.weights.items():
+            sizes[int(fold == fit.held_out), int(label)] += weight
+        limit = fit.settings.max_rounds if sizes.all() else min(fit.settings.max_rounds, fit.settings.patience)
+        untrained = Classifier(examples.binning, fit.settings, (), (), *map(round, sizes.sum(axis=1)))
+        return cls(number, fit.held_out, untrained, bool(sizes.all()), limit if sizes[0].any() else 0)
+
+    @property
+    def settings(self) -> Boosting:
+        return self.untrained.settings
+
+    @property
+    def unstored(self) -> list[Trees]:
+        return self.rounds[self.stored_rounds :]
+
+    @property
+    def last_round(self) -> int | None:
+        return rounds_until_stop([progress.holdout_auc for progress in self.curve], self.settings.patience)
 
-def _feature_array(features: Sequence[str]) -> Column:
-    filled = ", ".join(f"coalesce(double({name}), {_MISSING})" for name in features)
-    return F.expr(f"array({filled})")
+    @property
+    def is_done(self) -> bool:
+        return len(self.rounds) == self.max_rounds or self.last_round is not None
+
+    def order(self) -> _Order:
+        return _Order(self.number, self.held_out, self.settings.row_share, self.unstored, self.growing)
+
+    def plant(self) -> bool:
+        """Begin the next round if one is due, and tell whether anything is growing."""
+        settings, begun = self.settings, len(self.rounds) + len(self.growing)
+        if begun < self.max_rounds and (settings.overlap_rounds or not self.growing):
+            features, random = len(self.untrained.binning.features), np.random.default_rng([settings.seed, begun])
+            self.growing.append(Saplings.plant(settings.trees_per_round, features, settings.feature_share, random))
+        return bool(self.growing)
+
+    def grow(self, sums: Sums) -> None:
+        """Give every growing round one more level."""
+        settings, measured, self.growing = self.settings, self.growing, []
+        for place, saplings in enumerate(measured):
+            totals, histograms = sums[self.number, place, "totals"], sums[self.number, place, "histograms"]
+            grown, nodes = saplings.split(totals, histograms, settings.min_gain, settings.min_child_weight, settings.l2)
+            if len(grown.levels) == settings.max_depth:
+                self.rounds.append(grown.finished(nodes, settings.learning_rate, settings.l2))
+            else:
+                self.growing.append(grown)
+
+    def record(self, aucs: dict[Series, float]) -> None:
+        new_rounds = range(len(self.unstored))
+        self.curve += [Progress(aucs.get((self.number, place, 0)), aucs[self.number, place, 1]) for place in new_rounds]
+
+    def classifier(self) -> Classifier:
+        whole = replace(self.untrained, rounds=tuple(self.rounds), curve=tuple(self.curve[: self.last_round]))
+        best = whole.limited_to(self.settings.max_trees)
+        log.info("Kept %d of %d rounds: %s", len(best.rounds), len(best.curve), self.settings)
+        return best
+
+
+def _probabilities(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _to_blocks(binning: Binning, batch: pa.RecordBatch) -> Iterator[Block]:
+    folds = batch["fold"].to_numpy()
+    for fold in np.unique(folds).tolist():
+        rows = batch.filter(folds == fold)
+        yield {
+            "fold": fold,
+            "bins": binning.apply(as_matrix(rows["values"])),
+            "labels": rows["label"].to_numpy(zero_copy_only=False),
+            "weights": rows["weight"].to_numpy(),
+            "tickets": rows["ticket"].to_numpy().view(np.uint32),
+            "margins": {},
+        }
+
+
+def _current_margins(order: _Order, block: Block) -> np.ndarray:
+    return block["margins"].get(order.number, 0.0) + sum_of_trees(order.unstored, block["bins"])
+
+
+def _with_margins(orders: Sequence[_Order], block: Block) -> Block:
+    return block | {"margins": {order.number: _current_margins(order, block) for order in orders}}
+
+
+def _histograms(orders: Sequence[_Order], block: Block) -> Sums:
+    """Measure the logistic loss's gradient and curvature for every growing round of the fits that train on a block."""
+    sums = {}
+    for order in orders:
+        if order.held_out != block["fold"]:
+            chance = _probabilities(_current_margins(order, block))
+            slopes = to_grain(np.array([chance - block["labels"], chance * (1 - chance)])) * block["weights"]
+            for place, saplings in enumerate(order.growing):
+                measured = saplings.measure(block["bins"], block["tickets"], slopes, order.row_share)
+                sums[order.number, place, "totals"], sums[order.number, place, "histograms"] = measured
+    return sums
+
+
+def _margins_by_round(orders: Sequence[_Order], train_auc: bool, block: Block) -> Iterator[tuple[Series, np.ndarray]]:
+    """Yield a block's margins after each new round, under the fit, the round and whether the block is held out."""
+    for order in orders:
+        is_held_out, margins = order.held_out == block["fold"], block["margins"].get(order.number, 0.0)
+        if is_held_out or train_auc:
+            for place, trees in enumerate(order.unstored):
+                margins = margins + trees.margins(block["bins"])
+                yield (order.number, place, int(is_held_out)), margins

@@ -44,6 +44,15 @@ def null_report(tables: Mapping[str, DataFrame]) -> str:
     return "; ".join(f"{name}: {rows[name]} rows, nulls {nulls[name]}" for name in tables)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Return a text that changes with any row or value, but not with the order or the layout of the rows."""
+    columns = [rows[position] for position in range(len(rows.columns))]
+    # The hash passes over nulls, so their places are hashed as well.
+    hashed = F.xxhash64(*columns, *(column.isNull() for column in columns)).cast("decimal(28, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{count} rows, {int(total or 0) % 2**64:016x}"
+
+
 def histograms(values: DataFrame, bins: int) -> DataFrame:
     """Count a long table's non-null ``value`` per ``measure`` in equal-width bins, empty ones included."""
     values = values.where("value IS NOT NULL")

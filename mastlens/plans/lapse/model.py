@@ -1,13 +1,15 @@
 """The classifier that predicts who stops buying in the app next month."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.operators.boosting import Boosting, Classifier, Examples
 from mastlens.operators.evaluation import class_report, confusion, predicted
+from mastlens.operators.profiling import content_digest
 from mastlens.operators.sampling import in_undersample
 from mastlens.plans.lapse.features import FEATURES, training_features, with_features
 from mastlens.plans.lapse.samples import in_test_fifth
@@ -19,15 +21,58 @@ from mastlens.sources.publishing import publish
 
 log = logging.getLogger(__name__)
 
-SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, patience=30, min_leaf_rows=5)
+SETTINGS = Boosting(learning_rate=0.1, max_depth=7, max_trees=100, patience=30, min_gain=0.1, min_child_weight=5)
+
+
+@dataclass(frozen=True)
+class LapseStudy:
+    """A panel and how to learn from it."""
+
+    panel: DataFrame
+    settings: Boosting = SETTINGS
+
+    @cached_property
+    def source(self) -> str:
+        """A digest of the panel, by which a stored classifier is known to stem from it."""
+        return content_digest(self.panel)
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The features of the clean rows, balanced by under-sampling, with a fifth of them ``held_out``."""
+        features, seed = training_features(self.panel), self.settings.seed
+        labels = checkpoint(features.select(KEY, LABEL))
+        selected = in_undersample(labels, KEY, LABEL, seed)
+        return features.where(selected).withColumn("held_out", in_test_fifth(labels.where(selected), seed))
+
+    def train(self, train_auc: bool = False) -> Classifier:
+        """Train a classifier; the held-out rows only decide when to stop."""
+        return Examples.prepare(self.examples, FEATURES, LABEL, F.col("held_out")).fit(self.settings, train_auc)
+
+    def train_and_save(self, folder: str) -> None:
+        """Train a classifier, and save it to a new folder with its whole curve and the panel's digest."""
+        replace(self.train(train_auc=True), source=self.source).save(self.panel.sparkSession, folder)
+
+    def differences(self, stored: Classifier) -> list[str]:
+        """Name what a stored classifier was made from that is not this study's."""
+        same = {
+            "panel": stored.source == self.source,
+            "features": stored.binning.features == tuple(FEATURES),
+            "settings": stored.settings == self.settings,
+        }
+        return [name for name, holds in same.items() if not holds]
 
 
 @dataclass(frozen=True)
 class LapseModel:
-    """A trained classifier, and the features of the balanced rows that were held out from its training."""
+    """A trained classifier and the study that it comes from."""
 
     classifier: Classifier
-    holdout: DataFrame
+    study: LapseStudy
+
+    @property
+    def holdout(self) -> DataFrame:
+        """The features of the balanced rows that were held out from training."""
+        return self.study.examples.where("held_out")
 
     def predict(self, panel: DataFrame) -> DataFrame:
         """Add ``lapse_probability`` and ``preds`` to every panel row, with missing numbers as 0."""
@@ -50,21 +95,21 @@ class LapseModel:
 def train_lapse_model(panel: DataFrame, model_dir: str | None = None, settings: Boosting = SETTINGS) -> LapseModel:
     """Train on the clean rows, balanced by under-sampling; a fifth of them only decides when to stop.
 
-    With ``model_dir``, the trees saved there are used instead. If it doesn't exist yet, they are trained and saved.
+    With ``model_dir``, the classifier saved there is used if it stems from the same panel, features and settings.
+    Otherwise a new one is trained and takes its place.
     """
-    spark = panel.sparkSession
-    features = training_features(panel)
-    labels = checkpoint(features.select(KEY, LABEL))
-    selected = in_undersample(labels, KEY, LABEL, settings.seed)
-    held_out = in_test_fifth(labels.where(selected), settings.seed)
-    if model_dir and files.exists(spark, model_dir):
-        classifier = Classifier.load(model_dir, FEATURES)
-    else:
-        classifier = Examples.prepare(features.where(selected), FEATURES, LABEL, held_out).fit(settings)
-        log.info("Trained the lapse classifier with %d trees", classifier.tree_count)
-        if model_dir and classifier.tree_count:
-            publish(spark, model_dir, classifier.save)
-    return LapseModel(classifier, features.where(selected & held_out))
+    spark, study = panel.sparkSession, LapseStudy(panel, settings)
+    if not model_dir:
+        return LapseModel(study.train(), study)
+    load = partial(Classifier.load, spark, model_dir)
+    if stored := load():
+        if not (differences := study.differences(stored)):
+            return LapseModel(stored, study)
+        log.warning("Training again: the classifier in %s differs in its %s", model_dir, " and ".join(differences))
+    elif files.list_folder(spark, model_dir):
+        raise FileExistsError(f"{model_dir} holds something other than a classifier.")
+    publish(spark, model_dir, study.train_and_save)
+    return LapseModel(load(), study)
 
 
 def lapse_predictions(
@@ -99,6 +144,9 @@ def lapse_feature_importance(spark: SparkSession, data_dir: str, *, model_dir: s
     )
 
 
-def lapse_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lapse classifier's held-out AUC after each round of training, and so why training ended."""
-    return train_lapse_model(read_panel(spark, data_dir)).classifier.learning_curve(spark)
+def lapse_learning_curve(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Show the lapse classifier's training and held-out AUC after each round, and so why training ended."""
+    panel = read_panel(spark, data_dir)
+    if model_dir:
+        return train_lapse_model(panel, model_dir).classifier.learning_curve(spark)
+    return LapseStudy(panel).train(train_auc=True).learning_curve(spark)

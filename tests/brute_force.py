@@ -111,3 +111,43 @@ def pieces_holding(pieces: list[list[np.ndarray]], points: np.ndarray) -> np.nda
     for outer, *holes in pieces:
         counts += np.all([winds_around(outer), *[~winds_around(hole) for hole in holes]], axis=0)
     return counts
+
+
+def boosted_margins(points, labels, weights, trains, settings, rounds: int) -> list[np.ndarray]:
+    """Every row's margin after each round, by trying each value as a cut, with missing values on either side.
+
+    Only rows where ``trains`` holds teach. With overlap, a level uses margins that are a round older per level below.
+    """
+    history = [np.zeros(len(points))]
+
+    def sums(rows: np.ndarray, margins: np.ndarray) -> tuple[float, float]:
+        chance, own = 1 / (1 + np.exp(-margins)), weights * (rows & trains)
+        return own @ (chance - labels), own @ (chance * (1 - chance))
+
+    def split(rows: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
+        def merit(part: np.ndarray) -> float:
+            gradient, curvature = sums(part, margins)
+            return gradient**2 / (curvature + settings.l2) if curvature >= settings.min_child_weight else -np.inf
+
+        lefts = [
+            rows & ((values <= cut) | (np.isnan(values) & missing_left))
+            for values in points.T
+            for missing_left in (True, False)
+            for cut in [-np.inf, *np.unique(values[~np.isnan(values)])]
+        ]
+        left = max(lefts, key=lambda left: round(merit(left) + merit(rows & ~left), 6))
+        is_worthwhile = merit(left) + merit(rows & ~left) > merit(rows) + settings.min_gain
+        return [left, rows & ~left] if is_worthwhile else []
+
+    for done in range(rounds):
+        leaves, growing = [], [np.ones(len(points), bool)]
+        for below in reversed(range(settings.max_depth)):
+            margins, parents, growing = history[max(done - below * settings.overlap_rounds, 0)], growing, []
+            for rows in parents:
+                children = split(rows, margins)
+                leaves += [] if children else [rows]
+                for child in children:
+                    (growing if sums(child, margins)[1] >= 2 * settings.min_child_weight else leaves).append(child)
+        steps = [(rows, *sums(rows, history[-1])) for rows in leaves + growing]
+        history.append(history[-1] - settings.learning_rate * sum(rows * g / (h + settings.l2) for rows, g, h in steps))
+    return history[1:]

@@ -140,6 +140,37 @@ def rows_shuffled_to_tasks(spark: SparkSession, action: Callable[[], object]) ->
     return [task.shuffleReadMetrics().recordsRead() for task in metrics]
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """Run an action, and return the physical plans of the queries that it started, and of no others."""
+    context, description = spark.sparkContext, uuid.uuid4().hex
+    context.setJobDescription(description)
+    try:
+        action()
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+    executions = (listed.apply(number) for number in range(listed.size()))
+    return [execution.physicalPlanDescription() for execution in executions if execution.description() == description]
+
+
+def count_calls(monkeypatch: pytest.MonkeyPatch, owner: type, method: str) -> list:
+    """Return a list that gains an entry at each call of a method."""
+    calls, original = [], getattr(owner, method)
+
+    def counted(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, counted)
+    return calls
+
+
+def read_export(folder: Path, **options) -> pd.DataFrame:
+    """Read the part files of a CSV export, without Spark."""
+    return pd.concat(pd.read_csv(part, **options) for part in folder.glob("part-*"))
+
+
 def frame_of(rows: DataFrame) -> pd.DataFrame:
     """Return all rows as a pandas frame."""
     return rows.toArrow().to_pandas()
