@@ -1,103 +1,152 @@
 """K-means and principal components over a column of equally long arrays of doubles."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.runtime import concurrently, for_iteration
+from mastlens.functions.draws import DEFAULT_SEED, ticket
+from mastlens.operators.blocks import Block, Blocks, Sums
+from mastlens.operators.tiles import as_matrix
+from mastlens.runtime import checkpoint
 
-_ATTEMPTS = 32
-# Spark wants a limit on the steps. Lloyd's iteration always converges long before this one.
-_UNLIMITED_STEPS = 2**31 - 1
-# K-means has converged once no centre moves by more than this share of the points' typical length.
-_TOLERANCE = 1e-4
+# Candidates for the first centres are drawn in so many passes, at least so many in each.
+_DRAWS, _CANDIDATES_PER_DRAW = 3, 100
+# The starts that are tried on the candidates for each k.
+_STARTS = 10
+# K-means has converged once a step lowers the inertia by less than this share. It does so long before the limit.
+_TOLERANCE, _MOST_STEPS = 1e-5, 1_000
+# The distinct points per task: fewer don't repay starting the task, more make a step wait for it.
+_LEAST_POINTS_PER_TASK, _MOST_POINTS_PER_TASK = 2_000, 1_000_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Clusters:
-    """A fitted clustering. A single cluster needs no model, and Spark's k-means doesn't offer one."""
+    """A fitted clustering, with a row of ``centres`` per cluster, the largest cluster first."""
 
-    model: KMeansModel | None
-    count: int
+    centres: np.ndarray
     inertia: float
 
+    @property
+    def count(self) -> int:
+        """The number of clusters, none of which is empty."""
+        return len(self.centres)
+
     def assign(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
-        """Add the number, from 0, of each point's cluster as the column ``name``."""
-        return _assign(self.model, rows, vector, name)
+        """Add the number, from 0, of each point's nearest centre as the column ``name``."""
+        choices = [
+            f"({' + '.join(f'pow({vector}[{i}] - {x}D, 2)' for i, x in enumerate(centre))}, {number})"
+            for number, centre in enumerate(self.centres.tolist())
+        ]
+        return rows.withColumn(name, F.expr(f"least({', '.join(choices)}).col2" if self.count > 1 else "0"))
 
 
 def fit_clusters(points: DataFrame, vector: str, ks: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Clusters]:
-    """Run Spark's k-means to convergence for each k side by side; there are fewer clusters if distinct points run out.
+    """Run k-means to convergence for all k at once; there are fewer clusters if distinct points run out.
 
-    Copies become one weighted point. A start can be unlucky, so a fit that leaves a cluster empty or does
-    worse than the fit for a smaller k is tried again from other starts. If none mends it, the job fails.
+    Every step is one pass that assigns the points for each k still moving, so a sweep takes no more passes than its
+    slowest k. The starts are shared too: candidates are drawn as in k-means|| (Bahmani et al., 2012) and weighed by
+    all points, and each k begins with the best of several clusterings of them. Copies become one weighted point.
     """
-    weighted = points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("copies"))
-    distinct, dimensions, length = weighted.selectExpr(
-        "count(*)", "max(size(vector))", "sqrt(avg(aggregate(vector, 0D, (total, x) -> total + x * x)))"
-    ).first()
-    if not distinct:
-        return {k: Clusters(None, 0, 0.0) for k in ks}
-    weighted = for_iteration(weighted.withColumn("features", array_to_vector(F.col("vector"))), distinct)
-
-    def fit(attempt: int, k: int) -> KMeansModel | None:
-        # The scalable start samples its candidates, and can miss some where there are only a few points.
-        start = "random" if attempt % 2 or distinct == k else "k-means||"
-        settings = {"initMode": start, "maxIter": _UNLIMITED_STEPS, "tol": _TOLERANCE * length, "seed": seed + attempt}
-        return KMeans(k=k, weightCol="copies", **settings).fit(weighted) if k > 1 else None
-
-    best: dict[int, Clusters] = {}
-    pending = sorted({min(k, distinct) for k in ks}, reverse=True)
-    for attempt in range(_ATTEMPTS):
-        if not pending:
-            break
-        models = concurrently(points.sparkSession, partial(fit, attempt), pending)
-        for k, found in zip(pending, _measure(models, weighted, dimensions)):
-            best[k] = min(best.get(k, found), found, key=lambda clusters: (-clusters.count, clusters.inertia))
-        pending = [k for k in best if _is_poor(k, best)]
-    if pending:
-        raise RuntimeError(f"K-means found no sound fit for k in {pending} from {_ATTEMPTS} starts.")
-    return {k: best[min(k, distinct)] for k in ks}
-
-
-def _is_poor(k: int, fits: dict[int, Clusters]) -> bool:
-    rounding = 1e-9 * max(fit.inertia for fit in fits.values())
-    beaten = any(smaller < k and other.inertia + rounding < fits[k].inertia for smaller, other in fits.items())
-    return beaten or fits[k].count < k
-
-
-def _assign(model: KMeansModel | None, rows: DataFrame, vector: str, name: str) -> DataFrame:
-    if model is None:
-        return rows.withColumn(name, F.lit(0))
-    columns = {model.featuresCol: "_features", model.predictionCol: name}
-    return model.transform(rows.withColumn("_features", array_to_vector(F.col(vector))), columns).drop("_features")
-
-
-def _measure(models: Sequence[KMeansModel | None], weighted: DataFrame, dimensions: int) -> list[Clusters]:
-    """Count every model's filled clusters and sum the squared distances to their means, in one pass."""
-    labels = [f"cluster{i}" for i in range(len(models))]
-    for model, label in zip(models, labels):
-        weighted = _assign(model, weighted, "vector", label)
-    squares = " + ".join(
-        f"sum(copies * pow(vector[{i}], 2)) - pow(sum(copies * vector[{i}]), 2) / sum(copies)"
-        for i in range(dimensions)
-    )
-    measured = (
-        weighted.select("vector", "copies", F.posexplode(F.array(*labels)).alias("model", "cluster"))
-        .groupBy("model", "cluster")
-        .agg(F.expr(f"if(count(*) > 1, greatest({squares}, 0), 0) AS squares"))
-        .groupBy("model")
-        .agg(F.count("*"), F.sum("squares"))
-    )
-    return [Clusters(models[i], count, inertia) for i, count, inertia in sorted(measured.collect())]
+    weighted = checkpoint(points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("copies")))
+    if not (ks and (distinct := weighted.count())):
+        return {k: Clusters(np.empty((0, 0)), 0.0) for k in ks}
+    # Draws and layout follow from the points alone, and not from their last bits, so any cluster fits the same.
+    drawn = weighted.withColumn("ticket", ticket(seed, "k-means", F.col("vector").cast("array<float>")))
+    tasks = max(2 + math.isqrt(distinct // _LEAST_POINTS_PER_TASK), distinct // _MOST_POINTS_PER_TASK)
+    blocks = Blocks.pack(drawn.repartition(tasks, "ticket").sortWithinPartitions("ticket"), tasks, _to_blocks)
+
+    summary = _summarise(blocks, max(*ks, _CANDIDATES_PER_DRAW))
+    feasible = {k: min(k, len(summary["points"])) for k in ks}
+    moving = {k: _best_start(summary, k, np.random.default_rng([seed, k])) for k in set(feasible.values())}
+    fits = {}
+    for _ in range(_MOST_STEPS):
+        for k, sums in blocks.total(partial(_cluster_sums, moving)).items():
+            moving[k], converged = _step(moving[k], sums, summary["points"])
+            if converged:
+                fits[k] = converged
+                del moving[k]
+        if not moving:
+            return {k: fits[feasible[k]] for k in ks}
+    raise RuntimeError(f"K-means has not converged for k in {sorted(moving)} after {_MOST_STEPS} steps.")
+
+
+def _to_blocks(batch: pa.RecordBatch) -> list[Block]:
+    tickets = batch["ticket"].to_numpy().view(np.uint64)
+    return [{"points": as_matrix(batch["vector"]), "copies": batch["copies"].to_numpy(), "tickets": tickets}]
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Return the squared distances, with a row per point. They are exactly 0 between twins."""
+    return sum((mine[:, None] - theirs) ** 2 for mine, theirs in zip(points.T, centres.T))
+
+
+def _cluster_sums(centres_by_k: dict[int, np.ndarray], block: Block) -> Sums:
+    """Sum, per k and nearest centre, the copies, their squared distances and their offsets from the centre."""
+    points, sums = block["points"], {}
+    for k, centres in centres_by_k.items():
+        nearest = _squares(points, centres).argmin(axis=1)
+        offsets = (points - centres[nearest]).T
+        amounts = (1, (offsets**2).sum(axis=0), *offsets)
+        sums[k] = np.column_stack([np.bincount(nearest, block["copies"] * amount, k) for amount in amounts])
+    return sums
+
+
+def _step(centres: np.ndarray, sums: np.ndarray, spares: np.ndarray) -> tuple[np.ndarray, Clusters | None]:
+    """Move the centres to their means, or an idle one to the farthest spare. Return the fit too if it is final."""
+    copies, squares, offsets = sums[:, 0], sums[:, 1].sum(), sums[:, 2:]
+    if not copies.all():
+        moved = centres.copy()
+        moved[copies.argmin()] = spares[_squares(spares, centres[copies > 0]).min(axis=1).argmax()]
+        return moved, None
+    means, gain = centres + offsets / copies[:, None], (offsets**2 / copies[:, None]).sum()
+    if gain > _TOLERANCE * squares and (means != centres).any():
+        return means, None
+    return means, Clusters(centres[np.argsort(-copies, kind="stable")], max(float(squares - gain), 0.0))
+
+
+def _summarise(blocks: Blocks, per_draw: int) -> Block:
+    """Stand in for all points by the means around a few, drawn with chances by their distance from those before."""
+
+    def luckiest(*ranked: np.ndarray) -> np.ndarray:
+        rows = np.concatenate(ranked)
+        return rows[rows[:, 0].argsort(kind="stable")[:per_draw]]
+
+    def draw(chosen: list[np.ndarray], salt: np.uint64, block: Block) -> np.ndarray:
+        chances = block["copies"] * (_squares(block["points"], np.array(chosen)).min(axis=1) if chosen else 1)
+        waits = -np.log((block["tickets"] * salt + 0.5) / 2.0**64)
+        new = chances > 0
+        return luckiest(np.column_stack([waits[new] / chances[new], block["points"][new]]))
+
+    chosen = []
+    for salt in np.random.default_rng(0).integers(1 << 64, size=_DRAWS, dtype=np.uint64) | 1:
+        chosen.extend(blocks.summarise(partial(draw, chosen, salt), luckiest)[:, 1:])
+    (sums,) = blocks.total(partial(_cluster_sums, {len(chosen): np.array(chosen)})).values()
+    return {"points": np.array(chosen) + sums[:, 2:] / sums[:, :1], "copies": sums[:, 0]}
+
+
+def _best_start(summary: Block, k: int, random: np.random.Generator) -> np.ndarray:
+    """Cluster the summary from several k-means++ starts, and return the best centres."""
+    points = summary["points"]
+
+    def attempt() -> Clusters:
+        centres, chances = points[:0], summary["copies"]
+        while len(centres) < k:
+            centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+            chances = summary["copies"] * _squares(points, centres).min(axis=1)
+        for _ in range(_MOST_STEPS):
+            centres, converged = _step(centres, _cluster_sums({k: centres}, summary)[k], points)
+            if converged:
+                return converged
+        return Clusters(centres, math.inf)
+
+    return min((attempt() for _ in range(_STARTS)), key=lambda clusters: clusters.inertia).centres
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """The exact silhouette (Rousseeuw, 1987) under Euclidean distance, for several clusterings at once.
 
-Spark ML offers it for squared distances only. With plain distances the arithmetic grows with the square of
-the number of distinct points, so it is meant for a sample. The distances are computed once, tile by tile,
-and summed on the spot for all clusterings.
+With plain distances the arithmetic grows with the square of the number of distinct points, so it is meant
+for a sample. The distances are computed once, tile by tile, and summed on the spot for all clusterings.
+With squared distances, which is all that Spark ML offers, the work is linear.
 """
 
 from collections.abc import Mapping
@@ -10,11 +10,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.operators.tiles import TILE_ROWS, as_matrix, compare_in_tiles, parts_for, squared_distances
-from mastlens.runtime import checkpoint
+from mastlens.runtime import checkpoint, concurrently, small_table
 
 
 def silhouettes(
@@ -45,6 +47,20 @@ def silhouettes(
     return compared.groupBy("k").agg(F.expr(mean).alias("silhouette"))
 
 
+def squared_silhouettes(points: DataFrame, vector: str, clusterings: Mapping[int, Column]) -> DataFrame:
+    """Give the same table under squared Euclidean distance, which needs only each cluster's sums."""
+    labels = [label.alias(f"of_{k}") for k, label in clusterings.items()]
+    labelled = checkpoint(points.select(array_to_vector(F.col(vector)).alias(vector), *labels))
+    is_divided = labelled.selectExpr(*(f"min(of_{k}) < max(of_{k}) AS of_{k}" for k in clusterings)).first()
+
+    def evaluate(k: int) -> tuple[int, float | None]:
+        evaluator = ClusteringEvaluator(featuresCol=vector, predictionCol=f"of_{k}", distanceMeasure="squaredEuclidean")
+        return k, evaluator.evaluate(labelled) if is_divided[f"of_{k}"] else None
+
+    spark = points.sparkSession
+    return small_table(spark, concurrently(spark, evaluate, clusterings), "k int, silhouette double")
+
+
 def _mean_distances(distinct: DataFrame, cluster_count: int, tile_rows: int) -> DataFrame:
     """Give each point's ``means``: its mean distance to the other points of each cluster, null if none."""
     sizes = np.zeros(cluster_count)

@@ -79,6 +79,29 @@ def profile_segments(segmented: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
+def summarise_lapsers(segmented: DataFrame, measures: list[str]) -> DataFrame:
+    """Describe each measure for the ``lapser_group`` ``all`` and for every segment, as it is and ``scaled``.
+
+    The scale runs from 0 to 1 over all predicted lapsers. It is linear, so it is applied to the statistics.
+    """
+    groups = "explode(array('all', string(segment))) AS lapser_group"
+    summary = describe(segmented.where(LAPSING).selectExpr(groups, *measures), measures, ["lapser_group"])
+    lapsers = Window.partitionBy("measure")
+    low, high = F.min("min_value").over(lapsers), F.max("max_value").over(lapsers)
+    twice = summary.withColumns({"low": low, "width": high - low}).selectExpr(
+        "*", "stack(2, false, 0D, 1D, true, low, width) AS (scaled, origin, unit)"
+    )
+
+    def rescaled(name: str) -> str:
+        return f"if(unit = 0, 0, ({name} - origin) / unit) AS {name}"
+
+    return twice.selectExpr(
+        *["lapser_group", "measure", "scaled", "value_count AS row_count", rescaled("mean")],
+        "if(unit = 0, 0 * std, std / unit) AS std",
+        *map(rescaled, ["min_value", *QUARTILES, "max_value"]),
+    )
+
+
 def predict_usage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Store every panel row's prediction and the usage measures by which lapsers are segmented."""
     panel = read_panel(spark, data_dir)
@@ -150,11 +173,14 @@ def lapser_segment_summary(
     return describe(checkpoint(segmented.where(LAPSING)), USAGE, ["segment"])
 
 
-def predicted_lapser_summary(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Give count, mean, spread, extremes and quartiles of the usage of those who are predicted to lapse."""
-    return describe(predict_usage(spark, data_dir, model_dir).where(LAPSING), SEGMENTED_MEASURES)
+def predicted_lapser_summary(
+    spark: SparkSession, data_dir: str, *, segments: int = USAGE_SEGMENTS, model_dir: str | None = None
+) -> DataFrame:
+    """Describe the usage of predicted lapsers in full, unscaled and scaled, for all of them and for each segment."""
+    return summarise_lapsers(segment_by_usage(predict_usage(spark, data_dir, model_dir), segments), USAGE)
 
 
 def predicted_lapser_correlation(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Correlate the usage measures of those who are predicted to lapse, to see which would count double."""
-    return correlations(predict_usage(spark, data_dir, model_dir).where(LAPSING), SEGMENTED_MEASURES)
+    lapsers = predict_usage(spark, data_dir, model_dir).where(LAPSING)
+    return correlations(lapsers, SEGMENTED_MEASURES).withColumnRenamed("pair_count", "row_count")

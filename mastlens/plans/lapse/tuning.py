@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.draws import DEFAULT_SEED
-from mastlens.operators.clustering import fit_clusters, fit_components
+from mastlens.operators.clustering import Clusters, fit_clusters, fit_components
 from mastlens.operators.scaling import unit_range_point
-from mastlens.operators.silhouette import silhouettes
+from mastlens.operators.silhouette import silhouettes, squared_silhouettes
 from mastlens.plans.lapse.samples import in_tenth
 from mastlens.plans.lapse.segments import COMPONENT_MEASURES, COMPONENTS, LAPSING, predict_usage, with_components
 from mastlens.plans.panel.cleaning import KEY, LABEL, read_panel, zero_filled
@@ -22,17 +22,24 @@ ELBOW_KS = range(1, 15)
 SILHOUETTE_KS = range(2, 16)
 
 
+def tabulate_inertia(spark: SparkSession, fits: dict[int, Clusters], point_count: int) -> DataFrame:
+    """Give the inertia for each k that the distinct points could fill."""
+    rows = [(k, point_count, fit.inertia) for k, fit in fits.items() if fit.count == k]
+    return small_table(spark, rows, "k int, point_count bigint, inertia double")
+
+
 def sweep_inertia(points: DataFrame, ks: Sequence[int] = ELBOW_KS) -> DataFrame:
     """Give the k-means inertia of the column ``point`` for each k that the distinct points can fill."""
-    count = points.count()
-    fits = fit_clusters(points, "point", ks)
-    most_clusters = max(fit.count for fit in fits.values())
-    rows = [(k, count, fit.inertia) for k, fit in fits.items() if k <= most_clusters]
-    return small_table(points.sparkSession, rows, "k int, point_count bigint, inertia double")
+    return tabulate_inertia(points.sparkSession, fit_clusters(points, "point", ks), points.count())
 
 
-def sweep_silhouette(points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cluster one random tenth of the column ``point`` for each k below its size, and give the silhouette."""
+def sweep_silhouette(
+    points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed: int = DEFAULT_SEED, squared: bool = False
+) -> DataFrame:
+    """Cluster one random tenth of the column ``point`` for each k below its size, and give the silhouette.
+
+    It takes linear time with ``squared`` distances, and quadratic time with plain ones.
+    """
     sample = checkpoint(points.where(in_tenth(points, seed)).select("point"))
     size = sample.count()
     fits = fit_clusters(sample, "point", [k for k in ks if k < size], seed)
@@ -40,7 +47,8 @@ def sweep_silhouette(points: DataFrame, ks: Sequence[int] = SILHOUETTE_KS, seed:
         return small_table(points.sparkSession, [], "k int, sample_size bigint, silhouette double")
     for k, fit in fits.items():
         sample = fit.assign(sample, "point", f"segment_of_{k}")
-    scores = silhouettes(sample, "point", {k: F.col(f"segment_of_{k}") for k in fits})
+    measure = squared_silhouettes if squared else silhouettes
+    scores = measure(sample, "point", {k: F.col(f"segment_of_{k}") for k in fits})
     return scores.select("k", F.lit(size).cast("bigint").alias("sample_size"), "silhouette")
 
 
@@ -112,6 +120,6 @@ def lapser_pca_silhouette_sweep(
     predicted: bool = False,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Compare numbers of principal-component segments by silhouette, on a random tenth of the lapsers."""
+    """Compare numbers of principal-component segments by squared-distance silhouette, on a tenth of the lapsers."""
     lapsers = _read_lapsers(spark, data_dir, predicted, model_dir)
-    return sweep_silhouette(with_components(lapsers, lapsers), seed=seed)
+    return sweep_silhouette(with_components(lapsers, lapsers), seed=seed, squared=True)

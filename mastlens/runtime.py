@@ -1,6 +1,5 @@
 """What every job needs from its Spark session: settings, shared storage and concurrent actions."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -10,7 +9,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,14 +21,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every stage allocates a whole block for its task's code, and boosting runs thousands of small stages.
+    # Every stage allocates a whole block for its task's code, and a fit runs hundreds of small stages.
     "spark.broadcast.blockSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
-# The rows per task of an iterative fit: fewer don't repay starting the task, more may not stay in memory.
-_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -77,16 +73,6 @@ def spread_few_files(rows: DataFrame) -> DataFrame:
     return spread(rows) if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
-def for_iteration(rows: DataFrame, count: int) -> DataFrame:
-    """Checkpoint ``count`` distinct rows in even partitions, for a fit of hundreds of jobs.
-
-    Spark ML samples by partition, so the layout follows from the rows alone: any cluster fits the same model.
-    """
-    tasks = max(1 + math.isqrt(count // _LEAST_ROWS_PER_TASK), count // _MOST_ROWS_PER_TASK)
-    content = F.xxhash64(*rows.columns)
-    return checkpoint(rows.repartition(tasks, content).sortWithinPartitions(content))
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows, such as fitted figures, that lives in the plan and costs no task."""
     fields = StructType.fromDDL(schema)

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mastlens.operators.blocks import Blocks
 from mastlens.operators.clustering import fit_clusters
 from mastlens.operators.intervals import fit_intervals, interval_silhouettes
-from mastlens.operators.silhouette import silhouettes
+from mastlens.operators.silhouette import silhouettes, squared_silhouettes
 from mastlens.plans.lapse import tuning
 from mastlens.plans.lapse.segments import COMPONENT_MEASURES
 from mastlens.plans.panel.usage import USAGE
@@ -14,7 +15,7 @@ from mastlens.plans.sites import index_groups
 from mastlens.runtime import small_table
 from mastlens.sources.schemas import SITE_FIGURES
 from tests import brute_force
-from tests.support import assert_rows, frame_of, read_frame, sample_folder
+from tests.support import assert_rows, count_calls, frame_of, read_frame, sample_folder
 
 RANDOM = np.random.default_rng(8)
 VALUES = {
@@ -77,6 +78,30 @@ def test_k_means_fills_every_cluster_it_can(spark):
     assert sorted(frame_of(fits[4].assign(points, "point", "cluster")).cluster.value_counts()) == [1, 1, 1, 500]
 
 
+def test_a_sweep_takes_only_the_passes_of_its_slowest_k_and_fits_each_as_it_would_alone(spark, monkeypatch):
+    cloud = np.random.default_rng(11).lognormal(size=(1_500, 3))
+    points, passes = as_points(spark, cloud), count_calls(monkeypatch, Blocks, "total")
+    fits = fit_clusters(points, "point", range(1, 9))
+    moving = [set(measure.args[0]) for _, measure in passes[1:]]
+    assert moving[0] == set(fits) and all(later <= earlier for earlier, later in zip(moving, moving[1:]))
+
+    slowest, of_sweep = max(moving[-1]), len(passes)
+    alone = fit_clusters(points.repartition(3), "point", [slowest])[slowest]
+    assert len(passes) == 2 * of_sweep and np.array_equal(alone.centres, fits[slowest].centres)
+    for k, fit in fits.items():
+        labels = frame_of(fit.assign(points, "point", "cluster")).cluster.to_numpy()
+        assert fit.inertia == pytest.approx(brute_force.inertia(cloud, labels))
+        assert brute_force.share_nearest_own_mean(cloud, labels) >= 0.99
+        assert len(set(labels)) == k and (np.diff(np.bincount(labels)) <= 0).all()
+
+
+def test_squared_silhouettes_follow_the_definition(spark, monkeypatch):
+    points, plain = np.random.default_rng(9).random((90, 3)), brute_force.distances
+    monkeypatch.setattr(brute_force, "distances", lambda rows: plain(rows) ** 2)
+    found = squared_silhouettes(as_points(spark, points), "point", {2: F.expr("int(point[0] > 0.5)"), 3: F.lit(1)})
+    assert_rows(found, [(2, brute_force.silhouette(points, points[:, 0] > 0.5)), (3, None)])
+
+
 @pytest.mark.parametrize("tile_rows", [25, 8_192])
 def test_silhouettes_with_copies_lone_points_and_empty_clusters(spark, tile_rows):
     points = np.concatenate([np.random.default_rng(9).random((90, 3)), np.full((40, 3), 0.2), [[2.5, 0, 0]]])
