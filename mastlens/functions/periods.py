@@ -1,8 +1,9 @@
 """Calendar months, written ``yyyyMM``, and the date filters that select them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,3 +49,25 @@ def on_days(day: str, days: Iterable[date]) -> Column:
     """Whether a date column is one of ``days``."""
     listed = ", ".join(f"DATE '{wanted.isoformat()}'" for wanted in days)
     return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)
+
+
+class DateWindow(NamedTuple):
+    """The days from a first to a last, within some months. Whatever is ``None`` sets no limit."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+    months: Sequence[str] | None = None
+
+    def holds(self, day: date) -> bool:
+        """Tell whether a day lies in the window."""
+        in_range = (self.first_day or day) <= day <= (self.last_day or day)
+        return in_range and (self.months is None or day.replace(day=1) in map(month_start, self.months))
+
+    def condition(self, day: str) -> Column:
+        """Whether a date column lies in the window."""
+        condition = F.lit(True) if self.months is None else in_months(day, self.months)
+        if self.first_day:
+            condition &= F.col(day) >= self.first_day
+        if self.last_day:
+            condition &= F.col(day) <= self.last_day
+        return condition

@@ -10,6 +10,10 @@ from mastlens.runtime import checkpoint, spread
 
 # The most rows and bytes of a lookup that are sent to every executor.
 BROADCAST_ROWS, BROADCAST_BYTES = 50_000, 16 << 20
+# The most eight-byte hashes of keys that are sent there.
+BROADCAST_DIGESTS = 2_000_000
+# The share of either side's rows in which heavy keys are looked for, and the joined rows that make a key heavy.
+_PROBED_SHARE, _HEAVY_ROWS = 0.005, 800
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +50,41 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per
     return spread(facts, *keys).join(spread(lookup, *keys).hint("merge"), keys).drop("_salt")
 
 
+def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """Find, for ``split_off``, the keys that would give a left join very many rows; ``None`` if there are none.
+
+    A key gives the product of its rows on the two sides, so both are sampled. Any key can be drawn once by luck, so
+    only further hits count. Left rows with the same null key are heavy too when there are many.
+    """
+    sides = [
+        rows.select(F.xxhash64(*on).alias("_digest"), F.lit(side).alias("side")).sample(_PROBED_SHARE, seed=side)
+        for side, rows in enumerate([left, right.dropna(subset=list(on))])
+    ]
+    rows_of = [f"(1 + greatest(count_if(side = {side}) - 1, 0) / {_PROBED_SHARE}D)" for side in (0, 1)]
+    estimates = sides[0].union(sides[1]).groupBy("_digest").agg(F.expr(" * ".join(rows_of)).alias("joined"))
+    heavy, listed = settle_and_inspect(estimates.where(F.col("joined") >= _HEAVY_ROWS).select("_digest"))
+    return heavy if listed is None or len(listed) else None
+
+
+def split_off(rows: DataFrame, heavy: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows with ordinary keys, and those with one of the ``heavy_keys``."""
+    hashed = rows.withColumn("_digest", F.xxhash64(*on))
+    return tuple(hashed.join(heavy, "_digest", how).drop("_digest") for how in ("left_anti", "left_semi"))
+
+
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut rows down, ahead of a join, to those that agree with a row of ``keys`` in all of its columns.
+
+    Keys are compared by hash, so a stray row may stay for the join to drop. Up to ``BROADCAST_DIGESTS`` keys travel
+    to the rows, which are then filtered where they are read; against more, the rows are shuffled.
+    """
+    digest = F.xxhash64(*keys.columns).alias("_digest")
+    wanted = checkpoint(keys.dropna().select(digest).distinct())
+    if wanted.count() <= BROADCAST_DIGESTS:
+        wanted = F.broadcast(wanted)
+    return rows.select("*", digest).join(wanted, "_digest", "left_semi").drop("_digest")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in on}

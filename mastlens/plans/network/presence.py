@@ -1,6 +1,7 @@
 """Placing a subscriber's transactions in the cells where the subscriber was seen that day."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,11 @@ from pyspark.sql import functions as F
 from mastlens.functions.logic import sums
 from mastlens.functions.periods import yearmonth
 from mastlens.functions.text import cell_key
-from mastlens.operators.joins import settle_and_inspect, skew_join
+from mastlens.operators.joins import heavy_keys, skew_join, split_off
 from mastlens.plans.network.cells import CELL_MONTH
+from mastlens.sources.daily import is_bucketed
 
 SUBSCRIBER_DAY = ["msisdn", "event_date"]
-# A subscriber's day is heavy if this share of the presence rows holds so many of its rows: from about a thousand.
-_PROBED_SHARE, _HEAVY_IN_PROBE = 0.005, 5
 
 
 def count_sightings(presence: DataFrame) -> DataFrame:
@@ -32,8 +32,12 @@ def credit_cells(daily: DataFrame, sightings: DataFrame, amounts: Sequence[str])
 
     A fact thus counts once for every matching presence row, repeats included, or once under a null cell if
     there is none. Where both sides come summed, a busy number or a much-copied row multiplies no rows.
+    Sides that come from the daily store already lie by subscriber and day, and are joined without a shuffle.
     """
-    placed = skew_join(daily, sightings.drop("yearmonth"), SUBSCRIBER_DAY, "left")
+    if is_bucketed(sightings, SUBSCRIBER_DAY):
+        placed = daily.join(sightings.drop("yearmonth"), SUBSCRIBER_DAY, "left")
+    else:
+        placed = skew_join(daily, sightings.drop("yearmonth"), SUBSCRIBER_DAY, "left")
     credited = {amount: F.expr(f"{amount} * coalesce(sightings, 1)") for amount in amounts}
     return placed.withColumns(credited | {"yearmonth": yearmonth("event_date")})
 
@@ -41,18 +45,17 @@ def credit_cells(daily: DataFrame, sightings: DataFrame, amounts: Sequence[str])
 def total_by_cell(facts: DataFrame, presence: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Credit facts to cells, and sum their ``amounts`` per ``yearmonth``, ``lacci`` and the columns ``by``.
 
-    Nearly all of a subscriber's days have one or two rows, which summing would shuffle for nothing. A probe finds
-    the heavy days, and only those are summed before the join. The result doesn't depend on what the probe finds.
+    Nearly all of a subscriber's days have one or two rows, which summing would shuffle for nothing. A probe of both
+    sides finds the days that would multiply out, and only those are summed before the join. The result doesn't
+    depend on what the probe finds.
     """
     labels = [name for name in by if name not in SUBSCRIBER_DAY]
-    probe = presence.select(SUBSCRIBER_DAY).dropna().sample(_PROBED_SHARE, seed=0).groupBy(SUBSCRIBER_DAY).count()
-    heavy, listed = settle_and_inspect(probe.where(F.col("count") >= _HEAVY_IN_PROBE).drop("count"))
-
-    daily = facts.select(*SUBSCRIBER_DAY, *labels, *amounts)
-    sightings = presence.select(*SUBSCRIBER_DAY, cell_key().alias("lacci"), F.lit(1).cast("bigint").alias("sightings"))
-    if listed is None or len(listed):
-        summed = total_by_day(daily.join(heavy, SUBSCRIBER_DAY, "left_semi"), labels, amounts)
-        counted = count_sightings(presence.join(heavy, SUBSCRIBER_DAY, "left_semi")).drop("yearmonth")
-        daily = daily.join(heavy, SUBSCRIBER_DAY, "left_anti").unionByName(summed)
-        sightings = sightings.join(heavy, SUBSCRIBER_DAY, "left_anti").unionByName(counted)
-    return credit_cells(daily, sightings, amounts).groupBy(*CELL_MONTH, *by).agg(*sums(*amounts))
+    facts, sides = facts.select(*SUBSCRIBER_DAY, *labels, *amounts), []
+    if (heavy := heavy_keys(facts, presence, SUBSCRIBER_DAY)) is not None:
+        facts, heavy_facts = split_off(facts, heavy, SUBSCRIBER_DAY)
+        presence, heavy_presence = split_off(presence, heavy, SUBSCRIBER_DAY)
+        sides.append((total_by_day(heavy_facts, labels, amounts), count_sightings(heavy_presence)))
+    sides.append((facts, presence.select(*SUBSCRIBER_DAY, cell_key().alias("lacci"), F.expr("1L AS sightings"))))
+
+    credited = [credit_cells(daily, sightings, amounts) for daily, sightings in sides]
+    return reduce(lambda some, more: some.unionByName(more), credited).groupBy(*CELL_MONTH, *by).agg(*sums(*amounts))

@@ -6,6 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 
+def sql_string(text: str) -> str:
+    """Quote text for a place in a statement that takes no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A catalog namespace whose tables own their data, so that dropping one frees its storage."""
@@ -16,8 +21,8 @@ class Namespace:
     @classmethod
     def create(cls, spark: SparkSession, name: str, parent_folder: str) -> Self:
         """Create the namespace, stored in a folder of its name; fail if it exists."""
-        location = f"{parent_folder}/{name}".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE NAMESPACE IDENTIFIER(:name) LOCATION '{location}'", {"name": name})
+        location = sql_string(f"{parent_folder}/{name}")
+        spark.sql(f"CREATE NAMESPACE IDENTIFIER(:name) LOCATION {location}", {"name": name})
         return cls(spark, name)
 
     def create_table(self, name: str, rows: DataFrame) -> None:

@@ -60,3 +60,10 @@ DATE_COLUMNS = {
     "outlet_sales": "event_date",
     "token_map": "event_date",
 }
+# The four large fact tables, and the column that says whose fact a row is.
+FACT_IDS = {
+    "presence": "msisdn",
+    "recharges": "bnum_msisdn",
+    "outlet_sales": "outlet_id",
+    "package_purchases": "msisdn",
+}

@@ -1,4 +1,7 @@
-"""The input tables, stored as ``<data_dir>/<table>.parquet``: a file or a (date-partitioned) folder."""
+"""The input tables, stored as ``<data_dir>/<table>.parquet``: a file or a (date-partitioned) folder.
+
+Where a fact table also has a daily store in ``<data_dir>``, jobs read that instead.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastlens.functions.periods import in_months, yearmonth
+from mastlens.functions.periods import DateWindow, yearmonth
+from mastlens.sources.daily import DailyTable
 from mastlens.sources.schemas import DATE_COLUMNS, SCHEMAS
 
 Months = Sequence[str] | None
@@ -18,6 +22,12 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str, window: DateWindow = DateWindow()) -> DataFrame:
+    """Read an input table as it was delivered, with its declared schema."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows if window == DateWindow() else rows.where(window.condition(DATE_COLUMNS[name]))
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,
@@ -27,14 +37,8 @@ def read_table(
     last_day: date | None = None,
 ) -> DataFrame:
     """Read an input table with its declared schema, optionally only some months or a range of days."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if months is not None:
-        rows = rows.where(in_months(DATE_COLUMNS[name], months))
-    if first_day is not None:
-        rows = rows.where(F.col(DATE_COLUMNS[name]) >= first_day)
-    if last_day is not None:
-        rows = rows.where(F.col(DATE_COLUMNS[name]) <= last_day)
-    return nan_as_null(rows)
+    window, stored = DateWindow(first_day, last_day, months), DailyTable.find(spark, data_dir, name)
+    return nan_as_null(stored.read(window) if stored else read_source(spark, data_dir, name, window))
 
 
 def months_in_table(spark: SparkSession, data_dir: str, name: str, months: Months = None) -> list[str]:
