@@ -2,7 +2,8 @@
 
 1. Every point goes to the cell of its nearest centre.
 2. Its k-th neighbour among the points in and around that cell bounds how far away its true neighbours can be.
-3. It visits only the cells whose border and whose radius come within that bound. A visit returns at most k + 1 rows.
+3. It visits only the cells that come within that bound by three measures: their border, their radius, and the box that
+   holds their points along the leading principal axes. A visit returns at most k + 1 rows.
 
 Large cells and crowds of visitors are cut into tiles, and of identical vectors only the first k + 1 are
 searched, so neither a dense region nor a mass of copies overloads a task.
@@ -11,6 +12,7 @@ searched, so neither a dense region nor a mass of copies overloads a task.
 import logging
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _SAMPLE_PER_CELL = 24
 # The most numbers, rows times dimensions, in the sample that places the centres and on one side of a tile.
 _MOST_VALUES = 1 << 23
 _CENTRE_STEPS = 6
+# The principal axes along which cells are boxed.
+_BOXED_AXES = 12
 # The nearest cells, besides its own, in which a point helps to bound the exact search of others.
 _GUEST_CELLS = 2
 _AUDITED_POINTS = 1_000
@@ -39,6 +43,39 @@ _AUDITED_POINTS = 1_000
 _ERROR = 1e-12
 
 
+class Roles(NamedTuple):
+    """SQL conditions for the points whose neighbours are wanted, and for those that may be a neighbour."""
+
+    seeks: str = "true"
+    hosts: str = "true"
+
+    def columns(self) -> list[str]:
+        """Expressions for the two columns ``seeks`` and ``hosts``."""
+        return [f"({condition}) IS TRUE AS {name}" for name, condition in self._asdict().items()]
+
+
+class _Layout(NamedTuple):
+    """The centres of the cells, and the leading principal axes of all points, as rows."""
+
+    centres: np.ndarray
+    mean: np.ndarray
+    axes: np.ndarray
+
+    def coordinates(self, vectors: np.ndarray) -> np.ndarray:
+        """Give the places along the axes, and last the distance from them. No two points get farther apart."""
+        along = (vectors - self.mean) @ self.axes.T
+        return np.column_stack([along, np.linalg.norm(vectors - self.mean - along @ self.axes, axis=1)])
+
+
+class _Extents(NamedTuple):
+    """The cells that have hosts, with the radius and the two corners of the box that hold them."""
+
+    cells: np.ndarray
+    radii: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
 def nearest_neighbours(
     points: DataFrame, key: str, vector: str, k: int, recall: float = 1.0, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -48,12 +85,19 @@ def nearest_neighbours(
     how deep into other cells the search must go to find that share of the true neighbours, and all points
     are searched that deep. ``points`` is read several times, so checkpoint it.
     """
-    found = _candidates(points.selectExpr(f"{key} AS id", f"{vector} AS vector"), k, recall, tile_rows)
+    renamed = points.selectExpr(f"{key} AS id", f"{vector} AS vector", *Roles().columns())
+    found = _candidates(renamed, k, recall, tile_rows)
     return _best(found, k).selectExpr(f"id AS {key}", "rn", "neighbour", "sqrt(squared) AS distance")
 
 
 def most_similar(
-    points: DataFrame, key: str, vector: str, k: int, recall: float = 1.0, tile_rows: int = TILE_ROWS
+    points: DataFrame,
+    key: str,
+    vector: str,
+    k: int,
+    recall: float = 1.0,
+    tile_rows: int = TILE_ROWS,
+    roles: Roles = Roles(),
 ) -> DataFrame:
     """Give each point's k others of highest cosine: ``key``, ``rn``, ``neighbour`` and ``similarity``.
 
@@ -61,15 +105,16 @@ def most_similar(
     every other, so its ties are settled without a search. See ``nearest_neighbours`` for ``recall``.
     """
     length = f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))"
-    measured = points.selectExpr(f"{key} AS id", f"{vector} AS vector", f"{length} AS length")
+    measured = points.selectExpr(f"{key} AS id", f"{vector} AS vector", f"{length} AS length", *roles.columns())
     units = checkpoint(measured.withColumn("vector", F.expr("transform(vector, x -> try_divide(x, length))")))
 
     def first_ids(rows: DataFrame):
-        return rows.select("id").orderBy("id").limit(k + 1).agg(F.collect_list("id")).scalar()
+        return rows.where("hosts").select("id").orderBy("id").limit(k + 1).agg(F.collect_list("id")).scalar()
 
     is_zero = F.col("length") == 0
     unrelated = F.when(is_zero, first_ids(units)).otherwise(first_ids(units.where(is_zero)))
-    fillers = units.select("id", unrelated.alias("ids")).selectExpr("id", "explode(ids) AS neighbour", "2D AS squared")
+    fillers = units.where("seeks").select("id", unrelated.alias("ids"))
+    fillers = fillers.selectExpr("id", "explode(ids) AS neighbour", "2D AS squared")
     found = _candidates(units.where(~is_zero).drop("length"), k, recall, tile_rows).unionByName(fillers)
     return _best(found, k).selectExpr(f"id AS {key}", "rn", "neighbour", "1 - squared / 2 AS similarity")
 
@@ -81,34 +126,39 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 def _candidates(points: DataFrame, k: int, recall: float, tile_rows: int) -> DataFrame:
     """Return rows of ``id``, ``neighbour`` and ``squared`` distance among which are each point's k best."""
-    count, dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
-    if not count:
+    count, dimensions, has_hosts = points.selectExpr("count(*)", "max(size(vector))", "any(hosts)").first()
+    if not has_hosts:
         return points.selectExpr("id", "id AS neighbour", "0D AS squared")
     most_rows = max(_MOST_VALUES // dimensions, _SAMPLE_PER_CELL)
     tile_rows = min(tile_rows, most_rows)
     # An approximate search may stay in a point's own cell, so its bound must hold k neighbours from there.
     stays = 1 + _GUEST_CELLS * (recall == 1)
-    centres, shares = _choose_centres(points, count, most_rows, stays)
-    placed = checkpoint(_bound_nearby(points, centres, shares * count, stays, k, tile_rows))
-    radii = np.zeros(len(centres))
-    for cell, radius in placed.groupBy("cell").max("from_centre").collect():
-        radii[cell] = radius
-    hashed = placed.withColumn("digest", F.xxhash64("vector"))
+    layout, shares = _lay_out(points, count, most_rows, stays)
+    placed = checkpoint(_bound_nearby(points, layout, shares * count, stays, k, tile_rows))
+    seekers, hosts = placed.where("seeks").select("id", "vector", "cell", "bound"), placed.where("hosts")
+    extents = _measure_cells(hosts, len(layout.axes) + 1)
+    hashed = hosts.withColumn("digest", F.xxhash64("vector"))
     residents = top_per_group(hashed, ["digest", "vector"], ["id"], k + 1).select("id", "vector", "cell")
 
     depth = 1.0
     if recall < 1:
-        audited = placed.where(fraction(0, "audit", "id") < _AUDITED_POINTS / count)
-        exact = _best(_search(_visits(audited, centres, radii, depth), residents, k, count, tile_rows), k)
+        audited = seekers.where(fraction(0, "audit", "id") * seekers.count() < _AUDITED_POINTS)
+        exact = _best(_search(_visits(audited, layout, extents, depth), residents, k, count, tile_rows), k)
         depths = exact.select("depth").toArrow()["depth"].to_numpy()
         depth = float(np.quantile(depths, recall, method="higher")) if len(depths) else 0.0
-    return _search(_visits(placed, centres, radii, depth), residents, k, count, tile_rows).drop("depth")
+    return _search(_visits(seekers, layout, extents, depth), residents, k, count, tile_rows).drop("depth")
+
+
+def _measure_cells(hosts: DataFrame, coordinates: int) -> _Extents:
+    corners = [", ".join(f"{edge}(coordinates[{i}])" for i in range(coordinates)) for edge in ("min", "max")]
+    cells = hosts.groupBy("cell").agg(F.max("from_centre"), *(F.expr(f"array({corner})") for corner in corners))
+    return _Extents(*map(np.array, zip(*cells.collect())))
 
 
-def _choose_centres(points: DataFrame, count: int, most_rows: int, stays: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spread centres over a bounded sample, and estimate the share of the points that stay in each cell.
+def _lay_out(points: DataFrame, count: int, most_rows: int, stays: int) -> tuple[_Layout, np.ndarray]:
+    """Find centres and axes from a bounded sample, and estimate the share of the points that stay in each cell.
 
-    The centres only steer the work; an exact search gives the same result with any others.
+    They only steer the work; an exact search gives the same result with any others.
     """
     cells = min(math.ceil(math.sqrt(count) / 2), _MAX_CELLS, most_rows // _SAMPLE_PER_CELL)
     drawn = points.select("vector", fraction(0, "centres", "id").alias("draw"))
@@ -118,7 +168,9 @@ def _choose_centres(points: DataFrame, count: int, most_rows: int, stays: int) -
     for _ in range(_CENTRE_STEPS):
         cell = _nearest_cells(sample, centres, 1)[:, 0]
         centres = np.array([sample[cell == taken].mean(axis=0) for taken in np.unique(cell)])
-    return centres, np.bincount(_nearest_cells(sample, centres, stays).ravel(), minlength=len(centres)) / len(sample)
+    mean = sample.mean(axis=0)
+    layout = _Layout(centres, mean, np.linalg.svd(sample - mean, full_matrices=False).Vh[:_BOXED_AXES])
+    return layout, np.bincount(_nearest_cells(sample, centres, stays).ravel(), minlength=len(centres)) / len(sample)
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -128,9 +180,10 @@ def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.n
 
 
 def _bound_nearby(
-    points: DataFrame, centres: np.ndarray, cell_rows: np.ndarray, stays: int, k: int, tile_rows: int
+    points: DataFrame, layout: _Layout, cell_rows: np.ndarray, stays: int, k: int, tile_rows: int
 ) -> DataFrame:
-    """Add each point's ``cell``, its distance ``from_centre``, and a ``bound`` on its k-th squared distance."""
+    """Add a point's ``cell``, a ``bound`` on its k-th squared distance, ``from_centre`` and its ``coordinates``."""
+    centres = layout.centres
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -139,31 +192,36 @@ def _bound_nearby(
                 yield in_cell.append_column("own", pa.repeat(place == 0, len(batch)))
 
     def add_bound(tile: pa.Table) -> pa.Table:
-        around, own = as_matrix(tile["vector"]), tile["own"].to_numpy()
-        vectors, bound = around[own], np.full(own.sum(), np.inf)
-        if len(tile) > k:
+        present, own = as_matrix(tile["vector"]), tile["own"].to_numpy()
+        vectors, around, bound = present[own], present[tile["hosts"].to_numpy()], np.full(own.sum(), np.inf)
+        if len(around) > k:
             for rows, block in squared_distances(vectors, around):
                 bound[rows] = np.partition(block, k, axis=1)[:, k].clip(0)
         bound += _ERROR * (bound + (vectors**2).sum(axis=1)) + 4 * 10.0**-TIE_DECIMALS
         from_centre = np.linalg.norm(vectors - centres[tile["cell"][0].as_py()], axis=1)
-        bounded = tile.select(["id", "vector", "cell"]).filter(own).append_column("bound", pa.array(bound))
-        return bounded.append_column("from_centre", pa.array(from_centre))
+        places = layout.coordinates(vectors)
+        places = pa.ListArray.from_arrays(np.arange(len(places) + 1) * places.shape[1], places.ravel())
+        bounded = tile.select(kept).filter(own).append_column("bound", pa.array(bound))
+        return bounded.append_column("from_centre", pa.array(from_centre)).append_column("coordinates", places)
 
-    schema = f"{points.schema.toDDL().replace(' NOT NULL', '')}, cell int"
+    kept, schema = [*points.columns, "cell"], f"{points.schema.toDDL().replace(' NOT NULL', '')}, cell int"
     parts = [(cell, parts_for(int(rows), tile_rows)) for cell, rows in enumerate(cell_rows)]
     parts = F.broadcast(small_table(points.sparkSession, parts, "cell int, parts int"))
     in_cells = points.mapInArrow(add_cells, f"{schema}, own boolean").join(parts, "cell")
     tiles = spread(in_cells.withColumn("part", pick(F.col("parts"), 0, "own cell", "id")), "cell", "part")
-    return tiles.groupBy("cell", "part").applyInArrow(add_bound, f"{schema}, bound double, from_centre double")
+    added = "bound double, from_centre double, coordinates array<double>"
+    return tiles.groupBy("cell", "part").applyInArrow(add_bound, f"{schema}, {added}")
 
 
-def _visits(placed: DataFrame, centres: np.ndarray, radii: np.ndarray, max_depth: float) -> DataFrame:
+def _visits(placed: DataFrame, layout: _Layout, extents: _Extents, max_depth: float) -> DataFrame:
     """Repeat each point for the cells it must search.
 
     A cell's ``depth`` is the distance to the plane halfway between its centre and the point's own, or to the ball
-    that holds its points if that is farther, as a share of the point's bound. No neighbour lies at a depth above 1.
+    or the box that holds its hosts if that is farther, as a share of the point's bound. No neighbour lies at a depth
+    above 1.
     """
-    centre_lengths = (centres**2).sum(axis=1)
+    centres, cells = layout.centres, extents.cells.astype(np.int32)
+    centre_lengths = (centres**2).sum(axis=1) + (layout.mean**2).sum() * _ERROR
 
     def add_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -173,10 +231,13 @@ def _visits(placed: DataFrame, centres: np.ndarray, radii: np.ndarray, max_depth
                 error = _ERROR * (centre_lengths + (vectors[rows] ** 2).sum(axis=1, keepdims=True)) + 1e-300
                 beyond = (to_centres - to_centres.min(axis=1, keepdims=True) - error).clip(0)
                 to_plane = beyond / (2 * np.sqrt(between_centres.clip(0) + error))
-                to_ball = np.sqrt((to_centres - error).clip(0)) - radii * (1 + _ERROR)
-                depth = np.maximum(to_plane, to_ball) / np.sqrt(bound[rows, None])
+                to_ball = np.sqrt((to_centres - error).clip(0))[:, cells] - extents.radii * (1 + _ERROR)
+                sides = zip(layout.coordinates(vectors[rows]).T[:, :, None], extents.lows.T, extents.highs.T)
+                to_box = np.sqrt(sum((at - at.clip(low, high)) ** 2 for at, low, high in sides))
+                to_box -= np.sqrt(error[:, cells])
+                depth = np.max([to_plane[:, cells], to_ball, to_box], axis=0) / np.sqrt(bound[rows, None])
                 row, cell = np.nonzero(depth <= max_depth)
-                stops = pa.StructArray.from_arrays([cell.astype(np.int32), depth[row, cell]], ["cell", "depth"])
+                stops = pa.StructArray.from_arrays([cells[cell], depth[row, cell]], ["cell", "depth"])
                 routes = pa.ListArray.from_arrays(row.searchsorted(np.arange(len(depth) + 1)), stops)
                 yield batch[rows].append_column("route", routes)
 

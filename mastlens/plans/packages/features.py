@@ -72,6 +72,11 @@ def total_site_products(repeats: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def total_offers(purchases: DataFrame, presence: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give the rows of the feature table with only their own two counts, which need no other site's purchases."""
+    return total_site_products(count_repeat_purchases(purchases, presence), pairs).where(F.col("price") > TOKEN_PRICE)
+
+
 def _with_site_totals(site_products: DataFrame) -> DataFrame:
     # However busy a site is, its window has at most one row per entry of the price list.
     site = Window.partitionBy(*SITE_MONTH)
@@ -98,6 +103,14 @@ def build_features(spark: SparkSession, data_dir: str, months: Months = None) ->
     return describe_site_products(repeats, pair_cells(read_table(spark, data_dir, "cell_sites", months)))
 
 
+def build_offers(spark: SparkSession, data_dir: str, months: Months) -> DataFrame:
+    """Build ``total_offers`` from the input tables."""
+    purchases, presence, cell_sites = (
+        read_table(spark, data_dir, name, months) for name in ("package_purchases", "presence", "cell_sites")
+    )
+    return total_offers(purchases, presence, pair_cells(cell_sites))
+
+
 def subscriber_package_months(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """Count each established subscriber's monthly purchases and repeat purchases per package and cell."""
     return count_repeat_purchases(

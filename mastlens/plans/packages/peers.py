@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.bands import price_bucket
-from mastlens.operators.neighbours import most_similar
+from mastlens.operators.neighbours import Roles, most_similar
 from mastlens.operators.reshape import to_vectors, to_wide
-from mastlens.plans.network.cells import pair_cells
-from mastlens.plans.packages.features import TOKEN_PRICE, subscriber_package_months, total_site_products
+from mastlens.plans.packages.features import build_offers
 from mastlens.runtime import checkpoint, output_folder
 from mastlens.sources.csv_files import publish_csv
-from mastlens.sources.tables import read_table
 
 DEFAULT_MONTH = "202112"
 PEERS = 5
@@ -59,18 +57,16 @@ def _as_vectors(wide: DataFrame) -> DataFrame:
     return wide.toDF("site_id", *positions).selectExpr("site_id", f"array({', '.join(positions)}) AS vector")
 
 
-def find_peers(vectors: DataFrame, peers: int, recall: float = 1.0) -> DataFrame:
+def find_peers(vectors: DataFrame, peers: int, recall: float = 1.0, roles: Roles = Roles()) -> DataFrame:
     """List, for each site, the other sites whose ``vector`` has the highest cosine similarity."""
     vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
-    return most_similar(vectors, "site_id", "vector", peers, recall).withColumnsRenamed(
+    return most_similar(vectors, "site_id", "vector", peers, recall, roles=roles).withColumnsRenamed(
         {"neighbour": "similar_site", "similarity": "similarity_score"}
     )
 
 
 def _build_amounts(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
-    repeats = subscriber_package_months(spark, data_dir, months=[month])
-    site_products = total_site_products(repeats, pair_cells(read_table(spark, data_dir, "cell_sites", [month])))
-    return checkpoint(total_purchase_features(site_products.where(F.col("price") > TOKEN_PRICE)))
+    return checkpoint(total_purchase_features(build_offers(spark, data_dir, [month])))
 
 
 def _export_vectors(amounts: DataFrame, month: str, output_dir: str | None) -> DataFrame:

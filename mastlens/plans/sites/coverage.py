@@ -33,6 +33,16 @@ def site_zones(sites: DataFrame) -> DataFrame:
     return spatial.as_zones(spread(sites), "site_id", *FOOTPRINT)
 
 
+def with_footprint(sites: DataFrame) -> DataFrame:
+    """Add a ``footprint`` that sites share if they have the same centre and polygon."""
+    return sites.withColumn("footprint", F.md5(F.to_json(F.struct(*FOOTPRINT))))
+
+
+def footprint_zones(keyed: DataFrame) -> DataFrame:
+    """Make one coverage zone of each ``footprint``."""
+    return spatial.as_zones(keyed.select("footprint", *FOOTPRINT).distinct(), "footprint", *FOOTPRINT)
+
+
 def report_unplaced_outlets(outlets: DataFrame) -> None:
     """Log how many outlet rows are left out for want of usable coordinates."""
     rows, placed = outlets.selectExpr("count(*)", f"count_if({HAS_POSITION})").first()
@@ -57,8 +67,8 @@ def total_covered(sites: DataFrame, points: DataFrame, core_only: Mapping[str, b
     a shared mast costs one comparison, not one per outlet and site.
     """
     spots = points.groupBy(*POSITION).agg(*[F.sum(amount).alias(amount) for amount in core_only])
-    keyed = sites.withColumn("footprint", F.md5(F.to_json(F.struct(*FOOTPRINT))))
-    zones = spatial.as_zones(keyed.select("footprint", *FOOTPRINT).distinct(), "footprint", *FOOTPRINT)
+    keyed = with_footprint(sites)
+    zones = footprint_zones(keyed)
 
     def total(amount: str) -> Column:
         counted = F.when(F.col("in_core"), F.col(amount)) if core_only[amount] else F.col(amount)

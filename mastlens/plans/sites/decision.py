@@ -38,6 +38,8 @@ SCORES = [*HIGHER_IS_BETTER, *LOWER_IS_BETTER, "minimart_score"]
 # Five quartile scores of up to 4, and 2 for having no minimart.
 BEST_TOTAL_SCORE = 22
 INHABITANTS_PER_OUTLET = 500
+# How the site master marks a site whose surroundings were never classed.
+NO_ARCHETYPE = "0"
 
 
 def attach_optimum(mart: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
@@ -75,19 +77,26 @@ def score_sites(mart: DataFrame, quartiles: Quartiles | None = None) -> DataFram
     return scored.withColumn("matrix_scoring", F.expr(f"({' + '.join(SCORES)}) / {BEST_TOTAL_SCORE}"))
 
 
-def decision_matrix(mart: DataFrame) -> DataFrame:
-    """Lay out, per site and tied optimum, the figures that sales planners weigh."""
+def decision_figures(mart: DataFrame) -> DataFrame:
+    """Give, per site and tied optimum, the mart's columns and every figure and score derived from them."""
     quartiles = exact_quartiles(_with_score_inputs(mart), [*SCORED_MEASURES, *FENCED_MEASURES])
     return attach_optimum(score_sites(mart, quartiles), quartiles).selectExpr(
-        *SITE_LABELS,
+        "*",
         "pop AS population",
-        *["cb_penetration", "market_share", "site_index", "revenue_total", "demand_forecast"],
-        *["site_index_group", "total_rech", "rech_traditional_prop"],
+        "rech_indomaret + rech_alfamart AS rech_minimart",
         "try_divide(rech_outlet, total_rech) AS rech_outlet_prop",
         "try_divide(rech_indomaret + rech_alfamart, total_rech) AS rech_minimart_prop",
-        *["total_outlet", "out_active", "count_minimart"],
         f"bigint(rint(pop / {INHABITANTS_PER_OUTLET})) AS outlet_universe",
-        *["optimum_outlet", "matrix_scoring"],
+    )
+
+
+def decision_matrix(mart: DataFrame) -> DataFrame:
+    """Lay out, per site and tied optimum, the figures that sales planners weigh."""
+    return decision_figures(mart).select(
+        *SITE_LABELS,
+        *["population", "cb_penetration", "market_share", "site_index", "revenue_total", "demand_forecast"],
+        *["site_index_group", "total_rech", "rech_traditional_prop", "rech_outlet_prop", "rech_minimart_prop"],
+        *["total_outlet", "out_active", "count_minimart", "outlet_universe", "optimum_outlet", "matrix_scoring"],
     )
 
 
@@ -152,7 +161,19 @@ def site_decision_summary(spark: SparkSession, data_dir: str, *, month: str = DE
     return describe(matrix, [name for name, kind in matrix.dtypes if kind != "string"])
 
 
+def decision_matrix_summary(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Describe every figure and score behind the decision matrix, for review before it is published."""
+    figures = checkpoint(decision_figures(_stored_mart(spark, data_dir, month)))
+    return describe(figures, [name for name, kind in figures.dtypes if kind != "string"])
+
+
+def site_archetype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all sites by archetype, with those that lack one under the master's own mark for that."""
+    sites = read_table(spark, data_dir, "sites").fillna({"archetype": NO_ARCHETYPE})
+    return sites.groupBy("archetype").agg(F.count("*").alias("site_count"))
+
+
 def sites_per_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites and cities of each archetype, to see which have enough peers for an optimum."""
-    sites = read_table(spark, data_dir, "sites").groupBy(F.expr("nullif(archetype, '0') AS archetype"))
+    sites = read_table(spark, data_dir, "sites").groupBy(F.expr(f"nullif(archetype, '{NO_ARCHETYPE}') AS archetype"))
     return sites.agg(F.count("*").alias("site_count"), F.count_distinct("kabupaten").alias("city_count"))

@@ -5,12 +5,14 @@ import logging
 import numpy as np
 import pytest
 
-from mastlens.operators.neighbours import most_similar, nearest_neighbours
+from mastlens.operators import neighbours
+from mastlens.operators.nearest import nearest_centres
+from mastlens.operators.neighbours import Roles, most_similar, nearest_neighbours
 from mastlens.plans.packages import peers
 from mastlens.plans.sql_text import sql_for
 from mastlens.runtime import small_table
 from tests import brute_force
-from tests.support import assert_rows, frame_of, rows_of, run_sql
+from tests.support import assert_rows, frame_of, rows_of, run_sql, sample_folder
 
 
 def as_points(spark, vectors):
@@ -34,6 +36,28 @@ def test_fewer_points_than_neighbours(spark, vectors):
     assert_rows(found, brute_force.most_similar(dict(enumerate(vectors)), 5))
 
 
+def test_some_points_can_seek_among_others(spark):
+    vectors = np.random.default_rng(3).integers(0, 3, size=(300, 4))
+    found = most_similar(as_points(spark, vectors), "key", "point", 1, roles=Roles("key % 9 > 1", "key % 9 = 0"))
+    ranked = brute_force.most_similar(dict(enumerate(vectors)), len(vectors))
+    best = {key: (key, 1, other, cosine) for key, _, other, cosine in ranked[::-1] if key % 9 > 1 and other % 9 == 0}
+    assert_rows(found, best.values())
+
+
+def test_the_nearest_centre_is_found_from_any_distance_and_near_ties_go_to_the_smallest_key(spark):
+    random = np.random.default_rng(2)
+    towns = random.uniform(-2e5, 2e5, (6, 2)).repeat(40, axis=0) + random.normal(0, 3e3, (240, 2))
+    centres = np.vstack([[[5e5 + 100.0005, 0], [5e5 - 100, 0], [5e5, 100.002]], towns, towns[:1].repeat(100, axis=0)])
+    points = np.vstack([[[5e5, 0], [2e7, -2e7]], towns[::3], random.uniform(-3e5, 3e5, (200, 2))])
+    apart = np.linalg.norm(points[:, None] - centres, axis=2)
+    winners = (apart <= apart.min(axis=1, keepdims=True) + 0.001).argmax(axis=1).tolist()
+    table = [(key, *centre) for key, centre in enumerate(centres.tolist())]
+    table = small_table(spark, table, "key int, centre_x double, centre_y double")
+    found = nearest_centres(small_table(spark, points.tolist() * 2, "x double, y double"), table, "key", 2e3, 0.001)
+    assert_rows(found, [(*point, key, row[key]) for point, key, row in zip(points.tolist(), winners, apart.tolist())])
+    assert winners[0] == 0
+
+
 @pytest.fixture(scope="module")
 def cloud():
     vectors = np.random.default_rng(5).lognormal(10, 1, size=(5_000, 8))
@@ -65,6 +89,23 @@ def test_the_exact_search_compares_a_falling_share_of_pairs(spark, caplog):
     assert many < few / 2
 
 
+def site_vectors(data_dir):
+    amounts = run_sql(sql_for("site_purchase_vectors"), data_dir).to_pandas()
+    return amounts.pivot(index="site_id", columns=["kind", "feature"], values="amount").fillna(0)
+
+
+def test_boxes_spare_pairs_of_sites_and_spare_more_of_ten_times_the_sites(spark, caplog, monkeypatch):
+    caplog.set_level(logging.INFO, "mastlens")
+    few, many = (as_points(spark, site_vectors(sample_folder(scale))) for scale in ("sf0.01", "sf0.1"))
+    most_similar(few, "key", "point", 1, tile_rows=few.count() - 10)
+    most_similar(many, "key", "point", 1, tile_rows=many.count() - 10)
+    monkeypatch.setattr(neighbours, "_BOXED_AXES", 0)
+    most_similar(many, "key", "point", 1, tile_rows=many.count() - 10)
+    of_few, of_many, unboxed = (record.args[0] for record in caplog.records if "of all pairs" in record.msg)
+    print(of_few, of_many, unboxed)
+    assert of_many < min(of_few, unboxed)
+
+
 def test_sites_are_compared_over_more_than_ten_thousand_features(spark):
     amounts = spark.range(10_400).selectExpr("explode(array(1, 2, 4)) AS step", "id").where("id % step = 0")
     amounts = amounts.selectExpr("string(step) AS site_id", "'category' AS kind", "id AS feature", "1 AS amount")
@@ -73,8 +114,7 @@ def test_sites_are_compared_over_more_than_ten_thousand_features(spark):
 
 
 def test_similar_site_jobs(spark, messy_dir):
-    amounts = run_sql(sql_for("site_purchase_vectors"), messy_dir).to_pandas()
-    wide = amounts.pivot(index="site_id", columns=["kind", "feature"], values="amount").fillna(0)
+    wide = site_vectors(messy_dir)
     expected = brute_force.most_similar(dict(zip(wide.index, wide.to_numpy())), 5)
     assert_rows(peers.similar_sites_top5(spark, messy_dir), expected)
     fifth = {site: cosine for site, rank, _, cosine in expected if rank == 5}

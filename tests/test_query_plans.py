@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from mastlens.plans.panel.profile import panel_sanity_counts
 from mastlens.plans.pilot.takeup import pilot_subscriber_sites, pilot_takeup_rate, pilot_takeup_transactions
 from mastlens.plans.recharges.composition import recharge_attribution_audit, recharge_composition
 from mastlens.plans.sites.coverage import outlet_coverage_pairs
+from mastlens.plans.sites.lookup import offers_at
 from mastlens.plans.sites.mart import build_mart
 from mastlens.sources.tables import read_table
 from mastlens.streaming.feeds import on_subscriber_days_of
@@ -129,11 +131,45 @@ def test_ordinary_facts_and_presence_are_shuffled_once(spark, set_conf):
     assert 1.5 * ROWS <= sum(shuffled) < 1.52 * ROWS
 
 
+@pytest.mark.parametrize(("facts", "sightings"), [(200_000, 300), (300, 200_000), (5_000, 5_000)])
+def test_a_day_that_is_heavy_on_either_side_is_summed_before_the_join(spark, set_conf, facts, sightings):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    one_busy = F.expr("if(id < 100, string(id), 'busy')")
+    bought, seen = (subscribers(spark, 100 + rows).withColumn("msisdn", one_busy) for rows in (facts, sightings))
+
+    def is_totalled_rightly():
+        totals = total_by_cell(bought.withColumn("amount", F.lit(1)), seen, [], ["amount"])
+        return rows_of(totals) == [("202111", "71", 100 + facts * sightings)]
+
+    assert sum(rows_shuffled_to_tasks(spark, is_totalled_rightly)) < 300
+
+
 def test_one_late_row_does_not_reshuffle_its_day(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    late, ledger = (subscribers(spark, rows).withColumn("site_id", F.lit(f"site {rows}")) for rows in (1, ROWS))
 
-    def count_batch():
-        return rows_of(count_newcomers(late, on_subscriber_days_of(ledger, late)))
+    def shuffled_beside(size):
+        late, ledger = (subscribers(spark, rows).withColumn("site_id", F.lit(f"site {rows}")) for rows in (1, size))
+        batch = partial(on_subscriber_days_of, ledger, late)
+        return sum(rows_shuffled_to_tasks(spark, lambda: rows_of(count_newcomers(late, batch()))))
+
+    assert shuffled_beside(ROWS) == shuffled_beside(10 * ROWS) < ROWS / 100
+
+
+def test_a_lookup_shuffles_the_rows_of_its_sites_however_large_the_network(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    package = """event_date AS trx_date, '007' AS content_id, '01. Core' AS package_group, 5000L AS harga, 1L AS trx,
+        '01. Data' AS package_subgroup, '03. 3-6mo' AS los_segment""".split(",")
+
+    def shuffled_among(sites, chosen):
+        people = subscribers(spark, 100 * sites).withColumn("ci", F.expr("string(id DIV 100)"))
+        cells = people.where("id % 100 = 0").selectExpr("lac", "ci", "'known' AS lacci", "ci AS site_id", "event_date")
+        wanted = spark.range(chosen).selectExpr("string(id) AS site_id")
+
+        def finds_their_purchases():
+            offers = offers_at(wanted, people.selectExpr("msisdn", *package), people, cells)
+            return rows_of(offers.select("site_prod_trx")) == [(100,)] * chosen
+
+        return sum(rows_shuffled_to_tasks(spark, finds_their_purchases))
 
-    assert sum(rows_shuffled_to_tasks(spark, count_batch)) < 10
+    of_one = shuffled_among(100, 1)
+    assert shuffled_among(1_000, 1) < 1.1 * of_one < 0.2 * shuffled_among(1_000, 10)

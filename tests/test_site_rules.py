@@ -1,5 +1,6 @@
 """What is credited to a site, with values worked out by hand. All rows are made up for the tests."""
 
+import math
 from datetime import date
 
 import pytest
@@ -10,9 +11,11 @@ from mastlens.plans.packages.peers import site_purchase_vectors
 from mastlens.plans.pilot.takeup import pilot_subscriber_sites, pilot_takeup_rate
 from mastlens.plans.recharges.composition import recharge_attribution_audit
 from mastlens.plans.sites.coverage import outlets_in_several_sites, site_minimart_counts
-from mastlens.plans.sites.decision import site_decision_summary, sites_per_archetype
+from mastlens.plans.sites.decision import decision_matrix_summary, site_decision_summary, sites_per_archetype
 from mastlens.plans.sites.mart import site_area_mart
-from tests.support import assert_rows, cell, sighting, write_tables
+from mastlens.plans.sites.reconciliation import outlet_site_reconciliation
+from mastlens.plans.sql_text import sql_for
+from tests.support import assert_rows, cell, rows_of, run_sql, sighting, write_tables
 
 DAY, NEXT_DAY = date(2021, 12, 6), date(2021, 12, 7)
 
@@ -149,3 +152,36 @@ def test_sites_are_counted_per_archetype(spark, town_dir):
 def test_the_decision_matrix_is_summarised(spark, town_dir):
     population = site_decision_summary(spark, town_dir).where("measure = 'population'")
     assert_rows(population, [("population", 3, 200.0, 100.0, 100.0, 150.0, 200.0, 250.0, 300.0)])
+
+
+def test_every_figure_behind_the_matrix_is_described_like_pandas_does(spark, town_dir):
+    mart, scores = (run_sql(sql_for(name), town_dir) for name in ("site_coverage_mart", "site_quartile_scores"))
+    figures = mart.to_pandas().merge(scores.to_pandas()).select_dtypes("number")
+    figures = figures.assign(
+        population=figures["pop"],
+        outlet_universe=(figures["pop"] / 500).round(),
+        count_minimart=figures.count_idm + figures.count_alfa,
+        rech_minimart=figures.rech_indomaret + figures.rech_alfamart,
+    )
+    summary = {row[0]: row for row in rows_of(decision_matrix_summary(spark, town_dir))}
+    described = [(name, int(count), *others) for name, count, *others in figures.describe().T.itertuples()]
+    assert_rows([summary.pop(name) for name in figures], described)
+    assert summary.pop("optimum_outlet")[1] == 3
+    shares = [f"rech_{channel}_prop" for channel in ("traditional", "outlet", "minimart")]
+    assert_rows(summary.values(), [(name, 0, *[None] * 7) for name in shares])
+
+
+def test_an_outlet_is_confirmed_moved_or_given_the_nearest_site_and_a_rerun_replaces_the_result(spark, tmp_path):
+    square = "POLYGON ((9.99 0.99, 10.01 0.99, 10.01 1.01, 9.99 1.01, 9.99 0.99))"
+    places = [("B", 10.0, square), ("A", 10.0, square), ("bare", 10.003, None), ("nowhere", None, square)]
+    bookings = [("B", 10.002), ("bare", 10.002), (None, 10.002), (None, 10.002), ("A", 110.003), ("A", 0.0)]
+    data_dir = write_tables(
+        tmp_path,
+        sites=[{"site_id": n, "longitude_fix": x, "latitude_fix": 1.0, "geometry_wkt": wkt} for n, x, wkt in places],
+        outlets=[{"outlet_id": "shop", "site_id": site, "longitude": x, "lattitude": 1.0} for site, x in bookings],
+    )
+    spark.range(1).write.parquet(str(tmp_path / "outlet_site_reconciliation"))
+    result = outlet_site_reconciliation(spark, data_dir, output_dir=str(tmp_path))
+    near, far = (6_378_137 * math.radians(degrees) for degrees in (0.002, 100))
+    expected = [(2, "confirmed", "B", near), *[(2, "elsewhere", "A", near)] * 3, (0, "uncovered", "bare", far)]
+    assert_rows(result.select(result.columns[4:]), [*expected, (0, "no_location", None, None)])

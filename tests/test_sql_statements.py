@@ -4,7 +4,7 @@ import pytest
 
 from mastlens.jobs import JOBS
 from mastlens.plans.sql_text import sql_for, statement_files
-from tests.support import assert_matches_sql, final_plan, run_ahead
+from tests.support import assert_matches_sql, final_plan, plans_run_by, run_ahead
 
 SLOW_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
@@ -26,9 +26,7 @@ def test_job_matches_its_statement(results, messy_dir, name):
 
 
 @pytest.mark.parametrize("name", ["recharge_composition"])
-def test_no_step_before_a_publication_has_a_slow_plan(spark, results, name):
-    results[name].result()
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
-    plans = [executions.apply(number).physicalPlanDescription() for number in range(executions.size())]
+def test_no_step_before_a_publication_has_a_slow_plan(spark, messy_dir, name):
+    plans = plans_run_by(spark, lambda: JOBS[name](spark, messy_dir))
     assert any("InsertIntoHadoopFsRelationCommand" in plan for plan in plans)
     assert not [slow for plan in plans for slow in SLOW_STEPS if slow in plan]
