@@ -15,14 +15,16 @@ _HOW_TO_READ = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Months: {"nargs": "+", "metavar": "YYYYMM"},
+    list[str] | None: {"nargs": "+"},
 }
 # These go on from what they published before, which they would never find in a new folder.
-_RESUMING_JOBS = {"monthly_outlet_run", "recharge_late_merge"}
+_RESUMING_JOBS = {"daily_fact_store", "lapse_campaign_run", "monthly_outlet_run", "recharge_late_merge"}
 
 
 def build_parser() -> argparse.ArgumentParser:

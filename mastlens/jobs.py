@@ -1,19 +1,19 @@
 """Every job that can be run from the command line, by name."""
 
-from mastlens.plans.lapse import samples, segments
+from mastlens.plans.lapse import campaign, samples, segments
 from mastlens.plans.lapse import features as lapse_features
 from mastlens.plans.lapse import model as lapse_model
 from mastlens.plans.lapse import tuning as lapse_tuning
-from mastlens.plans.loading import extracts, quality
+from mastlens.plans.loading import extracts, fact_store, quality
 from mastlens.plans.network import cells
 from mastlens.plans.outlets import activity, monthly_run, optimum, resellers
-from mastlens.plans.packages import archive, peers, purchases, recommender
+from mastlens.plans.packages import archive, backtest, peers, purchases, recommender, suggestions
 from mastlens.plans.packages import features as package_features
 from mastlens.plans.packages import tuning as package_tuning
 from mastlens.plans.panel import cleaning, profile, usage
-from mastlens.plans.pilot import takeup
+from mastlens.plans.pilot import takeup, uplift
 from mastlens.plans.recharges import channels, composition, late_loads
-from mastlens.plans.sites import coverage, decision, index_groups, mart
+from mastlens.plans.sites import coverage, decision, index_groups, lookup, mart, reconciliation
 from mastlens.streaming.channels import follow_channels
 from mastlens.streaming.outlets import follow_outlet_activity
 from mastlens.streaming.pilot import follow_pilot_takeup
@@ -34,6 +34,7 @@ _JOBS = (
     takeup.pilot_takeup_transactions,
     takeup.pilot_subscriber_sites,
     takeup.pilot_takeup_rate,
+    uplift.pilot_control_uplift,
     archive.monthly_table_upkeep,
     package_features.subscriber_package_months,
     package_features.site_product_features,
@@ -42,9 +43,11 @@ _JOBS = (
     peers.most_similar_site,
     peers.similar_sites_top5,
     peers.approx_similar_sites,
+    suggestions.peer_package_suggestions,
     purchases.package_price_buckets,
     purchases.approx_product_buyers,
     recommender.package_recommendations,
+    backtest.recommendation_backtest,
     recommender.reorder_training_set,
     recommender.reorder_model_metrics,
     recommender.reorder_class_report,
@@ -66,6 +69,7 @@ _JOBS = (
     coverage.site_minimart_counts,
     coverage.site_coverage_area,
     coverage.site_coverage_polygons,
+    reconciliation.outlet_site_reconciliation,
     decision.site_outlier_fence,
     decision.site_mart_box_statistics,
     decision.site_mart_histograms,
@@ -73,16 +77,20 @@ _JOBS = (
     decision.optimum_outlet_by_index_group,
     decision.site_decision_matrix,
     decision.site_decision_summary,
+    decision.decision_matrix_summary,
     decision.sites_per_archetype,
+    decision.site_archetype_counts,
     index_groups.site_index_groups,
     index_groups.site_index_k_sweep,
     index_groups.site_index_group_summary,
     mart.site_coverage_mart,
     mart.site_area_mart,
     mart.site_mart_correlation,
+    lookup.site_lookup,
     quality.input_null_profile,
     quality.repeated_id_report,
     quality.measure_histograms,
+    fact_store.daily_fact_store,
     cleaning.lapse_clean_panel,
     cleaning.lapse_cleaning_funnel,
     cleaning.panel_revenue_mismatches,
@@ -121,6 +129,7 @@ _JOBS = (
     lapse_tuning.lapser_pca_variance,
     lapse_tuning.lapser_pca_elbow_sweep,
     lapse_tuning.lapser_pca_silhouette_sweep,
+    campaign.lapse_campaign_run,
     extracts.load_masters,
     extracts.load_panel,
     follow_channels,

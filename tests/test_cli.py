@@ -19,7 +19,7 @@ def test_options_get_their_types():
     assert (options.data_dir, options.run_date, options.output_dir) == ("in", date(2022, 3, 31), "out")
 
 
-@pytest.mark.parametrize("job", ["monthly_outlet_run", "recharge_late_merge"])
+@pytest.mark.parametrize("job", ["daily_fact_store", "lapse_campaign_run", "monthly_outlet_run", "recharge_late_merge"])
 def test_a_job_that_resumes_needs_its_folder(job, capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args([job, "tables"])
@@ -33,6 +33,13 @@ def test_chosen_keys_can_be_looked_up(spark, tmp_path, capsys):
     assert "NORTH" in shown and "WEST" in shown and "SOUTH" not in shown
 
 
+def test_any_sites_can_be_looked_up(spark, tmp_path, capsys):
+    sites = [{"site_id": name, "kabupaten": f"{name} town"} for name in ("NORTH", "SOUTH")]
+    main(["site_lookup", write_tables(tmp_path, sites=sites), "--site-ids", "NORTH", "north", "NORTH"])
+    shown = capsys.readouterr().out
+    assert (shown.count("NORTH town"), shown.count("north"), shown.count("false")) == (1, 1, 1) and "SOUTH" not in shown
+
+
 def test_a_result_is_saved_but_never_over_an_existing_folder(spark, sample_dir, tmp_path):
     arguments = ["cell_site_pairs", sample_dir, "--months", "202110", "202112", "--save", str(tmp_path / "pairs")]
     main(arguments)

@@ -2,105 +2,27 @@
 
 import logging
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mastlens.operators.boosting import Boosting, Classifier, Examples, rounds_until_stop
-from mastlens.operators.grid_search import cross_validate
-from mastlens.plans.lapse import model, segments
+from mastlens.operators.boosting import Classifier, Examples
+from mastlens.plans.lapse import campaign, model, segments
 from mastlens.plans.lapse import tuning as lapse_tuning
 from mastlens.plans.lapse.features import FEATURES, with_features
 from mastlens.plans.packages import recommender, tuning
+from mastlens.plans.packages.backtest import recommendation_backtest
 from mastlens.plans.panel.cleaning import read_panel, zero_filled
 from mastlens.plans.panel.usage import USAGE
 from mastlens.plans.sql_text import sql_for
-from mastlens.runtime import checkpoint
+from mastlens.runtime import small_table
+from mastlens.sources.schemas import DATE_COLUMNS
 from tests import brute_force
-from tests.support import assert_rows, frame_of, read_frame, rows_of, run_sql, sample_folder
-
-
-def read_export(folder, **options):
-    return pd.concat(pd.read_csv(part, **options) for part in folder.glob("part-*"))
-
-
-@pytest.fixture(scope="module")
-def toy_rows(spark):
-    """The label is 1 where x is above 70 or missing; the other feature says nothing."""
-    return checkpoint(
-        spark.range(2_000).selectExpr(
-            "if(id % 100 < 10, NULL, id % 100) AS x", "id % 7 AS noise", "int(x IS NULL OR x > 70) AS label",
-            "int(id >= 1000) AS fold", "1 AS copies",
-        )
-    )
-
-
-def test_a_classifier_learns_from_nulls_and_survives_saving(toy_rows, tmp_path):
-    examples = Examples.prepare(toy_rows, ["noise", "x"], "label", F.col("fold") == 1)
-    classifier = examples.fit(Boosting(learning_rate=0.3, max_depth=2, max_trees=1))
-    assert classifier.split_counts() == {"noise": 0, "x": 2}
-    scored = frame_of(classifier.score(toy_rows, "p"))
-    assert ((scored.p > 0.5) == scored.label).mean() > 0.97
-
-    classifier.save(str(tmp_path / "model"))
-    loaded = Classifier.load(str(tmp_path / "model"), ["noise", "x"])
-    assert_rows(loaded.score(toy_rows, "p"), rows_of(classifier.score(toy_rows, "p")))
-
-
-def test_held_out_rows_stop_training_but_teach_nothing(toy_rows):
-    contrary = toy_rows.withColumn("label", F.expr("label ^ fold"))
-    examples = Examples.prepare(contrary, ["x"], "label", F.col("fold") == 1)
-    classifier = examples.fit(Boosting(learning_rate=0.3, max_depth=2, patience=2))
-    scored = frame_of(classifier.score(toy_rows, "p"))
-    assert (classifier.tree_count, len(classifier.curve)) == (1, 3) and ((scored.p > 0.5) == scored.label).mean() > 0.97
-
-
-@pytest.mark.parametrize(("patience", "rounds"), [(1, 3), (2, 4), (3, 8), (4, None)])
-def test_patience_outlasts_a_stall(patience, rounds):
-    assert rounds_until_stop([0.6, 0.7, 0.7, 0.69, 0.8, 0.8, 0.79, 0.8], patience) == rounds
-
-
-def test_training_goes_on_through_a_stall_and_keeps_only_the_trees_up_to_the_best(spark):
-    rows = spark.range(400).selectExpr("id % 2 AS strong", "int(id % 10 = 0) AS weak", "strong | weak AS label", "id")
-    examples = Examples.prepare(rows, ["strong", "weak"], "label", F.col("id") >= 200)
-    curves = iter([[0.5, 0.6, 0.6, 0.7, 0.7, 0.8, 0.8, 0.9], [0.5, 0.6, 0.6, 0.7, 0.7, 0.8, 0.8, 0.9] + [0.85] * 16])
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Examples, "_held_out_curve", lambda *_: next(curves))
-        classifier = examples.fit(Boosting(learning_rate=0.1, max_depth=1, patience=2))
-    assert (classifier.tree_count, sum(classifier.split_counts().values()), len(classifier.curve)) == (8, 8, 10)
-
-
-@pytest.mark.parametrize("settings", [model.SETTINGS, recommender.SETTINGS, tuning.GRID[0], Boosting(0.1, 1, 1)])
-def test_budgets_grow_until_the_tree_limit(settings):
-    budgets = list(settings.budgets())
-    assert budgets == sorted(set(budgets)) and budgets[-1] == settings.max_trees
-
-
-def test_budgets_do_not_change_the_classifier(toy_rows, monkeypatch):
-    noisy = toy_rows.withColumn("label", F.expr("label ^ int(pmod(hash(x, noise, fold), 5) = 0)"))
-    examples = Examples.prepare(noisy, ["noise", "x"], "label", F.col("fold") == 1)
-    settings = Boosting(learning_rate=0.3, max_depth=2, patience=3, row_share=0.5, feature_share=0.5)
-    usual = examples.fit(settings)
-    monkeypatch.setattr(Boosting, "budgets", lambda _: [2, 15, 100])
-    other = examples.fit(settings)
-    assert (other.curve, other.split_counts()) == (usual.curve, usual.split_counts())
-
-
-def test_cross_validation_fits_again_only_where_the_tree_limit_was_reached(toy_rows, monkeypatch):
-    fitted, fit = [], Examples.fit
-
-    def recording_fit(examples, settings):
-        fitted.append(settings.max_trees)
-        return fit(examples, settings)
-
-    monkeypatch.setattr(Examples, "fit", recording_fit)
-    stumps = Boosting(learning_rate=0.3, max_depth=1, patience=2)
-    grid = [replace(stumps, max_trees=limit) for limit in (1, 50, 100)]
-    one, fifty, hundred = cross_validate(toy_rows, ["x"], "label", "copies", grid)
-    assert fitted == [1, 1, 50, 50]
-    assert 0.8 < one.test_auc < fifty.test_auc == hundred.test_auc
+from tests.support import assert_rows, count_calls, frame_of, read_export, read_frame, rows_of, run_sql, sample_folder
 
 
 def test_city_rates_can_come_from_other_rows(spark, messy_dir):
@@ -126,14 +48,47 @@ def saved(lapse_model, model_dir):
     return {"model_dir": model_dir}
 
 
-def test_the_lapse_curve_peaks_at_the_trees_used_and_ends_30_rounds_later(spark, lapse_model):
-    classifier = lapse_model.classifier
-    curve = frame_of(classifier.learning_curve(spark)).set_index("trees").sort_index()
-    assert curve.held_out_auc.idxmax() == curve.used.sum() == classifier.tree_count
-    assert len(curve) == min(classifier.tree_count + 30, 100)
-    held_out = frame_of(classifier.score(lapse_model.holdout, "p"))
-    exact = brute_force.auc(held_out.p.to_numpy(), held_out.app_lapse.to_numpy())
-    assert curve.held_out_auc.max() == pytest.approx(exact, abs=1e-3)
+@pytest.fixture(scope="module")
+def saved_messy(tmp_path_factory):
+    """The option that makes jobs on the damaged panel share one classifier."""
+    return {"model_dir": str(tmp_path_factory.mktemp("lapse") / "model")}
+
+
+def assert_ends_by_patience(curve, patience):
+    best = curve.holdout_auc.idxmax()
+    assert curve.index[curve.is_best].tolist() == [best]
+    assert curve.index.tolist() == list(range(1, min(best + patience, 100) + 1))
+
+
+def test_the_lapse_curve_peaks_at_the_trees_used_and_ends_30_rounds_later(spark, sample_dir, lapse_model, saved):
+    result = model.lapse_learning_curve(spark, sample_dir, **saved)
+    assert [kind for _, kind in result.dtypes] == ["int", "bigint", "bigint", "double", "double", "boolean"]
+    curve = frame_of(result).set_index("round_no").sort_index()
+    assert_ends_by_patience(curve, 30)
+    assert curve.holdout_auc.max() >= 0.6 and curve.train_auc.iloc[-1] > curve.train_auc.iloc[0]
+
+    best = curve.loc[lapse_model.classifier.tree_count]
+    scored = frame_of(lapse_model.classifier.score(lapse_model.study.examples, "p"))
+    for part, rows in (("train", scored[~scored.held_out]), ("holdout", scored[scored.held_out])):
+        exact = brute_force.auc(rows.p.to_numpy(), rows.app_lapse.to_numpy())
+        assert (best[f"{part}_rows"], best[f"{part}_auc"], best.is_best) == (len(rows), pytest.approx(exact), True)
+
+
+def test_a_stored_classifier_serves_only_its_own_panel_features_and_settings(spark, lapse_model, tmp_path, monkeypatch):
+    stored, panel = lapse_model.classifier, lapse_model.study.panel
+    corrected = panel.withColumn("city", F.expr("if(row_no = 7, 'elsewhere', city)"))
+    renamed = replace(stored, binning=stored.binning._replace(features=tuple(reversed(FEATURES))))
+    assert model.LapseStudy(panel.repartition(3)).differences(stored) == []
+    assert model.LapseStudy(corrected).differences(renamed) == ["panel", "features"]
+
+    stored.save(spark, str(tmp_path / "model"))
+    shallow = replace(model.SETTINGS, max_depth=1, max_trees=1)
+    fits = count_calls(monkeypatch, Examples, "fit")
+    for settings, fitted in ((model.SETTINGS, 0), (shallow, 1), (shallow, 1)):
+        assert model.train_lapse_model(panel, str(tmp_path / "model"), settings).classifier.settings == settings
+        assert len(fits) == fitted
+    with pytest.raises(FileExistsError):
+        model.train_lapse_model(panel, str(tmp_path))
 
 
 def test_lapse_predictions_score_and_export_everyone(spark, sample_dir, saved, tmp_path, caplog):
@@ -176,15 +131,16 @@ def lapser_usage(data_dir, result, measures):
     return lapsers, panel.loc[lapsers.row_no, measures].fillna(0).to_numpy()
 
 
-def test_usage_segments_are_a_k_means_optimum(spark, messy_dir, saved):
-    lapsers, usage = lapser_usage(messy_dir, frame_of(segments.lapser_segments(spark, messy_dir, **saved)), USAGE)
+def test_usage_segments_are_a_k_means_optimum(spark, messy_dir, saved_messy):
+    result = frame_of(segments.lapser_segments(spark, messy_dir, **saved_messy))
+    lapsers, usage = lapser_usage(messy_dir, result, USAGE)
     points, labels = brute_force.unit_range(usage), lapsers.segment.to_numpy()
     assert set(labels) == {0, 1, 2, 3} and brute_force.share_nearest_own_mean(points, labels) >= 0.99
     assert brute_force.inertia(points, labels) <= 0.6 * brute_force.inertia(points, 0 * labels)
 
 
-def test_component_segments(spark, messy_dir, saved, tmp_path):
-    result = frame_of(segments.lapser_pca_segments(spark, messy_dir, output_dir=str(tmp_path), **saved))
+def test_component_segments(spark, messy_dir, saved_messy, tmp_path):
+    result = frame_of(segments.lapser_pca_segments(spark, messy_dir, output_dir=str(tmp_path), **saved_messy))
     lapsers, usage = lapser_usage(messy_dir, result, segments.COMPONENT_MEASURES)
     points, labels = lapsers.filter(like="component").to_numpy(), lapsers.segment.to_numpy()
     leading_variances = np.linalg.eigvalsh(np.corrcoef(usage.T))[::-1][:4]
@@ -218,26 +174,76 @@ def test_segment_profiles_match_pandas(spark, messy_dir):
         (segments.lapser_pca_segment_profiles, 3),
     ],
 )
-def test_segment_reports_describe_every_segment_and_measure(spark, saved, job, count):
-    report = frame_of(job(spark, sample_folder("sf0.001"), **saved))
+def test_segment_reports_describe_every_segment_and_measure(spark, sample_dir, saved, job, count):
+    report = frame_of(job(spark, sample_dir, **saved))
     assert report.groupby("segment").measure.nunique().to_dict() == dict.fromkeys(range(count), 7)
     assert (report.q25 <= report.q50).all() and (report.q50 <= report.q75).all()
 
 
 def test_predicted_lapsers_are_described_like_pandas_does(spark, sample_dir, saved):
-    lapsers = frame_of(segments.predict_usage(spark, sample_dir, **saved)).query("preds == 1")
-    usage = lapsers[segments.SEGMENTED_MEASURES]
-    described = [(name, int(count), *others) for name, count, *others in usage.describe().T.itertuples()]
-    assert_rows(segments.predicted_lapser_summary(spark, sample_dir, **saved), described)
-    found = frame_of(segments.predicted_lapser_correlation(spark, sample_dir, **saved))
-    found = found.set_index(list(found.columns[:2])).correlation
-    assert found.to_dict() == pytest.approx(usage.corr().stack().to_dict())
+    segmented = frame_of(segments.lapser_segments(spark, sample_dir, **saved))
+    lapsers, usage = lapser_usage(sample_dir, segmented, segments.SEGMENTED_MEASURES)
+    usage, labels = pd.DataFrame(usage, columns=segments.SEGMENTED_MEASURES), lapsers.segment.to_numpy(int)
+    described = [
+        (str(group), name, scaled, int(count), *others)
+        for scaled, values in ((False, usage), (True, (usage - usage.min()) / (usage.max() - usage.min())))
+        for group, rows in [("all", values), *values.groupby(labels)]
+        for name, count, *others in rows[USAGE].describe().T.itertuples()
+    ]
+    summary = segments.predicted_lapser_summary(spark, sample_dir, **saved)
+    assert summary.columns[:4] == ["lapser_group", "measure", "scaled", "row_count"] and len(described) == 70
+    assert_rows(summary, described)
+    expected = [(*pair, len(usage), value) for pair, value in usage.corr().stack().items()]
+    found = segments.predicted_lapser_correlation(spark, sample_dir, **saved)
+    assert_rows(found.select("column_a", "column_b", "row_count", "correlation"), expected)
 
     variances = np.linalg.eigvalsh(np.cov(brute_force.unit_range(usage[segments.COMPONENT_MEASURES].to_numpy()).T))
     components = frame_of(lapse_tuning.lapser_pca_variance(spark, sample_dir, predicted=True, **saved))
     assert components.explained_variance_ratio.max() == pytest.approx(variances[-1] / variances.sum())
 
 
+def test_a_constant_measure_scales_to_zero_and_a_lone_lapser_has_no_spread(spark):
+    rows = small_table(spark, [(1, 0, 5.0), (1, 1, 5.0), (0, None, 9.0)], "preds int, segment int, x double")
+    summary = segments.summarise_lapsers(rows, ["x"]).where("scaled").select("lapser_group", "mean", "std", "max_value")
+    assert_rows(summary, [("all", 0.0, 0.0, 0.0), ("0", 0.0, None, 0.0), ("1", 0.0, None, 0.0)])
+
+
+def test_a_campaign_that_stops_after_training_resumes_without_a_fit(spark, sample_dir, saved, tmp_path, monkeypatch):
+    def run():
+        published = campaign.lapse_campaign_run(spark, sample_dir, output_dir=str(tmp_path))
+        return frame_of(published).sort_values("row_no", ignore_index=True)
+
+    def stop(*_):
+        raise InterruptedError
+
+    fits, folder = count_calls(monkeypatch, Examples, "fit"), tmp_path / "lapse_campaign"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(model.LapseModel, "predict", stop)
+        run()
+    assert not (folder / "predictions").exists() and Classifier.load(spark, str(folder / "model")).curve[0].train_auc
+    result = run()
+
+    # A classifier that was trained apart, and never stopped, gives the same rows.
+    apart = frame_of(model.lapse_predictions(spark, sample_dir, **saved)).sort_values("row_no", ignore_index=True)
+    pd.testing.assert_frame_equal(result[apart.columns], apart, check_exact=True)
+    lapsers, usage = lapser_usage(sample_dir, result.assign(segment=result.usage_segment), USAGE)
+    _, measures = lapser_usage(sample_dir, result.assign(segment=result.pca_segment), segments.COMPONENT_MEASURES)
+    standard = (measures - measures.mean(axis=0)) / measures.std(axis=0)
+    components = standard @ np.linalg.svd(standard, full_matrices=False).Vh[:4].T
+    inertia = read_export(folder / "inertia").set_index(["space", "k"]).inertia.sort_index()
+    for space, points, chosen, most in (("usage", brute_force.unit_range(usage), 4, 14), ("pca", components, 3, 19)):
+        labels = lapsers[f"{space}_segment"].to_numpy()
+        assert set(labels) == set(range(chosen)) and brute_force.share_nearest_own_mean(points, labels) >= 0.99
+        assert inertia[space].index.tolist() == list(range(1, most + 1))
+        assert inertia[space, chosen] == pytest.approx(brute_force.inertia(points, labels))
+    assert len(read_export(folder / "predictions")) == len(result)
+
+    # A stage whose files were disturbed is built again, alone.
+    (folder / "segments" / "part-stray.csv").write_text("row_no,usage_segment,pca_segment\n1,0,0\n")
+    pd.testing.assert_frame_equal(run(), result, check_exact=True)
+    assert len(fits) == 1 and [old.name for old in folder.glob("_runs/*-replaced/*")] == ["segments"]
+
+
 @pytest.fixture(scope="module")
 def ranked(messy_dir):
     return run_sql(sql_for("site_product_ranked_export"), messy_dir).to_pandas()
@@ -265,6 +271,33 @@ def test_recommendations_are_each_sites_best_twenty(spark, messy_dir, ranked, tm
     assert "Reorder AUC" in caplog.text
 
 
+def test_a_backtest_counts_the_next_month_and_learns_nothing_from_it(spark, messy_dir, ranked, tmp_path):
+    checked = frame_of(recommendation_backtest(spark, messy_dir)).sort_values(["site_id", "rn"], ignore_index=True)
+    offer, counts = ["site_id", "content_id", "category", "price"], ["site_prod_trx", "site_prod_reorder_trx"]
+    january = ranked[ranked.yearmonth == "202201"].fillna({"content_id": "0"})
+    bought = checked[offer].merge(january.groupby(offer, dropna=False, as_index=False)[counts].sum(), how="left")
+    assert (checked[["next_trx", "next_reorder_trx"]].to_numpy() == bought[counts].fillna(0).to_numpy()).all()
+    assert (checked.taken_up == (checked.next_trx > 0)).all() and 0 < checked.taken_up.mean() < 1
+    assert np.allclose(checked.site_takeup_rate, checked.groupby("site_id").taken_up.transform("mean"))
+
+    for name in ("package_purchases", "presence", "cell_sites"):
+        earlier = pq.read_table(f"{messy_dir}/{name}.parquet", filters=[(DATE_COLUMNS[name], "<", date(2022, 1, 1))])
+        pq.write_table(earlier, tmp_path / f"{name}.parquet")
+    blind = frame_of(recommendation_backtest(spark, str(tmp_path))).sort_values(["site_id", "rn"], ignore_index=True)
+    pd.testing.assert_frame_equal(blind.iloc[:, :6], checked.iloc[:, :6], check_exact=True)
+    assert not blind.site_takeup_rate.any()
+
+
+def test_the_reorder_curve_counts_copies_and_ends_10_rounds_after_its_best(spark, messy_dir, ranked):
+    result = recommender.reorder_learning_curve(spark, messy_dir)
+    assert result.columns == ["round_no", "train_rows", "holdout_rows", "holdout_auc", "is_best"]
+    curve = frame_of(result).set_index("round_no").sort_index()
+    assert_ends_by_patience(curve, 10)
+    commoner = ranked.query("'202109' <= yearmonth <= '202111' and rn <= 50").reordered.value_counts().max()
+    assert set(zip(curve.train_rows, curve.holdout_rows)) == {(2 * commoner, (ranked.yearmonth == "202112").sum())}
+    assert curve.holdout_auc.max() >= 0.9
+
+
 def test_no_omitted_package_outscores_a_recommended_one(spark, ranked):
     december = ranked[ranked.yearmonth == "202112"].fillna({"content_id": "0", "category": ""})
     december = december.assign(propensity_score=np.random.default_rng(3).random(len(december)).round(1))
@@ -296,16 +329,18 @@ def test_the_reorder_class_report_is_balanced_in_training(spark):
 
 
 def test_the_grid_search_ranks_27_settings_and_saves_the_best(spark, tmp_path, monkeypatch):
-    fit = Examples.fit
+    fit_together, fitted = Examples.fit_together, []
 
-    def finished_fit(examples, settings):
-        classifier = fit(examples, settings)
-        assert len(classifier.curve) == classifier.tree_count + settings.patience, "it ended while still improving"
-        return classifier
+    def finished_fits(*arguments):
+        classifiers = fit_together(*arguments)
+        for found in classifiers:
+            assert len(found.curve) == min(len(found.rounds) + tuning.PATIENCE, found.settings.max_rounds)
+        fitted.append(len(classifiers))
+        return classifiers
 
-    monkeypatch.setattr(Examples, "fit", finished_fit)
+    monkeypatch.setattr(Examples, "fit_together", finished_fits)
     trials = frame_of(tuning.reorder_grid_search(spark, sample_folder("sf0.001"), output_dir=str(tmp_path)))
     order = ["mean_test_auc", "n_estimators", "max_depth", "learning_rate"]
     assert trials.sort_values(order, ascending=[False, True, True, True]).rn.tolist() == list(range(1, 28))
     assert len(trials.drop_duplicates(order[1:])) == 27 and trials.mean_test_auc.max() >= 0.9
-    assert Classifier.load(str(tmp_path / "reorder_model" / "month=202112"), recommender.PREDICTORS).tree_count
+    assert Classifier.load(spark, str(tmp_path / "reorder_model" / "month=202112")).tree_count and fitted == [18, 1]
