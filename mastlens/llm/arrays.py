@@ -1,6 +1,6 @@
 """numpy idioms for many sequences that lie end to end in one array."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -55,6 +55,21 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[np.append(True, gaps)], reach[np.append(gaps, True)]
 
 
+def first_reached(count: int, partners: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Return, for each of ``count`` items, the first one that it is linked with, directly or through others.
+
+    ``partners`` tells which of some items link with one. It is asked only about items that are not yet connected.
+    """
+    roots, unseen = np.arange(count), np.ones(count, bool)
+    for root in range(count):
+        reached, unseen[root] = [root] * int(unseen[root]), False
+        while reached and len(others := np.flatnonzero(unseen)):
+            found = partners(reached.pop(), others)
+            roots[found], unseen[found] = root, False
+            reached += found.tolist()
+    return roots
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

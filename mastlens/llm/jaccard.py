@@ -15,14 +15,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import changes, lengths_of
 from mastlens.llm.batches import list_array, slices, utf8
-from mastlens.llm.components import connected_components
 from mastlens.llm.selection import filter_by_ids, id_lookup
 from mastlens.llm.shingles import PrefixScheme, linked_roots, parity_bitmap, plausible_groups, shingle_tokens
+from mastlens.llm.tiling import connect_in_tiles
 from mastlens.operators.joins import skew_join
 from mastlens.runtime import checkpoint, spread
 
@@ -30,8 +30,6 @@ from mastlens.runtime import checkpoint, spread
 _SLICES_PER_STRETCH, _LEAST_IN_STRETCH = 32, 3
 # The most shingles that count as frequent, which every task gets; and the count from which they go in triples.
 _FREQUENT_TOKENS, _VERY_FREQUENT = 500_000, 1_000
-# What a document weighs in a tile apart from its shingles, which bounds the documents of a tile.
-_DOCUMENT_WEIGHT = 400
 
 
 def _sets(part: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -130,43 +128,6 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction)
             yield pa.record_batch([ids[joined], roots[joined]], ["node", "component"])
 
 
-def _tile(first: Column, second: Column) -> Column:
-    return F.xxhash64("pivot", first, second)
-
-
-def _chunk(chunks: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(seed)), F.col(chunks))
-
-
-def _chunks_for(condition: Column, tile_tokens: int) -> Column:
-    weight = F.least(F.col("size") + _DOCUMENT_WEIGHT, F.lit(tile_tokens))
-    return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) / tile_tokens)
-
-
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into chunks twice over. A small one is one tile; the tiles of a large one interlock."""
-    tiles = F.array_distinct(F.array(*(_tile(_chunk("chunks", seed), F.lit(0)) for seed in (0, 1))))
-    return members.select("id", F.explode(tiles).alias("tile"))
-
-
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_tokens: int) -> DataFrame:
-    """Let whatever is still outside a neighbourhood's largest component meet all its other members, chunk by chunk."""
-    members = skew_join(members, components.withColumnRenamed("node", "id"), ["id"], "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
-    sizes = members.groupBy("pivot", "component").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    members = skew_join(members, largest, ["pivot"]).withColumn("outside", F.col("component") != F.col("largest"))
-    members = checkpoint(members.select("pivot", "id", "size", "outside"))
-
-    outside = F.col("outside")
-    counts = _chunks_for(outside, tile_tokens).alias("outer"), _chunks_for(~outside, tile_tokens).alias("inner")
-    members = skew_join(members, members.groupBy("pivot").agg(*counts).where("outer > 0"), ["pivot"])
-    own = F.when(outside, _chunk("outer")).otherwise(F.col("outer") + _chunk("inner"))
-    partners = F.sequence(F.lit(0), F.col("outer") + F.col("inner") * outside.cast("long") - 1)
-    tiles = F.transform(partners, lambda other: _tile(F.least(own, other), F.greatest(own, other)))
-    return members.select("id", F.explode(tiles).alias("tile"))
-
-
 def _join(
     documents: DataFrame, key: str, text: str, width: int, similarity: float, tile_tokens: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -185,10 +146,7 @@ def _join(
     sets = skew_join(linkable, firsts.select("digest", "first"), ["digest"])
     sets = checkpoint(sets.select("id", "first", "size").distinct())
     members = skew_join(_neighbourhoods(linkable, threshold), sets, ["id"])
-    members = checkpoint(members.select("pivot", F.col("first").alias("id"), "size").distinct())
-    chunks = _chunks_for(F.lit(True), tile_tokens).alias("chunks")
-    counts = members.groupBy("pivot").agg(F.count("*").alias("rows"), chunks)
-    members = checkpoint(skew_join(members, counts.where("rows > 1").drop("rows"), ["pivot"]))
+    members = members.select("pivot", F.col("first").alias("id"), "size").distinct()
 
     def links_in(tiles: DataFrame) -> DataFrame:
         sketched = tiles.join(firsts, F.col("id") == F.col("first")).select("tile", "id", "size", "bitmap")
@@ -197,10 +155,7 @@ def _join(
         loaded = spread(texts.join(id_lookup(tiles), "id").distinct(), "tile").sortWithinPartitions("tile", "id")
         return loaded.mapInArrow(partial(_verify, width=width, threshold=threshold), "node long, component long")
 
-    components = connected_components(links_in(_first_tiles(members)).union(sets.select("id", "first")))
-    if not (large := members.where("chunks > 1")).isEmpty():
-        components = connected_components(components.union(links_in(_remaining_tiles(large, components, tile_tokens))))
-    return profiles.select("id", "size"), components
+    return profiles.select("id", "size"), connect_in_tiles(members, links_in, tile_tokens, sets.select("id", "first"))
 
 
 def near_duplicate_groups(

@@ -7,9 +7,11 @@ from mastlens.llm import byte_pairs
 from mastlens.llm.decontamination import find_benchmark_passages
 from mastlens.llm.jaccard import near_duplicate_groups
 from mastlens.llm.language import fit_languages, identify_languages
+from mastlens.llm.minhash import minhash_groups
 from mastlens.llm.personal_data import find_personal_data, fit_span_classifier
 from mastlens.llm.personal_spans import BASE_KINDS
 from mastlens.llm.repeats import remove_repeats
+from mastlens.llm.search import build_index, search
 from mastlens.llm.tables import read_corpus, tokenizer_file
 from mastlens.llm.token_counts import count_tokens
 from mastlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -125,3 +127,13 @@ def document_token_counts(
     """Count each document's bytes and tokens, and flag those with more tokens than ``limit``."""
     counted = count_tokens(read_corpus(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard similarity of at least 0.8, and keep one of each."""
+    return minhash_groups(read_corpus(spark, data_dir), shingle_words=4, similarity=0.8)
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best ten."""
+    return search(build_index(read_corpus(spark, data_dir)), read_corpus(spark, data_dir, "benchmark"), top=10)

@@ -30,7 +30,7 @@ SELECT any_value(id) AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT
 FROM worded LEFT JOIN hits USING (row_no) WHERE NOT is_item GROUP BY row_no
 """
 
-NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+_SHINGLE_COMPONENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -52,10 +52,41 @@ shared AS (
 ),
 links AS MATERIALIZED (
     SELECT one, other FROM shared s JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * s.n >= 85 * (a.n + b.n - s.n)
+    WHERE 100 * s.n >= {percent} * (a.n + b.n - s.n)
 ),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.one = r.other
 )
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+NEAR_DUPLICATE_COMPONENTS_SQL = _SHINGLE_COMPONENTS.format(percent=85)
+MINHASH_COMPONENTS_SQL = f"SELECT *, doc_id = component_id AS kept FROM ({_SHINGLE_COMPONENTS.format(percent=80)})"
+
+BENCHMARK_SEARCH_RESULTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+),
+counts AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+),
+lengths AS (SELECT id, sum(tf) AS n FROM counts WHERE NOT is_item GROUP BY id),
+norms AS (SELECT id, 25 + (75 * n * count(*) OVER ()) // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts WHERE NOT is_item GROUP BY term
+),
+scores AS (
+    SELECT item.id AS item_id, doc.id AS doc_id,
+        sum(item.tf * w * ((1000000000 * doc.tf) // (1000 * doc.tf + 8 * m)))::BIGINT AS score
+    FROM counts item JOIN counts doc USING (term) JOIN weights USING (term) JOIN norms ON norms.id = doc.id
+    WHERE item.is_item AND NOT doc.is_item GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

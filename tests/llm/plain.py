@@ -1,10 +1,12 @@
 """Slow, obvious versions of the corpus operators, and the awkward texts on which they are compared."""
 
 import hashlib
+import math
 import random
 import re
 import string
 from collections import Counter
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import combinations, groupby
 
@@ -56,6 +58,14 @@ def prose(words: int, seed: int, letters: str = string.ascii_lowercase) -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(words))
 
 
+def edited(text: str, edits: int, seed: int) -> str:
+    """Replace some words of a text."""
+    words, draw = text.split(), random.Random(seed)
+    for place in draw.sample(range(len(words)), edits):
+        words[place] = f"edit{seed}"
+    return " ".join(words)
+
+
 def as_bytes(texts: list[str | None]) -> list[bytes]:
     """Encode texts, with null as empty."""
     return [(text or "").encode() for text in texts]
@@ -131,3 +141,67 @@ def jaccard_components(texts: list[str | None], width: int, threshold: Fraction)
             low, high = sorted([roots[one], roots[other]])
             roots = [low if root == high else root for root in roots]
     return roots
+
+
+def leaf_of(values: Sequence) -> str:
+    """Return the digest of a row."""
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def fold(digest: str, proof: list[tuple[str, str]]) -> str:
+    """Hash a digest with its siblings, level by level."""
+    for before, after in proof:
+        digest = sha256(before + digest + after)
+    return digest
+
+
+def hash_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """Return the root of some digests, and the siblings before and after each one on every level."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
+        for proof, (run, own) in zip(proofs, (divmod(place, arity) for place in places)):
+            proof.append(("".join(runs[run][:own]), "".join(runs[run][own + 1 :])))
+        nodes, places = [sha256("".join(run)) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def manifest(rows: list[tuple], arity: int) -> list[tuple]:
+    """Return each row, which starts with its key and group, with its position, subroot, root and proof."""
+
+    def order(row: tuple) -> tuple:
+        return row[1] is not None, (row[1] or "").encode(), row[0] is not None, row[0] or 0, leaf_of(row)
+
+    groups = [list(members) for _, members in groupby(sorted(rows, key=order), lambda row: row[1])]
+    trees = [hash_tree(list(map(leaf_of, members)), arity) for members in groups]
+    root, upper = hash_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row, position, subroot, root, proofs[position] + above)
+        for members, (subroot, proofs), above in zip(groups, trees, upper)
+        for position, row in enumerate(members)
+    ]
+
+
+def bm25_ranking(documents: list[tuple], k1_tenths: int, b_percent: int) -> Callable[[str | None], list[tuple]]:
+    """Return a function that gives rank, key and score of every document that scores for a query."""
+
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+    counted = [(key, Counter(terms_of(text))) for key, text in documents if key is not None and terms_of(text)]
+    holders, total = Counter(term for _, terms in counted for term in terms), sum(terms.total() for _, terms in counted)
+
+    def score(query: list[str], terms: Counter) -> int:
+        m = 100 - b_percent + b_percent * terms.total() * len(counted) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * terms[term] // (1000 * terms[term] + k1_tenths * m))
+            for term in query
+            if term in terms
+        )
+
+    def rank(text: str | None) -> list[tuple]:
+        scored = sorted((-score(terms_of(text), terms), key) for key, terms in counted)
+        return [(place, key, -negated) for place, (negated, key) in enumerate(scored, 1) if negated]
+
+    return rank

@@ -14,17 +14,10 @@ from mastlens.llm.queries import near_duplicate_components
 from mastlens.llm.shingles import PrefixScheme, parity_bitmap, plausible_groups
 from mastlens.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
 from mastlens.runtime import small_table
-from tests.llm.plain import AWKWARD_TEXTS, column, corpus, jaccard_components, prose, shingles
+from tests.llm.plain import AWKWARD_TEXTS, column, corpus, edited, jaccard_components, prose, shingles
 from tests.support import assert_rows
 
 
-def edited(text: str, edits: int, seed: int) -> str:
-    words, draw = text.split(), random.Random(seed)
-    for place in draw.sample(range(len(words)), edits):
-        words[place] = f"edit{seed}"
-    return " ".join(words)
-
-
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
 def test_sets_just_at_the_threshold_share_a_signature_even_if_their_first_tokens_differ(threshold):
     draw = np.random.default_rng(1)
