@@ -1,14 +1,14 @@
 """Benchmark decontamination: one Aho-Corasick automaton over the test items finds their passages in a corpus."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import merge_spans, offsets_of
+from mastlens.llm.automaton import WindowAutomaton
 from mastlens.llm.batches import free_name, on_texts, utf8
 from mastlens.llm.selection import filter_by_text
 from mastlens.llm.words import LETTERS_AND_DIGITS, Words
@@ -18,43 +18,21 @@ _PASSAGES = "array<struct<first_word: long, end_word: long, start: long, end: lo
 _FINDINGS = f"n_words long, item_ids array<string>, passages {_PASSAGES}"
 
 
-class _WindowAutomaton:
-    """Recognises every window of the items. It reads bytes as Latin-1, with one space around each word."""
-
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = bytes(text).translate(LETTERS_AND_DIGITS).split()
-            width = min(window_words, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                owners[b" ".join(words[first : first + width]).decode("latin-1"), width].add(item_id)
-        self._widths = np.array([width for _, width in owners], np.int64)
-        self._item_ids = [ids - {None} for ids in owners.values()]
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, (window, _) in enumerate(owners):
-            self._automaton.add_word(f" {window} ", number)
-        self._automaton.make_automaton()
-
-    def scan(self, texts: list[bytes]) -> tuple:
-        """Return, for each text, its number of words, the items that occur in it and the passages they cover."""
-        words = Words(texts, LETTERS_AND_DIGITS)
-        matches = self._automaton.iter(words.joined().decode("latin-1")) if self._item_ids else ()
-        last_space, window = np.fromiter(matches, (np.int64, 2)).T
-        end_word = np.searchsorted(np.cumsum(words.ends - words.starts + 1), last_space) + 1
-        first_word = end_word - self._widths[window]
-        match_bounds = np.searchsorted(end_word, words.bounds, "right")
-
-        item_ids, passages = [[] for _ in texts], [[] for _ in texts]
-        for row in np.flatnonzero(np.diff(match_bounds)):
-            base, origin = words.bounds[row], words.text_starts[row]
-            own = np.arange(match_bounds[row], match_bounds[row + 1])
-            own = own[first_word[own] >= base]
-            item_ids[row] = sorted(set().union(*(self._item_ids[number] for number in np.unique(window[own]))))
-            first, end = merge_spans(first_word[own], end_word[own])
-            code_points = offsets_of(np.frombuffer(texts[row], np.uint8) >> 6 != 0b10)
-            start, stop = code_points[words.starts[first] - origin], code_points[words.ends[end - 1] - origin]
-            passages[row] = list(zip(first - base, end - base, start, stop))
-        return np.diff(words.bounds), item_ids, passages
+def _scan(automaton: WindowAutomaton, names: pa.Array, texts: list[bytes]) -> tuple:
+    """Return, for each text, its number of words, the items that occur in it and the passages they cover."""
+    words = Words(texts, LETTERS_AND_DIGITS)
+    first_word, end_word, states = automaton.find(words)
+    match_bounds = np.searchsorted(end_word, words.bounds, "right")
+
+    item_ids, passages = [[] for _ in texts], [[] for _ in texts]
+    for row in np.flatnonzero(np.diff(match_bounds)):
+        base, origin, own = words.bounds[row], words.text_starts[row], slice(*match_bounds[row : row + 2])
+        item_ids[row] = sorted(set(names.take(automaton.texts_of(states[own])).to_pylist()) - {None})
+        first, end = merge_spans(first_word[own], end_word[own])
+        code_points = offsets_of(np.frombuffer(texts[row], np.uint8) >> 6 != 0b10)
+        start, stop = code_points[words.starts[first] - origin], code_points[words.ends[end - 1] - origin]
+        passages[row] = list(zip(first - base, end - base, start, stop))
+    return np.diff(words.bounds), item_ids, passages
 
 
 def _united(findings: Column, more: Column) -> Column:
@@ -78,7 +56,7 @@ def find_benchmark_passages(
     text: str = "text",
     item_texts: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 300_000,
+    automaton_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``passages``: where documents quote benchmark items.
 
@@ -89,15 +67,20 @@ def find_benchmark_passages(
     ``n_hit`` counts their words. ``item_ids`` are distinct strings in order.
 
     A null or wordless item matches nothing, and an item with a null id hits words but is not listed. One automaton
-    takes about ``automaton_bytes`` of item text, and 500 times as much memory. A larger benchmark is dealt into
-    several, each with its own pass over the corpus; the result is the same.
+    takes up to about ``automaton_bytes`` of item text. It is some five times as large as ordinary prose, and is sent
+    to each executor once. A still larger benchmark is dealt into several, each with its own pass over the corpus; the
+    result is the same. Words are compared by 64-bit hashes.
     """
     parts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, item_texts))).alias("text"))
     passes = 1 + (parts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // automaton_bytes
 
     def scan(number: int) -> Column:
         share = parts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct()
-        return on_texts(_WindowAutomaton(share.collect(), window_words).scan, _FINDINGS, text)
+        names, texts = share.toArrow().columns
+        # Plain arrays travel, which executors can read without this package.
+        arrays = tuple(WindowAutomaton.build(texts.to_pylist(), window_words))
+        sent = items.sparkSession.sparkContext.broadcast((arrays, names.combine_chunks()))
+        return on_texts(lambda some: _scan(WindowAutomaton(*sent.value[0]), sent.value[1], some), _FINDINGS, text)
 
     name = free_name(documents)
     rows, findings = documents.withColumn(name, scan(0)), F.col(name)

@@ -1,10 +1,14 @@
 """Benchmark passages, against a word-by-word search."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from mastlens.llm.automaton import WindowAutomaton
 from mastlens.llm.decontamination import drop_contaminated, find_benchmark_passages
 from mastlens.llm.queries import benchmark_contamination
 from mastlens.llm.statements import BENCHMARK_CONTAMINATION_SQL
+from mastlens.llm.words import LETTERS_AND_DIGITS, Words
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, column, contamination, corpus, prose
 
@@ -33,6 +37,23 @@ def items_table(spark, items=ITEMS):
     return small_table(spark, items, "item_id long, text string")
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=14)), st.lists(st.text("abcd", max_size=30), min_size=1), st.integers(1, 6))
+def test_the_automaton_finds_every_window_with_its_items(items, texts, width):
+    texts = [text * 5 for text in texts]
+    automaton = WindowAutomaton.build([" ".join(item).encode() for item in items], width)
+    words = Words([" ".join(text).encode() for text in texts], LETTERS_AND_DIGITS)
+    expected = [
+        (base + first, base + end, owners)
+        for base, text in zip(words.bounds, texts)
+        for first in range(len(text))
+        for end in range(first + 1, min(first + width, len(text)) + 1)
+        if (owners := [n for n, one in enumerate(items) if text[first:end] in one and end - first == len(one[:width])])
+    ]
+    found = zip(*automaton.find(words))
+    assert sorted((first, end, automaton.texts_of(state[None]).tolist()) for first, end, state in found) == expected
+
+
 @pytest.mark.parametrize("automaton_bytes", [10_000, 120])
 def test_one_automaton_or_several_find_what_a_plain_search_finds(spark, automaton_bytes):
     documents = corpus(spark, TEXTS, n_hit="clash", passages="clash")
