@@ -16,6 +16,7 @@ from mastlens.llm.arrays import lengths_of, offsets_of
 from mastlens.llm.batches import decoded, on_texts, with_fields
 from mastlens.llm.selection import bounded_sample, filter_by_text
 from mastlens.llm.words import LETTERS
+from mastlens.runtime import checkpoint
 
 UNDETERMINED = "und"
 # All blocks of all texts are parsed side by side, each after a run-up over the end of the block before it.
@@ -154,13 +155,13 @@ def fit_languages(
     key: str = "doc_id",
     sample_rows: int = 200,
     reference_chars: int = 32_000,
-    max_languages: int = 200,
+    total_chars: int = 1_600_000,
 ) -> LanguageIdentifier:
     """Learn every language that labels a text with a letter; other rows are ignored.
 
     The fit is bounded: per language, ``sample_rows`` rows are drawn by the hash of ``key``, and distinct snippets
-    from anywhere in them make a reference of at most ``reference_chars``. A language takes about 5 MB in every
-    task, so more than ``max_languages`` are refused.
+    from anywhere in them make a reference of at most ``reference_chars``. Every task needs some 150 bytes per
+    character, so any number of languages share ``total_chars`` evenly, though each gets at least one snippet.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     sample = bounded_sample(rows.where(F.col("text").rlike(_LETTER.pattern)), "language", "key", sample_rows)
@@ -168,13 +169,12 @@ def fit_languages(
     snippets = sample.select("language", F.explode(pieces).alias("snippet")).distinct()
     per_language = max(1, reference_chars // _SNIPPET_CHARS)
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("snippet")))
-    chosen = snippets.withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = checkpoint(snippets.withColumn("place", place).where(F.col("place") <= per_language))
+    share = max(1, total_chars // _SNIPPET_CHARS // max(1, chosen.where("place = 1").count()))
 
     references = defaultdict(str)
-    for row in sorted(chosen.limit(max_languages * per_language + 1).collect()):
+    for row in sorted(chosen.where(F.col("place") <= share).collect()):
         references[row.language] += f" {row.snippet}"
-    if len(references) > max_languages:
-        raise ValueError(f"Column {language} names more than {max_languages} languages.")
     return LanguageIdentifier(references)
 
 

@@ -1,7 +1,6 @@
 """Cross-parsing, against substring search and by held-out accuracy."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,16 +12,17 @@ from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, stor
 FRONT, BACK = "abcdefghijklmn", "lmnopqrstuvwxy"
 
 
-def assert_parsed_by_longest_matches(reference, texts):
-    def phrases_of(text):
-        phrases, start = 0, 0
-        for end in range(1, len(text) + 1):
-            if end == len(text) or text[start : end + 1] not in reference:
-                phrases, start = phrases + 1, end
-        return phrases
+def phrases_of(text, reference):
+    phrases, start = 0, 0
+    for end in range(1, len(text) + 1):
+        if end == len(text) or text[start : end + 1] not in reference:
+            phrases, start = phrases + 1, end
+    return phrases
+
 
+def assert_parsed_by_longest_matches(reference, texts):
     counted, foreign = CrossParser(reference.encode()).parse(Blocks(as_bytes(texts)))
-    assert counted.tolist() == list(map(phrases_of, texts))
+    assert counted.tolist() == [phrases_of(text, reference) for text in texts]
     assert foreign.tolist() == [sum(letter not in reference for letter in text) for text in texts]
 
 
@@ -45,6 +45,18 @@ def test_the_whole_text_decides_and_a_tiny_reference_has_no_advantage():
     assert languages[0] == "back" and scores[0] > 0.5 > scores[1]
 
 
+def test_the_language_whose_phrases_take_the_fewest_bits_wins():
+    references = {str(words): prose(words, words, "abcde") for words in (150, 200, 260)}
+    texts = [prose(12, seed, "abcde") for seed in range(60)]
+
+    def bits(text, language):
+        reference = f" {references[language]} "
+        return phrases_of(f" {text} ", reference) * np.log2(len(reference) + 256)
+
+    expected = [min(references, key=lambda language: bits(text, language)) for text in texts]
+    assert LanguageIdentifier(references).identify(as_bytes(texts))[0].tolist() == expected and len(set(expected)) == 3
+
+
 def test_a_tie_goes_to_the_first_language():
     languages, scores = LanguageIdentifier({"b": "same words", "a": "same words"}).identify([b"same"])
     assert (languages[0], scores[0]) == ("a", 0.5)
@@ -58,8 +70,13 @@ def test_texts_without_letters_are_undetermined_and_unlabelled_rows_teach_nothin
     result = identify_languages(corpus(spark, AWKWARD_TEXTS, score="clash"), identifier).toArrow()
     for text, language, score in zip(AWKWARD_TEXTS, column(result, "lang_pred"), column(result, "score"), strict=True):
         assert (language == "und") == (not any(map(str.isalpha, text or ""))) and 0 <= score <= 1
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_languages(labelled, max_languages=1)
+
+
+def test_hundreds_of_languages_share_the_budget_for_references(spark):
+    texts = [prose(100, seed) for seed in range(250)]
+    rows = [(number, text, f"{number:03d}") for number, text in enumerate(texts)]
+    identifier = fit_languages(small_table(spark, rows, "doc_id long, text string, lang string"), total_chars=100_000)
+    assert identifier.identify(as_bytes(texts))[0].tolist() == identifier.languages == [row[2] for row in rows]
 
 
 def test_without_labels_every_text_is_undetermined(spark):
