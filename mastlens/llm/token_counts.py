@@ -1,16 +1,18 @@
 """Token counts from the tokenizer libraries, without moving any token id out of the task.
 
 Texts are cut at spaces that no token can cross, and each distinct piece of a slice is encoded once, in batches of
-even byte size. A long text therefore costs no more memory in the library than a short one.
+even byte size. A piece that is still long, as in text beyond ASCII or without spaces, is cut again after the ends of
+words. Only a single run of letters, which has no safe boundary, goes to the library whole.
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,6 +26,13 @@ from mastlens.llm.words import cut_at_spaces
 _CALL_BYTES = 1 << 19
 # Common phrases and all kinds of neighbours of a space, on which a tokenizer must show that it may be cut.
 _PROBE = b"Of the 12 345 words in the text, one's (a b) is to be\n cut .  It 's not\tthe end ! ! A+ x = y; de la in der"
+# A letter or digit of any script before a space, a line break or a mark that ends a clause, and a probe for such cuts.
+_WORD_END = regex.compile(r"(?V1)(?<=[[\p{L}\p{Nd}]&&[\x00-\uffff]])[ ▁\r\n,.;:!?，。、；：！？]")
+_WORD_END_PROBE = "Это текст, и он\nдлинный.  Да!\r\n12 345.6; 这是文本，很长。はい、そう！ok? é \n\nit's: x\r\n终；点：吗？"
+# Stands in for the word that a cut has taken from the start of a piece.
+_STAND_IN = "a"
+# The characters after which a piece is cut at the next end of a word.
+_LONG_PIECE = 2_000
 
 
 class _JsonTokenizer:
@@ -35,6 +44,7 @@ class _JsonTokenizer:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.has_spaced_tokens = any(token.rstrip or " " in token.content.lstrip() for token in added)
+        self.has_compounds = any(_WORD_END.search(token.content) for token in added)
 
     def lengths(self, texts: list[str]) -> list[int]:
         # Spark gives a task one core, and the library would start a thread for each of the machine's.
@@ -49,13 +59,14 @@ class _PieceModel:
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         self.has_spaced_tokens = any("▁" in piece.lstrip("▁") for piece in pieces)
+        self.has_compounds = any(map(_WORD_END.search, pieces))
 
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._model.encode(texts, num_threads=1)))
 
 
 class _RankFile:
-    adds_space = has_spaced_tokens = False
+    adds_space = has_spaced_tokens = has_compounds = False
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
@@ -71,14 +82,15 @@ _LIBRARIES = {".json": _JsonTokenizer, ".model": _PieceModel, ".tiktoken": _Rank
 class TokenCounter:
     """Counts by a ``.json`` (tokenizers), ``.model`` (sentencepiece) or ``.tiktoken`` file, which is read at once.
 
-    A tokenizer whose tokens may hold a space, or that counts a probe text differently in pieces, gets whole texts.
+    A kind of cut is not made for a tokenizer whose tokens may cross it, or that counts a probe differently in pieces.
     """
 
     def __init__(self, path: str):
         if Path(path).suffix not in _LIBRARIES:
             raise ValueError(f"A tokenizer file must end in one of {', '.join(_LIBRARIES)}: {path}")
         self._library = _LIBRARIES[Path(path).suffix](path)
-        self.cuts_texts = not self._library.has_spaced_tokens
+        self.cuts_texts, self.cuts_pieces = not self._library.has_spaced_tokens, not self._library.has_compounds
+        self.cuts_pieces &= self._lengths([_WORD_END_PROBE], 1).tolist() == self._library.lengths([_WORD_END_PROBE])
         self.cuts_texts &= self.count([_PROBE]).tolist() == self._library.lengths(decoded([_PROBE]))
 
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -90,9 +102,31 @@ class TokenCounter:
         coded = pieces.dictionary_encode()
         lengths = np.zeros(len(coded.dictionary), np.int32)
         for part in balanced(pc.binary_length(coded.dictionary).to_numpy(), _CALL_BYTES):
-            lengths[part] = self._library.lengths(decoded(coded.dictionary[part].to_pylist()))
+            lengths[part] = self._lengths(decoded(coded.dictionary[part].to_pylist()))
         return np.diff(offsets_of(lengths[coded.indices.to_numpy()])[bounds])
 
+    def _lengths(self, pieces: list[str], longest: int = _LONG_PIECE) -> np.ndarray:
+        """Count pieces. A long one goes in parts, each but the first after a stand-in that is then taken off again."""
+        long = np.flatnonzero((lengths_of(pieces) > longest) & self.cuts_pieces).tolist()
+        short = pieces.copy()
+        for place in long:
+            short[place] = _STAND_IN
+        lengths = np.array(self._library.lengths(short))
+        for place in long:
+            parts = list(_cut_after_words(pieces[place], longest))
+            batches = (parts[batch] for batch in balanced(4 * lengths_of(parts), _CALL_BYTES))
+            total = sum(sum(self._library.lengths(batch)) for batch in batches)
+            lengths[place] = total - (len(parts) - 1) * lengths[place]
+        return lengths
+
+
+def _cut_after_words(text: str, size: int) -> Iterator[str]:
+    start, lead = 0, ""
+    while cut := _WORD_END.search(text, start + size):
+        yield lead + text[start : cut.start()]
+        start, lead = cut.start(), _STAND_IN
+    yield lead + text[start:]
+
 
 def count_tokens(documents: DataFrame, path: str, text: str = "text", slice_bytes: int = 16 << 20) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` by the tokenizer file at ``path``, which executors needn't have.

@@ -13,8 +13,9 @@ from mastlens.llm.tables import tokenizer_file
 from mastlens.llm.token_counts import TokenCounter, count_tokens
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, as_bytes, column, corpus, prose, sha256, stored
-from tests.support import sample_folder
+from tests.support import count_calls, sample_folder
 
+TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
 TEXTS = [*AWKWARD_TEXTS, "a ", "b", " c", "the" * 3_000, prose(30_000, 1), prose(2_000, 2, "as' \n1.é漢<|>")]
 
 
@@ -56,9 +57,7 @@ def test_a_vocabulary_needs_every_byte():
         Vocabulary({b"a": 0})
 
 
-@pytest.mark.parametrize(
-    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
-)
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_counting_in_pieces_equals_counting_whole_texts(name):
     counter, whole = TokenCounter(tokenizer_file(name)), library_for(tokenizer_file(name))
     assert counter.cuts_texts
@@ -66,6 +65,20 @@ def test_counting_in_pieces_equals_counting_whole_texts(name):
     assert counter.count([b""]).tolist() == [0]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_long_texts_in_any_script_reach_the_library_in_short_parts(name, monkeypatch):
+    texts = [
+        prose(8_000, 1, "абвгдеёжзиклмн"),
+        prose(8_000, 2, "的一是不了人我在有他").replace(" ", "，"),
+        prose(8_000, 3).replace(" ", "\n"),
+        prose(8_000, 4, "яé漢1's.,\n\r 。").replace(" ", "\xa0", 10_000),
+    ]
+    counter, whole = TokenCounter(tokenizer_file(name)), library_for(tokenizer_file(name))
+    calls = count_calls(monkeypatch, type(counter._library), "lengths")
+    assert counter.count(as_bytes(texts)).tolist() == [len(whole(text)) for text in texts]
+    assert max(len(piece) for _, pieces in calls for piece in pieces) < 2_200
+
+
 def test_a_tokenizer_with_a_token_across_a_space_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.add_tokens(["ice cream"])
