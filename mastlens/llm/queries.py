@@ -16,6 +16,7 @@ from mastlens.llm.tables import read_corpus, tokenizer_file
 from mastlens.llm.token_counts import count_tokens
 from mastlens.llm.toxicity import fit_toxicity, score_toxicity
 from mastlens.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls, looks_like_junk
+from mastlens.runtime import checkpoint
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -112,7 +113,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = apply_rules(read_corpus(spark, data_dir, "pages"), URL_RULES)
     junk = F.when(F.col("rule").isNull(), looks_like_junk("html"))
-    judged = judge_urls(pages.select("page_id", "url", junk.alias("junk")), URL_RULES, blocked="junk")
+    judged = judge_urls(checkpoint(pages.select("page_id", "url", junk.alias("junk"))), URL_RULES, blocked="junk")
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

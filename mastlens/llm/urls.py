@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})\b"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 _COUNTS = ("urls", "labelled", "blocked")
+# A place in a host's tree: so many levels below a node whose template is settled.
+_PLACE = ["node", "level"]
 
 
 class Rule(NamedTuple):
@@ -35,8 +38,6 @@ class TemplateSettings:
     min_support: int = 5
     # A branch whose share of blocked URLs is within so many standard errors of its siblings' merges with them.
     similar_within: float = 1.96
-    # Segments below this depth are one wildcard, ``**``.
-    depth: int = 6
     # Purity is the blocked share after adding so many imagined labels of each kind.
     smoothing: float = 1.0
     # A template of at least this purity is rejected.
@@ -68,48 +69,70 @@ def looks_like_junk(html: str, min_share: float = 0.1) -> Column:
     """
     text = F.regexp_replace(F.regexp_replace(html, _MARKUP, ""), r"&(?!amp;)#?\w+;", "_")
     text = F.regexp_replace(F.replace(text, F.lit("&amp;"), F.lit("&")), r"\s+", "")
-    symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#$%&*@^~|]{3,}", ""))
-    return F.try_divide(symbols, F.length(text)) >= min_share
 
+    def share_of_symbols(visible: Column) -> Column:
+        symbols = F.length(visible) - F.length(F.regexp_replace(visible, r"[#$%&*@^~|]{3,}", ""))
+        return F.try_divide(symbols, F.length(visible))
 
-def _shape(depth: int) -> Column:
-    """The segments of ``path``, with identifiers and numbers replaced by placeholders."""
-    segments = F.split(F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}"), "/")
-    upper = F.slice(segments, 2, depth)
-    return F.when(F.size(segments) > depth + 1, F.array_append(upper, "**")).otherwise(upper)
+    # As a function's argument, the text is worked out once for its three uses.
+    return F.transform(F.array(text), share_of_symbols)[0] >= min_share
+
+
+def _shape() -> Column:
+    """The ``path``, with identifiers and numbers replaced by placeholders."""
+    return F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _totals(rows: DataFrame, by: Sequence[str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*by).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
-def _literal_branches(nodes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Find the segments that stay: frequent, and not shown by their labels to behave like their siblings."""
-    branches = _totals(nodes.where("segment IS NOT NULL"), ["host", "template", "segment"])
-    frequent = branches.where(F.col("urls") >= settings.min_support)
-    rows = skew_join(frequent, _totals(branches, ["host", "template"], "all_"), ["host", "template"])
+def _steps(segments: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Give each branch its ``step``: itself if it is frequent and not shown to behave like its siblings, else ``*``."""
+    branches = _totals(segments, [*_PLACE, "segment"])
+    rows = skew_join(branches, _totals(branches, _PLACE, "all_"), _PLACE)
     own, others = F.col("labelled"), F.col("all_labelled") - F.col("labelled")
     pooled = F.try_divide("all_blocked", "all_labelled")
     gap = F.try_divide("blocked", own) - F.try_divide(F.col("all_blocked") - F.col("blocked"), others)
     error = F.sqrt(F.try_divide(pooled * (1 - pooled) * F.col("all_labelled"), own.cast("double") * others))
     similar = (F.least(own, others) >= settings.min_support) & (F.abs(gap) <= settings.similar_within * error)
-    return rows.where(~similar).select("host", "template", "segment", F.col("segment").alias("literal"))
+    stays = (F.col("urls") >= settings.min_support) & ~similar
+    return rows.select(*_PLACE, "segment", F.when(stays, F.col("segment")).otherwise("*").alias("step"))
+
+
+def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend the templates under every node as far as the first level at which they part, or else to their ends.
+
+    All levels are judged at once, as if the node's paths stayed together. Down to that level, they do.
+    """
+    node = F.unhex(F.md5(F.concat("host", "template"))).alias("node")
+    segments = shapes.select("number", node, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    steps = checkpoint(_steps(segments, settings))
+    partings = steps.groupBy(_PLACE).agg((F.min("step") < F.max("step")).alias("parts")).where("parts")
+    settled = skew_join(steps, partings.groupBy("node").agg(F.min("level").alias("last")), ["node"], "left")
+    taken = skew_join(segments, settled.where("last IS NULL OR level <= last"), [*_PLACE, "segment"])
+    taken = taken.groupBy("number").agg(F.expr("sort_array(collect_list((level, step))).step AS steps"))
+    return shapes.join(taken, "number").selectExpr(
+        *["number", "host", "shape", *_COUNTS],
+        "concat_ws('/', template, steps) AS template",
+        "slice(rest, size(steps) + 1, size(rest)) AS rest",
+    )
 
 
 def learn_templates(pages: DataFrame, blocked: Column, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """Give every (``host``, ``shape`` of a path) its ``template`` and that template's ``purity``.
 
-    ``blocked`` is a page's label, or null. The trees of all hosts grow together, a level at a time, on counts per
-    shape, so a large host is never gathered in one task. Branches merged at one level pool their subtrees.
+    ``blocked`` is a page's label, or null. The trees of all hosts grow together, on counts per shape, so a large host
+    is never gathered in one task. Branches merged at one level pool their subtrees. Paths may be of any depth; it
+    takes a pass for each fork on the way to a template, not for each segment.
     """
     counts = F.count("*").alias("urls"), F.count(blocked).alias("labelled"), F.count_if(blocked).alias("blocked")
-    shapes = pages.groupBy("host", _shape(settings.depth).alias("shape")).agg(*counts)
-    shapes = checkpoint(shapes.withColumn("template", F.lit("")))
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        nodes = shapes.withColumn("segment", F.get("shape", level))
-        nodes = skew_join(nodes, _literal_branches(nodes, settings), ["host", "template", "segment"], "left")
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
-        shapes = checkpoint(nodes.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "literal"))
+    shapes = pages.groupBy("host", _shape().alias("shape")).agg(*counts)
+    rest = "filter(split(shape, '/'), (segment, place) -> place > 0) AS rest"
+    passes = [checkpoint(shapes.selectExpr("monotonically_increasing_id() AS number", "*", "'' AS template", rest))]
+    while (unfinished := passes[-1].where("size(rest) > 0")).count():
+        passes.append(checkpoint(_descend(unfinished, settings)))
+    shapes = reduce(lambda some, more: some.union(more), passes).where("size(rest) = 0").drop("number", "rest")
     purity = (F.col("blocked") + settings.smoothing) / (F.col("labelled") + 2 * settings.smoothing)
     purities = _totals(shapes, ["host", "template"]).select("host", "template", purity.alias("purity"))
     return skew_join(shapes.drop(*_COUNTS), purities, ["host", "template"])
@@ -132,7 +155,7 @@ def judge_urls(
     packed = pages.select(F.struct("*").alias("page"), F.col(url).alias("url"), given.cast("boolean").alias("given"))
     ruled = apply_rules(packed, rules)
     templates = learn_templates(ruled, F.coalesce("given", F.col("verdict") == BLOCK), settings)
-    rows = skew_join(ruled.withColumn("shape", _shape(settings.depth)), templates, ["host", "shape"])
+    rows = skew_join(ruled.withColumn("shape", _shape()), templates, ["host", "shape"])
     verdict = F.coalesce("verdict", F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW))
     added = ["host", "path", "rule", "template", "purity", "verdict"]
     kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added]

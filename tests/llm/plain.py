@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import combinations, groupby
+from statistics import fmean
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -205,3 +206,28 @@ def bm25_ranking(documents: list[tuple], k1_tenths: int, b_percent: int) -> Call
         return [(place, key, -negated) for place, (negated, key) in enumerate(scored, 1) if negated]
 
     return rank
+
+
+def path_templates(rows: list[tuple[str, bool | None]], template: str = "") -> list[tuple[str, str, float]]:
+    """Return path, template and purity for each of one host's labelled paths that lie under ``template``."""
+
+    def labels_of(some: list[tuple]) -> list[bool]:
+        return [label for _, label in some if label is not None]
+
+    def segment(row: tuple) -> str | None:
+        return [*row[0].split("/"), None][template.count("/") + 1]
+
+    def step(name: str) -> str:
+        own, others = (labels_of([row for row in below if (segment(row) == name) == side]) for side in (True, False))
+        if min(len(own), len(others)) >= 5:
+            variance = fmean(own + others) * (1 - fmean(own + others)) * (1 / len(own) + 1 / len(others))
+            if abs(fmean(own) - fmean(others)) <= 1.96 * math.sqrt(variance):
+                return "*"
+        return name if list(map(segment, below)).count(name) >= 5 else "*"
+
+    here, below = ([row for row in rows if (segment(row) is None) == ends] for ends in (True, False))
+    steps = {name: step(name) for name in set(map(segment, below))}
+    found = [(path, template, (sum(labels_of(here)) + 1) / (len(labels_of(here)) + 2)) for path, _ in here]
+    for taken in set(steps.values()):
+        found += path_templates([row for row in below if steps[segment(row)] == taken], f"{template}/{taken}")
+    return found

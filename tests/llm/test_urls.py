@@ -1,11 +1,14 @@
-"""URL rules and path templates, on hand-made sites."""
+"""URL rules and path templates, on hand-made sites and against a plain tree."""
+
+import random
 
 from pyspark.sql import functions as F
 
 from mastlens.llm.queries import URL_RULES, url_verdicts
-from mastlens.llm.urls import TemplateSettings, judge_urls
+from mastlens.llm.urls import judge_urls
 from mastlens.runtime import small_table
-from tests.llm.plain import column, stored
+from tests.llm.plain import column, path_templates, stored
+from tests.support import assert_rows, final_plan
 
 RULED = {
     "https://A.Example.ORG/es/x?q=/en/#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -30,7 +33,7 @@ def pages(spark, rows):
 def test_the_longest_fitting_rule_decides(spark):
     urls = [*RULED, *RULED]
     rows = pages(spark, [(url, None) for url in urls]).withColumns({"Host": F.lit(1), "shape": F.lit("kept")})
-    judged = judge_urls(rows, URL_RULES, settings=TemplateSettings(depth=1)).toArrow()
+    judged = judge_urls(rows, URL_RULES).toArrow()
     actual = zip(*(column(judged, name, "page_id") for name in ("host", "path", "rule", "verdict")))
     assert list(actual) == [RULED[url] for url in urls] and set(judged["shape"].to_pylist()) == {"kept"}
 
@@ -56,12 +59,26 @@ def test_templates_pool_variable_and_similar_branches_and_reject_the_pure_ones(s
     assert column(judged, "purity", "page_id")[:4] == [9 / 10, 1 / 10, 13 / 14, 3 / 4]
 
 
+def test_templates_are_those_of_a_plain_tree_at_any_depth(spark):
+    draw, deep = random.Random(1), "/a/b/c/d/e/f" * 10
+    paths = ["/".join(["", *draw.choices("xxxyyzvw", k=draw.randint(0, 3))]) for _ in range(600)]
+    rows = [(path, draw.choice([None, "/y" in path, "/y" in path, draw.random() < 0.2])) for path in paths]
+    rows += [(f"{deep}/{leaf}/{page}", leaf == "ads") for leaf in ("ads", "news") for page in "klmnopqrst"]
+    judged = judge_urls(pages(spark, [(f"http://a.test{path}", spam) for path, spam in rows]), [], blocked="spam")
+    expected = [(*row, "block" if row[-1] >= 0.85 else "allow") for row in path_templates(rows)]
+    assert_rows(judged.select("path", "template", "purity", "verdict"), expected)
+    endings = {(template.rpartition("/f/")[2], verdict) for path, template, _, verdict in expected if deep in path}
+    assert endings == {("ads/*", "block"), ("news/*", "allow")}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_urls(pages(spark, []), URL_RULES).count() == 0
 
 
 def test_the_report_judges_every_page(spark, sample_dir):
-    judged = url_verdicts(spark, sample_dir).toArrow()
+    result = url_verdicts(spark, sample_dir)
+    judged = result.toArrow()
+    assert "html" not in final_plan(result)
     assert column(judged, "page_id", "page_id") == column(stored(sample_dir, "pages"), "page_id", "page_id")
     assert set(judged["verdict"].to_pylist()) == {"allow", "block"}
 
@@ -69,6 +86,7 @@ def test_the_report_judges_every_page(spark, sample_dir):
 def test_the_report_blocks_unruled_urls_whose_template_holds_junk(spark, tmp_path):
     # Pages made up for the test; the junk is deliberately corrupted text.
     junk, clean = "<p>buy### now$$$ ok&amp;&amp;&amp;</p>", "<script>$$$ = '<p>###'</script><p>Tea &amp; th&#233;.</p>"
+    junk = f"<style>{'p {} ' * 100_000}</style>{junk * 10_000}"
     branches = {"a.net/ads": junk, "a.net/news": clean, "a.net/blank": "<p> </p>", "a.com/fr": junk, "a.com/de": clean}
     rows = [(f"http://{branch}/{n}", html if n else None) for branch, html in branches.items() for n in range(9)]
     table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
