@@ -1,7 +1,8 @@
 """Personal data by weak supervision, which needs no hand-labelled spans.
 
 Labelers vote on candidate spans. Spark counts the patterns of votes in the whole corpus, expectation-maximisation
-turns the counts into each labeler's reliability, and the soft labels that follow train a span classifier.
+turns the counts into each labeler's reliability for each kind of span, and the soft labels that follow train a span
+classifier.
 """
 
 import re
@@ -19,7 +20,7 @@ from mastlens.llm.selection import bounded_sample
 from mastlens.runtime import checkpoint
 
 _FEATURE_BUCKETS = 1 << 16
-# Before seeing any data, a labeler is believed as if it had been right in 16 of 20 votes.
+# Before seeing any data, a labeler is believed as if it had been right in 16 of 20 votes, half on personal data.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
 _SHAPE = re.compile(r"([0-9]+)|([A-Z]+)|([^\W\dA-Z_]+)")
 _SPANS = "spans array<struct<kind: string, start: long, end: long, base: boolean, score: double>>"
@@ -37,60 +38,75 @@ def _features(span: Candidate) -> list[int]:
     return [zlib.crc32(name.encode()) % _FEATURE_BUCKETS for name in named]
 
 
+def _describe(span: Candidate) -> tuple[int, list[int], list[int]]:
+    return KINDS.index(span.kind), _votes(span), _features(span)
+
+
 def _log_odds(probabilities: np.ndarray) -> np.ndarray:
     return np.log(probabilities / (1 - probabilities))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Estimate how often each labeler is right when it votes, from patterns of votes (1, 0, -1) and their counts.
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Estimate how often each labeler is right when it votes, and the share of the spans that are personal data.
 
-    This is Dawid and Skene's expectation-maximisation, for labelers that err independently and beat chance.
+    The input is patterns of votes (1, 0, -1) and their counts. This is Dawid and Skene's expectation-maximisation,
+    for labelers that err independently and beat chance.
     """
     # A lone vote says nothing about its labeler, and would only slow convergence.
     counts = counts * (np.abs(votes).sum(axis=1) > 1)
-    reliabilities, change = np.full(votes.shape[1], _PRIOR_RELIABILITY), 1.0
+    reliabilities, prior, change = np.full(votes.shape[1], _PRIOR_RELIABILITY), 0.5, 1.0
     while change > 1e-7:
-        personal = sigmoid(votes @ _log_odds(reliabilities))[:, None]
-        right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
+        personal = sigmoid(_log_odds(prior) + votes @ _log_odds(reliabilities))
+        right = counts @ ((votes > 0) * personal[:, None] + (votes < 0) * (1 - personal[:, None]))
         updated = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ np.abs(votes) + _PRIOR_VOTES)
         updated = updated.clip(0.55, 0.99)
-        reliabilities, change = updated, np.abs(updated - reliabilities).max()
-    return reliabilities
+        share = (counts @ personal + _PRIOR_VOTES / 2) / (counts.sum() + _PRIOR_VOTES)
+        change = max(np.abs(updated - reliabilities).max(), abs(share - prior))
+        reliabilities, prior = updated, float(share)
+    return reliabilities, prior
 
 
 @dataclass
 class SpanClassifier:
-    """A logistic regression on a candidate's votes and hashed traits, and the reliabilities that taught it."""
+    """A logistic regression on a candidate's votes and hashed traits, and the label model that taught it.
+
+    ``reliabilities`` and ``vote_weights`` have a row per kind and a column per labeler, and ``priors`` an entry per
+    kind. The methods take each candidate's kind by its number.
+    """
 
-    reliabilities: dict[str, float]
+    reliabilities: np.ndarray
+    priors: np.ndarray
     vote_weights: np.ndarray
     feature_weights: np.ndarray
 
-    def probabilities(self, votes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Return the probability that each candidate is personal data."""
-        return sigmoid(votes @ self.vote_weights + self.feature_weights[features].sum(axis=1))
+        return sigmoid((votes * self.vote_weights[kinds]).sum(axis=1) + self.feature_weights[features].sum(axis=1))
 
-    def learn(self, votes: np.ndarray, features: np.ndarray, steps: int = 150, ridge: float = 2.0) -> None:
+    def learn(
+        self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray, steps: int = 150, ridge: float = 2.0
+    ) -> None:
         """Fit the soft labels. Each span is also shown without its votes, so that traits alone learn to decide."""
         start = self.vote_weights.copy()
-        targets = np.tile(sigmoid(votes @ start), 2)
-        votes, features = np.vstack([votes, 0 * votes]), np.vstack([features, features])
+        targets = np.tile(sigmoid(_log_odds(self.priors)[kinds] + (votes * start[kinds]).sum(axis=1)), 2)
+        kinds, votes, features = np.tile(kinds, 2), np.vstack([votes, 0 * votes]), np.vstack([features, features])
+        of_kind = np.eye(len(KINDS))[:, kinds]
         # Dividing by a bound on each weight's curvature makes every step a descent.
         bend = (votes.shape[1] + features.shape[1]) / 4
-        vote_bend = bend * np.abs(votes).sum(axis=0) + ridge
+        vote_bend = bend * of_kind @ np.abs(votes) + ridge
         feature_bend = bend * np.bincount(features.ravel(), minlength=_FEATURE_BUCKETS) + ridge
         for _ in range(steps):
-            errors = self.probabilities(votes, features) - targets
+            errors = self.probabilities(kinds, votes, features) - targets
             slopes = np.bincount(features.ravel(), errors.repeat(features.shape[1]), _FEATURE_BUCKETS)
             self.feature_weights -= (slopes + ridge * self.feature_weights) / feature_bend
-            self.vote_weights -= (errors @ votes + ridge * (self.vote_weights - start)) / vote_bend
+            self.vote_weights -= (of_kind * errors @ votes + ridge * (self.vote_weights - start)) / vote_bend
 
     def spans(self, text: str, threshold: float) -> list[tuple]:
         """Return the base spans, and the likely other candidates where they overlap nothing likelier."""
         proposed = candidates(text)
         if not proposed:
             return []
-        scores = self.probabilities(np.array(list(map(_votes, proposed))), np.array(list(map(_features, proposed))))
+        scores = self.probabilities(*map(np.array, zip(*map(_describe, proposed))))
         taken, found = np.zeros(len(text), bool), []
         for base, score, span in sorted(zip(map(Candidate.is_base, proposed), scores, proposed), reverse=True):
             if base or (span.is_optional() and score >= threshold and not taken[span.start : span.end].any()):
@@ -102,25 +118,25 @@ class SpanClassifier:
 def fit_span_classifier(documents: DataFrame, text: str = "text", sample_spans: int = 2_000) -> SpanClassifier:
     """Learn from unlabelled documents.
 
-    Reliabilities come from all candidates, as at most 3 ** 5 counted patterns. The classifier is then fitted on at
-    most ``sample_spans`` distinct candidates of each kind. With no candidate at all, it is a majority vote.
+    Reliabilities come from all candidates, as at most 3 ** 5 counted patterns per kind. The classifier is then fitted
+    on at most ``sample_spans`` distinct candidates of each kind. For a kind without any, it is a majority vote.
     """
 
     def describe(texts: list[bytes]) -> list:
-        return [[[(span.kind, _votes(span), _features(span)) for span in candidates(one)] for one in decoded(texts)]]
+        return [[list(map(_describe, candidates(one))) for one in decoded(texts)]]
 
-    fields = "spans array<struct<kind: string, votes: array<tinyint>, features: array<int>>>"
+    fields = "spans array<struct<kind: int, votes: array<tinyint>, features: array<int>>>"
     spans = documents.select(on_texts(describe, fields, text).alias("found")).select(F.inline("found.spans"))
     voted = spans.where(F.exists("votes", lambda vote: vote != 0))
     counted = checkpoint(voted.groupBy("kind", "votes", "features").count())
 
-    patterns = sorted(counted.groupBy("votes").agg(F.sum("count").alias("spans")).collect())
-    votes = np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS))
-    reliabilities = estimate_reliabilities(votes, np.array([row.spans for row in patterns]))
-    by_name = {labeler.__name__: float(share) for labeler, share in zip(LABELERS, reliabilities)}
-    classifier = SpanClassifier(by_name, _log_odds(reliabilities), np.zeros(_FEATURE_BUCKETS))
-    if sample := sorted(bounded_sample(counted, "kind", "features", sample_spans).collect()):
-        classifier.learn(np.array([row.votes for row in sample]), np.array([row.features for row in sample]))
+    patterns = sorted(counted.groupBy("kind", "votes").agg(F.sum("count")).collect())
+    patterns = np.array([[kind, spans, *votes] for kind, votes, spans in patterns]).reshape(-1, 2 + len(LABELERS))
+    by_kind = (patterns[patterns[:, 0] == kind] for kind in range(len(KINDS)))
+    reliabilities, priors = map(np.array, zip(*(estimate_reliabilities(own[:, 2:], own[:, 1]) for own in by_kind)))
+    classifier = SpanClassifier(reliabilities, priors, _log_odds(reliabilities), np.zeros(_FEATURE_BUCKETS))
+    if sample := sorted(bounded_sample(counted, "kind", "features", sample_spans).drop("count").collect()):
+        classifier.learn(*map(np.array, zip(*sample)))
     return classifier
 
 

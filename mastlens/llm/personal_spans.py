@@ -35,15 +35,24 @@ _STRICT_FORMATS = {
     "secret": re.compile(r"(?=.*[a-z])(?=.*[A-Z])(?:\D*\d){3}.*"),
 }
 _TITLE = re.compile(r"\b(?:Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? $")
-
-# Gazetteers: common given names, words for streets, top-level domains, and how card numbers, access keys and
-# addresses of private networks begin.
+_ARTICLE = re.compile(r"(?i)\b(?:an?|the) $")
+# What stands right before or after a person's name, and after that of a firm or a place.
+_INTRODUCTION = re.compile(r"(?i)\b(?:author|contact|dear|hello|hi|name|name is|regards|signed|sincerely)[,:]?\s+$")
+_SPEECH = re.compile(r" (?:asked|replied|said|says|told|was born|writes|wrote)\b")
+_INSTITUTION = re.compile(r"(?i) (?:avenue|company|factory|hospital|inc|ltd|park|road|school|street|university)\b")
+
+# Gazetteers: common given names, capitalised words that are no names, words for streets, top-level domains, and how
+# card numbers, access keys and addresses of private networks begin.
 _GIVEN_NAMES = frozenset(
     """ahmed alice ana andreas anna antonio barbara carlos carmen charles claire daniel david elizabeth emily emma
     fatima francisco hans isabel james jane javier jean jennifer jessica john jose josé joseph juan julia karen klaus
     laura linda lucas luis manuel maria marie mary michael michel mohammed nathalie olivia patricia paul peter
     philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula wei william wolfgang""".split()
 )
+_NO_NAMES = frozenset(
+    """all and contact customer dear dr everyone frau he hello herr hi it madam mr mrs ms mx new our prof sales service
+    she sir support team the they this us we world your""".split()
+)
 _STREET_WORDS = ("Avenue", "Ave", "Boulevard", "Court", "Drive", "Lane", "Place", "Road", "Rd", "Street", "St", "Way")
 _TOP_LEVEL_DOMAINS = (".com", ".de", ".edu", ".es", ".fr", ".gov", ".io", ".net", ".org", ".uk")
 _CARD_ISSUERS = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
@@ -64,7 +73,6 @@ _CUES = {
     "account": _PAYMENTS | {"licence", "license", "passport"},
     "secret": {"apikey", "bearer", "key", "password", "secret", "token"},
     "address": {"address", "deliver", "live", "lives", "ship"},
-    "name": {"contact", "dear", "dr", "frau", "herr", "mr", "mrs", "ms", "mx", "name", "prof", "regards", "signed"},
 }
 _OTHER_CUES = {"build", "checksum", "commit", "doi", "hash", "invoice", "isbn", "order", "release", "sha", "version"}
 _CONTEXT_CHARS, _CONTEXT_WORDS = 40, 3
@@ -113,17 +121,21 @@ def _lines_with_digits(text: str) -> Iterator[tuple[int, int]]:
 
 
 def candidates(text: str) -> list[Candidate]:
-    """Propose spans generously. Those of a base kind are its leftmost matches that don't overlap."""
+    """Propose spans generously. Those of a base kind are its leftmost matches that don't overlap.
+
+    Two capitalised words are so common that they are proposed as a name only if some labeler speaks for them.
+    """
     spans = [("email", *span) for span in _email_spans(text)]
     spans += [("name", match.start(), match.end(1)) for match in _NAME.finditer(text)]
     for line in _lines_with_digits(text):
         for kind, pattern in _WITH_DIGITS.items():
             spans += [(kind, *match.span()) for match in pattern.finditer(text, *line)]
     reach = _CONTEXT_CHARS
-    return [
+    proposed = (
         Candidate(kind, start, end, text[start:end], text[max(0, start - reach) : start], text[end : end + reach])
         for kind, start, end in spans
-    ]
+    )
+    return [span for span in proposed if span.kind != "name" or PERSONAL in (labeler(span) for labeler in LABELERS)]
 
 
 def _either(personal: object) -> int:
@@ -141,7 +153,7 @@ def _passes_luhn(digits: list[str]) -> bool:
 def by_format(span: Candidate) -> int:
     """Regex labeler: the span is written the way its kind usually is."""
     if span.kind == "name":
-        return _only_if(_TITLE.search(span.before))
+        return HARMLESS if _ARTICLE.search(span.before) else _only_if(_TITLE.search(span.before))
     if span.kind not in _STRICT_FORMATS:
         return ABSTAIN
     fits = _STRICT_FORMATS[span.kind].fullmatch(span.value)
@@ -170,10 +182,11 @@ def by_check_digits(span: Candidate) -> int:
 
 
 def by_gazetteer(span: Candidate) -> int:
-    """Gazetteer labeler: the span begins or ends with a listed entry."""
+    """Gazetteer labeler: the span begins or ends with a listed entry. No list has all names, so others may be one."""
     match span.kind:
         case "name":
-            return _either(span.value.split()[0].lower() in _GIVEN_NAMES)
+            words = span.value.lower().split()
+            return HARMLESS if _NO_NAMES.intersection(words) else _only_if(words[0] in _GIVEN_NAMES)
         case "address":
             return _either(span.value.split()[-1] in _STREET_WORDS)
         case "card":
@@ -189,12 +202,16 @@ def by_gazetteer(span: Candidate) -> int:
 
 def by_cue(span: Candidate) -> int:
     """Context labeler: a word just before announces the kind. A bare number needs such a word."""
+    if span.kind == "name":
+        return _only_if(_INTRODUCTION.search(span.before) or _SPEECH.match(span.after))
     announced = _CUES[span.kind].intersection(span.words_before())
     return _either(announced) if span.kind == "account" else _only_if(announced)
 
 
 def by_other_use(span: Candidate) -> int:
     """Context labeler: the span is announced as something else, or is only part of a word."""
+    if span.kind == "name" and _INSTITUTION.match(span.after):
+        return HARMLESS
     inside_word = span.before[-1:].isalnum() or span.after[:1].isalnum()
     return HARMLESS if inside_word or _OTHER_CUES.intersection(span.words_before()) else ABSTAIN
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from mastlens.llm.personal_data import estimate_reliabilities, find_personal_data, fit_span_classifier, redact
 from mastlens.llm.personal_spans import candidates
 from mastlens.llm.queries import personal_data_spans
+from mastlens.llm.tables import read_corpus
 from tests.llm.plain import AWKWARD_TEXTS, base_spans, column, corpus, sha256, stored
 
 # All names, numbers, addresses and keys in this file are made up for the tests.
@@ -44,11 +45,22 @@ def test_long_runs_of_near_matches_take_linear_time(unit):
     assert [span.value for span in candidates(unit * 100_000 + "\nx@y.org") if span.kind == "email"] == ["x@y.org"]
 
 
-def test_expectation_maximisation_recovers_reliabilities():
+@pytest.mark.parametrize("share", [0.5, 0.15])
+def test_expectation_maximisation_recovers_reliabilities_and_the_prior(share):
     random, true = np.random.default_rng(1), np.array([0.95, 0.9, 0.8, 0.7, 0.6])
-    truth = random.choice([-1, 1], (30_000, 1))
+    truth = random.choice([-1, 1], (30_000, 1), p=[1 - share, share])
     votes = np.where(random.random((30_000, 5)) < true, truth, -truth) * (random.random((30_000, 5)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(true, abs=0.02)
+    reliabilities, prior = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
+    assert [*reliabilities, prior] == pytest.approx([*true, share], abs=0.02)
+
+
+def test_names_that_no_list_has_are_found_by_their_context(spark, sample_dir):
+    names = {"Priya Raman": "Dr. {} said", "Kenji Sato": "My name is {}.", "Oliver Smith": "Dear {},"}
+    others = ["Visit the John Deere factory.", "Dear Valued Customer,", "The Minister said so.", "Rio Grande"]
+    fitted = fit_span_classifier(read_corpus(spark, sample_dir))
+    texts = [frame.format(name) for name, frame in names.items()] + others
+    found = [[text[start:end] for _, start, end, *_ in fitted.spans(text, 0.6)] for text in texts]
+    assert found == [[name] for name in names] + [[]] * len(others)
 
 
 def test_the_classifier_adds_spans_and_leaves_lookalikes(spark, classifier):
