@@ -15,13 +15,21 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 _BLOCK = 1 << 15
 
 
-def _anchor_moves(data: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def anchor_lengths(window: int) -> Iterator[int]:
+    """Yield ever longer lengths for anchors, without end. A short anchor gives few segments; a long one is rarer."""
+    length = 1 << max(window // 3, 1).bit_length() - 1
+    while True:
+        yield length
+        length = window - (window - length) // 8
+
+
+def _anchor_moves(data: np.ndarray, window: int, anchor_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, block by block, the windows whose anchor lies elsewhere than the one before, and those anchors."""
     for begin in range(0, len(data) - window + 1, _BLOCK):
         hashes, length = _BYTE_HASHES.take(data[begin : begin + _BLOCK + window]), 1
-        while 2 * length <= window // 3:
-            hashes = (hashes ^ (hashes >> 29))[:-length] * (_BYTE_HASHES[length.bit_length()] | 1) + hashes[length:]
-            length *= 2
+        while step := min(length, anchor_length - length):
+            hashes = (hashes ^ (hashes >> 29))[:-step] * (_BYTE_HASHES[length.bit_length()] | 1) + hashes[step:]
+            length += step
         lowest, seen, choices = hashes, 1, window - length + 1
         while seen < choices:
             step = min(seen, choices - seen)
@@ -31,22 +39,23 @@ def _anchor_moves(data: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, n
         yield begin + at, lowest[at]
 
 
-def segments(texts: Sequence[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(texts: Sequence[bytes], window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """Return the text number, start, length and anchor of each segment. It is shorter than three windows.
 
-    Every window lies in exactly one segment, and a window that occurs twice has two segments with its anchor.
+    Every window lies in exactly one segment, and a window that occurs twice has two segments with its anchor. Anchors
+    as long as the window make every window a segment.
     """
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths_of(texts))
     long = np.diff(offsets) >= window
     if not long.any():
         return tuple(np.zeros((4, 0), np.int64))
-    moves, anchors = map(np.concatenate, zip(*_anchor_moves(data, window)))
+    moves, anchors = map(np.concatenate, zip(*_anchor_moves(data, window, anchor_length)))
     cuts = distinct(np.concatenate([moves, offsets[:-1][long], offsets[1:][long] - window + 1]))
     anchors = anchors[moves.searchsorted(cuts, "right") - 1]
     rows = np.minimum(offsets.searchsorted(cuts, "right"), len(texts)) - 1
     inside = cuts + window <= offsets[rows + 1]
     # In periodic text the anchor keeps moving to an equal one. One such cut per window length is enough.
-    alike = inside & ~changes(anchors) & ~changes(rows)
+    alike = inside & ~changes(anchors) & ~changes(rows) & (anchor_length < window)
     needed = ~alike | changes(alike) | changes(cuts // window)
     cuts, anchors, rows, inside = cuts[needed], anchors[needed], rows[needed], np.flatnonzero(inside[needed])
     lengths = cuts[inside + 1] - cuts[inside] + window - 1

@@ -3,11 +3,12 @@
 No machine can hold the index of a corpus, so it is sharded by content. Texts are cut into segments by anchors
 (see ``anchors``), and only segments with the same anchor can share a string. Copies of a segment are counted and
 enter the index once. Wherever a segment without copies meets others, all of them are fetched into a small shard,
-whose Burrows-Wheeler transform tells which bytes they share (see ``burrows_wheeler``).
+whose Burrows-Wheeler transform tells which bytes they share (see ``burrows_wheeler``). The segments of an anchor that
+is too common for one shard are cut again by longer anchors, until each fits.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastlens.llm.anchors import segments
-from mastlens.llm.arrays import changes, lengths_of, merge_spans, ranges
+from mastlens.llm.anchors import anchor_lengths, segments
+from mastlens.llm.arrays import changes, lengths_of, merge_spans
 from mastlens.llm.batches import slices, utf8
 from mastlens.llm.burrows_wheeler import MAX_SYMBOLS, repeated_windows
 from mastlens.llm.selection import id_lookup
@@ -26,24 +27,39 @@ from mastlens.runtime import checkpoint, spread
 
 # Up to this size, a sort key holds three ranks and the whole index stays in the processor's cache.
 _SHARD_BYTES = 1 << 16
-_WINDOWS_PER_BUCKET = 1 << 20
+# The most crowded segments whose places travel to the texts: 20 MB before hashing.
+_BROADCAST_SEGMENTS = 500_000
 # A segment is known by its text and its start there.
 _PLACE = ["id", "version", "start"]
 _SPANS = "id long, version long, start long, end long"
-_WINDOW = np.dtype([("hash", "u8", 2), ("place", "i8", 3), ("copied", "?")])
+_SEGMENTS = "id long, version long, start int, length int, anchor long, digest long"
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """Describe each segment of each text, without its bytes."""
     for part in slices(batches, 1 << 21):
-        texts = part["bytes"].to_pylist()
-        rows, starts, lengths, anchors = segments(texts, window)
-        places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
-        pieces = (texts[row][start:end] for row, start, end in places)
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
-        columns = [starts.astype(np.int32), lengths.astype(np.int32), anchors, digests.view(np.int64)]
+        rows, starts, _, described = _describe(part, window, anchor_length)
         owners = part.select(["id", "version"]).take(rows).columns
-        yield pa.record_batch(owners + columns, [*_PLACE, "length", "anchor", "digest"])
+        yield pa.record_batch([*owners, starts, *described], [*_PLACE, "length", "anchor", "digest"])
+
+
+def _cut_again(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """Cut segments into smaller ones, which keep their bytes and stand for as many copies."""
+    for part in slices(batches, _SHARD_BYTES):
+        rows, starts, pieces, described = _describe(part, window, anchor_length)
+        ids, versions, origins, copies = part.select([*_PLACE, "copies"]).take(rows).columns
+        columns = [ids, versions, origins.to_numpy() + starts, *described, copies, pieces]
+        yield pa.record_batch(columns, [*_PLACE, "length", "anchor", "digest", "copies", "bytes"])
+
+
+def _describe(part: pa.RecordBatch, window: int, anchor_length: int) -> tuple:
+    """Return each segment's row, start and bytes, and the three columns length, anchor and digest."""
+    texts = part["bytes"].to_pylist()
+    rows, starts, lengths, anchors = segments(texts, window, anchor_length)
+    places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
+    pieces = [texts[row][start:end] for row, start, end in places]
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
+    return rows, starts.astype(np.int32), pieces, [lengths.astype(np.int32), anchors, digests.view(np.int64)]
 
 
 def _as_spans(places: np.ndarray, window: int) -> pa.RecordBatch:
@@ -80,69 +96,34 @@ def _index(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         yield _as_spans(places, window)
 
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack a record of each window into the bucket that the window's 128-bit hash names."""
-    for part in slices(batches):
-        strings = part["bytes"].to_pylist()
-        counts = lengths_of(strings) - window + 1
-        pieces = (string[at : at + window] for string in strings for at in range(len(string) - window + 1))
-        records = np.zeros(counts.sum(), _WINDOW)
-        records["hash"] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2)
-        records["place"] = np.column_stack([part[name].to_numpy() for name in _PLACE]).repeat(counts, axis=0)
-        records["place"][:, 2] += ranges(0 * counts, counts)
-        records["copied"] = part["copies"].to_numpy().repeat(counts) > 1
-        bucket = (records["hash"][:, 0] % buckets).astype(np.int64)
-        order = bucket.argsort(kind="stable")
-        firsts = np.flatnonzero(changes(bucket[order]))
-        packs = [pack.tobytes() for pack in np.split(records[order], firsts[1:])]
-        yield pa.record_batch([bucket[order[firsts]], packs], ["bucket", "records"])
-
-
-def _match_windows(bucket: pa.Table, window: int) -> pa.Table:
-    """Find the repeated windows of one bucket, in segments that have no copy."""
-    records = np.frombuffer(b"".join(bucket["records"].to_pylist()), _WINDOW)
-    records = records[np.lexsort(records["hash"].T)]
-    first = changes(records["hash"][:, 0]) | changes(records["hash"][:, 1])
-    places = records["place"][~(first & np.roll(first, -1)) & ~records["copied"]]
-    return pa.table(_as_spans(places[np.lexsort(places.T[::-1])], window))
-
-
-def _spans_at_crowded_anchors(fetched: DataFrame, window: int, windows: int) -> DataFrame:
-    """An anchor too common for one shard is split by whole windows, which leaves only equal ones to count."""
-    tasks = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal_windows, window=window, buckets=max(2 * tasks, windows // _WINDOWS_PER_BUCKET))
-    buckets = fetched.mapInArrow(deal, "bucket long, records binary").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: _match_windows(bucket, window), _SPANS)
-
-
-def _shared_segments(texts: DataFrame, window: int, per_shard: int) -> DataFrame:
-    """Return the segments whose anchor occurs again, with their ``copies`` and whether they are to be ``indexed``.
-
-    The segments of a ``crowded`` anchor are dealt into parts of about ``per_shard``, and copies count within a part.
+def _shared_segments(places: DataFrame, per_shard: int, salt: int) -> DataFrame:
+    """Return the segments whose anchor occurs again, with all their ``copies`` and whether they are to be ``indexed``.
+
+    The segments of a ``crowded`` anchor are dealt into parts of about ``per_shard``, and copies add up within a part.
     """
-    schema = "id long, version long, start int, length int, anchor long, digest long"
-    places = texts.mapInArrow(partial(_cut, window=window), schema)
     parts = places.groupBy("anchor").agg(F.ceil(F.count("*") / per_shard).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64(*_PLACE, F.spark_partition_id()), F.col("parts"))
-    places = places.join(id_lookup(parts), "anchor", "left").withColumn("part", part).drop("parts")
+    part = F.pmod(F.xxhash64(*_PLACE, F.spark_partition_id(), F.lit(salt)), F.col("parts"))
+    dealt = places.join(id_lookup(parts), "anchor", "left").withColumn("part", part).drop("parts")
 
     by_content = Window.partitionBy("anchor", "part").orderBy("digest")
     everything = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = places.withColumns(
+    counted = dealt.withColumns(
         {
-            "copies": F.count("*").over(by_content.rangeBetween(0, 0)),
+            "copies": F.sum("copies").over(by_content.rangeBetween(0, 0)),
             "company": F.count("*").over(everything),
             "is_first": ~F.lag("digest").over(by_content).eqNullSafe(F.col("digest")),
             "crowded": F.col("part").isNotNull(),
         }
-    ).where("company > 1 OR crowded")
+    ).where("company > 1 OR copies > 1 OR crowded")
     indexed = F.col("is_first") & (F.col("crowded") | (F.min("copies").over(everything) == 1))
-    return checkpoint(counted.select("anchor", *_PLACE, "length", "copies", "crowded", indexed.alias("indexed")))
+    return checkpoint(counted.select(*places.columns, "crowded", indexed.alias("indexed")))
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Return each text's repeated ``spans``, which may overlap, with start and end packed into one number."""
-    places = _shared_segments(texts, window, anchor_bytes // window)
+    lengths, per_shard = anchor_lengths(window), anchor_bytes // window
+    places = texts.mapInArrow(partial(_cut, window=window, anchor_length=next(lengths)), _SEGMENTS)
+    places = _shared_segments(places.withColumn("copies", F.lit(1)), per_shard, 0)
 
     def fetch(wanted: DataFrame) -> DataFrame:
         content = F.substring("bytes", F.col("start") + 1, F.col("length")).alias("bytes")
@@ -152,14 +133,24 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
     def copied(counted: DataFrame) -> DataFrame:
         return counted.where("copies > 1").select(*_PLACE, F.col("start") + F.col("length"))
 
-    shards = spread(fetch(places.where("indexed AND NOT crowded")), "anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(partial(_index, window=window), _SPANS).union(copied(places))
+    shards, spans = fetch(places.where("indexed AND NOT crowded")), [copied(places)]
     # The segments of a repeated row have the same place but may lie in several parts, so their copies are added up.
-    crowded = places.where("indexed AND crowded").groupBy("anchor", *_PLACE, "length")
-    crowded = crowded.agg(F.sum("copies").alias("copies"))
-    if windows := crowded.agg(F.sum(F.col("length") - window + 1)).first()[0]:
-        spans = spans.union(copied(crowded)).union(_spans_at_crowded_anchors(fetch(crowded), window, windows))
-    return spans.groupBy("id", "version").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
+    listed = places.where("indexed AND crowded")
+    left = listed.count()
+    listed = listed.groupBy("anchor", *_PLACE, "length").agg(F.sum("copies").alias("copies"))
+    crowded = fetch(F.broadcast(listed) if left <= _BROADCAST_SEGMENTS else listed)
+    while left:
+        cut = partial(_cut_again, window=window, anchor_length=next(lengths))
+        finer = checkpoint(crowded.mapInArrow(cut, f"{_SEGMENTS}, copies long, bytes binary"))
+        finer = _shared_segments(finer, per_shard, len(spans))
+        shards = shards.union(finer.where("indexed AND NOT crowded").select(shards.columns))
+        spans.append(copied(finer))
+        crowded = finer.where("indexed AND crowded")
+        left = crowded.count()
+
+    indexed = spread(shards, "anchor").sortWithinPartitions("anchor").mapInArrow(partial(_index, window=window), _SPANS)
+    packed = F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans")
+    return reduce(lambda some, more: some.union(more), spans, indexed).groupBy("id", "version").agg(packed)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +179,8 @@ def remove_repeats(
     columns are ignored, and an empty table gives no rows. ``anchor_bytes`` bounds the memory of one shard and
     doesn't change the result. Copies of a segment are recognised by about 120 bits of hashes.
     """
-    if not 1 <= min_bytes <= anchor_bytes <= MAX_SYMBOLS // 4:
-        raise ValueError(f"Expected 1 <= min_bytes <= anchor_bytes <= {MAX_SYMBOLS // 4}.")
+    if not 2 <= 2 * min_bytes <= anchor_bytes <= MAX_SYMBOLS // 4:
+        raise ValueError(f"Expected 2 <= 2 * min_bytes <= anchor_bytes <= {MAX_SYMBOLS // 4}.")
     # A text is known by its key and a hash, whose lowest bit tells a null key from 0. Both joins read the same
     # three columns, so the texts are shuffled only once.
     number = F.col(key).cast("long")

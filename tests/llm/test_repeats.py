@@ -38,9 +38,9 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(strings, l
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(STRINGS, st.integers(1, 14))
-def test_segments_hold_each_window_once_and_equal_windows_share_a_repeated_anchor(strings, window):
-    cut = list(zip(*segments(strings, window)))
+@given(STRINGS, st.integers(1, 14), st.integers(1, 14))
+def test_segments_hold_each_window_once_and_equal_windows_share_a_repeated_anchor(strings, window, anchor_length):
+    cut = list(zip(*segments(strings, window, min(window, anchor_length))))
     held = [(row, at, anchor) for row, start, size, anchor in cut for at in range(start, start + size - window + 1)]
     expected = [(row, at) for row, string in enumerate(strings) for at in range(len(string) - window + 1)]
     assert [place[:2] for place in held] == expected and all(size < 3 * window for _, _, size, _ in cut)
