@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pandas as pd
 
-from mastlens.llm.arrays import GOLDEN, changes, distinct, lengths_of, mix, offsets_of, ranges
+from mastlens.llm.arrays import GOLDEN, changes, distinct, first_reached, lengths_of, mix, offsets_of, ranges
 from mastlens.llm.words import NON_BLANKS, Words
 
 # A token is a number whose size is its place in the global order. From the top: its frequency class, how short its
@@ -95,33 +96,27 @@ def parity_bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount(tokens.view(np.int64) & bits - 1, minlength=bits) & 1).tobytes()
 
 
-def _folded(bitmap: bytes, length: int) -> int:
-    number = 0
-    for start in range(0, len(bitmap), length):
-        number ^= int.from_bytes(bitmap[start : start + length])
-    return number
-
-
 def plausible_groups(sizes: Sequence[int], bitmaps: Sequence[bytes], threshold: Fraction) -> Iterator[list[int]]:
     """Split some sets, by their sketches alone, into groups of two or more that no link can leave."""
     shared, union = threshold.as_integer_ratio()
-
-    def may_link(one: int, other: int) -> bool:
-        most_different = (sizes[one] + sizes[other]) * (union - shared) // (union + shared)
-        if abs(sizes[one] - sizes[other]) > most_different:
-            return False
-        length = min(len(bitmaps[one]), len(bitmaps[other]))
-        return (_folded(bitmaps[one], length) ^ _folded(bitmaps[other], length)).bit_count() <= most_different
-
-    unseen = set(range(len(sizes)))
-    while unseen:
-        group = [unseen.pop()]
-        for member in group:
-            near = [other for other in unseen if may_link(member, other)]
-            unseen.difference_update(near)
-            group += near
-        if len(group) > 1:
-            yield group
+    sizes, words = np.array(sizes), lengths_of(bitmaps) // 8
+
+    @cache
+    def folded(length: int) -> np.ndarray:
+        """The sketches of at least so many 64-bit words, folded to that many."""
+        rows = (np.frombuffer(bitmap, np.uint64).reshape(-1, length) for bitmap in bitmaps if len(bitmap) >= 8 * length)
+        return np.array([np.bitwise_xor.reduce(row) for row in rows])
+
+    def may_link(one: int, others: np.ndarray) -> np.ndarray:
+        allowed = (sizes[one] + sizes[others]) * (union - shared) // (union + shared)
+        different, lengths = np.abs(sizes[one] - sizes[others]), np.minimum(words[one], words[others])
+        for length in distinct(lengths[different <= allowed]).tolist():
+            row, own = (words >= length).cumsum() - 1, (lengths == length) & (different <= allowed)
+            different[own] = np.bitwise_count(folded(length)[row[others[own]]] ^ folded(length)[row[one]]).sum(axis=1)
+        return others[different <= allowed]
+
+    roots = first_reached(len(sizes), may_link)
+    return (np.flatnonzero(roots == root).tolist() for root in np.flatnonzero(np.bincount(roots) > 1))
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
