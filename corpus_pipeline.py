@@ -16,16 +16,22 @@ from mastlens.llm.language import drop_unidentified, fit_languages
 from mastlens.llm.personal_data import fit_span_classifier, redact
 from mastlens.llm.queries import MULTILINGUAL_RANKS
 from mastlens.llm.tables import read_corpus, tokenizer_file
+from mastlens.operators.profiling import content_digest
 from mastlens.runtime import output_folder
+from mastlens.sources.stages import Stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of ``lang``, and drop texts that are null, have no letter or fit no one language.
 
-    A document's own ``lang`` may be null or wrong; it is not consulted. If no document has one, all go.
+    A document's own ``lang`` may be null or wrong; it is not consulted. If there are texts with letters but none of
+    them has a ``lang``, the stage fails instead of dropping the whole corpus.
     """
     limit_arrow_batches(spark)
-    return drop_unidentified(docs, fit_languages(docs))
+    identifier = fit_languages(docs)
+    if not identifier.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language can be learned, because no text with letters has a lang.")
+    return drop_unidentified(docs, identifier)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back for the next stage.
 
-    The results lie in ``<output_dir>/<stage>``, which must not exist; by default under ``spark.checkpoint.dir``.
+    The results lie in ``<output_dir>/<stage>``, by default in a new folder under ``spark.checkpoint.dir``. Stages
+    that an earlier run finished there, on the same documents and benchmark, are not run again.
     """
-    folder, docs = output_folder(spark, output_dir), read_corpus(spark, sf_dir)
+    docs, benchmark = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark")
+    basis = f"{content_digest(docs)}; {content_digest(benchmark)}" if output_dir else "a folder of its own"
+    finished = Stages(spark, output_folder(spark, output_dir), basis)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(finished.run(name, lambda folder: stage(spark, docs, sf_dir).write.parquet(folder)))
     return docs

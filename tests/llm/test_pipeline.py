@@ -1,8 +1,10 @@
 """The five stages together, on a corpus with one planted case for each."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from mastlens.llm.tables import read_corpus
 from mastlens.runtime import small_table
 from tests.llm.plain import column, prose
 
@@ -19,7 +21,7 @@ def write_corpus(spark, folder, texts):
     return str(folder)
 
 
-def test_each_stage_acts_on_its_case_and_passes_the_rest_on(spark, tmp_path, vocabulary):
+def test_each_stage_acts_on_its_case_and_passes_the_rest_on(spark, tmp_path, vocabulary, monkeypatch):
     texts = [None, "", "12 345", ORIGINAL, ORIGINAL + " more", f"{prose(50, 5)} {QUESTION}", LETTER]
     rows = [*((n, text, "xx") for n, text in enumerate(texts)), (3, ORIGINAL, "xx"), (7, LONG, None)]
     folder = write_corpus(spark, tmp_path, [*rows, (None, prose(30, 6), "xx")])
@@ -36,6 +38,20 @@ def test_each_stage_acts_on_its_case_and_passes_the_rest_on(spark, tmp_path, voc
     assert column(result, "ids") == vocabulary.encode([text.encode() for text in masked]).to_pylist()
     assert all(column(result, "round_trip"))
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert column(corpus_pipeline.run(spark, folder, f"{folder}/stages"), "ids") == column(result, "ids")
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_keep_null_and_empty_texts(spark, tmp_path, name, stage):
+    folder = write_corpus(spark, tmp_path, [(0, None, None), (1, "", "xx"), (2, "", "xx"), (None, None, None)])
+    assert column(stage(spark, read_corpus(spark, folder), folder), "doc_id") == [0, 1, 2, None]
+
+
+def test_a_corpus_without_any_language_label_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="No language"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(0, ORIGINAL, None), (1, "12", "xx")]))
+
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
