@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from mastlens.llm.convolution import ConvolutionalClassifier, word_buckets
+from mastlens.llm.convolution import EMBEDDING_SIZE, FILTER_WIDTHS, ConvolutionalClassifier, word_buckets
 from mastlens.llm.language import LanguageIdentifier
 from mastlens.llm.queries import toxicity_scores
 from mastlens.llm.selection import bounded_sample
@@ -41,6 +41,25 @@ def test_gradients_match_finite_differences():
     assert slope(network.embeddings, (touched[0], 0)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_logits_are_those_of_a_plain_forward_pass():
+    taught, random = word_buckets(as_bytes([prose(12, seed, "ab") for seed in range(8)])), np.random.default_rng(0)
+    network = ConvolutionalClassifier(taught, np.arange(8) % 2, random)
+    network.filter_biases += random.normal(0, 0.1, len(network.filter_biases))
+    embeddings, blank = dict(zip(network.buckets, network.embeddings)), np.zeros(EMBEDDING_SIZE)
+    widths = np.repeat(FILTER_WIDTHS, len(network.filters) // len(FILTER_WIDTHS))
+
+    def logit(text):
+        vectors = [embeddings.get(bucket, blank) for bucket in network._word_or_stem(text)] + [blank] * max(widths)
+        total = network.bias[0]
+        for width, weights, bias, output in zip(widths, network.filters, network.filter_biases, network.weights):
+            windows = (np.concatenate(vectors[at : at + width]) for at in range(len(text) + 1))
+            total += output * max(0, bias + max(window @ weights[: len(window)] for window in windows))
+        return total
+
+    texts = word_buckets(as_bytes([None, "ab", "unseen words", *(prose(30, seed, "ab") for seed in range(20, 25))]))
+    assert network.logits(texts) == pytest.approx(list(map(logit, texts)), abs=1e-5)
+
+
 def test_wide_filters_learn_word_order():
     labels, random = np.arange(400) % 2, np.random.default_rng(0)
     phrases = ["sour you", "you sour"]
