@@ -67,11 +67,10 @@ def fit_clusters(points: DataFrame, vector: str, ks: Sequence[int], seed: int =
     moving = {k: _best_start(summary, k, np.random.default_rng([seed, k])) for k in set(feasible.values())}
     fits = {}
     for _ in range(_MOST_STEPS):
-        for k, sums in blocks.total(partial(_cluster_sums, moving)).items():
-            moving[k], converged = _step(moving[k], sums, summary["points"])
-            if converged:
-                fits[k] = converged
-                del moving[k]
+        sums = blocks.total(partial(_cluster_sums, moving))
+        steps = {k: _step(centres, sums[k], summary["points"]) for k, centres in moving.items()}
+        fits |= {k: final for k, (_, final) in steps.items() if final}
+        moving = {k: moved for k, (moved, final) in steps.items() if not final}
         if not moving:
             return {k: fits[feasible[k]] for k in ks}
     raise RuntimeError(f"K-means has not converged for k in {sorted(moving)} after {_MOST_STEPS} steps.")

@@ -102,7 +102,6 @@ def test_boxes_spare_pairs_of_sites_and_spare_more_of_ten_times_the_sites(spark,
     monkeypatch.setattr(neighbours, "_BOXED_AXES", 0)
     most_similar(many, "key", "point", 1, tile_rows=many.count() - 10)
     of_few, of_many, unboxed = (record.args[0] for record in caplog.records if "of all pairs" in record.msg)
-    print(of_few, of_many, unboxed)
     assert of_many < min(of_few, unboxed)
 
 
