@@ -2,7 +2,7 @@
 
 Features are binned once. In each pass Spark sums the gradient histograms of all fits, and the driver picks splits
 from these sums alone. Every row's margins are stored with it now and then, so a pass applies only the latest trees
-and no tree is ever grown again.
+and no tree is ever grown again. Trees that see at most two features are applied all at once, from lookup tables.
 
 Growing one tree after another would take a pass per level. Here rounds overlap instead: while one gets its last
 level, the next gets its last but one, and so on, so that every pass finishes a round. The upper splits of a tree
@@ -26,7 +26,7 @@ from mastlens.operators.binning import Binning, feature_array
 from mastlens.operators.blocks import Block, Blocks, Sums
 from mastlens.operators.rank_sums import Series, exact_aucs
 from mastlens.operators.tiles import as_matrix
-from mastlens.operators.trees import Level, Saplings, Trees, to_grain
+from mastlens.operators.trees import Level, PairTables, Saplings, Trees, to_grain
 from mastlens.runtime import checkpoint, small_table
 from mastlens.sources import files
 
@@ -224,14 +224,14 @@ class Examples:
                     run.grow(sums)
             judged = [run for run in active if run.has_auc and run.unstored]
             if judged:
-                scores = partial(_margins_by_round, [run.order() for run in judged], train_auc)
+                scores = partial(_margins_by_round, [run.order(by_round=True) for run in judged], train_auc)
                 aucs = exact_aucs(blocks, self.row_count, scores)
                 for run in judged:
                     run.record(aucs)
             if active := [run for run in active if not run.is_done]:
                 blocks = blocks.updated(partial(_with_margins, [run.order() for run in active]))
                 for run in active:
-                    run.stored_rounds = len(run.rounds)
+                    run.stored_rounds, run.tabulated = len(run.rounds), None
         return [run.classifier() for run in runs]
 
 
@@ -246,7 +246,7 @@ def rounds_until_stop(curve: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def sum_of_trees(rounds: Sequence[Trees], bins: np.ndarray) -> np.ndarray:
+def sum_of_trees(rounds: Sequence[Trees | PairTables], bins: np.ndarray) -> np.ndarray:
     """Return what some rounds add to the log-odds of binned examples."""
     return sum((trees.margins(bins) for trees in rounds), np.zeros(bins.shape[1]))
 
@@ -257,7 +257,7 @@ class _Order(NamedTuple):
     number: int
     held_out: int
     row_share: float
-    unstored: Sequence[Trees]
+    unstored: Sequence[Trees | PairTables]
     growing: Sequence[Saplings]
 
 
@@ -272,6 +272,8 @@ class _Run:
     max_rounds: int
     rounds: list[Trees] = field(default_factory=list)
     stored_rounds: int = 0
+    # The sum of the rounds after the stored ones, if their trees are narrow enough.
+    tabulated: PairTables | None = None
     growing: list[Saplings] = field(default_factory=list)
     curve: list[Progress] = field(default_factory=list)
 
@@ -300,8 +302,9 @@ class _Run:
     def is_done(self) -> bool:
         return len(self.rounds) == self.max_rounds or self.last_round is not None
 
-    def order(self) -> _Order:
-        return _Order(self.number, self.held_out, self.settings.row_share, self.unstored, self.growing)
+    def order(self, by_round: bool = False) -> _Order:
+        unstored = self.unstored if by_round or self.tabulated is None else [self.tabulated]
+        return _Order(self.number, self.held_out, self.settings.row_share, unstored, self.growing)
 
     def plant(self) -> bool:
         """Begin the next round if one is due, and tell whether anything is growing."""
@@ -317,10 +320,12 @@ class _Run:
         for place, saplings in enumerate(measured):
             totals, histograms = sums[self.number, place, "totals"], sums[self.number, place, "histograms"]
             grown, nodes = saplings.split(totals, histograms, settings.min_gain, settings.min_child_weight, settings.l2)
-            if len(grown.levels) == settings.max_depth:
-                self.rounds.append(grown.finished(nodes, settings.learning_rate, settings.l2))
-            else:
+            if len(grown.levels) < settings.max_depth:
                 self.growing.append(grown)
+                continue
+            self.rounds.append(grown.finished(nodes, settings.learning_rate, settings.l2))
+            if grown.features.shape[1] <= 2:
+                self.tabulated = (self.tabulated or PairTables({})).plus(self.rounds[-1], grown.features)
 
     def record(self, aucs: dict[Series, float]) -> None:
         new_rounds = range(len(self.unstored))

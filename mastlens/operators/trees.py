@@ -52,18 +52,38 @@ class Trees(NamedTuple):
     levels: tuple[Level, ...]
     values: np.ndarray
 
-    @classmethod
-    def united(cls, parts: Sequence[Self]) -> Self:
-        """Put one or more sets of trees side by side."""
-        by_depth = zip(*(part.levels for part in parts))
-        levels = tuple(Level(*map(np.concatenate, zip(*same_depth))) for same_depth in by_depth)
-        return cls(levels, np.concatenate([part.values for part in parts]))
-
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """Return the sum of all trees for each example."""
         return self.values.take(nodes_reached(len(self.levels[0].feature), self.levels, bins)).sum(axis=0)
 
 
+class PairTables(NamedTuple):
+    """The sum of trees that each see one or two features, as a table of margins per pair of features.
+
+    However many such trees are added, an example then costs one lookup per pair.
+    """
+
+    tables: dict[tuple[int, int], np.ndarray]
+
+    def plus(self, trees: Trees, features: np.ndarray) -> Self:
+        """Add trees, given the row of ``features`` that each was allowed to use."""
+        by_place = [
+            level._replace(feature=(level.feature != features[:, 0].repeat(1 << depth)).astype(int))
+            for depth, level in enumerate(trees.levels)
+        ]
+        cells = np.indices((BINS, BINS), np.uint8).reshape(2, -1)
+        added, tables = trees.values.take(nodes_reached(len(features), by_place, cells)), dict(self.tables)
+        for pair, table in zip(map(tuple, features[:, [0, -1]].tolist()), added):
+            tables[pair] = tables.get(pair, 0.0) + table
+        return self._replace(tables=tables)
+
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        """Return the sum of all trees for each example."""
+        starts = bins.astype(np.intp) * BINS
+        found = (table.take(starts[first] + bins[second]) for (first, second), table in self.tables.items())
+        return sum(found, np.zeros(bins.shape[1]))
+
+
 class Saplings(NamedTuple):
     """Trees that are still growing.
 

@@ -13,7 +13,7 @@ from mastlens.operators.blocks import Blocks
 from mastlens.operators.boosting import Boosting, Classifier, Examples, Fit, rounds_until_stop
 from mastlens.operators.grid_search import cross_validate
 from mastlens.operators.rank_sums import exact_aucs
-from mastlens.operators.trees import Saplings
+from mastlens.operators.trees import PairTables, Saplings
 from mastlens.runtime import checkpoint
 from tests import brute_force
 from tests.support import assert_rows, count_calls, frame_of, rows_of
@@ -82,6 +82,19 @@ def test_fits_share_their_passes_and_come_out_as_alone_in_any_layout(spark, nois
     assert relaid.blocks.tasks == 6 and relaid.fit(sampled).curve == together[0].curve
 
 
+@pytest.mark.parametrize("feature_share", [0.3, 0.6])
+def test_lookup_tables_stand_exactly_for_trees_of_one_or_two_features(noisy_examples, monkeypatch, feature_share):
+    monkeypatch.setattr(boosting, "_PASSES_PER_STRETCH", 5)
+    settings = Boosting(0.1, 3, max_trees=24, feature_share=feature_share, trees_per_round=4)
+    orders = count_calls(monkeypatch, boosting._Run, "order")
+    tabulated = noisy_examples.fit(settings, train_auc=True)
+    assert isinstance(orders[0][0].tabulated, PairTables)
+
+    order = boosting._Run.order
+    monkeypatch.setattr(boosting._Run, "order", lambda run, by_round=True: order(run, by_round))
+    assert noisy_examples.fit(settings, train_auc=True).curve == tabulated.curve and len(set(tabulated.curve)) == 6
+
+
 def test_each_tree_sees_its_own_share_of_the_rows_and_features():
     random = np.random.default_rng(2)
     saplings = Saplings.plant(40, 7, 0.25, random)
