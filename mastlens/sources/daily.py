@@ -2,10 +2,14 @@
 
 A day can be replaced without touching any other, and a date window opens only its own days' files. Tables with the
 same number of buckets hold a subscriber's day in the same bucket, so Spark joins them without a shuffle.
+
+One task reads a whole bucket, however. A day on which one id swamps its bucket is therefore marked when it is loaded,
+and a window with such a day is read in splits of even size, like any other Parquet table.
 """
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +17,7 @@ from datetime import date
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.periods import DateWindow, on_days
@@ -22,11 +26,19 @@ from mastlens.sources.catalog import sql_string
 from mastlens.sources.publishing import Release, publish
 from mastlens.sources.schemas import DATE_COLUMNS, FACT_IDS, SCHEMAS
 
-_LAYOUT = "_LAYOUT.json"
+log = logging.getLogger(__name__)
+
+# A day is crowded if one bucket has more rows than this, and more than so many times its fair share.
+CROWDED_ROWS, CROWDED_SHARES = 4_000_000, 4
+_LAYOUT, _CROWDED = "_LAYOUT.json", "_CROWDED"
 # The column metadata that marks the two columns by which rows are bucketed. It survives filters and renames.
 _BUCKET_MARK = "daily_buckets"
 
 
+class InterruptedLoadError(RuntimeError):
+    """A load was stopped after it had set a day aside, and before it put the new one in its place."""
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """One of the fact tables, as Parquet in ``<data_dir>/<name>.daily/day=<yyyy-MM-dd>``.
@@ -88,29 +100,56 @@ class DailyTable:
         return days
 
     def read(self, window: DateWindow = DateWindow()) -> DataFrame:
-        """Read the days of a window, with the columns of the source."""
+        """Read the days of a window, with the columns of the source; fail if a stopped load left a gap in them."""
+        days = self.days(window)
+        if lost := sorted(self._days_matching("_runs/*-replaced/day=*", window) - set(days)):
+            raise InterruptedLoadError(f"Load {self.name} again for {', '.join(map(str, lost))}.")
+        if self._days_matching(f"day=*/{_CROWDED}", window):
+            return self._scan(days)
+        rows = self._scan(days, f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS")
+        for key in self.keys:
+            rows = rows.withMetadata(key, {_BUCKET_MARK: self.buckets})
+        return rows
+
+    def _days_matching(self, pattern: str, window: DateWindow) -> set[date]:
+        names = (path.rpartition("day=")[2].split("/")[0] for path in files.matching(self.spark, self.folder, pattern))
+        return set(filter(window.holds, map(date.fromisoformat, names)))
+
+    def _scan(self, days: Sequence[date], bucketing: str = "") -> DataFrame:
         definition = f"""({SCHEMAS[self.name]}, day date) USING parquet PARTITIONED BY (day)
-            CLUSTERED BY ({", ".join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {sql_string(self.folder)}"""
-        table, days = f"{self.name}_daily_{hashlib.sha256(definition.encode()).hexdigest()[:12]}", self.days(window)
+            {bucketing} LOCATION {sql_string(self.folder)}"""
+        table = f"{self.name}_daily_{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
         if days:
             partitions = " ".join(f"PARTITION (day = DATE '{day}')" for day in days)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(table)
-        rows = self.spark.table(table).where(on_days("day", days)).drop("day")
-        for key in self.keys:
-            rows = rows.withMetadata(key, {_BUCKET_MARK: self.buckets})
-        return rows
+        return self.spark.table(table).where(on_days("day", days)).drop("day")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         day = F.coalesce(DATE_COLUMNS[self.name], F.raise_error(F.lit(f"A row of {self.name} has no date.")))
-        # This is the bucket that the writer will pick. A task then writes few files, and a crowded bucket is split.
-        placed = rows.withColumns({"day": day, "_bucket": F.pmod(F.hash(*self.keys), self.buckets)})
+        # A task writes few files this way, and a crowded bucket is split.
+        placed = rows.withColumns({"day": day, "_bucket": self._bucket()})
         writer = placed.hint("rebalance", "day", "_bucket").drop("_bucket").write.partitionBy("day")
         # Buckets are written only through a table. It is an external one, so dropping it leaves the files.
         staged = f"{self.name}_staged_{uuid.uuid4().hex}"
         writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(staged, "parquet", path=folder)
         self.spark.sql(f"DROP TABLE {staged}")
+        self._mark_crowded_days(folder)
+
+    def _bucket(self) -> Column:
+        """The bucket that Spark's writer picks for a row."""
+        return F.pmod(F.hash(*self.keys), self.buckets)
+
+    def _mark_crowded_days(self, folder: str) -> None:
+        if self.buckets <= CROWDED_SHARES:
+            return
+        written = self.spark.read.schema(f"{SCHEMAS[self.name]}, day date").parquet(folder)
+        sizes = written.groupBy("day", self._bucket()).count().groupBy("day")
+        limit = F.greatest(F.sum("count") * CROWDED_SHARES / self.buckets, F.lit(CROWDED_ROWS))
+        for day, _ in sizes.agg((F.max("count") > limit).alias("is_crowded")).where("is_crowded").collect():
+            log.warning("One bucket of %s is crowded on %s, so joins over that day will shuffle", self.name, day)
+            files.write_text(self.spark, f"{folder}/day={day}/{_CROWDED}", "")
 
 
 def is_bucketed(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -1,5 +1,7 @@
 """Listings, moves and small marker files, on whatever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,12 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths that fit a glob pattern below a folder, hidden ones included."""
+    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is free."""
     system, location = _locate(spark, target)

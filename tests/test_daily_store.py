@@ -6,11 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from mastlens.functions.periods import DateWindow
 from mastlens.plans.loading import fact_store
 from mastlens.plans.loading.fact_store import daily_fact_store
 from mastlens.plans.packages.features import subscriber_package_months
 from mastlens.plans.recharges.composition import compose_recharges, read_recharge_inputs
-from mastlens.sources.daily import DailyTable
+from mastlens.sources import daily, files
+from mastlens.sources.daily import DailyTable, InterruptedLoadError, is_bucketed
 from mastlens.sources.schemas import FACT_IDS
 from mastlens.sources.tables import read_source, read_table
 from tests.support import assert_rows, cell, final_plan, rows_of, rows_shuffled_to_tasks, sighting, write_tables
@@ -78,6 +80,38 @@ def test_a_reload_replaces_its_days_and_leaves_the_files_of_the_others(spark, tm
     assert table.buckets == 3 and files_by_day(tmp_path / "presence.daily") == after
 
 
+def test_a_load_that_stops_between_its_renames_leaves_no_silent_gap(spark, source_dir, tmp_path, monkeypatch):
+    rows, move = read_source(spark, source_dir, "presence").where("msisdn = '1'"), files.move
+    table = DailyTable.create(str(tmp_path), "presence", 2, rows)
+
+    def stop_at_the_second_day(spark, source, target):
+        if target == f"{table.folder}/day={DAYS[1]}":
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stop_at_the_second_day)
+        table.load(rows)
+    with pytest.raises(InterruptedLoadError, match="presence again for 2021-11-01"):
+        table.read()
+    assert table.read(DateWindow(DAYS[2])).count() == 1
+    table.load(rows)
+    assert_rows(table.read(), rows_of(rows))
+
+
+def test_a_crowded_day_is_not_read_by_bucket_until_it_is_loaded_evenly(spark, source_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "CROWDED_ROWS", 1_000)
+    source = read_source(spark, source_dir, "presence")
+    rows = source.where((F.col("event_date") == DAYS[1]) | (F.col("msisdn") != "busy"))
+    table = DailyTable.create(str(tmp_path), "presence", 8, rows)
+
+    assert [is_bucketed(table.read(DateWindow(day, day)), table.keys) for day in DAYS] == [True, False, True]
+    assert "Bucketed: true" not in final_plan(table.read().groupBy(*table.keys).count())
+    assert_rows(table.read(), rows_of(rows))
+    table.load(source.where("msisdn != 'busy'"))
+    assert is_bucketed(table.read(), table.keys)
+
+
 def test_buckets_follow_the_busiest_day(spark, source_dir, monkeypatch):
     monkeypatch.setattr(fact_store, "ROWS_PER_FILE", 1_000)
     assert fact_store.choose_buckets(read_source(spark, source_dir, "presence")) == 8
