@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mastlens.functions.logic import any_of
+from mastlens.functions.logic import any_of, first_match, sums
 from mastlens.llm import hash_trees
 from mastlens.operators.running import running_totals
 from mastlens.runtime import checkpoint, spread
@@ -136,7 +136,7 @@ def build_manifest(
 
     ``changes`` gives other values for some fields. Every row that they alter makes a version of its own, in which
     only that row differs: ``copied`` has its new nodes from the leaf up, and all others are the original's.
-    ``version_root`` is the last of them, or the root if the row is unaltered.
+    ``version_root`` is the last of them. For an unaltered row it is where its leaf and proof lead, and so the root.
 
     A null group or key comes first. Rows with the same key each have a leaf, ordered by digest. A null field differs
     from an empty one. Other columns are ignored, and an empty table gives no rows. A task holds ``block_levels``
@@ -165,5 +165,32 @@ def build_manifest(
         F.col("key").alias(key),
         F.expr("substr(nullif(tree, ''), 2)").alias(group),
         *["position", "leaf", "subroot", "root", "proof", "copied"],
-        F.expr("coalesce(try_element_at(copied, -1), root) AS version_root"),
+        F.coalesce(F.try_element_at("copied", F.lit(-1)), fold_proof(F.col("leaf"))).alias("version_root"),
     )
+
+
+def audit_rows(
+    rows: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str], key: str = "doc_id"
+) -> DataFrame:
+    """Check a delivery against a stored manifest, of which nothing is trusted but the ``root`` that it should have.
+
+    Return each ``key`` of either side with its entries that are ``listed``, its rows that are ``found``, those among
+    them that are ``proven`` by an entry whose proof leads to the root, and a ``status``: ``intact``, ``missing``,
+    ``unlisted`` or ``altered``. Each copy of a row needs an entry of its own, and null is a key like any other. Other
+    columns are ignored, and two empty tables give no rows.
+
+    Proofs show that rows belong to the dataset, not that none is absent from both sides. For that, compare the root of
+    the delivery's own ``build_manifest``.
+    """
+    is_sound = fold_proof(F.col("leaf")).eqNullSafe(root)
+    listed = manifest.select(F.col(key), "leaf", F.lit(True), is_sound).toDF("key", "leaf", "is_entry", "is_sound")
+    found = rows.select(F.col(key).cast("long"), leaf_digest(*map(F.col, fields)), F.lit(False), F.lit(False))
+    per_leaf = listed.union(found).groupBy("key", "leaf").agg(
+        F.expr("count_if(is_entry) AS listed"),
+        F.expr("count_if(NOT is_entry) AS found"),
+        F.expr("least(count_if(is_sound), count_if(NOT is_entry)) AS proven"),
+    )
+    counts = per_leaf.groupBy("key").agg(*sums("listed", "found", "proven"))
+    cases = {"found = 0": "missing", "listed = 0": "unlisted", "proven = greatest(listed, found)": "intact"}
+    status = first_match(((F.expr(condition), name) for condition, name in cases.items()), "altered")
+    return counts.withColumn("status", status).withColumnRenamed("key", key)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mastlens.llm import hash_trees
-from mastlens.llm.manifest import build_manifest, fold_proof, leaf_digest
+from mastlens.llm.manifest import audit_rows, build_manifest, fold_proof, leaf_digest
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, fold, leaf_of, manifest, sha256
 from tests.support import assert_rows, rows_of
@@ -52,6 +52,23 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_gives_no_rows(spark):
     assert rows_of(build_manifest(small_table(spark, [], SCHEMA), FIELDS)) == []
 
 
+def test_an_audit_tells_what_became_of_each_key_and_sees_through_a_forged_entry(spark, tmp_path):
+    same = [(1, "a", None), (None, None, "no id"), (2, "a", "twice"), (2, "a", "twice"), (3, "b", "long" * 100_000)]
+    original = small_table(spark, [*same, (4, "a", ""), (5, "b", "gone"), (6, "b", "once")], SCHEMA)
+    build_manifest(original, FIELDS).write.parquet(str(tmp_path / "manifest"))
+    stored = spark.read.parquet(str(tmp_path / "manifest"))
+    root = stored.first().root
+
+    # These rows are changed on purpose for the test, and the entry of the first is forged to match.
+    delivered = small_table(spark, [*same, (4, "a", None), *[(6, "b", "once")] * 2, (7, "b", "new")], SCHEMA)
+    forged = stored.withColumn("leaf", F.when(stored.doc_id == 4, leaf_of([4, "a", None])).otherwise(stored.leaf))
+    expected = [(key, copies, copies, copies, "intact") for key, copies in {1: 1, None: 1, 2: 2, 3: 1}.items()]
+    expected += [(4, 1, 1, 0, "altered"), (5, 1, 0, 0, "missing"), (6, 1, 2, 1, "altered"), (7, 0, 1, 0, "unlisted")]
+    for entries in (stored, forged):
+        assert_rows(audit_rows(delivered.withColumn("leaf", F.lit("clash")), entries, root, FIELDS), expected)
+    assert rows_of(audit_rows(delivered.limit(0), stored.limit(0), root, FIELDS)) == []
+
+
 def test_fields_cannot_run_into_each_other(spark):
     pairs = small_table(spark, [("a", "b"), ("ab", ""), ("ab", None), ("ab", "-"), (None, "ab")], "x string, y string")
     assert pairs.select(leaf_digest(pairs.x, pairs.y)).distinct().count() == 5
