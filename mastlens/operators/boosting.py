@@ -14,6 +14,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -29,6 +30,7 @@ from mastlens.operators.tiles import as_matrix
 from mastlens.operators.trees import Level, PairTables, Saplings, Trees, to_grain
 from mastlens.runtime import checkpoint, small_table
 from mastlens.sources import files
+from mastlens.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -155,10 +157,7 @@ class Classifier:
         rebuilt = {
             "binning": Binning(tuple(features), tuple(map(tuple, edges))),
             "settings": Boosting(**saved["settings"]),
-            "rounds": tuple(
-                Trees(tuple(Level(*np.array(level)) for level in levels), np.array(values))
-                for levels, values in saved["rounds"]
-            ),
+            "rounds": tuple(Trees.from_lists(*trees) for trees in saved["rounds"]),
             "curve": tuple(Progress(*progress) for progress in saved["curve"]),
         }
         return cls(**saved | rebuilt)
@@ -180,6 +179,8 @@ class Examples:
     row_count: int
     # The summed weights of each fold and label.
     weights: dict[tuple[int, bool], float]
+    # Equal for the same examples in any order.
+    checksum: int
 
     @classmethod
     def prepare(
@@ -197,43 +198,57 @@ class Examples:
             F.hash(*rows.columns).alias("ticket"),
         )
         examples = checkpoint(examples.where("weight > 0"))
-        classes = examples.groupBy("fold", "label").agg(F.count("*").alias("rows"), F.sum("weight")).collect()
+        totals = "count(*) AS rows", "sum(weight) AS weight", "sum(cast(xxhash64(*) AS decimal(38))) AS checksum"
+        classes = examples.groupBy("fold", "label").agg(*map(F.expr, totals)).collect()
         count, binning = sum(found.rows for found in classes), Binning.fit(examples, features, "values", "weight")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, count // _LEAST_ROWS_PER_TASK), count // _MOST_ROWS_PER_TASK)
         blocks = Blocks.pack(examples.repartition(tasks), tasks, partial(_to_blocks, binning))
-        return cls(binning, blocks, count, {(fold, label): total for fold, label, _, total in classes})
+        weights = {(found.fold, found.label): found.weight for found in classes}
+        return cls(binning, blocks, count, weights, sum(int(found.checksum) for found in classes))
 
     def fit(self, settings: Boosting, train_auc: bool = False) -> Classifier:
         """Train one classifier, with fold 1 held out."""
         return self.fit_together([Fit(settings)], train_auc)[0]
 
-    def fit_together(self, fits: Sequence[Fit], train_auc: bool = False) -> list[Classifier]:
+    def fit_together(
+        self, fits: Sequence[Fit], train_auc: bool = False, journal: Journal | None = None
+    ) -> list[Classifier]:
         """Train classifiers in as many passes as the longest of them needs. Each comes out as it would alone.
 
         A fit whose training or held-out rows lack a class has no AUC to go by, and gets ``patience`` rounds.
+
+        A ``journal`` gets the trees of every stretch of passes. A later call with the same examples and fits restores
+        the margins from them in one pass, and ends with the classifiers that an unbroken run would have given.
         """
         runs, blocks = [_Run.begin(number, fit, self) for number, fit in enumerate(fits)], self.blocks
-        active = [run for run in runs if not run.is_done]
-        while active:
-            for _ in range(_PASSES_PER_STRETCH):
-                if not (growing := [run for run in active if run.plant()]):
-                    break
-                sums = blocks.total(partial(_histograms, [run.order() for run in growing]))
-                for run in growing:
-                    run.grow(sums)
-            judged = [run for run in active if run.has_auc and run.unstored]
-            if judged:
-                scores = partial(_margins_by_round, [run.order(by_round=True) for run in judged], train_auc)
-                aucs = exact_aucs(blocks, self.row_count, scores)
-                for run in judged:
-                    run.record(aucs)
-            if active := [run for run in active if not run.is_done]:
+        if journal:
+            journal = journal.about(f"{self.checksum}; {self.binning}; {list(fits)}; {train_auc}")
+            for number, *stretch in chain.from_iterable(journal.records()):
+                runs[number].replay(*stretch)
+        while active := [run for run in runs if not run.is_done]:
+            if any(run.unstored for run in active):
                 blocks = blocks.updated(partial(_with_margins, [run.order() for run in active]))
                 for run in active:
                     run.stored_rounds, run.tabulated = len(run.rounds), None
+            self._train_for_a_stretch(blocks, active, train_auc)
+            if journal:
+                journal.append([(run.number, *run.stretch()) for run in active])
         return [run.classifier() for run in runs]
 
+    def _train_for_a_stretch(self, blocks: Blocks, runs: Sequence["_Run"], train_auc: bool) -> None:
+        for _ in range(_PASSES_PER_STRETCH):
+            if not (growing := [run for run in runs if run.plant()]):
+                break
+            sums = blocks.total(partial(_histograms, [run.order() for run in growing]))
+            for run in growing:
+                run.grow(sums)
+        if judged := [run for run in runs if run.has_auc and run.unstored]:
+            scores = partial(_margins_by_round, [run.order(by_round=True) for run in judged], train_auc)
+            aucs = exact_aucs(blocks, self.row_count, scores)
+            for run in judged:
+                run.record(aucs)
+
 
 def rounds_until_stop(curve: Sequence[float], patience: int) -> int | None:
     """Count the rounds until ``patience`` of them in a row have not beaten the best; ``None`` if that never happens."""
@@ -331,6 +346,16 @@ class _Run:
         new_rounds = range(len(self.unstored))
         self.curve += [Progress(aucs.get((self.number, place, 0)), aucs[self.number, place, 1]) for place in new_rounds]
 
+    def stretch(self) -> tuple[list[Trees], list[Saplings], list[Progress]]:
+        """What the latest stretch of passes has brought."""
+        return self.unstored, self.growing, self.curve[self.stored_rounds :]
+
+    def replay(self, rounds: list, growing: list, curve: list) -> None:
+        """Take over a ``stretch`` that an earlier run wrote as nested lists."""
+        self.rounds += [Trees.from_lists(*trees) for trees in rounds]
+        self.growing = [Saplings.from_lists(*saplings) for saplings in growing]
+        self.curve += [Progress(*progress) for progress in curve]
+
     def classifier(self) -> Classifier:
         whole = replace(self.untrained, rounds=tuple(self.rounds), curve=tuple(self.curve[: self.last_round]))
         best = whole.limited_to(self.settings.max_trees)

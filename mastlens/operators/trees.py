@@ -36,6 +36,10 @@ class Level(NamedTuple):
         return self.high < BINS
 
 
+def _levels_from(lists: list) -> tuple[Level, ...]:
+    return tuple(Level(*np.array(level)) for level in lists)
+
+
 def nodes_reached(trees: int, levels: Sequence[Level], bins: np.ndarray) -> np.ndarray:
     """Return, with a row per tree, the node below ``levels`` at which each example arrives."""
     count = bins.shape[1]
@@ -52,6 +56,11 @@ class Trees(NamedTuple):
     levels: tuple[Level, ...]
     values: np.ndarray
 
+    @classmethod
+    def from_lists(cls, levels: list, values: list) -> Self:
+        """Rebuild trees that were written as nested lists."""
+        return cls(_levels_from(levels), np.array(values))
+
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """Return the sum of all trees for each example."""
         return self.values.take(nodes_reached(len(self.levels[0].feature), self.levels, bins)).sum(axis=0)
@@ -103,6 +112,11 @@ class Saplings(NamedTuple):
         chosen = np.sort(shuffled[:, : int(np.ceil(features * feature_share))], axis=1)
         return cls(chosen, random.integers(1 << 32, size=(trees, 1), dtype=np.uint32) | 1, (), np.ones(trees, bool))
 
+    @classmethod
+    def from_lists(cls, features: list, salts: list, levels: list, is_open: list) -> Self:
+        """Rebuild growing trees that were written as nested lists."""
+        return cls(np.array(features), np.array(salts, np.uint32), _levels_from(levels), np.array(is_open))
+
     def measure(
         self, bins: np.ndarray, tickets: np.ndarray, slopes: np.ndarray, row_share: float
     ) -> tuple[np.ndarray, np.ndarray]:

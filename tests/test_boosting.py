@@ -15,6 +15,7 @@ from mastlens.operators.grid_search import cross_validate
 from mastlens.operators.rank_sums import exact_aucs
 from mastlens.operators.trees import PairTables, Saplings
 from mastlens.runtime import checkpoint
+from mastlens.sources.journal import Journal
 from tests import brute_force
 from tests.support import assert_rows, count_calls, frame_of, rows_of
 
@@ -80,6 +81,7 @@ def test_fits_share_their_passes_and_come_out_as_alone_in_any_layout(spark, nois
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     relaid = Examples.prepare(spark.createDataFrame(noisy[::-1]), FEATURES, "label", F.col("fold"), "copies")
     assert relaid.blocks.tasks == 6 and relaid.fit(sampled).curve == together[0].curve
+    assert relaid.checksum == noisy_examples.checksum != 0
 
 
 @pytest.mark.parametrize("feature_share", [0.3, 0.6])
@@ -95,6 +97,29 @@ def test_lookup_tables_stand_exactly_for_trees_of_one_or_two_features(noisy_exam
     assert noisy_examples.fit(settings, train_auc=True).curve == tabulated.curve and len(set(tabulated.curve)) == 6
 
 
+def test_stopped_training_goes_on_from_its_journal(spark, noisy_examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_STRETCH", 4)
+    sampled = Boosting(0.1, 3, max_trees=12, row_share=0.5, feature_share=0.5, trees_per_round=2)
+    fits, journal = [Fit(sampled), Fit(Boosting(0.3, 1, max_trees=2))], Journal(spark, str(tmp_path))
+    planted, append = count_calls(monkeypatch, Saplings, "plant"), Journal.append
+    unbroken = noisy_examples.fit_together(fits)
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "append", append_and_stop)
+        noisy_examples.fit_together(fits, journal=journal)
+    assert len(planted) == 8 + 6
+    for _ in range(2):
+        resumed = noisy_examples.fit_together(fits, journal=journal)
+        assert [found.curve for found in resumed] == [found.curve for found in unbroken] and len(planted) == 8 + 8
+
+    replace(noisy_examples, checksum=0).fit_together(fits, journal=journal)
+    assert len(planted) == 8 + 8 + 8
+
+
 def test_each_tree_sees_its_own_share_of_the_rows_and_features():
     random = np.random.default_rng(2)
     saplings = Saplings.plant(40, 7, 0.25, random)

@@ -331,8 +331,8 @@ def test_the_reorder_class_report_is_balanced_in_training(spark):
 def test_the_grid_search_ranks_27_settings_and_saves_the_best(spark, tmp_path, monkeypatch):
     fit_together, fitted = Examples.fit_together, []
 
-    def finished_fits(*arguments):
-        classifiers = fit_together(*arguments)
+    def finished_fits(*arguments, **options):
+        classifiers = fit_together(*arguments, **options)
         for found in classifiers:
             assert len(found.curve) == min(len(found.rounds) + tuning.PATIENCE, found.settings.max_rounds)
         fitted.append(len(classifiers))
@@ -343,4 +343,12 @@ def test_the_grid_search_ranks_27_settings_and_saves_the_best(spark, tmp_path, m
     order = ["mean_test_auc", "n_estimators", "max_depth", "learning_rate"]
     assert trials.sort_values(order, ascending=[False, True, True, True]).rn.tolist() == list(range(1, 28))
     assert len(trials.drop_duplicates(order[1:])) == 27 and trials.mean_test_auc.max() >= 0.9
-    assert Classifier.load(spark, str(tmp_path / "reorder_model" / "month=202112")).tree_count and fitted == [18, 1]
+    assert list(tmp_path.glob("reorder_grid_search/*/000000.json"))
+
+    best = Classifier.load(spark, str(tmp_path / "reorder_model" / "month=202112"))
+    listed = recommender.package_recommendations(spark, sample_folder("sf0.001"), output_dir=str(tmp_path), tuned=True)
+    scored = frame_of(best.score(listed, "by_the_best"))
+    assert best.tree_count and fitted == [18, 1]
+    assert len(scored) and (scored.propensity_score == scored.by_the_best).all()
+    with pytest.raises(LookupError, match="run reorder_grid_search"):
+        recommender.load_saved(listed.selectExpr("*", "1L AS copies", "'test' AS dataset"), str(tmp_path), "202112")
