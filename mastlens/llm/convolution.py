@@ -83,9 +83,12 @@ class ConvolutionalClassifier:
         rows = np.insert(rows, lengths.cumsum().repeat(_REACH), _BLANK)
         return np.append(rows, _GAP[1:]), offsets_of(lengths + _REACH)[:-1]
 
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
+    def _windows(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Return the window at each position. One in a gap is blank, or it would reach into the next text."""
         flat = self.embeddings.take(rows, axis=0).ravel()
-        return np.lib.stride_tricks.sliding_window_view(flat, _REACH * EMBEDDING_SIZE)[::EMBEDDING_SIZE].copy()
+        windows = np.lib.stride_tricks.sliding_window_view(flat, _REACH * EMBEDDING_SIZE)[::EMBEDDING_SIZE].copy()
+        windows[starts[1:, None] - np.arange(1, _REACH)] = 0
+        return windows
 
     def _pool(self, responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return (np.maximum.reduceat(responses, starts, axis=1).T + self.filter_biases).clip(0)
@@ -93,12 +96,12 @@ class ConvolutionalClassifier:
     def logits(self, texts: list[np.ndarray]) -> np.ndarray:
         """Return the log-odds of label 1 for each text."""
         rows, starts = self._lay_out(texts)
-        return self._pool(self.filters @ self._windows(rows).T, starts) @ self.weights + self.bias
+        return self._pool(self.filters @ self._windows(rows, starts).T, starts) @ self.weights + self.bias
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
         """Differentiate the mean log loss: by each dense parameter, then the touched embedding rows and by those."""
         rows, starts = self._lay_out(texts)
-        windows = self._windows(rows)
+        windows = self._windows(rows, starts)
         responses = self.filters @ windows.T
         pooled = self._pool(responses, starts)
         peaks = starts[:, None] + [part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)]
