@@ -2,11 +2,14 @@
 
 Features are binned once. In each pass Spark sums the gradient histograms of all fits, and the driver picks splits
 from these sums alone. Every row's margins are stored with it now and then, so a pass applies only the latest trees
-and no tree is ever grown again. Trees that see at most two features are applied all at once, from lookup tables.
+and no tree is ever grown again.
 
-Growing one tree after another would take a pass per level. Here rounds overlap instead: while one gets its last
-level, the next gets its last but one, and so on, so that every pass finishes a round. The upper splits of a tree
-thus rest on gradients that are a few rounds old; its lowest splits and its leaf values rest on the current ones.
+A tree that sees at most two features is grown whole from one joint histogram of them, whatever its depth. Such trees
+are also applied all at once, from lookup tables.
+
+A wider tree takes a pass per level. Its rounds therefore overlap: while one gets its last level, the next gets its
+last but one, and so on, so that every pass finishes a round. The upper splits of such a tree thus rest on gradients
+that are a few rounds old; its lowest splits and its leaf values rest on the current ones.
 """
 
 import json
@@ -64,7 +67,7 @@ class Boosting:
     feature_share: float = 1.0
     # The trees of a round start from the same margins. Keep their number times the learning rate well below 1.
     trees_per_round: int = 1
-    # Without overlap every split rests on current gradients, at ``max_depth`` times the passes.
+    # Without overlap, trees of three or more features also split on current gradients, at a pass per level.
     overlap_rounds: bool = True
     seed: int = DEFAULT_SEED
 
@@ -330,17 +333,22 @@ class _Run:
         return bool(self.growing)
 
     def grow(self, sums: Sums) -> None:
-        """Give every growing round one more level."""
+        """Give every growing round one more level, or all of them if its trees are narrow."""
         settings, measured, self.growing = self.settings, self.growing, []
+        limits = settings.min_gain, settings.min_child_weight, settings.l2
         for place, saplings in enumerate(measured):
-            totals, histograms = sums[self.number, place, "totals"], sums[self.number, place, "histograms"]
-            grown, nodes = saplings.split(totals, histograms, settings.min_gain, settings.min_child_weight, settings.l2)
-            if len(grown.levels) < settings.max_depth:
-                self.growing.append(grown)
+            key = self.number, place
+            if saplings.is_narrow:
+                while len(saplings.levels) < settings.max_depth:
+                    saplings, nodes = saplings.split(*saplings.measure_tables(sums[*key, "tables"]), *limits)
+            else:
+                saplings, nodes = saplings.split(sums[*key, "totals"], sums[*key, "histograms"], *limits)
+            if len(saplings.levels) < settings.max_depth:
+                self.growing.append(saplings)
                 continue
-            self.rounds.append(grown.finished(nodes, settings.learning_rate, settings.l2))
-            if grown.features.shape[1] <= 2:
-                self.tabulated = (self.tabulated or PairTables({})).plus(self.rounds[-1], grown.features)
+            self.rounds.append(saplings.finished(nodes, settings.learning_rate, settings.l2))
+            if saplings.is_narrow:
+                self.tabulated = (self.tabulated or PairTables({})).plus(self.rounds[-1], saplings.features)
 
     def record(self, aucs: dict[Series, float]) -> None:
         new_rounds = range(len(self.unstored))
@@ -396,9 +404,13 @@ def _histograms(orders: Sequence[_Order], block: Block) -> Sums:
         if order.held_out != block["fold"]:
             chance = _probabilities(_current_margins(order, block))
             slopes = to_grain(np.array([chance - block["labels"], chance * (1 - chance)])) * block["weights"]
+            rows = block["bins"], block["tickets"], slopes, order.row_share
             for place, saplings in enumerate(order.growing):
-                measured = saplings.measure(block["bins"], block["tickets"], slopes, order.row_share)
-                sums[order.number, place, "totals"], sums[order.number, place, "histograms"] = measured
+                key = order.number, place
+                if saplings.is_narrow:
+                    sums[*key, "tables"] = saplings.tabulate(*rows)
+                else:
+                    sums[*key, "totals"], sums[*key, "histograms"] = saplings.measure(*rows)
     return sums
 
 

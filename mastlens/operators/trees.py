@@ -117,12 +117,20 @@ class Saplings(NamedTuple):
         """Rebuild growing trees that were written as nested lists."""
         return cls(np.array(features), np.array(salts, np.uint32), _levels_from(levels), np.array(is_open))
 
+    @property
+    def is_narrow(self) -> bool:
+        """Whether each tree sees at most two features, so that a table of their bins can stand for all its rows."""
+        return self.features.shape[1] <= 2
+
+    def _sampled(self, tickets: np.ndarray, row_share: float) -> np.ndarray:
+        return tickets * self.salts <= int(row_share * 0xFFFFFFFF)
+
     def measure(
         self, bins: np.ndarray, tickets: np.ndarray, slopes: np.ndarray, row_share: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Sum the two rows of ``slopes``, gradient and curvature: per node, and per open node, feature and bin."""
         node = nodes_reached(len(self.salts), self.levels, bins)
-        sampled = (tickets * self.salts <= int(row_share * 0xFFFFFFFF)).ravel().nonzero()[0]
+        sampled = np.flatnonzero(self._sampled(tickets, row_share))
         node, slopes = node.ravel().take(sampled), slopes.take(sampled, axis=1, mode="wrap")
         totals = np.array([np.bincount(node, weights, len(self.is_open)) for weights in slopes])
 
@@ -136,6 +144,33 @@ class Saplings(NamedTuple):
                 histograms[kind, :, place] = np.bincount(bar, weights, (opened + 1) * BINS).reshape(-1, BINS)
         return totals, histograms[:, :opened]
 
+    def tabulate(self, bins: np.ndarray, tickets: np.ndarray, slopes: np.ndarray, row_share: float) -> np.ndarray:
+        """Sum the two rows of ``slopes`` per narrow tree, bin of its first feature and bin of its last."""
+        tables = np.empty((2, len(self.salts), BINS * BINS))
+        cells = bins[self.features[:, 0]] * np.uint16(BINS) + bins[self.features[:, -1]]
+        for tree, rows in enumerate(map(np.flatnonzero, self._sampled(tickets, row_share))):
+            cell = cells[tree].take(rows).astype(np.intp)
+            for kind, weights in enumerate(slopes):
+                tables[kind, tree] = np.bincount(cell, weights.take(rows), BINS * BINS)
+        return tables.reshape(2, -1, BINS, BINS)
+
+    def measure_tables(self, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give what ``measure`` would, at any depth, from the sums of ``tabulate`` instead of the rows."""
+        first, last = self._bins_let_in().astype(float).reshape(len(self.salts), -1, 2, BINS).transpose(2, 0, 1, 3)
+        along = [first * (last @ tables.swapaxes(-1, -2)), last * (first @ tables)][: self.features.shape[1]]
+        histograms = np.stack(along, axis=3).reshape(2, len(self.is_open), -1, BINS)
+        return histograms[:, :, 0].sum(axis=-1), histograms[:, self.is_open]
+
+    def _bins_let_in(self) -> np.ndarray:
+        """Mark, per node below ``levels``, the bins of its tree's first and last feature that lead to it."""
+        bars, let_in = np.arange(BINS), np.ones((len(self.salts), 2, BINS), bool)
+        for depth, level in enumerate(self.levels):
+            uncut = (level.feature[:, None] != self.features[:, [0, -1]].repeat(1 << depth, axis=0))[..., None]
+            left = (bars >= level.low[:, None, None]) & (bars <= level.high[:, None, None])
+            children = let_in & (uncut | left), let_in & (uncut | ~left) & level.is_split[:, None, None]
+            let_in = np.stack(children, axis=1).reshape(-1, 2, BINS)
+        return let_in
+
     def split(
         self, totals: np.ndarray, histograms: np.ndarray, min_gain: float, min_child_weight: float, l2: float
     ) -> tuple[Self, np.ndarray]:

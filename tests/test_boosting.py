@@ -13,7 +13,7 @@ from mastlens.operators.blocks import Blocks
 from mastlens.operators.boosting import Boosting, Classifier, Examples, Fit, rounds_until_stop
 from mastlens.operators.grid_search import cross_validate
 from mastlens.operators.rank_sums import exact_aucs
-from mastlens.operators.trees import PairTables, Saplings
+from mastlens.operators.trees import PairTables, Saplings, to_grain
 from mastlens.runtime import checkpoint
 from mastlens.sources.journal import Journal
 from tests import brute_force
@@ -70,12 +70,41 @@ def test_trees_and_curves_are_those_of_trying_every_cut(spark, noisy, noisy_exam
     assert np.allclose(scored.p, 1 / (1 + np.exp(-margins[classifier.tree_count - 1])), atol=1e-6)
 
 
+@pytest.mark.parametrize("features", [["a"], ["b", "a"]])
+def test_narrow_trees_take_one_pass_and_split_on_current_gradients_at_every_depth(spark, noisy, monkeypatch, features):
+    monkeypatch.setattr(boosting, "_PASSES_PER_STRETCH", 3)
+    examples = Examples.prepare(spark.createDataFrame(noisy), features, "label", F.col("fold"), "copies")
+    passes = count_calls(monkeypatch, Blocks, "total")
+    settings = Boosting(0.3, 4, max_trees=5, min_gain=0.5, min_child_weight=4)
+    classifier = examples.fit(settings, train_auc=True)
+    assert len(passes) == 5
+
+    trains, arrays = noisy.fold.to_numpy() == 0, (noisy[name].to_numpy() for name in (features, "label", "copies"))
+    margins = brute_force.boosted_margins(*arrays, trains, replace(settings, overlap_rounds=False), 5)
+    curve = [[weighted_auc(noisy[part], scores[part]) for part in (trains, ~trains)] for scores in margins]
+    assert np.allclose(classifier.curve, curve, atol=1e-9)
+
+
+@pytest.mark.parametrize("feature_share", [0.1, 0.25])
+def test_joint_histograms_stand_exactly_for_sampled_rows(feature_share):
+    random = np.random.default_rng(3)
+    bins, tickets = random.integers(BINS, size=(7, 900), dtype=np.uint8), random.integers(0, 1 << 32, 900, np.uint32)
+    rows = bins, tickets, to_grain(np.array([random.normal(size=900), random.random(900)])), 0.5
+    saplings = Saplings.plant(12, 7, feature_share, random)
+    tables = saplings.tabulate(*rows)
+    for _ in range(5):
+        measured = saplings.measure(*rows)
+        assert all(map(np.array_equal, saplings.measure_tables(tables), measured))
+        saplings, _ = saplings.split(*measured, 3.0, 4.0, 1.0)
+    assert 0 < saplings.levels[3].is_split.mean() < 1 and any(level.low.any() for level in saplings.levels[:4])
+
+
 def test_fits_share_their_passes_and_come_out_as_alone_in_any_layout(spark, noisy, noisy_examples, monkeypatch):
     sampled = Boosting(0.1, 2, max_trees=12, row_share=0.5, feature_share=0.5, trees_per_round=3)
     fits = [Fit(sampled), Fit(replace(sampled, seed=1)), Fit(sampled, held_out=0), Fit(Boosting(0.3, 1, max_trees=2))]
     passes = count_calls(monkeypatch, Blocks, "total")
     together = noisy_examples.fit_together(fits)
-    assert len(passes) == 5 and len({classifier.curve for classifier in together}) == 4
+    assert len(passes) == 4 and len({classifier.curve for classifier in together}) == 4
 
     monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 100)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
@@ -97,9 +126,10 @@ def test_lookup_tables_stand_exactly_for_trees_of_one_or_two_features(noisy_exam
     assert noisy_examples.fit(settings, train_auc=True).curve == tabulated.curve and len(set(tabulated.curve)) == 6
 
 
-def test_stopped_training_goes_on_from_its_journal(spark, noisy_examples, tmp_path, monkeypatch):
+@pytest.mark.parametrize("feature_share", [0.5, 1.0])
+def test_stopped_training_goes_on_from_its_journal(spark, noisy_examples, tmp_path, monkeypatch, feature_share):
     monkeypatch.setattr(boosting, "_PASSES_PER_STRETCH", 4)
-    sampled = Boosting(0.1, 3, max_trees=12, row_share=0.5, feature_share=0.5, trees_per_round=2)
+    sampled = Boosting(0.1, 3, max_trees=12, row_share=0.5, feature_share=feature_share, trees_per_round=2)
     fits, journal = [Fit(sampled), Fit(Boosting(0.3, 1, max_trees=2))], Journal(spark, str(tmp_path))
     planted, append = count_calls(monkeypatch, Saplings, "plant"), Journal.append
     unbroken = noisy_examples.fit_together(fits)
