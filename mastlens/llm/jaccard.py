@@ -15,7 +15,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import changes, lengths_of
@@ -69,6 +69,11 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, scheme: PrefixScheme
         yield pa.record_batch(columns, ["id", "size", "digest", "bitmap", "rare", "frequent"])
 
 
+def _reach(overlap: str, threshold: Fraction) -> Column:
+    """The size of the largest set that can link with one of ``size`` tokens by sharing at most ``overlap``."""
+    return F.expr(f"({overlap}) * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size")
+
+
 def _rare_pivots(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Cut the holders of each rare signature, in order of size, wherever no smaller one can link with the next.
 
@@ -76,25 +81,30 @@ def _rare_pivots(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     the size of a partner, the ``reach``. The first holder of each run is its pivot.
     """
     held = profiles.select("id", "size", F.posexplode("rare").alias("place", "signature"))
-    overlap_to_sizes = f"{threshold.numerator + threshold.denominator} DIV {threshold.numerator}"
-    reach = F.expr(f"(size - place) * {overlap_to_sizes} - size")
-    by_size = Window.partitionBy("signature").orderBy("size", "id")
+    reach, by_size = _reach("size - place", threshold), Window.partitionBy("signature").orderBy("size", "id")
     held = held.withColumn("reached", F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)))
     opener = F.when(F.col("size") > F.zeroifnull("reached"), F.col("id"))
     so_far = by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return held.select(F.last(opener, ignorenulls=True).over(so_far).alias("pivot"), "id")
 
 
-def _frequent_pivots(profiles: DataFrame) -> DataFrame:
-    """A frequent signature may be hot, so its pivot, the smallest holder, is aggregated and joined back."""
-    held = profiles.select("id", F.explode("frequent").alias("signature"))
-    pivots = held.groupBy("signature").agg(F.min("id").alias("pivot"))
-    return skew_join(held, pivots, ["signature"]).select("pivot", "id")
+def _frequent_pivots(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Gather the holders of each frequent signature that could link without a rare token in common.
+
+    Such a pair overlaps in frequent tokens alone, which bounds the ``reach`` of both. Its smaller set is a host, one
+    that reaches its own size. So the fillings of a template that differ too much have no host and meet nobody.
+    A frequent signature may be hot, so its hosts are summed up and joined back. The first of them is the pivot.
+    """
+    reach = _reach("size - size(rare)", threshold).alias("reach")
+    held = profiles.select("id", "size", reach, F.explode("frequent").alias("signature"))
+    summary = F.min("id").alias("pivot"), F.min("size").alias("smallest"), F.max("reach").alias("reached")
+    hosts = held.where("reach >= size").groupBy("signature").agg(*summary)
+    return skew_join(held, hosts, ["signature"]).where("size <= reached AND reach >= smallest").select("pivot", "id")
 
 
 def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Return rows of (``pivot``, ``id``) such that any two documents that link have a pivot in common."""
-    pairs = _rare_pivots(profiles, threshold).union(_frequent_pivots(profiles)).where("pivot != id")
+    pairs = _rare_pivots(profiles, threshold).union(_frequent_pivots(profiles, threshold)).where("pivot != id")
     return pairs.select("pivot", F.explode(F.array("pivot", "id")).alias("id")).distinct()
 
 

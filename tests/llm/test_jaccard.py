@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from mastlens.llm import components, selection
+from mastlens.llm import components, jaccard, selection
 from mastlens.llm.arrays import lengths_of
 from mastlens.llm.components import connected_components
 from mastlens.llm.jaccard import drop_near_duplicates, near_duplicate_groups
@@ -15,7 +15,7 @@ from mastlens.llm.shingles import PrefixScheme, parity_bitmap, plausible_groups
 from mastlens.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
 from mastlens.runtime import small_table
 from tests.llm.plain import AWKWARD_TEXTS, column, corpus, edited, jaccard_components, prose, shingles
-from tests.support import assert_rows
+from tests.support import assert_rows, count_calls
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
@@ -66,6 +66,27 @@ def test_groups_are_those_of_all_pairs(spark, width, similarity, tile_tokens):
     assert column(result, "component_id") == jaccard_components(texts, width, Fraction(similarity))
 
 
+def filled(template: str, fixed: int, own_words: list[int]) -> list[str]:
+    """Texts that share ``fixed`` words, and go on with so many that no other text has."""
+    start = [f"{template}{place}" for place in range(fixed)]
+    return [" ".join(start + [f"{template}{n}_{place}" for place in range(own)]) for n, own in enumerate(own_words)]
+
+
+def test_fillings_of_a_template_that_just_miss_the_threshold_are_never_compared(spark, monkeypatch):
+    tiled = count_calls(monkeypatch, jaccard, "connect_in_tiles")
+    result = near_duplicate_groups(corpus(spark, filled("form", 100, [13] * 1_000))).toArrow()
+    assert column(result, "component_id") == list(range(1_000))
+    assert tiled[0][0].isEmpty()
+
+
+def test_fillings_that_link_by_their_template_alone_are_found_right_up_to_the_threshold(spark):
+    own_words = {"a": [12, 12, 13, 13], "b": [25, 24, 18, 0], "c": [20, 19, 5, 19, 20], "d": [13, 14, 11, 13]}
+    texts = [text for template, counts in own_words.items() for text in filled(template, 100, counts + [30] * 30)]
+    expected = jaccard_components(texts, 5, Fraction(4, 5))
+    assert column(near_duplicate_groups(corpus(spark, texts)), "component_id") == expected
+    assert len(texts) - len(set(expected)) == 7
+
+
 def test_a_tie_with_the_threshold_links_and_odd_keys_have_their_defined_results(spark):
     words = prose(40, 1).split()
     sizes = [(5, 20), (7, 17), (8, 14), (None, 20), (9, 40), (9, 40), (9, 1), (-3, 1)]
