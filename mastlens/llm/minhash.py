@@ -5,7 +5,8 @@
 2. Candidates are pruned by the sequential test of ``signatures``. The pairs that survive connect into families.
 3. Only the families' texts are fetched, and their surviving pairs are verified on whole sets.
 
-The last two work in tiles of bounded size, and report only enough links to connect what they found.
+The last two work in tiles of bounded size, and report only enough links to connect what they found. Where a crowd of
+candidates stays unconnected, as the fillings of a template do, its ``loners`` are spared from meeting each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mastlens.llm.arrays import changes, first_reached, lengths_of
 from mastlens.llm.batches import slices, utf8
+from mastlens.llm.loners import find_loners
 from mastlens.llm.selection import filter_by_ids, id_lookup
 from mastlens.llm.shingles import shingle_tokens
 from mastlens.llm.signatures import SignatureScheme
@@ -148,10 +150,12 @@ def minhash_groups(
         loaded = spread(texts.join(id_lookup(tiles), "id").distinct(), "tile").sortWithinPartitions("tile", "id")
         return loaded.mapInArrow(partial(_verify, width=shingle_words, scheme=scheme, threshold=threshold), _LINKS)
 
-    families = connect_in_tiles(_candidates(signed, scheme).withColumn("size", F.lit(0)), surviving_links, tile_tokens)
+    loners = partial(find_loners, texts=texts, sizes=linkable, width=shingle_words, threshold=threshold)
+    connect = partial(connect_in_tiles, tile_tokens=tile_tokens, loners_among=loners)
+    families = connect(_candidates(signed, scheme).withColumn("size", F.lit(0)), surviving_links)
     related = families.selectExpr("component AS pivot", "explode(array(node, component)) AS id").distinct()
     related = related.join(signed.groupBy("id").agg(F.sum("size").alias("size")), "id")
-    components = connect_in_tiles(related, verified_links, tile_tokens, copies.select("id", "first"))
+    components = connect(related, verified_links, known=copies.select("id", "first"))
 
     rows = skew_join(profiles.select("id", "size"), components.withColumnRenamed("node", "id"), ["id"], "left")
     rows = rows.select("id", "size", F.coalesce("component", "id"), F.col("component").isNull())

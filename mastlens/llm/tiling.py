@@ -1,7 +1,8 @@
 """Finding all links within neighbourhoods of documents, in tiles of bounded size and without listing pairs.
 
 A neighbourhood that fits one tile is done at once. A larger one is first dealt into interlocking tiles, which
-connects a mass of near copies in linear work. Only what is then still apart has to meet all other members.
+connects a mass of near copies in linear work. Only what is then still apart has to meet the other members, and
+loners, which are known not to link with each other, don't meet each other either.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,12 @@ from mastlens.runtime import checkpoint
 
 # What a document weighs in a tile apart from its size, which bounds the documents of a tile.
 _DOCUMENT_WEIGHT = 400
+# Up to so many chunks of unconnected members, letting them all meet costs less than looking for loners.
+_FEW_CHUNKS = 8
+# The sides of a neighbourhood. Only the members of the first have to meet each other.
+_OTHERS, _LONERS, _LARGEST = range(3)
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def _tile(first: Column, second: Column) -> Column:
@@ -36,37 +43,63 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.select("id", F.explode(tiles).alias("tile"))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_tokens: int) -> DataFrame:
-    """Let whatever is still outside a neighbourhood's largest component meet all its other members, chunk by chunk."""
+def _sides(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``side``: whether it is in its neighbourhood's largest component so far."""
     members = skew_join(members, components.withColumnRenamed("node", "id"), ["id"], "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     sizes = members.groupBy("pivot", "component").count()
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    members = skew_join(members, largest, ["pivot"]).withColumn("outside", F.col("component") != F.col("largest"))
-    members = checkpoint(members.select("pivot", "id", "size", "outside"))
-
-    outside = F.col("outside")
-    counts = _chunks_for(outside, tile_tokens).alias("outer"), _chunks_for(~outside, tile_tokens).alias("inner")
-    members = skew_join(members, members.groupBy("pivot").agg(*counts).where("outer > 0"), ["pivot"])
-    own = F.when(outside, _chunk("outer")).otherwise(F.col("outer") + _chunk("inner"))
-    partners = F.sequence(F.lit(0), F.col("outer") + F.col("inner") * outside.cast("long") - 1)
+    side = F.when(F.col("component") == F.col("largest"), _LARGEST).otherwise(_OTHERS)
+    return checkpoint(skew_join(members, largest, ["pivot"]).select("pivot", "id", "size", side.alias("side")))
+
+
+def _set_loners_aside(members: DataFrame, loners_among: Step, tile_tokens: int) -> DataFrame:
+    """Give loners a side of their own, looking for them only where many members are still unconnected."""
+    is_apart = F.col("side") == _OTHERS
+    chunks = members.groupBy("pivot").agg(_chunks_for(is_apart, tile_tokens).alias("chunks"))
+    if (crowded := chunks.where(F.col("chunks") > _FEW_CHUNKS)).isEmpty():
+        return members
+    loners = loners_among(skew_join(members.where(is_apart), crowded, ["pivot"]).select("id").distinct())
+    members = skew_join(members, checkpoint(loners).withColumn("is_loner", F.lit(True)), ["id"], "left")
+    side = F.when(is_apart & F.col("is_loner"), _LONERS).otherwise(F.col("side"))
+    return checkpoint(members.select("pivot", "id", "size", side.alias("side")))
+
+
+def _remaining_tiles(members: DataFrame, tile_tokens: int) -> DataFrame:
+    """Let every chunk meet all chunks of the other sides, and those of the first side each other too."""
+    names = {_OTHERS: "others", _LONERS: "loners", _LARGEST: "largest"}
+    counts = [_chunks_for(F.col("side") == side, tile_tokens).alias(name) for side, name in names.items()]
+    members = skew_join(members, members.groupBy("pivot").agg(*counts).where("others + loners > 0"), ["pivot"])
+    first, skipped = F.expr("array(0, others, others + loners)[side]"), F.expr("array(0, loners, largest)[side]")
+    members = members.withColumn("chunks", F.expr("array(others, loners, largest)[side]"))
+    own = first + _chunk("chunks")
+    partners = F.sequence(F.lit(0), F.expr("others + loners + largest - 1") - skipped)
+    partners = F.transform(partners, lambda other: F.when(other < first, other).otherwise(other + skipped))
     tiles = F.transform(partners, lambda other: _tile(F.least(own, other), F.greatest(own, other)))
     return members.select("id", F.explode(tiles).alias("tile"))
 
 
 def connect_in_tiles(
-    members: DataFrame, links_in: Callable[[DataFrame], DataFrame], tile_tokens: int, known: DataFrame | None = None
+    members: DataFrame,
+    links_in: Step,
+    tile_tokens: int,
+    known: DataFrame | None = None,
+    loners_among: Step | None = None,
 ) -> DataFrame:
     """Return the ``connected_components`` of all links between ``members`` with the same ``pivot``.
 
     Members are distinct rows of ``pivot``, ``id`` and ``size``. ``links_in`` gets rows of ``id`` and ``tile``, and
-    returns enough links to connect what is linked within each tile. ``known`` links count as well.
+    returns enough links to connect what is linked within each tile. ``known`` links count as well. ``loners_among``
+    gets rows of ``id``, and returns some of which no two need to meet.
     """
     members, chunks = checkpoint(members), _chunks_for(F.lit(True), tile_tokens).alias("chunks")
     counts = members.groupBy("pivot").agg(F.count("*").alias("rows"), chunks)
     members = checkpoint(skew_join(members, counts.where("rows > 1").drop("rows"), ["pivot"]))
     links = links_in(_first_tiles(members))
     components = connected_components(links if known is None else links.union(known))
-    if not (large := members.where("chunks > 1")).isEmpty():
-        components = connected_components(components.union(links_in(_remaining_tiles(large, components, tile_tokens))))
-    return components
+    if (large := members.where("chunks > 1")).isEmpty():
+        return components
+    large = _sides(large, components)
+    if loners_among:
+        large = _set_loners_aside(large, loners_among, tile_tokens)
+    return connected_components(components.union(links_in(_remaining_tiles(large, tile_tokens))))

@@ -5,6 +5,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from mastlens.llm import tiling
+from mastlens.llm.loners import find_loners
 from mastlens.llm.minhash import drop_minhash_duplicates, minhash_groups
 from mastlens.llm.queries import minhash_components
 from mastlens.llm.signatures import SignatureScheme, posterior_above
@@ -70,6 +72,40 @@ def test_groups_are_those_of_all_pairs_also_where_they_fill_many_tiles(spark):
     assert column(result, "kept") == [number == first for number, first in enumerate(expected)]
 
 
+def fillings(template, own_words, count):
+    """Append to a template so many words that no other text has."""
+    return [" ".join([template, *(f"own{own_words}_{text}_{n}" for n in range(own_words))]) for text in range(count)]
+
+
+def test_loners_are_those_whose_private_shingles_rule_out_a_link_with_their_like(spark):
+    template = " ".join(f"fixed{n}" for n in range(80))
+    # With ten words of their own, two texts are right at the threshold.
+    texts = [*fillings(template, 10, 2), *fillings(template, 11, 4), ""]
+    rows = [*enumerate(texts), (4, template), (7, texts[5]), (8, texts[3])]
+    rows = [(key, text.encode(), len(text.split())) for key, text in rows]
+    table = small_table(spark, rows, "id long, bytes binary, size long").repartition(3)
+    found = find_loners(spark.range(8), table.drop("size"), table.drop("bytes"), 1, Fraction(4, 5))
+    assert_rows(found, [(2,), (3,)])
+
+
+def test_fillings_of_templates_do_not_all_meet_and_keep_their_few_links(spark, monkeypatch):
+    # The first crowd passes the sequential test and fails verification; the second fails the test.
+    close, far = fillings(prose(100, 1), 13, 400), fillings(prose(100, 2), 45, 400)
+    texts = [*close, *far, *(text + " more" for text in (close[7], far[7])), close[9].rsplit(" ", 1)[0]]
+    remaining_tiles, dealt = tiling._remaining_tiles, []
+
+    def counted(*arguments):
+        dealt.append(remaining_tiles(*arguments).count())
+        return remaining_tiles(*arguments)
+
+    monkeypatch.setattr(tiling, "_remaining_tiles", counted)
+    monkeypatch.setattr(tiling, "_FEW_CHUNKS", 1)
+    result = minhash_groups(corpus(spark, texts), tile_tokens=4_000).toArrow()
+    expected = jaccard_components(texts, 5, Fraction(4, 5))
+    assert column(result, "component_id") == expected and expected[-3:] == [7, 407, 9]
+    assert dealt[-1] < 5 * len(close)
+
+
 def test_a_tie_with_the_threshold_links_and_odd_keys_have_their_defined_results(spark):
     words = prose(100, 1).split()
     sizes = [(5, 100), (7, 80), (8, 63), (None, 100), (9, 40), (9, 40), (9, 1), (-3, 1)]
