@@ -37,7 +37,7 @@ from mastlens.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-# After so many passes the new rounds' AUC is found and the margins are stored.
+# After at most so many passes the new rounds' AUC is found and the margins are stored.
 _PASSES_PER_STRETCH = 16
 # The rows per task: fewer don't repay sending the task's histograms, more make a pass wait for it.
 _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 2_000_000
@@ -240,7 +240,7 @@ class Examples:
         return [run.classifier() for run in runs]
 
     def _train_for_a_stretch(self, blocks: Blocks, runs: Sequence["_Run"], train_auc: bool) -> None:
-        for _ in range(_PASSES_PER_STRETCH):
+        for _ in range(max(run.passes_wanted for run in runs)):
             if not (growing := [run for run in runs if run.plant()]):
                 break
             sums = blocks.total(partial(_histograms, [run.order() for run in growing]))
@@ -320,6 +320,13 @@ class _Run:
     def is_done(self) -> bool:
         return len(self.rounds) == self.max_rounds or self.last_round is not None
 
+    @property
+    def passes_wanted(self) -> int:
+        """The length of the next stretch. A fit that has used half its patience is judged as soon as it could end."""
+        aucs, patience = [progress.holdout_auc for progress in self.curve], self.settings.patience
+        stalled = len(aucs) - 1 - int(np.argmax(aucs)) if aucs else 0
+        return min(patience - stalled, _PASSES_PER_STRETCH) if 2 * stalled >= patience else _PASSES_PER_STRETCH
+
     def order(self, by_round: bool = False) -> _Order:
         unstored = self.unstored if by_round or self.tabulated is None else [self.tabulated]
         return _Order(self.number, self.held_out, self.settings.row_share, unstored, self.growing)

@@ -6,6 +6,7 @@ score, a task ranks each slice, and three numbers per slice settle the rest.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ def exact_aucs(blocks: Blocks, rows: int, scores: Scores, slice_rows: int = SLIC
         if pieces:
             yield pa.record_batch(list(map(list, zip(*pieces))), ["series", "slice", "counts"])
 
-    counted = blocks.emit(count_labels, "series array<long>, slice long, counts binary").groupBy("series", "slice")
-    ranked = counted.applyInArrow(_rank_slice, "series array<long>, slice long, sums array<double>")
+    counted = blocks.emit(count_labels, "series array<long>, slice long, counts binary")
+    gathered = counted.repartition("series", "slice").sortWithinPartitions("series", "slice")
+    ranked = gathered.mapInArrow(_rank_slices, "series array<long>, slice long, sums array<double>")
     slices = defaultdict(list)
     for series, _, sums in sorted(ranked.collect()):
         slices[tuple(series)].append(sums)
@@ -63,10 +65,16 @@ def _per_score(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray)
     return np.column_stack([levels, np.bincount(level, positives), np.bincount(level, negatives)])
 
 
-def _rank_slice(pieces: pa.Table) -> pa.Table:
-    _, positives, negatives = _per_score(*np.frombuffer(b"".join(pieces["counts"].to_pylist())).reshape(-1, 3).T).T
-    wins = (positives * (negatives.cumsum() - negatives / 2)).sum()
-    return pieces.select(["series", "slice"])[:1].append_column("sums", [[[positives.sum(), negatives.sum(), wins]]])
+def _rank_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each run of pieces of one slice to its positives, its negatives and the pairs that positives win."""
+    pieces, ranked = (piece for batch in batches for piece in zip(*batch.to_pydict().values())), []
+    for name, group in groupby(pieces, lambda piece: piece[:2]):
+        counts = np.frombuffer(b"".join(counts for *_, counts in group)).reshape(-1, 3)
+        _, positives, negatives = _per_score(*counts.T).T
+        wins = (positives * (negatives.cumsum() - negatives / 2)).sum()
+        ranked.append((*name, [positives.sum(), negatives.sum(), wins]))
+    if ranked:
+        yield pa.record_batch(list(map(list, zip(*ranked))), ["series", "slice", "sums"])
 
 
 def _auc_of_slices(positives: np.ndarray, negatives: np.ndarray, wins: np.ndarray) -> float | None:

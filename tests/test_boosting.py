@@ -199,6 +199,13 @@ def test_held_out_rows_stop_training_but_teach_nothing(toy_rows):
     assert (classifier.tree_count, len(classifier.curve)) == (1, 3) and ((scored.p > 0.5) == scored.label).mean() > 0.97
 
 
+def test_a_stalled_fit_takes_no_pass_beyond_its_patience(toy_rows, monkeypatch):
+    examples = Examples.prepare(toy_rows.withColumn("x", F.col("label")), ["x"], "label", F.col("fold"))
+    passes = count_calls(monkeypatch, Blocks, "total")
+    classifier = examples.fit(Boosting(learning_rate=0.3, max_depth=1, patience=18))
+    assert (classifier.tree_count, len(classifier.curve), len(passes)) == (1, 19, 19)
+
+
 def test_a_part_without_a_class_gives_no_curve(toy_rows):
     examples = Examples.prepare(toy_rows.where("fold = 0 OR label = 1"), ["x"], "label", F.col("fold"))
     fits = [Fit(Boosting(0.3, 1, patience=2), held_out) for held_out in (0, 1)]
