@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mastlens.operators import blocks, boosting
+from mastlens.operators import blocks, boosting, grid_search
 from mastlens.operators.binning import BINS, Binning, feature_array
 from mastlens.operators.blocks import Blocks
 from mastlens.operators.boosting import Boosting, Classifier, Examples, Fit, rounds_until_stop
 from mastlens.operators.grid_search import cross_validate
 from mastlens.operators.rank_sums import exact_aucs
-from mastlens.operators.trees import PairTables, Saplings, to_grain
+from mastlens.operators.trees import PairTables, Saplings, Trees, to_grain
 from mastlens.runtime import checkpoint
 from mastlens.sources.journal import Journal
 from tests import brute_force
@@ -226,3 +226,30 @@ def test_cross_validation_fits_once_for_all_tree_limits(spark, noisy, noisy_exam
     one, fifty, hundred = cross_validate(spark.createDataFrame(noisy), FEATURES, "label", "copies", grid)
     assert [fits for _, fits in fitted] == [[Fit(grid[-1], 0), Fit(grid[-1], 1)]]
     assert np.allclose([one[1:], fifty[1:]], expected) and one.test_auc < fifty.test_auc == hundred.test_auc
+
+
+def test_a_search_over_narrow_trees_walks_none_and_stores_no_margins(spark, noisy, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_STRETCH", 2)
+    grid = [Boosting(0.1, depth, 12, row_share=0.5, feature_share=0.5, trees_per_round=3) for depth in (2, 5)]
+    rows = checkpoint(spark.createDataFrame(noisy))
+    stored, judged = count_calls(monkeypatch, Blocks, "updated"), count_calls(monkeypatch, grid_search, "exact_aucs")
+    _, deep = cross_validate(rows, FEATURES, "label", "copies", grid)
+    walked, ((_, _, scores),) = count_calls(monkeypatch, Trees, "look_up"), judged
+    assert len(list(scores({"fold": 0, "bins": np.ones((3, 5), np.uint8)}))) == 4 and not walked and not stored
+
+    monkeypatch.setattr(Classifier, "terms", lambda classifier: classifier.rounds)
+    examples, aucs = Examples.prepare(rows, FEATURES, "label", F.col("fold"), "copies"), []
+    for fold, classifier in enumerate(examples.fit_together([Fit(grid[1], 0), Fit(grid[1], 1)])):
+        scored = frame_of(classifier.score(rows.where(F.col("fold") == fold), "p"))
+        aucs.append(weighted_auc(scored, scored.p.to_numpy()))
+    assert deep.test_auc == pytest.approx(np.mean(aucs), abs=1e-12)
+
+
+@pytest.mark.parametrize("slice_rows", [100, 1_000])
+def test_the_auc_is_exact_for_scores_of_any_width(noisy, noisy_examples, slice_rows):
+    def scores(block):
+        for number, scale in enumerate([1, 0.3, 1 << 10, 1 << 28, 1 << 40]):
+            yield (number,), (block["bins"][1] - 6.0) * scale
+
+    found = exact_aucs(noisy_examples.blocks, len(noisy), scores, slice_rows)
+    assert list(found.values()) == pytest.approx([weighted_auc(noisy, noisy.b.to_numpy())] * 5, abs=1e-12)
