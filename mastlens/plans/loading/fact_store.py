@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 # The presence rows per day and bucket that a new store aims at. A task joins one bucket of all days in its window.
 ROWS_PER_FILE = 1_000_000
+# About the most rows whose distinct ids one task holds while it counts them.
+ROWS_PER_COUNT = 500_000
 
 
 def choose_buckets(presence: DataFrame) -> int:
@@ -54,9 +56,14 @@ def reload_latest_day(table: DailyTable, data_dir: str, window: DateWindow = Dat
 
 
 def take_stock(table: DailyTable, window: DateWindow = DateWindow()) -> DataFrame:
-    """Count each stored day's rows and distinct ids. An id's day lies in one bucket, so no id is shuffled."""
+    """Count each stored day's rows and distinct ids.
+
+    A bucket spans all days of the window, so its ids may not fit a task. They are shuffled to as many tasks as it
+    takes instead.
+    """
     id_column, day = table.keys
-    per_id = table.read(window).groupBy(id_column, day).count()
+    rows = table.read(window, by_bucket=False).select(id_column, day)
+    per_id = rows.repartition(1 + rows.count() // ROWS_PER_COUNT, id_column, day).groupBy(id_column, day).count()
     per_day = per_id.groupBy(day).agg(F.sum("count").alias("row_count"), F.count(id_column).alias("id_count"))
     return per_day.select(F.lit(table.name).alias("table_name"), F.col(day).alias("fact_date"), "row_count", "id_count")
 

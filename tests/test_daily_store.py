@@ -139,3 +139,13 @@ def test_the_plan_of_the_join_has_no_exchange_below_it(spark, source_dir, store_
     below_join = final_plan(monthly).partition("SortMergeJoin")[2]
     assert below_join.count("Bucketed: true") == 4 and "Exchange hashpartitioning" not in below_join
     assert_rows(monthly, rows_of(subscriber_package_months(spark, source_dir)))
+
+
+def test_counting_a_long_window_takes_more_tasks_than_there_are_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_store, "ROWS_PER_COUNT", 500, raising=False)
+    seen = [sighting(number, day, "1") for day in DAYS for number in NUMBERS[:3_002]]
+    rows = read_source(spark, write_tables(tmp_path / "source", presence=seen), "presence")
+    stock = fact_store.take_stock(DailyTable.create(str(tmp_path), "presence", 2, rows))
+    shuffled = rows_shuffled_to_tasks(spark, lambda: rows_of(stock))
+    assert len(shuffled) > len(seen) // 500 and max(shuffled) < 600
+    assert_rows(stock, [("presence", day, 3_002, 3_000) for day in DAYS])
