@@ -253,3 +253,25 @@ def test_the_auc_is_exact_for_scores_of_any_width(noisy, noisy_examples, slice_r
 
     found = exact_aucs(noisy_examples.blocks, len(noisy), scores, slice_rows)
     assert list(found.values()) == pytest.approx([weighted_auc(noisy, noisy.b.to_numpy())] * 5, abs=1e-12)
+
+
+def test_large_histograms_stay_on_the_executors_and_give_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 250)
+    names = [f"x{number}" for number in range(27)]
+    values = [f"hash(id, '{name}') % 100 AS {name}" for name in names]
+    rows = spark.range(2_000).selectExpr(*values, "int(x0 + x1 > hash(id) % 300) AS label", "id % 5 = 0 AS fold")
+    examples, settings = Examples.prepare(rows, names, "label", F.col("fold")), Boosting(0.1, 6, max_trees=2)
+    received, to_arrow = [], type(rows).toArrow
+
+    def weigh(frame):
+        received.append((table := to_arrow(frame)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", weigh)
+    in_tasks = examples.fit(settings)
+    assert max(received) < 1.1e6
+
+    monkeypatch.setattr(boosting, "_MOST_BYTES_TO_DRIVER", 1 << 30)
+    on_driver = examples.fit(settings)
+    assert max(received) > 2e6
+    assert (in_tasks.curve, in_tasks.split_counts()) == (on_driver.curve, on_driver.split_counts())
