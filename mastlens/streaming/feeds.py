@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mastlens.functions.periods import on_days, yearmonth
-from mastlens.operators.joins import settle
+from mastlens.operators.joins import BROADCAST_ROWS, settle, sift
 from mastlens.plans.network.presence import SUBSCRIBER_DAY
 from mastlens.runtime import small_table
 from mastlens.sources import files
@@ -34,8 +34,15 @@ def days_in(rows: DataFrame) -> list[date]:
 
 
 def on_subscriber_days_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep the rows whose subscriber and day occur in a batch. A small batch filters them without a shuffle."""
-    return rows.join(settle(batch.select(SUBSCRIBER_DAY).distinct()), SUBSCRIBER_DAY, "left_semi")
+    """Cut rows down to those whose subscriber and day occur in a batch, without shuffling them.
+
+    Beside a large batch, others stay too, for the caller's own join or grouping to pass over: a few, or all if there
+    are fewer rows than the batch has.
+    """
+    keys = batch.select(SUBSCRIBER_DAY)
+    if (size := keys.count()) <= BROADCAST_ROWS:
+        return rows.join(settle(keys.distinct()), SUBSCRIBER_DAY, "left_semi")
+    return sift(rows, keys, size) if rows.count() > size else rows
 
 
 @dataclass(frozen=True)

@@ -155,6 +155,18 @@ def test_one_late_row_does_not_reshuffle_its_day(spark, set_conf):
     assert shuffled_beside(ROWS) == shuffled_beside(10 * ROWS) < ROWS / 100
 
 
+def test_a_large_batch_cuts_presence_down_without_shuffling_it(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    batch, presence = subscribers(spark, 60_000), subscribers(spark, 600_000)
+
+    def keeps_all_of_the_batch_and_few_others():
+        kept = on_subscriber_days_of(presence, batch)
+        ((own, others),) = rows_of(kept.selectExpr("count_if(id < 60000) AS own", "count_if(id >= 60000) AS others"))
+        return own == 60_000 and others < 30_000
+
+    assert sum(rows_shuffled_to_tasks(spark, keeps_all_of_the_batch_and_few_others)) < 61_000
+
+
 def test_a_lookup_shuffles_the_rows_of_its_sites_however_large_the_network(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     package = """event_date AS trx_date, '007' AS content_id, '01. Core' AS package_group, 5000L AS harga, 1L AS trx,
