@@ -68,10 +68,18 @@ class KeyedTable:
         return True
 
     def merge(
-        self, increments: DataFrame, label: str, combine: Mapping[str, Callable[[Column, Column], Column]]
+        self,
+        increments: DataFrame,
+        label: str,
+        combine: Mapping[str, Callable[[Column, Column], Column]],
+        within: Column | None = None,
     ) -> bool:
-        """Upsert ``increments`` after combining each of their columns with the stored value of its key."""
-        stored = self.read().withColumnsRenamed({name: f"_stored_{name}" for name in combine})
+        """Upsert ``increments`` after combining each of their columns with the stored value of its key.
+
+        ``within`` is a condition on the keys that all increments meet. Stored rows that fail it are not read.
+        """
+        stored = self.read() if within is None else self.read().where(within)
+        stored = stored.withColumnsRenamed({name: f"_stored_{name}" for name in combine})
         both = null_safe_join(increments, stored, self.keys, "left")
         merged = [how(F.col(f"_stored_{name}"), F.col(name)).alias(name) for name, how in combine.items()]
         return self.upsert(both.select(*self.keys, *merged), label)

@@ -36,13 +36,15 @@ def days_in(rows: DataFrame) -> list[date]:
 def on_subscriber_days_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """Cut rows down to those whose subscriber and day occur in a batch, without shuffling them.
 
-    Beside a large batch, others stay too, for the caller's own join or grouping to pass over: a few, or all if there
-    are fewer rows than the batch has.
+    Others may stay, for the caller's own join or grouping to pass over: a few if the batch is large, and all if it has
+    at least as many rows itself.
     """
     keys = batch.select(SUBSCRIBER_DAY)
-    if (size := keys.count()) <= BROADCAST_ROWS:
-        return rows.join(settle(keys.distinct()), SUBSCRIBER_DAY, "left_semi")
-    return sift(rows, keys, size) if rows.count() > size else rows
+    if rows.count() <= (size := keys.count()):
+        return rows
+    if size > BROADCAST_ROWS:
+        return sift(rows, keys, size)
+    return rows.join(settle(keys.distinct()), SUBSCRIBER_DAY, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -62,19 +64,23 @@ class StreamFolder:
         writer = writer.outputMode("update").option("checkpointLocation", f"{self.path}/progress")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def record(self, summary: DataFrame, label: str, days: list[date]) -> None:
+    def record(self, summary: DataFrame, label: str, days: list[date]) -> DataFrame:
         """Add a batch's summary of ``days`` to the ledger, in place of what an earlier try of that batch left there.
 
         A ledger stands in for streaming state that would grow with every subscriber and day, and could never
         expire. It has a folder per month. A batch's entry there is named by its first and last day and sorted by
-        ``event_date``, so that the rest of history is neither listed nor read.
+        ``event_date``, so that the rest of history is neither listed nor read. Return the rows as stored.
         """
         release = Release(self.spark, f"{self.path}/ledger")
         monthly = summary.withColumn("month", yearmonth("event_date")).sortWithinPartitions("month", "event_date")
         monthly.write.partitionBy("month").parquet(release.staging)
+        folders = []
         for month in files.list_folder(self.spark, release.staging):
             own = [day for day in days if _month_folder(day) == month]
-            release.swap_in(f"{month}/{min(own)}_{max(own)}_{label}", f"{release.staging}/{month}")
+            entry = f"{month}/{min(own)}_{max(own)}_{label}"
+            release.swap_in(entry, f"{release.staging}/{month}")
+            folders.append(f"{release.parent}/{entry}")
+        return self._read_entries(summary.schema.toDDL(), folders)
 
     def recall(self, schema: str, label: str, days: list[date]) -> DataFrame:
         """Return what the batches before the one with this label have recorded about ``days``."""
@@ -84,9 +90,12 @@ class StreamFolder:
                 first, last, author = entry.split("_")
                 if author != label and any(first <= day.isoformat() <= last for day in days):
                     folders.append(f"{self.path}/ledger/{month}/{entry}")
+        return self._read_entries(schema, folders).where(on_days("event_date", days))
+
+    def _read_entries(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders).where(on_days("event_date", days))
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def _month_folder(day: date) -> str:

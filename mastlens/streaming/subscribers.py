@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlens.functions.logic import sum_skipping_nulls
+from mastlens.functions.periods import on_days
 from mastlens.plans.network.cells import credit_sites, read_pairs_for_days, with_cell_month
-from mastlens.runtime import checkpoint
 from mastlens.streaming.feeds import FILES_PER_BATCH, StreamFolder, days_in, on_subscriber_days_of, read_feed
 
 SCHEMA = """
@@ -17,8 +17,11 @@ COUNTS = {"subscribers": "true", "prepaid_subscribers": "feed = 'prepaid'", "pos
 
 
 def place_sightings(presence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Put each distinct sighting of a known subscriber at the sites of its cell, or at a null site."""
-    placed = credit_sites(with_cell_month(presence.where("msisdn IS NOT NULL").distinct()), pairs, "left")
+    """Put each sighting of a known subscriber at the sites of its cell, or at a null site.
+
+    Repeats stay. Counting passes over them, which costs less than a shuffle to remove them first.
+    """
+    placed = credit_sites(with_cell_month(presence.where("msisdn IS NOT NULL")), pairs, "left")
     return placed.select(*KEYS, "msisdn", "feed")
 
 
@@ -42,10 +45,10 @@ def follow_site_subscribers(
 
     def add_newcomers(presence: DataFrame, label: str) -> None:
         days = days_in(presence)
-        sightings = checkpoint(place_sightings(presence, read_pairs_for_days(spark, data_dir, days)))
+        sightings = folder.record(place_sightings(presence, read_pairs_for_days(spark, data_dir, days)), label, days)
         earlier = on_subscriber_days_of(folder.recall(sightings.schema.toDDL(), label, days), sightings)
-        folder.record(sightings, label, days)
-        table.merge(count_newcomers(sightings, earlier), label, dict.fromkeys(COUNTS, sum_skipping_nulls))
+        newcomers = count_newcomers(sightings, earlier)
+        table.merge(newcomers, label, dict.fromkeys(COUNTS, sum_skipping_nulls), on_days("event_date", days))
 
     folder.catch_up(read_feed(spark, inbox_dir, "presence", files_per_batch), add_newcomers)
     return table.read()

@@ -10,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mastlens.sources.keyed import KeyedTable
+from mastlens.sources.tables import read_table
 from mastlens.streaming.channels import follow_channels
+from mastlens.streaming.feeds import StreamFolder
 from mastlens.streaming.outlets import follow_outlet_activity
 from mastlens.streaming.pilot import follow_pilot_takeup
 from mastlens.streaming.recharges import follow_site_recharges
 from mastlens.streaming.subscribers import follow_site_subscribers
-from tests.support import assert_rows, cell, list_entries, sighting, write_rows, write_tables
+from tests.support import assert_rows, cell, list_entries, rows_shuffled_to_tasks, sighting, write_rows, write_tables
 
 DAY, LATER = date(2021, 11, 3), date(2021, 11, 20)
 CELLS = [cell("1", "A"), cell("2", "A"), cell("2", "B")]
@@ -118,6 +120,26 @@ def test_subscribers_are_recognised_across_batches_and_feeds(spark, tmp_path):
     assert_rows(stream.run(), [(DAY, "A", 2, 2, 1), (DAY, "B", 1, 0, 1), (LATER, None, 1, 1, 0)])
 
 
+def test_a_batch_of_sightings_is_shuffled_twice_and_other_days_not_at_all(spark, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cells = [cell(str(number), f"site {number}") for number in range(500)]
+    seen = [sighting("s", DAY, str(number)) for number in range(500)]
+    seen += [sighting(str(number % 4_990), LATER, "1") for number in range(5_000)]
+    data_dir, handlers = write_tables(tmp_path / "data", cell_sites=cells, presence=seen), []
+    stream = Stream(tmp_path, partial(follow_site_subscribers, spark, data_dir))
+    stream.deliver("presence")
+    monkeypatch.setattr(StreamFolder, "catch_up", lambda folder, feed, take_in: handlers.append(take_in))
+    stream.run()
+
+    def take_in(day):
+        handlers[0](read_table(spark, data_dir, "presence", first_day=day, last_day=day), f"batch{day.day}")
+        return True
+
+    take_in(DAY)
+    assert sum(rows_shuffled_to_tasks(spark, partial(take_in, LATER))) < 2 * (5_000 + len(cells)) + 100
+    assert_rows(stream.run().where(f"event_date = '{LATER}'"), [(LATER, "site 1", 4_990, 4_990, 0)])
+
+
 def test_either_half_of_a_pilot_match_may_come_first(spark, tmp_path):
     def purchase(number, day, revenue):
         return {"msisdn": number, "trx_date": day, "trx": 1, "revenue": revenue}
