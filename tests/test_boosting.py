@@ -275,3 +275,19 @@ def test_large_histograms_stay_on_the_executors_and_give_the_same_trees(spark, m
     on_driver = examples.fit(settings)
     assert max(received) > 2e6
     assert (in_tasks.curve, in_tasks.split_counts()) == (on_driver.curve, on_driver.split_counts())
+
+
+@pytest.mark.parametrize(("row_share", "is_pooled"), [(1.0, True), (0.5, False)])
+def test_rows_with_equal_bins_are_pooled_unless_trees_sample_them(spark, noisy, monkeypatch, row_share, is_pooled):
+    rows = pd.concat([noisy] * 3).assign(number=range(3 * len(noisy)))
+    examples = Examples.prepare(spark.createDataFrame(rows), FEATURES, "label", F.col("fold"), "copies")
+    settings = Boosting(0.3, 3, max_trees=3, row_share=row_share)
+    row_by_row = examples.fit(settings, train_auc=True)
+
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_TO_POOL", 1_000, raising=False)
+    passes = count_calls(monkeypatch, Blocks, "total")
+    found = examples.fit(settings, train_auc=True)
+    assert (found.curve, found.train_rows) == (row_by_row.curve, row_by_row.train_rows)
+    assert [trees.values.tolist() for trees in found.rounds] == [trees.values.tolist() for trees in row_by_row.rounds]
+    passed_over = passes[0][0].total(lambda block: {"rows": len(block["labels"])})["rows"]
+    assert passed_over == len(rows.drop_duplicates([*FEATURES, "label", "fold"]) if is_pooled else rows)
