@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from mastlens.operators import blocks, boosting, grid_search
 from mastlens.operators.binning import BINS, Binning, feature_array
 from mastlens.operators.blocks import Blocks
-from mastlens.operators.boosting import Boosting, Classifier, Examples, Fit, rounds_until_stop
+from mastlens.operators.boosting import Boosting, Classifier, Examples, Fit, rounds_until_stop, sum_of_trees
 from mastlens.operators.grid_search import cross_validate
 from mastlens.operators.rank_sums import exact_aucs
-from mastlens.operators.trees import PairTables, Saplings, Trees, to_grain
+from mastlens.operators.trees import PairCells, PairTables, Saplings, Trees, to_grain
 from mastlens.runtime import checkpoint
 from mastlens.sources.journal import Journal
 from tests import brute_force
-from tests.support import assert_rows, count_calls, frame_of, rows_of
+from tests.support import assert_rows, count_calls, frame_of, rows_of, rows_shuffled_to_tasks
 
 FEATURES = ["a", "b", "c"]
 
@@ -291,3 +291,31 @@ def test_rows_with_equal_bins_are_pooled_unless_trees_sample_them(spark, noisy,
     assert [trees.values.tolist() for trees in found.rounds] == [trees.values.tolist() for trees in row_by_row.rounds]
     passed_over = passes[0][0].total(lambda block: {"rows": len(block["labels"])})["rows"]
     assert passed_over == len(rows.drop_duplicates([*FEATURES, "label", "fold"]) if is_pooled else rows)
+
+
+def test_rows_are_pooled_before_any_of_them_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_TO_POOL", 1_000)
+    columns = "id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "int(a + b > c) AS label", "id % 7 = 0 AS fold"
+    rows = spark.range(0, 35_000, 1, 4).selectExpr(*columns)
+
+    def trains_on_all_rows():
+        classifier = Examples.prepare(rows, FEATURES, "label", F.col("fold")).fit(Boosting(0.3, 2, max_trees=2))
+        return (classifier.train_rows, classifier.holdout_rows) == (30_000, 5_000)
+
+    assert sum(rows_shuffled_to_tasks(spark, trains_on_all_rows)) < 1_000
+
+
+@pytest.mark.parametrize(("depth", "is_walked"), [(2, False), (6, False), (7, True)])
+def test_shallow_trees_give_the_same_margins_without_being_walked(monkeypatch, depth, is_walked):
+    random, rounds = np.random.default_rng(4), []
+    bins, tickets = random.integers(BINS, size=(7, 5_000), dtype=np.uint8), np.zeros(5_000, np.uint32)
+    for _ in range(4):
+        saplings, slopes = Saplings.plant(3, 7, 0.7, random), np.array([random.normal(size=5_000), np.ones(5_000)])
+        for _ in range(depth):
+            saplings, leaves = saplings.split(*saplings.measure(bins, tickets, slopes, 1.0), 1.0, 20.0, 1.0)
+        rounds.append(saplings.finished(leaves, 0.3, 1.0))
+    classifier = Classifier(Binning(tuple("abcdefg"), ()), Boosting(0.3, depth, trees_per_round=3), rounds, (), 0, 0)
+    expected, walked = sum_of_trees(rounds, PairCells(bins)), count_calls(monkeypatch, Trees, "look_up")
+    for count in (0, 1, 5_000):
+        assert np.array_equal(sum_of_trees(classifier.terms(), PairCells(bins[:, :count])), expected[:count])
+    assert bool(walked) == is_walked

@@ -11,7 +11,7 @@ from mastlens.plans.lapse.features import lapse_scoring_features
 from mastlens.plans.network.presence import total_by_cell
 from mastlens.plans.outlets.activity import outlet_monthly_activity
 from mastlens.plans.outlets.resellers import read_reseller_tokens
-from mastlens.plans.packages.features import subscriber_package_months
+from mastlens.plans.packages.features import subscriber_package_months, total_site_products
 from mastlens.plans.panel.cleaning import panel_duplicate_groups
 from mastlens.plans.panel.profile import panel_sanity_counts
 from mastlens.plans.pilot.takeup import pilot_subscriber_sites, pilot_takeup_rate, pilot_takeup_transactions
@@ -185,3 +185,23 @@ def test_a_lookup_shuffles_the_rows_of_its_sites_however_large_the_network(spark
 
     of_one = shuffled_among(100, 1)
     assert shuffled_among(1_000, 1) < 1.1 * of_one < 0.2 * shuffled_among(1_000, 10)
+
+
+def test_purchases_reach_their_sites_in_one_shuffle_that_splits_a_crowded_cell(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    repeats = spark.range(0, ROWS, 1, 8).selectExpr(
+        "'202111' AS yearmonth", "string(if(id % 3 = 0, 0, id)) AS lacci", "'007' AS content_id",
+        "'Core _ Data' AS category", "5000L AS price", "id + 1 AS trx", "id AS reorder_trx",
+    )
+    pairs = spark.range(ROWS).selectExpr("'202111' AS yearmonth", "string(id) AS lacci", "string(id % 10) AS site_id")
+
+    def counts_every_purchase():
+        totals = rows_of(total_site_products(repeats, pairs))
+        return len(totals) == 10 and sum(reorders for *_, reorders in totals) == sum(range(ROWS))
+
+    shuffled = rows_shuffled_to_tasks(spark, counts_every_purchase)
+    assert sum(shuffled) < 2.3 * ROWS and max(shuffled) < ROWS / 6
